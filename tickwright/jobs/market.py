@@ -52,7 +52,7 @@ class Market:
     def running(
         self,
         messages: DataFrame,
-        interval: str = BATCH_INTERVAL,
+        interval: str | None = BATCH_INTERVAL,
         report_seconds: float = REPORT_SECONDS,
         push_seconds: float = PUSH_SECONDS,
     ) -> Iterator[list[StreamingQuery]]:

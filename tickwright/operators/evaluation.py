@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions import moments, ridge
-from tickwright.functions.numeric import rounded
+from tickwright.functions.numeric import MILLIONTHS, millionths, rounded
 from tickwright.functions.order import TICK_ORDER
 from tickwright.functions.times import HISTORY_STEP_MICROS
 from tickwright.operators.forecast import HORIZON, predict
@@ -40,15 +40,19 @@ def backtest(
         .scan(before={"line": measures.price_moments("price", "position")})
     )
     error = F.col("price") - ridge.beyond("line", ridge.slope("line", penalty), 1)
-    errors = {"mae": "avg(abs(error))", "rmse": "sqrt(avg(error * error))"}
-    errors["naive_mae"] = "avg(abs(price - previous_price))"
+    naive_error = F.abs(millionths("price") - millionths("previous_price"))
+    errors = {
+        "mae": F.expr("avg(abs(error))"),
+        "rmse": F.expr("sqrt(avg(error * error))"),
+        "naive_mae": F.sum(naive_error) / (F.count("*") * MILLIONTHS),
+    }
     return (
         fitted.rows.where(f"line.n >= {min_ticks}")
         .withColumn("error", error)
         .groupBy("stock")
         .agg(
             F.count("*").alias("forecast_count"),
-            *(rounded(F.expr(formula), ERROR_PLACES).alias(name) for name, formula in errors.items()),
+            *(rounded(value, ERROR_PLACES).alias(name) for name, value in errors.items()),
         )
     )
 

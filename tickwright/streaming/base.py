@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.plans.scratch import scratch_folder, scratch_scope
-from tickwright.sources.topics import EARLIEST, FolderTopic, offset_ranges
+from tickwright.sources.topics import EARLIEST, LATEST, FolderTopic, Topic, offset_ranges
 
 BATCH_INTERVAL = "3 seconds"
 
@@ -27,6 +27,11 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoints/{type(self).__name__}"
+
+    def subscribe(self, topic: Topic, starting_offsets: str = LATEST) -> DataFrame:
+        """The topic's messages, from where this job first joined it."""
+        return topic.subscribe(self.spark, f"{self.checkpoint}-bookmark", starting_offsets)
 
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming plan whose batches go to `write_batch`."""
@@ -47,7 +52,7 @@ class StreamJob(ABC):
             self.transform(source)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._run_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{type(self).__name__}")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
         )

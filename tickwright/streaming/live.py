@@ -68,14 +68,12 @@ class LiveJob:
     """`Archive` and `Snapshot` side by side on one source."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
         self.archive = Archive(spark, folder)
         self.snapshot = Snapshot(spark, folder)
 
     def subscribe(self, topic: Topic, starting_offsets: str = LATEST) -> DataFrame:
         """The topic's messages, from where this job first joined it."""
-        return topic.subscribe(self.spark, f"{self.folder}/checkpoints/bookmark", starting_offsets)
+        return self.archive.subscribe(topic, starting_offsets)
 
     def start(self, messages: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
         """Start or resume both outputs."""
