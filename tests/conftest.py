@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import settings
-from tickwright.plans import sizing
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +20,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()
     )
@@ -51,8 +51,7 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Take the paths meant for large data: split keys of a few rows, and broadcast no lookup."""
-    with settings(spark, {sizing.MIN_SLICE_ROWS_SETTING: "2", sizing.MAX_BROADCAST_BYTES_SETTING: "0"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -10,12 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tickwright import schemas
+from tickwright.plans import sizing
 from tickwright.queries import expected
 from tickwright.sources.tables import SCHEMAS
 
 SECOND = 1_000_000
 START = 1_700_000_000
 
+# Settings that send tiny tables down the paths for large ones: keys are split, and no lookup is broadcast.
+AS_IF_LARGE = {sizing.MIN_SLICE_ROWS_SETTING: "2", sizing.MAX_BROADCAST_BYTES_SETTING: "0"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),

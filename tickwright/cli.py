@@ -22,11 +22,11 @@ from tickwright.operators.pairs import watched_pairs
 from tickwright.operators.ticks import valid_ticks
 from tickwright.queries.catalog import all_queries
 from tickwright.session import build_session
-from tickwright.sources.history import read_lines, read_live_history
+from tickwright.sources.history import HISTORY_ORDER, read_lines, read_live_history
 from tickwright.sources.messages import decode_ticks, encode_ticks
 from tickwright.sources.topics import DEFAULT_SERVERS, DEFAULT_TOPIC, LATEST, open_topic
 from tickwright.streaming import feeds, trackers, windows
-from tickwright.streaming.base import BATCH_INTERVAL, StreamJob, await_all
+from tickwright.streaming.base import BATCH_INTERVAL, DEFAULT_SESSION, StreamJob, await_all
 from tickwright.streaming.correlation import PairCorrelation
 from tickwright.streaming.live import LiveJob
 
@@ -60,7 +60,10 @@ _OPTIONS = {
     },
     "--starting-offsets": {"default": LATEST, "help": "where a new job joins the topic (default: %(default)s)"},
     "--interval": {"default": BATCH_INTERVAL, "help": "time between micro-batches (default: %(default)s)"},
+    "--session": {"default": DEFAULT_SESSION, "help": "a new name starts the live statistics afresh"},
     "--once": {"action": "store_true", "help": "process what has arrived and exit"},
+    "--compacted": {"action": "store_true", "help": "the history is a folder that `compact` wrote"},
+    "--document": {"action": "store_true", "help": "also write the payload as one nested JSON document"},
     "--every": {"type": float, "metavar": "SECONDS", "help": "keep running at this pace"},
     "--report-every": {"type": float, "metavar": "SECONDS", "default": REPORT_SECONDS},
     "--push-every": {"type": float, "metavar": "SECONDS", "default": PUSH_SECONDS},
@@ -76,16 +79,20 @@ def publish(spark: SparkSession, args: Args) -> None:
 
 def live(spark: SparkSession, args: Args) -> None:
     """Stream a topic into the CSV history and the JSON snapshot."""
-    job = LiveJob(spark, args.folder)
+    job = LiveJob(spark, args.folder, args.session)
     job.run(job.subscribe(args.topic, args.starting_offsets), _interval(args))
 
 
 def report(spark: SparkSession, args: Args) -> None:
-    """Write the batch report on a CSV history."""
+    """Write the batch report on a CSV history, or on its compacted form."""
     job = ReportJob(spark, args.folder, args.bucket_seconds)
 
     def run() -> None:
-        if not job.run(args.history):
+        if args.compacted:
+            written = job.run_on(CompactedHistory(spark, args.history).ticks.read(), order=HISTORY_ORDER)
+        else:
+            written = job.run(args.history)
+        if not written:
             logger.warning("No report was written: %s is missing or has too few ticks", args.history)
 
     _at_pace(run, args.every)
@@ -93,13 +100,13 @@ def report(spark: SparkSession, args: Args) -> None:
 
 def dashboard(spark: SparkSession, args: Args) -> None:
     """Merge the stored snapshot and report into the dashboard's payload."""
-    board, started_at = Dashboard(spark, args.folder), datetime.now(UTC)
+    board, started_at = Dashboard(spark, args.folder, args.document), datetime.now(UTC)
     _at_pace(lambda: board.push(started_at), args.every)
 
 
 def market(spark: SparkSession, args: Args) -> None:
     """Run live, report and dashboard side by side in one application."""
-    stages = Market(spark, args.folder)
+    stages = Market(spark, args.folder, args.session)
     messages = stages.live.subscribe(args.topic, args.starting_offsets)
     with stages.running(messages, _interval(args), args.report_every, args.push_every) as queries:
         await_all(queries)
@@ -180,10 +187,10 @@ _FOLLOWING = ("--topic", "--folder", "--starting-offsets", "--interval", "--once
 
 _COMMANDS = {
     publish: ("--ticks", "--topic"),
-    live: _FOLLOWING,
-    report: ("--history", "--folder", "--bucket-seconds", "--every"),
-    dashboard: ("--folder", "--every"),
-    market: (*_FOLLOWING, "--report-every", "--push-every"),
+    live: (*_FOLLOWING, "--session"),
+    report: ("--history", "--compacted", "--folder", "--bucket-seconds", "--every"),
+    dashboard: ("--folder", "--document", "--every"),
+    market: (*_FOLLOWING, "--session", "--report-every", "--push-every"),
     stream: ("job", *_FOLLOWING),
     breakouts: ("--ticks", *_FOLLOWING),
     pairs: ("--watchlists", "--bucket-seconds", *_FOLLOWING),

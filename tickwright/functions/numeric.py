@@ -13,8 +13,8 @@ ColumnOrName = Column | str
 PLACES = 4
 MILLIONTHS = 1e6
 
-# A quotient of two decimals can come out a few last bits short of an exact half. This lifts it back.
-_QUOTIENT_SLACK = 1 + 2**-49
+# As a double, an exact decimal half can come out a few last bits short. This lifts it over the half.
+_HALF_SLACK = 1 + 2**-49
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -29,21 +29,25 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def rounded(value: ColumnOrName, places: int = PLACES) -> Column:
-    """The decimal value rounded with halves away from zero. Null stays null."""
-    return F.round(value, places)
+    """The decimal value rounded with halves away from zero. Null stays null, and zero has no sign.
+
+    This agrees with Spark's `round` to 14 significant digits at a small part of its cost: `round` goes
+    through text and `BigDecimal` for every value. Prices that are stored or sent use `round` itself.
+    """
+    scale = 10.0**places
+    return F.rint(as_column(value) * (scale * _HALF_SLACK)) / scale + 0.0
 
 
 def safe_round(value: ColumnOrName, places: int = PLACES) -> Column:
     """Like `rounded`, but an undefined value (null or NaN) becomes 0."""
     zero = F.lit(0.0)
-    return F.coalesce(F.round(F.nanvl(value, zero), places), zero)
+    return F.coalesce(rounded(F.nanvl(value, zero), places), zero)
 
 
-def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: float = 1.0) -> Column:
-    """`scale * numerator / denominator`, rounded; 0 unless the denominator is positive."""
+def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    """The quotient, rounded; 0 unless the denominator is positive."""
     denominator = as_column(denominator)
-    quotient = as_column(numerator) / denominator * (scale * _QUOTIENT_SLACK)
-    return F.when(denominator > 0, rounded(quotient)).otherwise(0.0)
+    return F.when(denominator > 0, rounded(as_column(numerator) / denominator)).otherwise(0.0)
 
 
 def millionths(price: ColumnOrName) -> Column:

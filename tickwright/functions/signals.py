@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.numeric import (
     MILLIONTHS,
+    PLACES,
     ColumnOrName,
     as_column,
     millionths,
@@ -31,7 +32,7 @@ SLOPE_PLACES = 6
 
 def coeff_variation(std: ColumnOrName, mean: ColumnOrName) -> Column:
     """The deviation as a percentage of the mean; 0 unless the mean is positive."""
-    return rounded_ratio(std, mean, scale=100)
+    return rounded_ratio(100 * as_column(std), mean)
 
 
 def momentum(price: ColumnOrName, mean: ColumnOrName) -> Column:
@@ -78,13 +79,14 @@ def price_range(low: ColumnOrName, high: ColumnOrName) -> Column:
 def pct_change(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The change from the first price to the last in percent; 0 unless the first is positive."""
     start = millionths(first)
-    return rounded_ratio(millionths(last) - start, start, scale=100)
+    return rounded_ratio(100 * (millionths(last) - start), start)
 
 
 def bands(mean: ColumnOrName, std: ColumnOrName, k: float = BAND_DEVIATIONS) -> dict[str, Column]:
     """Band columns `k` deviations either side of the mean, ready for `withColumns`."""
     mean, reach = as_column(mean), as_column(std) * k
-    upper, lower = rounded(mean + reach), rounded(mean - reach)
+    # Spark's own rounding leaves a rounded mean exactly in place, however many digits it has.
+    upper, lower = F.round(mean + reach, PLACES), F.round(mean - reach, PLACES)
     return {
         "upper_band": upper,
         "lower_band": lower,

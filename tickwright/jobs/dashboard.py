@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tickwright import schemas
 from tickwright.functions.times import elapsed_seconds
-from tickwright.jobs.documents import MAX_DOCUMENT_STOCKS, report_document
+from tickwright.jobs.documents import PAGE_STOCKS, report_document
 from tickwright.operators.live import kpis
 from tickwright.operators.panels import mover_cards
+from tickwright.plans.scratch import scratch_scope
 from tickwright.sources.results import Report, json_parts_writer, read_latest_json, read_report, read_snapshot
 from tickwright.sources.stores import Versions
 from tickwright.sources.tables import empty_table
@@ -34,10 +35,10 @@ class Payload:
         batch = {f"batch/{name}": rows for name, rows in self.report.parts().items()}
         return {"headline": self.headline, "stocks": self.stocks, **batch}
 
-    def document(self, max_stocks: int = MAX_DOCUMENT_STOCKS) -> DataFrame:
+    def document(self, max_stocks: int = PAGE_STOCKS) -> DataFrame:
         """The payload as one nested row, whose `batch` is null without a report. Refuses a large one."""
-        if self.stocks.count() > max_stocks:
-            raise ValueError(f"The snapshot has over {max_stocks} stocks. Use the payload's tables.")
+        if max(self.stocks.count(), self.report.stocks.count()) > max_stocks:
+            raise ValueError(f"The payload has over {max_stocks} stocks. Use its tables instead.")
         return self.headline.select(
             self.stocks.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar().alias("stocks"),
             "total_messages",
@@ -66,9 +67,11 @@ def overview(snapshot: DataFrame, report: Report, started_at: Instant, as_of: In
 class Dashboard:
     """Reads the snapshot and report stored under a folder, and publishes payloads beside them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, with_document: bool = False):
+        """`with_document` also stores each payload as one nested JSON document, for a small market."""
         self.spark = spark
         self.folder = folder
+        self._with_document = with_document
         self.path = f"{folder}/payload"
         self._versions = Versions(spark, self.path, keep=PAYLOADS_KEPT)
 
@@ -78,7 +81,9 @@ class Dashboard:
 
     def publish(self, payload: Payload) -> None:
         """Store a payload as JSON."""
-        self._versions.publish(json_parts_writer(payload.parts()))
+        with scratch_scope():
+            document = {"document": payload.document()} if self._with_document else {}
+            self._versions.publish(json_parts_writer(payload.parts() | document))
 
     def push(self, started_at: Instant) -> bool:
         """Publish the current payload. Returns False, and publishes nothing, while the snapshot is empty."""

@@ -1,40 +1,56 @@
-"""Reports folded into single nested documents, the form in which a web page receives them."""
+"""Reports folded into nested documents, the form in which a web page receives them.
+
+A document is one row, so its size has to be bounded. Any dashboard's list fits in one. A list with more
+than `PAGE_STOCKS` members continues in further rows, numbered by `page`, whose arrays join up in order.
+"""
 
 from datetime import datetime
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions.order import Order
 from tickwright.jobs.report import MIN_REPORT_ROWS, analyse, run_time
 from tickwright.operators.correlation import correlate
+from tickwright.operators.pairs import PAIR
+from tickwright.plans import measures
+from tickwright.plans.joins import lookup_join
+from tickwright.plans.scratch import materialize
+from tickwright.plans.series import Series
 from tickwright.sources.results import SECTIONS, Report, json_writer
 from tickwright.sources.stores import Versions
 
-# A document is one row, so it suits a dashboard's stocks and not a whole market's.
-MAX_DOCUMENT_STOCKS = 1_000
+PAGE_STOCKS = 500
 
 
 def watchlist_documents(
-    ticks: DataFrame, watchlists: DataFrame, as_of: datetime | None = None, min_rows: int = MIN_REPORT_ROWS
+    ticks: DataFrame,
+    watchlists: DataFrame,
+    as_of: datetime | None = None,
+    min_rows: int = MIN_REPORT_ROWS,
+    page_stocks: int = PAGE_STOCKS,
 ) -> DataFrame:
     """A report document for each watchlist whose members have at least `min_rows` ticks together.
 
     A stock is analysed once, however many lists it is on.
     """
-    members = watchlists.select("watchlist_id", "stock").distinct().join(analyse(ticks), "stock")
+    members = lookup_join(watchlists.select("watchlist_id", "stock").distinct(), analyse(ticks), ["stock"])
+    totals = members.groupBy("watchlist_id").agg(F.sum("descriptive.count").alias("total_rows"))
     correlation = correlate(ticks, watchlists)
-    summaries = correlation.status.selectExpr(
-        "watchlist_id", f"{run_time(as_of)}D AS timestamp", "status AS correlation_status", "rows_used"
+    summaries = (
+        correlation.status.withColumnRenamed("status", "correlation_status")
+        .join(totals.where(f"total_rows >= {min_rows}"), "watchlist_id")
+        .withColumn("timestamp", F.lit(run_time(as_of)))
     )
-    return _fold(Report(summaries, members, correlation.pairs)).where(f"total_rows >= {min_rows}")
+    pairs = materialize(correlation.pairs.drop("rows_used"))
+    return _fold(Report(summaries, members, pairs), ["watchlist_id"], page_stocks)
 
 
-def report_document(report: Report, max_stocks: int = MAX_DOCUMENT_STOCKS) -> DataFrame:
-    """A whole report as one document; no row for an empty report. Refuses one that is too large."""
-    if not report.summary.where(f"stock_count > {max_stocks}").isEmpty():
-        raise ValueError(f"The report has over {max_stocks} stocks. Use its tables, or documents per watchlist.")
-    as_one_list = (part.withColumn("watchlist_id", F.lit(0)) for part in report.parts().values())
-    return _fold(Report(*as_one_list)).drop("watchlist_id")
+def report_document(report: Report, page_stocks: int = PAGE_STOCKS) -> DataFrame:
+    """The document of a report on all stocks; no row for an empty report."""
+    as_one_list = (materialize(part.withColumn("report_id", F.lit(0))) for part in report.parts().values())
+    return _fold(Report(*as_one_list), ["report_id"], page_stocks).drop("report_id")
 
 
 def publish_documents(documents: DataFrame, path: str) -> DataFrame:
@@ -45,29 +61,34 @@ def publish_documents(documents: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(documents.schema).json(versions.latest().path)
 
 
-def _fold(report: Report) -> DataFrame:
-    """One document for each `watchlist_id` in a report's tables."""
+def _fold(report: Report, keys: list[str], page_stocks: int) -> DataFrame:
+    """The pages of one document for each value of the keys in a report's tables."""
+
+    def each_member(expression: str) -> Column:
+        return F.expr(f"transform(coalesce(members, array()), member -> {expression})")
 
     def section(name: str) -> Column:
         fields = ", ".join(f"member.{name}.{field}" for field in report.stocks.schema[name].dataType.names)
-        return F.expr(f"transform(members, member -> struct(member.stock, {fields})) AS {name}")
+        return each_member(f"struct(member.stock, {fields})").alias(name)
 
-    members = report.stocks.groupBy("watchlist_id").agg(
-        F.sum("descriptive.count").alias("total_rows"),
-        F.sort_array(F.collect_list(F.struct("stock", *SECTIONS))).alias("members"),
-    )
-    pair = F.struct("stock_a", "stock_b", "pair", "correlation", "strength", "direction")
-    pairs = report.pairs.groupBy("watchlist_id").agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
+    members = _pages(report.stocks, keys, ("stock",), page_stocks, "members")
+    pairs = _pages(report.pairs, keys, PAIR, max(comb(page_stocks, 2), 1), "pairs")
     correlation = "struct(correlation_status AS status, rows_used, coalesce(pairs, array()) AS pairs)"
-    return (
-        members.join(report.summary.drop("total_rows"), "watchlist_id")
-        .join(pairs, "watchlist_id", "left")
-        .select(
-            "watchlist_id",
-            "timestamp",
-            "total_rows",
-            F.col("members.stock").alias("stocks"),
-            *(section(name) for name in SECTIONS),
-            F.expr(f"{correlation} AS correlation"),
-        )
+    return lookup_join(members.join(pairs, [*keys, "page"], "full"), report.summary, keys).select(
+        *keys,
+        "page",
+        "timestamp",
+        "total_rows",
+        each_member("member.stock").alias("stocks"),
+        *(section(name) for name in SECTIONS),
+        F.expr(correlation).alias("correlation"),
+    )
+
+
+def _pages(rows: DataFrame, keys: list[str], order: Order, size: int, name: str) -> DataFrame:
+    """Each key's rows in order, gathered into one array of at most `size` per `page`."""
+    entry = F.struct(*order, *(column for column in rows.columns if column not in (*keys, *order)))
+    numbered = Series.of(rows, keys, order).scan(before={"position": measures.count()}).rows
+    return numbered.groupBy(*keys, F.expr(f"int(position div {size}) AS page")).agg(
+        F.sort_array(F.collect_list(entry)).alias(name)
     )

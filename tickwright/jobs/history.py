@@ -13,14 +13,11 @@ from tickwright.sources.stores import AppendTable, DatedTable, ReplacedTable
 
 
 def load_history(spark: SparkSession, path: str, quarantine: ReplacedTable) -> DataFrame:
-    """Parse a CSV history once, into a scratch table of ticks, and quarantine its damaged lines.
-
-    Each tick gets a unique `line_no`, which completes `history.HISTORY_ORDER`.
-    """
+    """Parse a CSV history once, into a scratch table of ticks, and quarantine its damaged lines."""
     live = history.read_live_history(spark, path).withColumn("line_class", F.lit(history.ACCEPTED))
     rows = _without_good_text(history.parse_lines(history.read_lines(spark, path)))
     rows = rows.withColumn("seq", F.lit(0)).unionByName(live, allowMissingColumns=True)
-    stored = materialize(rows.withColumn("line_no", F.monotonically_increasing_id()))
+    stored = materialize(_with_line_no(rows))
     quarantine.replace(history.rejected_lines(stored))
     return stored.where("stock IS NOT NULL").select("seq", "stock", "price", "ts", "line_no")
 
@@ -29,20 +26,21 @@ class CompactedHistory:
     """CSV lines rewritten as typed Parquet, partitioned by the UTC date of each tick."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.ticks = DatedTable(spark, f"{folder}/ticks", f"{schemas.TICKS}, trade_date date")
+        self.ticks = DatedTable(spark, f"{folder}/ticks", f"{schemas.TICKS}, line_no bigint, trade_date date")
         self.quarantine = ReplacedTable(spark, f"{folder}/rejected_lines", schemas.REJECTED_LINES)
 
     def compact(self, lines: DataFrame, live_ticks: DataFrame | None = None) -> None:
         """Replace the dates that the lines, and any ticks of the live job, fall on.
 
         A date is replaced as a whole, so pass every file that has ticks of it, late ones included.
+        Nothing is shuffled: files are in arrival order, so each task meets only a few dates.
         """
         parsed = history.parse_lines(lines)
         ticks = history.accepted_lines(parsed)
         if live_ticks is not None:
             ticks = ticks.unionByName(live_ticks)
         self.quarantine.replace(history.rejected_lines(parsed))
-        self.ticks.replace_dates(ticks.withColumn("trade_date", trade_date()))
+        self.ticks.replace_dates(_with_line_no(ticks).withColumn("trade_date", trade_date()))
 
 
 class CleanHistory:
@@ -95,7 +93,12 @@ class MergedHistory:
                 .agg(F.min("seq").alias("seq"), F.expr("every(seq IS NOT NULL) AS backfilled"))
                 .where("backfilled")
             )
-            self.ticks.append(missing)
+            self.ticks.append(missing.hint("rebalance", "trade_date"))
+
+
+def _with_line_no(rows: DataFrame) -> DataFrame:
+    """Complete `history.HISTORY_ORDER` with a unique number, which is stable once the rows are stored."""
+    return rows.withColumn("line_no", F.monotonically_increasing_id())
 
 
 def _without_good_text(parsed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.jobs.dashboard import Dashboard
 from tickwright.jobs.report import ReportJob
-from tickwright.streaming.base import BATCH_INTERVAL
+from tickwright.streaming.base import BATCH_INTERVAL, DEFAULT_SESSION
 from tickwright.streaming.live import LiveJob
 
 logger = logging.getLogger(__name__)
@@ -37,8 +37,8 @@ def repeat(action: Callable[[], object], seconds: float, stop: Event) -> None:
 class Market:
     """The live job, the report and the dashboard, linked by what they store under one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.live = LiveJob(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, session: str = DEFAULT_SESSION):
+        self.live = LiveJob(spark, folder, session)
         self.report = ReportJob(spark, folder)
         self.dashboard = Dashboard(spark, folder)
 

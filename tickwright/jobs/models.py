@@ -44,7 +44,7 @@ class PriceSketches:
         since = since or max(self.table.partitions(), default=None)
         if since:
             ticks = ticks.where(f"ts >= TIMESTAMP '{since} 00:00:00Z'")
-        self.table.replace_dates(daily_price_sketches(ticks))
+        self.table.replace_dates(daily_price_sketches(ticks).hint("rebalance", "trade_date"))
 
     def percentiles(self) -> DataFrame:
         """Weekly and all-time percentiles per stock, from the stored sketches alone."""

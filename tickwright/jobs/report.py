@@ -61,8 +61,8 @@ def batch_report(
         "status AS correlation_status",
         "rows_used",
     )
-    pairs = correlation.pairs.select("pair", "stock_a", "stock_b", "correlation", "strength", "direction")
-    return Report(summary, analyse(ticks, order).orderBy("stock"), pairs.orderBy("stock_a", "stock_b"))
+    pairs = correlation.pairs.drop("rows_used").orderBy("stock_a", "stock_b")
+    return Report(summary, analyse(ticks, order).orderBy("stock"), pairs)
 
 
 class ReportJob:

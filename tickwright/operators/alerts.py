@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions import moments, signals
-from tickwright.functions.numeric import PLACES, rounded
+from tickwright.functions.numeric import rounded
 from tickwright.functions.order import ARRIVAL_ORDER
 from tickwright.functions.signals import ANOMALY_Z
 from tickwright.operators.forecast import HORIZON
@@ -38,10 +38,10 @@ def alerts(ticks: DataFrame, threshold: float = ANOMALY_Z) -> DataFrame:
     scanned = Series.of(ticks).scan(
         running={"moments": measures.price_moments()}, before=_records(), overall={"size": measures.count()}
     )
-    bands = signals.bands(moments.rounded_mean("moments"), moments.rounded_std("moments"))
+    bands = signals.bands("avg_price", "volatility")
     signal = signals.breakout(rounded("price"), bands["lower_band"], bands["upper_band"])
-    breakout = F.when(F.expr("moments.n = size"), F.nullif(signal, F.lit(signals.WITHIN_BANDS)))
-    return _listed(scanned.rows, ticks.columns, _record_alert(), _anomaly_alert(threshold), breakout)
+    breakout = F.when(F.expr("ticks_so_far = size"), F.nullif(signal, F.lit(signals.WITHIN_BANDS)))
+    return _listed(_with_z_score(scanned.rows), ticks.columns, _record_alert(), _anomaly_alert(threshold), breakout)
 
 
 def arrival_alerts(ticks: DataFrame, earlier: DataFrame, threshold: float = ANOMALY_Z) -> DataFrame:
@@ -57,7 +57,7 @@ def arrival_alerts(ticks: DataFrame, earlier: DataFrame, threshold: float = ANOM
             "high": F.greatest("earlier_high", "high"),
         }
     )
-    return _listed(rows, ticks.columns, _record_alert(), _anomaly_alert(threshold))
+    return _listed(_with_z_score(rows), ticks.columns, _record_alert(), _anomaly_alert(threshold))
 
 
 def follow_through(ticks: DataFrame, horizon: int = HORIZON, threshold: float = ANOMALY_Z) -> DataFrame:
@@ -86,36 +86,23 @@ def _record_alert() -> Column:
     return F.when(F.expr("price > high"), SESSION_HIGH).when(F.expr("price < low"), SESSION_LOW)
 
 
-def _outlying_z(threshold: float) -> Column:
-    """A tick's z-score from its running `moments`; null where it is clearly within the threshold.
-
-    Decimal rounding is the costliest step per tick, and it moves price, mean and deviation by at most
-    half a unit of the last place each. So it is done only where that could matter.
-    """
-    margin = (2 + threshold) * 10.0**-PLACES
-    distance = F.abs(F.col("price") - moments.mean("moments"))
-    z = signals.z_score(rounded("price"), moments.rounded_mean("moments"), moments.rounded_std("moments"))
-    return F.when(distance + margin > moments.sample_std("moments") * threshold, z)
+def _anomaly_alert(threshold: float) -> Column:
+    return F.when(signals.is_anomaly("z_score", threshold), ANOMALY)
 
 
-def _anomaly_alert(threshold: float) -> Column:
-    return F.when(signals.is_anomaly(_outlying_z(threshold), threshold), ANOMALY)
+def _with_z_score(rows: DataFrame) -> DataFrame:
+    """Add the published statistics of each tick's running `moments`, and the z-score of its price."""
+    stats = {
+        "ticks_so_far": F.col("moments.n"),
+        "avg_price": moments.rounded_mean("moments"),
+        "volatility": moments.rounded_std("moments"),
+    }
+    return rows.withColumns(stats).withColumn("z_score", signals.z_score(rounded("price"), "avg_price", "volatility"))
 
 
 def _anomalies(series: Series, threshold: float) -> DataFrame:
-    return (
-        series.scan(running={"moments": measures.price_moments()})
-        .rows.withColumns(
-            {
-                "ticks_so_far": F.col("moments.n"),
-                "avg_price": moments.rounded_mean("moments"),
-                "volatility": moments.rounded_std("moments"),
-                "z_score": _outlying_z(threshold),
-            }
-        )
-        .where(signals.is_anomaly("z_score", threshold))
-        .drop("moments")
-    )
+    scanned = series.scan(running={"moments": measures.price_moments()})
+    return _with_z_score(scanned.rows).where(signals.is_anomaly("z_score", threshold)).drop("moments")
 
 
 def _listed(rows: DataFrame, columns: list[str], *candidates: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """Bollinger bands, and the ticks that break out of them."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions import signals
@@ -33,22 +33,12 @@ def bollinger(ticks: DataFrame, k: float = BAND_DEVIATIONS, order: Order = TICK_
     )
 
 
-def tick_signal() -> Column:
-    """The signal of a tick joined to its stock's bands, judged on the rounded price.
-
-    A price inside rounded bands stays inside when it is rounded, so most ticks skip the rounding.
-    """
-    return (
-        F.when(F.expr("price BETWEEN lower_band AND upper_band"), WITHIN_BANDS)
-        .when(F.expr("upper_band IS NULL"), NO_BANDS)
-        .otherwise(signals.breakout(rounded("price"), "lower_band", "upper_band"))
-    )
-
-
 def price_with_bands(ticks: DataFrame, bands: DataFrame) -> DataFrame:
     """Every tick with the bands of its stock and its own signal, which is `NO_BANDS` if there are none."""
     overlay = bands.select("stock", "lower_band", "middle_band", "upper_band")
-    return lookup_join(ticks, overlay, ["stock"], "left").withColumn("signal", tick_signal())
+    breakout = signals.breakout(rounded("price"), "lower_band", "upper_band")
+    signal = F.when(F.isnull("middle_band"), NO_BANDS).otherwise(breakout)
+    return lookup_join(ticks, overlay, ["stock"], "left").withColumn("signal", signal)
 
 
 def rolling_bands(ticks: DataFrame, n: int = RECENT_TICKS, k: float = BAND_DEVIATIONS) -> DataFrame:

@@ -15,9 +15,10 @@ from tickwright.functions.numeric import rounded
 from tickwright.functions.times import time_bucket
 from tickwright.operators.buckets import BUCKET_SECONDS, bucket_prices
 from tickwright.operators.ticks import symbols
-from tickwright.plans import sizing
-from tickwright.plans.joins import fan_out_join
-from tickwright.plans.scratch import materialize
+from tickwright.plans.joins import fan_out_join, lookup_join
+from tickwright.plans.scratch import materialize, store
+from tickwright.schemas import REPORT_PAIRS
+from tickwright.sources.tables import empty_table
 
 MIN_BUCKETS = 5
 COMPUTED, INSUFFICIENT_OVERLAP = "computed", "insufficient_overlap"
@@ -26,9 +27,6 @@ PAIR_SEPARATOR = "↔"
 # A series that varies by less than this is constant, and has no correlation with anything.
 MIN_RANGE = 1e-9
 
-# The members of a list are paired with this many others per task, however long the list is.
-TILE_MEMBERS = 64
-
 
 def pearson(x: str, y: str) -> Column:
     """Aggregate: Pearson's r, or null where a constant side would make the built-in `corr` fail."""
@@ -40,20 +38,22 @@ def pearson(x: str, y: str) -> Column:
 def paired(rows: DataFrame, on: list[str]) -> DataFrame:
     """Join rows that agree in `on`, once for each two stocks, as the structs `a` and `b`.
 
-    Rows need the `member_count` of their list. A long list is cut into tiles, so that no join key
-    carries all its pairs.
+    This is for results that are defined on every pair of a list. A long list is paired tile by tile.
     """
-    tiles = f"int(ceil(member_count / {TILE_MEMBERS}))"
-    member = f"struct({', '.join(name for name in rows.columns if name not in (*on, 'member_count'))})"
-    first = rows.selectExpr(*on, f"pmod(hash(stock), {tiles}) AS tile", f"{member} AS a")
-    second = rows.selectExpr(*on, f"explode(sequence(0, {tiles} - 1)) AS tile", f"{member} AS b")
-    spread = first.repartition(sizing.shuffle_partitions(rows.sparkSession), *on, "tile")
-    return spread.join(second, [*on, "tile"]).where("a.stock < b.stock").drop("tile")
+    member = F.struct(*(name for name in rows.columns if name not in on))
+    first, second = (rows.select(*on, member.alias(side)) for side in "ab")
+    return fan_out_join(first, second, on).where("a.stock < b.stock")
 
 
 @dataclass(frozen=True)
 class Correlation:
-    """The outcome for some lists: their `status` as from `correlation_status`, and their `pairs`."""
+    """The outcome of correlating lists of stocks.
+
+    Attributes:
+        status: per list, its `member_count`, its complete buckets (`rows_used`) and its `status`, which
+            is null for fewer than two members.
+        pairs: the correlation of each two members, for the lists whose status is `COMPUTED`.
+    """
 
     status: DataFrame
     pairs: DataFrame
@@ -62,31 +62,52 @@ class Correlation:
 def correlation_status(
     ticks: DataFrame, watchlists: DataFrame, seconds: int = BUCKET_SECONDS, min_buckets: int = MIN_BUCKETS
 ) -> DataFrame:
-    """For every list: its members, complete buckets (`rows_used`), `status` and sparsest member."""
-    return _Overlap(ticks, watchlists, seconds).status(min_buckets)
-
-
-def complete_buckets(ticks: DataFrame, watchlists: DataFrame, seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Each list's `time_bucket`s that hold a tick of every member."""
-    return _Overlap(ticks, watchlists, seconds).complete_buckets()
+    """The status of every watchlist, and its member that ticks in the fewest buckets."""
+    sizes, shared = _overlap(ticks, watchlists, seconds)
+    return _list_status(watchlists, sizes, shared, min_buckets)
 
 
 def correlate(
     ticks: DataFrame, watchlists: DataFrame, seconds: int = BUCKET_SECONDS, min_buckets: int = MIN_BUCKETS
 ) -> Correlation:
     """Correlate the bucket prices of each two members, in lists with at least `min_buckets` complete."""
-    overlap = _Overlap(ticks, watchlists, seconds)
-    status = materialize(overlap.status(min_buckets))
-    computed = status.where(F.col("status") == COMPUTED)
-
-    members = overlap.members.select("watchlist_id", "stock").join(
-        computed.select("watchlist_id", "member_count"), "watchlist_id"
+    sizes, shared = _overlap(ticks, watchlists, seconds)
+    shared = materialize(shared)
+    complete = (
+        shared.where("member_count >= 2")
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("getbit(bits, bit) = 1")
+        .selectExpr("watchlist_id", "word * 64 + bit AS time_bucket")
     )
-    wanted = fan_out_join(overlap.complete_buckets(), members, ["watchlist_id"], spread_by="time_bucket")
-    prices = wanted.join(bucket_prices(ticks, seconds).drop("tick_count"), ["time_bucket", "stock"])
-    pairs = (
-        paired(prices, ["watchlist_id", "time_bucket"])
-        .groupBy("watchlist_id", F.col("a.stock").alias("stock_a"), F.col("b.stock").alias("stock_b"))
+    enough = _rows_used(shared).where(f"rows_used >= {min_buckets}")
+    entries = _entries(watchlists).join(enough, "watchlist_id", "left_semi")
+    wanted = fan_out_join(complete, entries, ["watchlist_id"])
+    prices = wanted.join(bucket_prices(ticks, seconds), ["time_bucket", "stock"])
+    return Correlation(_list_status(watchlists, sizes, shared, min_buckets), _pairs(prices, ["watchlist_id"]))
+
+
+def complete_buckets(prices: DataFrame, stock_count: int) -> DataFrame:
+    """The `time_bucket`s in which bucket prices have a row for each of `stock_count` stocks."""
+    return prices.groupBy("time_bucket").count().where(f"count = {stock_count}").drop("count")
+
+
+def correlate_all(ticks: DataFrame, seconds: int = BUCKET_SECONDS, min_buckets: int = MIN_BUCKETS) -> Correlation:
+    """`correlate` with all stocks as one list, whose status is a single row."""
+    spark, prices = ticks.sparkSession, bucket_prices(ticks, seconds)
+    stock_count = symbols(ticks).count()
+    complete = store(complete_buckets(prices, stock_count))
+    rows_used = complete.rows.count()
+    counts = spark.sql(f"SELECT {stock_count}L AS member_count, {rows_used}L AS rows_used")
+    status = counts.withColumn("status", _verdict(min_buckets))
+    if rows_used < min_buckets:
+        return Correlation(status, empty_table(spark, f"{REPORT_PAIRS}, rows_used bigint"))
+    return Correlation(status, _pairs(lookup_join(prices, complete, ["time_bucket"]), []))
+
+
+def _pairs(prices: DataFrame, keys: list[str]) -> DataFrame:
+    return (
+        paired(materialize(prices.drop("tick_count")), [*keys, "time_bucket"])
+        .groupBy(*keys, F.col("a.stock").alias("stock_a"), F.col("b.stock").alias("stock_b"))
         .agg(pearson("a.avg_price", "b.avg_price").alias("r"), F.count("*").alias("buckets"))
         .withColumns(
             {
@@ -96,55 +117,53 @@ def correlate(
                 "rows_used": F.col("buckets"),
             }
         )
+        .drop("r", "buckets")
     )
-    return Correlation(status, pairs.drop("r", "buckets"))
 
 
-def correlate_all(
-    ticks: DataFrame, seconds: int = BUCKET_SECONDS, min_buckets: int = MIN_BUCKETS
-) -> Correlation:
-    """`correlate` with all stocks as one list. Without ticks there is no status row."""
-    market = materialize(symbols(ticks).selectExpr("0L AS watchlist_id", "stock"))
-    outcome = correlate(ticks, market, seconds, min_buckets)
-    return Correlation(outcome.status.drop("watchlist_id"), outcome.pairs.drop("watchlist_id"))
-
-
-class _Overlap:
-    """The members of each list, and bitmaps of the buckets that they all share."""
-
-    def __init__(self, ticks: DataFrame, watchlists: DataFrame, seconds: int):
-        self._lists = watchlists.select("watchlist_id").distinct()
-        entries = watchlists.select("watchlist_id", "stock").distinct()
-        bitmaps = materialize(
-            ticks.withColumn("bucket", time_bucket("ts", seconds))
-            .groupBy("stock", F.shiftright("bucket", 6).alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS bits"))
-        )
-        presence = bitmaps.groupBy("stock").agg(F.sum(F.bit_count("bits")).alias("buckets"))
-        self.members = entries.join(presence, "stock")
-        self._sizes = self.members.groupBy("watchlist_id").agg(
-            F.count("*").alias("member_count"),
-            F.expr("min(struct(buckets, stock)).stock AS sparsest_stock"),
-        )
-        self._shared = (
-            fan_out_join(bitmaps, entries, ["stock"], spread_by="word")
-            .groupBy("watchlist_id", "word")
-            .agg(F.bit_and("bits").alias("bits"), F.count("*").alias("member_count"))
-            .where("bits != 0")
-            .join(self._sizes, ["watchlist_id", "member_count"], "left_semi")
-        )
+def _entries(watchlists: DataFrame) -> DataFrame:
+    return watchlists.select("watchlist_id", "stock").distinct()
 
-    def complete_buckets(self) -> DataFrame:
-        bits = self._shared.withColumn("bit", F.expr("explode(sequence(0, 63))")).where("getbit(bits, bit) = 1")
-        return bits.selectExpr("watchlist_id", "word * 64 + bit AS time_bucket")
-
-    def status(self, min_buckets: int) -> DataFrame:
-        used = self._shared.groupBy("watchlist_id").agg(F.sum(F.bit_count("bits")).alias("rows_used"))
-        verdict = F.when(F.col("rows_used") >= min_buckets, COMPUTED).otherwise(INSUFFICIENT_OVERLAP)
-        return (
-            self._lists.join(self._sizes, "watchlist_id", "left")
-            .join(used, "watchlist_id", "left")
-            .fillna(0, ["member_count", "rows_used"])
-            .withColumn("status", F.when(F.col("member_count") >= 2, verdict))
-            .select("watchlist_id", "member_count", "rows_used", "status", "sparsest_stock")
-        )
+
+def _overlap(ticks: DataFrame, watchlists: DataFrame, seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Each list's size and sparsest member; and the `bits` of the buckets, by `word`, that all share."""
+    entries = _entries(watchlists)
+    bitmaps = materialize(
+        ticks.withColumn("bucket", time_bucket("ts", seconds))
+        .groupBy("stock", F.shiftright("bucket", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS bits"))
+    )
+    presence = bitmaps.groupBy("stock").agg(F.sum(F.bit_count("bits")).alias("buckets"))
+    sizes = (
+        lookup_join(entries, presence, ["stock"])
+        .groupBy("watchlist_id")
+        .agg(F.count("*").alias("member_count"), F.expr("min(struct(buckets, stock)).stock AS sparsest_stock"))
+    )
+    shared = (
+        fan_out_join(bitmaps, entries, ["stock"])
+        .groupBy("watchlist_id", "word")
+        .agg(F.bit_and("bits").alias("bits"), F.count("*").alias("member_count"))
+        .where("bits != 0")
+        .join(sizes, ["watchlist_id", "member_count"], "left_semi")
+    )
+    return sizes, shared
+
+
+def _rows_used(shared: DataFrame) -> DataFrame:
+    return shared.groupBy("watchlist_id").agg(F.sum(F.bit_count("bits")).alias("rows_used"))
+
+
+def _verdict(min_buckets: int) -> Column:
+    enough = F.when(F.col("rows_used") >= min_buckets, COMPUTED).otherwise(INSUFFICIENT_OVERLAP)
+    return F.when(F.col("member_count") >= 2, enough)
+
+
+def _list_status(watchlists: DataFrame, sizes: DataFrame, shared: DataFrame, min_buckets: int) -> DataFrame:
+    return (
+        watchlists.select("watchlist_id")
+        .distinct()
+        .join(sizes, "watchlist_id", "left")
+        .join(_rows_used(shared), "watchlist_id", "left")
+        .fillna(0, ["member_count", "rows_used"])
+        .select("watchlist_id", "member_count", "rows_used", _verdict(min_buckets).alias("status"), "sparsest_stock")
+    )

@@ -18,9 +18,7 @@ PAIR = ("stock_a", "stock_b")
 def watched_pairs(watchlists: DataFrame) -> DataFrame:
     """Each two stocks that share a watchlist, once, with `stock_a` before `stock_b`."""
     entries = watchlists.select("watchlist_id", "stock").where("stock != ''").distinct()
-    sizes = entries.groupBy("watchlist_id").agg(F.count("*").alias("member_count"))
-    together = paired(entries.join(sizes, "watchlist_id"), ["watchlist_id"])
-    return together.selectExpr("a.stock AS stock_a", "b.stock AS stock_b").distinct()
+    return paired(entries, ["watchlist_id"]).selectExpr("a.stock AS stock_a", "b.stock AS stock_b").distinct()
 
 
 def aligned(pairs: DataFrame, series: DataFrame, value: str, max_lag: int = 0) -> DataFrame:
@@ -30,8 +28,8 @@ def aligned(pairs: DataFrame, series: DataFrame, value: str, max_lag: int = 0) -
     work follows the shorter series, and the busy stocks that are in most pairs are never a hot key.
     """
     series = materialize(series.selectExpr("stock", "time_bucket", f"{value} AS value"))
-    sizes = series.groupBy("stock").count()
-    routes = (
+    sizes = materialize(series.groupBy("stock").count())
+    routes = materialize(
         pairs.join(sizes.toDF("stock_a", "size_a"), "stock_a")
         .join(sizes.toDF("stock_b", "size_b"), "stock_b")
         .selectExpr(
@@ -44,7 +42,7 @@ def aligned(pairs: DataFrame, series: DataFrame, value: str, max_lag: int = 0) -
         "stock AS other", "time_bucket - shift AS time_bucket", "shift", "value AS other_value"
     )
     return (
-        fan_out_join(series, routes, ["stock"], spread_by="time_bucket")
+        fan_out_join(series, routes, ["stock"])
         .join(shifted, ["other", "time_bucket"])
         .selectExpr(
             "if(from_a, stock, other) AS stock_a",

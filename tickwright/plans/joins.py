@@ -2,26 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.times import DAY, period
 from tickwright.plans import sizing
-from tickwright.plans.scratch import materialize, store
+from tickwright.plans.scratch import Stored, materialize, store
 
-FAN_OUT_SALTS = 16
+# In a fan-out, a task pairs the rows of a key with about this many of its targets.
+TARGETS_PER_TILE = 64
 
 _SALT = "_salt"
 _SALTS = "_salts"
+_TILES = "_tiles"
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame | Stored, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a table that has few rows per key.
 
     The lookup is stored and measured. A small one is broadcast, which leaves the rows unshuffled; a
     large one goes through `salted_join`. `how` is inner, left, left_semi or left_anti.
     """
-    stored = store(lookup)
+    stored = lookup if isinstance(lookup, Stored) else store(lookup)
     if stored.folder.size() <= sizing.max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(stored.rows), list(on), how)
     return salted_join(rows, stored.rows, on, how)
@@ -30,34 +32,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that deals each hot key's rows out to as many tasks as its size calls for.
 
-    Only the lookup rows of hot keys are copied. A row's salt is a hash of all its columns, so a retried
-    task deals the same way; the rows need a column, such as `seq`, that tells copies apart.
+    Only the lookup rows of hot keys are copied. The rows need a column, such as `seq`, that tells copies
+    apart.
     """
     slice_rows = sizing.slice_rows(rows.sparkSession, rows.count())
-    needed = rows.groupBy(*on).agg(F.ceil(F.count("*") / slice_rows).alias(_SALTS))
     # Each of these keys fills more than a slice, so there are fewer than `sizing.max_slices`.
-    hot = F.broadcast(materialize(needed.where(f"{_SALTS} > 1")))
-    salts = F.coalesce(_SALTS, F.lit(1))
+    hot = F.broadcast(materialize(_parts_per_key(rows, on, slice_rows, _SALTS).where(f"{_SALTS} > 1")))
+    rows, lookup = (side.join(hot, list(on), "left").fillna(1, _SALTS) for side in (rows, lookup))
+    return _dealt(rows, _SALTS).join(_copied(lookup, _SALTS), [*on, _SALT], how).drop(_SALT)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, list(on), "left").withColumn(_SALT, salt).drop(_SALTS)
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
-
-
-def fan_out_join(rows: DataFrame, targets: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+def fan_out_join(rows: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join with many rows per key on both sides, whose output dwarfs its input.
 
-    Adaptive execution sizes tasks by their input and would pack such a join into very few. This spreads
-    each key's rows by the `spread_by` column over a fixed number of tasks, and copies the targets.
+    A key's distinct targets are dealt into tiles and its rows copied to each, so a key with twice the
+    targets gets twice the tasks. The number of partitions is fixed, because Spark sizes tasks by their
+    input and would run such a join in very few.
     """
-    keys = [*on, _SALT]
-    partitions = sizing.shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), FAN_OUT_SALTS)).repartition(partitions, *keys)
-    copied = targets.withColumn(_SALT, F.expr(f"explode(sequence(0, {FAN_OUT_SALTS - 1}))"))
-    return dealt.join(copied, keys).drop(_SALT)
+    tiles = store(_parts_per_key(targets, on, TARGETS_PER_TILE, _TILES))
+    keys, partitions = [*on, _SALT], sizing.shuffle_partitions(rows.sparkSession)
+    copied = _copied(lookup_join(rows, tiles, on), _TILES).repartition(partitions, *keys)
+    dealt = _dealt(lookup_join(targets, tiles, on), _TILES).repartition(partitions, *keys)
+    return copied.join(dealt.hint("merge"), keys).drop(_SALT)
 
 
 def interval_join(
@@ -75,3 +71,17 @@ def interval_join(
     by_day = intervals.withColumn("_day", F.explode(F.when(first <= last, F.sequence(first, last))))
     joined = lookup_join(events.withColumn("_day", day), by_day, ["_day"]).drop("_day")
     return joined.where(f"({start} IS NULL OR {start} <= {time}) AND ({end} IS NULL OR {time} < {end})")
+
+
+def _parts_per_key(rows: DataFrame, on: Sequence[str], part_rows: int, parts: str) -> DataFrame:
+    return rows.groupBy(*on).agg(F.expr(f"ceil(count(*) / {part_rows}) AS {parts}"))
+
+
+def _dealt(rows: DataFrame, parts: str) -> DataFrame:
+    """Each row in one of its key's parts. A hash picks it, so that a retried task deals the same way."""
+    return rows.withColumn(_SALT, F.expr(f"pmod(xxhash64({', '.join(rows.columns)}), {parts})")).drop(parts)
+
+
+def _copied(rows: DataFrame, parts: str) -> DataFrame:
+    """Each row in all its key's parts."""
+    return rows.withColumn(_SALT, F.expr(f"explode(sequence(0L, {parts} - 1))")).drop(parts)

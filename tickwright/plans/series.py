@@ -91,10 +91,10 @@ class Series:
             partial.append(measure.of_rows(None).alias(name))
             carried[carry] = measure.of_parts(name, across, end if whole else -1)
             completed[name] = F.coalesce(carry, name) if whole else measure.merge(carry, name)
-        slice_key = [*self.keys, _SLICE]
+        slice_key = self._slice_key()
         carries = self._hot_rows().groupBy(slice_key).agg(*partial).withColumns(carried)
-        rows = rows.join(carries.select(*slice_key, *carried), slice_key, "left")
-        return replace(self, _sliced=rows.withColumns(completed).drop(*carried))
+        joined = rows.join(carries.select(*slice_key, *carried), slice_key, "left")
+        return replace(self, _sliced=joined.withColumns(completed).selectExpr(rows.columns))
 
     def sliding(
         self, calculate: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0
@@ -117,9 +117,12 @@ class Series:
         at_end = F.expr(f"{_SLICE} IN (0, coalesce({_LAST_SLICE}, 0))") if self.is_split else F.lit(True)
         return replace(self, _sliced=self._sliced.withColumn(name, at_end))
 
+    def _slice_key(self) -> list[str]:
+        """The last slice's number follows from the key; listing it lets `_hot_rows` filter below a window."""
+        return [*self.keys, _LAST_SLICE, _SLICE] if self.is_split else list(self.keys)
+
     def _window(self) -> WindowSpec:
-        parts = (*self.keys, _SLICE) if self.is_split else self.keys
-        return Window.partitionBy(*parts).orderBy(*self.order)
+        return Window.partitionBy(*self._slice_key()).orderBy(*self.order)
 
     def _hot_rows(self) -> DataFrame:
         return self._sliced.where(f"{_LAST_SLICE} IS NOT NULL")
@@ -143,9 +146,9 @@ def _cut_points(rows: DataFrame, keys: tuple[str, ...], order: Order) -> pa.Tabl
     once so that every branch of the plan, and every retried task, cuts in the same places.
     """
     spark = rows.sparkSession
-    total_rows = rows.count()
-    slice_rows = sizing.slice_rows(spark, total_rows)
-    if total_rows <= slice_rows:
+    total_rows, largest_key = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    slice_rows = sizing.slice_rows(spark, total_rows or 0)
+    if (largest_key or 0) <= slice_rows:
         return None
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(*keys, F.struct(*order).alias("position")).sample(stride / slice_rows, seed=0)
@@ -164,14 +167,13 @@ def _cut_points(rows: DataFrame, keys: tuple[str, ...], order: Order) -> pa.Tabl
 
 def _with_slices(rows: DataFrame, cuts: pa.Table, keys: tuple[str, ...], order: Order) -> DataFrame:
     """Number each row by the cut points at or before it, with a binary search in generated code."""
-    lookup = rows.sparkSession.createDataFrame(cuts)
+    columns, lookup = rows.columns, rows.sparkSession.createDataFrame(cuts)
     if keys:
         rows = rows.join(F.broadcast(lookup), list(keys), "left")
     else:
         rows = rows.withColumns({name: lookup.select(name).scalar() for name in lookup.columns})
-    rows = rows.withColumn(_SLICE, F.lit(0))
-    position = f"struct({', '.join(order)})"
+    rows = rows.withColumns({_SLICE: F.lit(0), "_position": F.struct(*order)})
     for bit in reversed(range(pc.max(cuts[_LAST_SLICE]).as_py().bit_length())):
         probe = f"{_SLICE} + {1 << bit}"
-        rows = rows.withColumn(_SLICE, F.expr(f"if(get(_cuts, {probe} - 1) <= {position}, {probe}, {_SLICE})"))
-    return rows.drop("_cuts")
+        rows = rows.withColumn(_SLICE, F.expr(f"if(get(_cuts, {probe} - 1) <= _position, {probe}, {_SLICE})"))
+    return rows.selectExpr(*columns, _LAST_SLICE, _SLICE)

@@ -20,9 +20,8 @@ def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     topic.publish(encode_ticks(history_ticks(spark, data_dir)))
     published = topic.retained(spark).selectExpr("msg_offset AS seq", "cast(payload AS string) AS message")
     body = F.from_json("message", "stock string, price double, timestamp decimal(18,6)")
-    return published.withColumn("body", body).select(
-        "seq", "message", "body.stock", "body.price", ts_us(F.timestamp_seconds("body.timestamp"))
-    )
+    parsed = published.select("seq", "message", F.inline_outer(F.array(body)))
+    return parsed.select("seq", "message", "stock", "price", ts_us(F.timestamp_seconds("timestamp")))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

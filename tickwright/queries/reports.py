@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.order import ARRIVAL_ORDER
 from tickwright.jobs.dashboard import Dashboard
-from tickwright.jobs.documents import publish_documents, watchlist_documents
+from tickwright.jobs.documents import PAGE_STOCKS, publish_documents, watchlist_documents
 from tickwright.jobs.market import Market
 from tickwright.jobs.refresh import DailyEditions
 from tickwright.jobs.report import ReportJob
@@ -53,7 +53,8 @@ def watchlist_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a nested report document per watchlist, and return the main figures of each member."""
     documents = watchlist_documents(history_ticks(spark, data_dir), watchlists(spark, data_dir))
     stored = publish_documents(documents, scratch_folder(spark, "documents"))
-    members = stored.withColumn("stock_position", F.expr("sequence(1, size(stocks))")).selectExpr(
+    positions = F.expr(f"transform(stocks, (stock, index) -> page * {PAGE_STOCKS} + index + 1)")
+    members = stored.withColumn("stock_position", positions).selectExpr(
         "watchlist_id",
         "total_rows",
         "correlation.status AS correlation_status",

@@ -37,7 +37,7 @@ REPORT_STOCKS = """
         pct_change: double>
 """
 REPORT_PAIRS = """
-    pair string, stock_a string, stock_b string, correlation double, strength string, direction string
+    stock_a string, stock_b string, pair string, correlation double, strength string, direction string
 """
 
 HEADLINE = """

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.numeric import ColumnOrName, as_column, is_finite, rounded
+from tickwright.functions.numeric import ColumnOrName, as_column, is_finite
 from tickwright.functions.times import from_epoch_seconds, to_epoch_seconds
 
 WIRE_PRICE_PLACES = 2
@@ -14,8 +14,16 @@ MAX_EPOCH_SECONDS = 1e10
 # Why a message is rejected, in the order of the tests.
 EMPTY, MALFORMED, BAD_STOCK, BAD_PRICE, BAD_TIME = "EMPTY", "MALFORMED", "BAD_STOCK", "BAD_PRICE", "BAD_TIME"
 
+_TEXT = "cast(payload AS string)"
+_JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_PLAIN_MESSAGE = (
+    rf'\A\{{"stock": ?+"[^"\\\x00-\x1f]*+", ?+"price": ?+{_JSON_NUMBER}, ?+"timestamp": ?+{_JSON_NUMBER}\}}\z'
+)
+
 # Variants keep the JSON type of each field, where a typed schema would read 12 as the stock "12".
-_SEALED_MESSAGE = "array<struct<stock: variant, price: variant, timestamp: variant, seal: variant>>"
+_SEALED_MESSAGE = """
+    items array<struct<stock: variant, price: variant, timestamp: variant, seal: variant>>, damage string
+"""
 
 
 def is_epoch_seconds(value: ColumnOrName) -> Column:
@@ -27,28 +35,17 @@ def is_epoch_seconds(value: ColumnOrName) -> Column:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add `stock`, `price` and `ts` to every message, and the `reason` to reject it, if there is one.
 
-    Only rejected messages keep their payload, which makes the outcome cheap to cache or store.
-
-    Spark's JSON parser stops after the first value and would overlook whatever follows. So the payload
-    is parsed as the first item of an array whose second item is a hash of the payload: that seal comes
-    out intact only if the payload was exactly one JSON value.
+    Only rejected messages keep their payload, which makes the outcome cheap to cache or store. Nearly
+    all messages are laid out as producers write them, and those are cut up without the JSON parser.
     """
-    seal = F.xxhash64("payload")
-    sealed = F.concat(
-        F.lit("["), F.expr("cast(payload AS string)"), F.lit(',{"seal":'), seal.cast("string"), F.lit("}]")
+    is_plain = F.col("is_plain")
+    fields = F.when(is_plain, _plain_fields()).otherwise(_sealed_fields())
+    parsed = (
+        messages.withColumn("is_plain", F.expr(_TEXT).rlike(_PLAIN_MESSAGE))
+        .withColumn("sealed", F.when(~is_plain, _parse_sealed()))
+        # The generator keeps later filters from being rewritten into several parses of each payload.
+        .select(*messages.columns, F.inline_outer(F.array(fields)))
     )
-    items = F.from_json(sealed, _SEALED_MESSAGE, {"allowSingleQuotes": "false"})
-    fields = F.struct(
-        (
-            F.expr("size(items) = 2 AND get(items, 0) IS NOT NULL AND is_valid_utf8(cast(payload AS string))")
-            & (F.expr("try_cast(get(items, 1).seal AS bigint)") == seal)
-        ).alias("complete"),
-        _field("stock", "string", "= 'STRING'"),
-        _field("price", "double", "NOT IN ('STRING', 'BOOLEAN')"),
-        _field("timestamp", "double", "NOT IN ('STRING', 'BOOLEAN')"),
-    )
-    # The generator keeps later filters from being rewritten into several parses of each payload.
-    parsed = messages.withColumn("items", items).select(*messages.columns, F.inline_outer(F.array(fields)))
     tests = {
         EMPTY: F.length("payload") > 0,
         MALFORMED: F.col("complete"),
@@ -84,7 +81,7 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
     """Turn ticks into messages, keyed by stock so that a broker keeps each stock in one partition."""
     body = F.struct(
         "stock",
-        rounded("price", WIRE_PRICE_PLACES).alias("price"),
+        F.round("price", WIRE_PRICE_PLACES).alias("price"),
         to_epoch_seconds("ts").alias("timestamp"),
     )
     return ticks.select(
@@ -95,6 +92,43 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _field(name: str, sql_type: str, json_type_test: str) -> Column:
-    value = f"get(items, 0).{name}"
-    return F.expr(f"if(schema_of_variant({value}) {json_type_test}, try_cast({value} AS {sql_type}), NULL) {name}")
+def _plain_fields() -> Column:
+    """The fields of a payload that matches `_PLAIN_MESSAGE`."""
+    return F.expr(
+        f"""struct(
+            is_valid_utf8({_TEXT}) AS complete,
+            substring_index(substring_index({_TEXT}, '"', 4), '"', -1) AS stock,
+            try_cast(substring_index(substring_index({_TEXT}, ':', -2), ',', 1) AS double) AS price,
+            try_cast(substring_index(substring_index({_TEXT}, ':', -1), '}}', 1) AS double) AS timestamp)"""
+    )
+
+
+def _parse_sealed() -> Column:
+    """The payload parsed as the middle item of an array, between two hashes of itself.
+
+    Spark's parser stops after one JSON value and would overlook whatever follows it. These seals come out
+    intact only if the payload was exactly one value.
+    """
+    seal = """'{"seal":', xxhash64(payload), '}'"""
+    sealed = F.expr(f"""concat('{{"items":[', {seal}, ',', {_TEXT}, ',', {seal}, ']}}')""")
+    return F.from_json(sealed, _SEALED_MESSAGE, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"})
+
+
+def _sealed_fields() -> Column:
+    """The fields of the column `sealed`. One of the wrong JSON type is null."""
+
+    def intact(index: int) -> str:
+        return f"try_cast(get(sealed.items, {index}).seal AS bigint) = xxhash64(payload)"
+
+    def field(name: str, sql_type: str, json_type_test: str) -> str:
+        value = f"get(sealed.items, 1).{name}"
+        return f"if(schema_of_variant({value}) {json_type_test}, try_cast({value} AS {sql_type}), NULL) AS {name}"
+
+    return F.expr(
+        f"""struct(
+            is_valid_utf8({_TEXT}) AND sealed.damage IS NULL AND {intact(0)} AND {intact(2)}
+                AND get(sealed.items, 1) IS NOT NULL AS complete,
+            {field("stock", "string", "= 'STRING'")},
+            {field("price", "double", "NOT IN ('STRING', 'BOOLEAN')")},
+            {field("timestamp", "double", "NOT IN ('STRING', 'BOOLEAN')")})"""
+    )

@@ -94,11 +94,7 @@ class _ParquetTable:
         return reader.parquet(*paths).selectExpr(*self.columns, *folder_columns)
 
     def _writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Writer:
-        rows = rows.selectExpr(*self.columns)
-        if partition_by:
-            # Rebalancing gathers small partitions into one file and splits a hot one over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        return rows.write.partitionBy(*partition_by).parquet
+        return rows.selectExpr(*self.columns).write.partitionBy(*partition_by).parquet
 
 
 class ReplacedTable(_ParquetTable):

@@ -11,6 +11,7 @@ from tickwright.plans.scratch import scratch_folder, scratch_scope
 from tickwright.sources.topics import EARLIEST, LATEST, FolderTopic, Topic, offset_ranges
 
 BATCH_INTERVAL = "3 seconds"
+DEFAULT_SESSION = "default"
 
 _POLL_SECONDS = 0.05
 
@@ -24,10 +25,11 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, session: str = DEFAULT_SESSION):
+        """Each `session` has its own checkpoint, so a new name starts Spark's progress and state afresh."""
         self.spark = spark
         self.folder = folder
-        self.checkpoint = f"{folder}/checkpoints/{type(self).__name__}"
+        self.checkpoint = f"{folder}/checkpoints/{session}/{type(self).__name__}"
 
     def subscribe(self, topic: Topic, starting_offsets: str = LATEST) -> DataFrame:
         """The topic's messages, from where this job first joined it."""

@@ -12,7 +12,7 @@ from tickwright.sources.messages import accepted_ticks, decode_ticks, parse_mess
 from tickwright.sources.results import read_snapshot, write_snapshot
 from tickwright.sources.stores import AppendTable, Versions
 from tickwright.sources.topics import LATEST, Topic
-from tickwright.streaming.base import BATCH_INTERVAL, StreamJob, await_all, cached
+from tickwright.streaming.base import BATCH_INTERVAL, DEFAULT_SESSION, StreamJob, await_all, cached
 
 SNAPSHOTS_KEPT = 40
 
@@ -20,8 +20,8 @@ SNAPSHOTS_KEPT = 40
 class Archive(StreamJob):
     """Appends the ticks of a message stream to the CSV history, and quarantines the other messages."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, session: str = DEFAULT_SESSION):
+        super().__init__(spark, folder, session)
         self.path = f"{folder}/history"
         self.quarantine = AppendTable(spark, f"{folder}/rejected_messages", schemas.REJECTED_MESSAGES)
 
@@ -49,8 +49,8 @@ class Snapshot(StreamJob):
 
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, session: str = DEFAULT_SESSION):
+        super().__init__(spark, folder, session)
         self.path = f"{folder}/snapshot"
         self._versions = Versions(spark, self.path, keep=SNAPSHOTS_KEPT)
 
@@ -65,11 +65,14 @@ class Snapshot(StreamJob):
 
 
 class LiveJob:
-    """`Archive` and `Snapshot` side by side on one source."""
+    """`Archive` and `Snapshot` side by side on one source.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.archive = Archive(spark, folder)
-        self.snapshot = Snapshot(spark, folder)
+    A restart resumes the `session`. Under a new name the statistics start afresh and the history goes on.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, session: str = DEFAULT_SESSION):
+        self.archive = Archive(spark, folder, session)
+        self.snapshot = Snapshot(spark, folder, session)
 
     def subscribe(self, topic: Topic, starting_offsets: str = LATEST) -> DataFrame:
         """The topic's messages, from where this job first joined it."""
