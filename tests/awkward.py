@@ -72,6 +72,7 @@ def _ticks(chance: random.Random, start: int) -> list[tuple]:
     instant = (start + 3 * 3600) * SECOND
     ticks += [("HOT", 101.25, instant)] * 130
     ticks += [("HOT", round(101 + chance.expovariate(0.7) ** 2, 2), instant) for _ in range(130)]
+    ticks += [("SLIP", price, instant + i) for i, price in enumerate((12.5, 125.0, 12.6, 0.0, 12.4))]
     ticks += [("ONE", 0.0, instant), *(("FEW", 10.0 + i, instant + i) for i in range(4))]
     return sorted(ticks, key=lambda tick: tick[2] + (chance.random() < 0.1) * chance.randrange(9_000 * SECOND))
 

@@ -14,6 +14,7 @@ from tickwright.functions.order import Order
 from tickwright.jobs.report import MIN_REPORT_ROWS, analyse, run_time
 from tickwright.operators.correlation import correlate
 from tickwright.operators.pairs import PAIR
+from tickwright.operators.ticks import per_watchlist
 from tickwright.plans import measures
 from tickwright.plans.joins import lookup_join
 from tickwright.plans.scratch import materialize
@@ -35,7 +36,7 @@ def watchlist_documents(
 
     A stock is analysed once, however many lists it is on.
     """
-    members = lookup_join(watchlists.select("watchlist_id", "stock").distinct(), analyse(ticks), ["stock"])
+    members = per_watchlist(analyse(ticks), watchlists)
     totals = members.groupBy("watchlist_id").agg(F.sum("descriptive.count").alias("total_rows"))
     correlation = correlate(ticks, watchlists)
     summaries = (

@@ -2,23 +2,25 @@
 
 import time
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.functions import moments
 from tickwright.functions.order import TICK_ORDER, Order
 from tickwright.jobs.history import load_history
-from tickwright.operators.bands import bollinger
+from tickwright.operators.bands import BAND_COLUMNS, with_bands
 from tickwright.operators.buckets import BUCKET_SECONDS
 from tickwright.operators.correlation import correlate_all
-from tickwright.operators.descriptive import describe
-from tickwright.operators.forecast import forecast
-from tickwright.operators.trend import trend
-from tickwright.plans.scratch import scratch_scope
+from tickwright.operators.descriptive import DESCRIPTIVE_COLUMNS, shape_aggregates, with_description
+from tickwright.operators.forecast import FORECAST_COLUMNS, with_forecast
+from tickwright.operators.summaries import published, summarize
+from tickwright.operators.ticks import RECENT_TICKS, with_tick_index
+from tickwright.operators.trend import TREND_COLUMNS, with_trend
+from tickwright.plans.scratch import materialize, scratch_scope
 from tickwright.schemas import REJECTED_LINES
 from tickwright.sources.history import HISTORY_ORDER
-from tickwright.sources.results import Report, read_report, write_report
+from tickwright.sources.results import SECTIONS, Report, read_report, write_report
 from tickwright.sources.stores import ReplacedTable, Versions
 
 MIN_REPORT_ROWS = 5
@@ -31,15 +33,21 @@ def run_time(as_of: datetime | None) -> float:
 
 
 def analyse(ticks: DataFrame, order: Order = TICK_ORDER) -> DataFrame:
-    """One row per stock, with a struct for each per-stock section of the report."""
-    sections = {
-        "descriptive": describe(ticks),
-        "predictions": forecast(ticks, order=order),
-        "bollinger": bollinger(ticks, order=order),
-        "trends": trend(ticks, order=order),
-    }
-    nested = (rows.select("stock", F.struct(*rows.columns[1:]).alias(name)) for name, rows in sections.items())
-    return reduce(lambda left, right: left.join(right, "stock"), nested)
+    """One row per stock, with a struct for each per-stock section of the report.
+
+    The sections equal `describe`, `forecast`, `bollinger` and `trend`. The forecast needs the ticks
+    numbered anyway, so all four are taken from one aggregate over the numbered ticks.
+    """
+    newest = F.expr(f"if(tick_index >= size - {RECENT_TICKS}, struct(tick_index, price), NULL)")
+    extra = [
+        *shape_aggregates(),
+        moments.of("price", position="tick_index").alias("line"),
+        F.sort_array(F.collect_list(newest)).alias("recent"),
+    ]
+    facts = summarize(with_tick_index(ticks, order, size="size"), order=("tick_index",), extra=extra)
+    analysed = with_trend(with_forecast(with_bands(with_description(published(facts)))))
+    sections = zip(SECTIONS, (DESCRIPTIVE_COLUMNS, FORECAST_COLUMNS, BAND_COLUMNS, TREND_COLUMNS), strict=True)
+    return analysed.select("stock", *(F.struct(*columns).alias(name) for name, columns in sections))
 
 
 def batch_report(
@@ -62,7 +70,8 @@ def batch_report(
         "rows_used",
     )
     pairs = correlation.pairs.drop("rows_used").orderBy("stock_a", "stock_b")
-    return Report(summary, analyse(ticks, order).orderBy("stock"), pairs)
+    # Sorting samples its input first, which would run the analysis twice.
+    return Report(summary, materialize(analyse(ticks, order)).orderBy("stock"), pairs)
 
 
 class ReportJob:

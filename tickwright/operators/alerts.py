@@ -1,27 +1,30 @@
 """Alerts on single ticks: new highs and lows, anomalies and band breakouts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions import moments, signals
 from tickwright.functions.numeric import rounded
-from tickwright.functions.order import ARRIVAL_ORDER
+from tickwright.functions.order import ARRIVAL_ORDER, TICK_ORDER
 from tickwright.functions.signals import ANOMALY_Z
 from tickwright.operators.forecast import HORIZON
 from tickwright.operators.summaries import as_earlier
 from tickwright.plans import measures
 from tickwright.plans.joins import lookup_join
 from tickwright.plans.measures import Measure
+from tickwright.plans.ranking import top_k
 from tickwright.plans.series import Series
 
 SESSION_HIGH, SESSION_LOW, ANOMALY = "SESSION_HIGH", "SESSION_LOW", "ANOMALY"
 
 
-def session_extremes(ticks: DataFrame) -> DataFrame:
-    """The ticks strictly above or below all earlier prices of their stock, with the record they beat."""
+def session_extremes(ticks: DataFrame, keys: Sequence[str] = ("stock",)) -> DataFrame:
+    """The ticks strictly above or below all earlier prices with the same keys, and the record they beat."""
     beaten = F.expr("if(price > high, high, low)")
     return (
-        Series.of(ticks)
+        Series.of(ticks, keys)
         .scan(before=_records())
         .rows.select(*ticks.columns, _record_alert().alias("alert"), beaten.alias("previous_extreme"))
         .where("alert IS NOT NULL")
@@ -78,6 +81,16 @@ def follow_through(ticks: DataFrame, horizon: int = HORIZON, threshold: float =
     )
 
 
+def max_drawdown(ticks: DataFrame) -> DataFrame:
+    """Each stock's deepest fall below its high so far, in percent, at the first tick that reached it.
+
+    A stock that never falls below a positive high has no row.
+    """
+    scanned = Series.of(ticks).scan(running={"peak_price": measures.maximum("price")})
+    falls = scanned.rows.withColumn("drawdown_pct", signals.pct_change("peak_price", "price"))
+    return top_k(falls.where("drawdown_pct < 0"), ["stock"], ["drawdown_pct", *TICK_ORDER], 1).drop("rank")
+
+
 def _records() -> dict[str, Measure]:
     return {"low": measures.minimum("price"), "high": measures.maximum("price")}
 

@@ -15,6 +15,7 @@ from tickwright.plans.joins import lookup_join
 from tickwright.plans.series import Series
 
 NO_BANDS = "NO_BANDS"
+BAND_COLUMNS = ("upper_band", "lower_band", "middle_band", "band_width", "current_price", "signal")
 
 # Unrounded bands count as broken only by more than this, so that binary noise raises no signal.
 BAND_TOLERANCE = 1e-6
@@ -28,9 +29,7 @@ def with_bands(stats: DataFrame, k: float = BAND_DEVIATIONS) -> DataFrame:
 
 def bollinger(ticks: DataFrame, k: float = BAND_DEVIATIONS, order: Order = TICK_ORDER) -> DataFrame:
     """Bands `k` deviations around the mean of each stock's whole history, and where its last price is."""
-    return with_bands(running_stats(ticks, order=order), k).select(
-        "stock", "upper_band", "lower_band", "middle_band", "band_width", "current_price", "signal"
-    )
+    return with_bands(running_stats(ticks, order=order), k).select("stock", *BAND_COLUMNS)
 
 
 def price_with_bands(ticks: DataFrame, bands: DataFrame) -> DataFrame:

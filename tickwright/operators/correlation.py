@@ -14,9 +14,9 @@ from tickwright.functions import signals
 from tickwright.functions.numeric import rounded
 from tickwright.functions.times import time_bucket
 from tickwright.operators.buckets import BUCKET_SECONDS, bucket_prices
-from tickwright.operators.ticks import symbols
+from tickwright.operators.ticks import for_symbols, watchlist_entries
 from tickwright.plans.joins import fan_out_join, lookup_join
-from tickwright.plans.scratch import materialize, store
+from tickwright.plans.scratch import materialize
 from tickwright.schemas import REPORT_PAIRS
 from tickwright.sources.tables import empty_table
 
@@ -80,7 +80,7 @@ def correlate(
         .selectExpr("watchlist_id", "word * 64 + bit AS time_bucket")
     )
     enough = _rows_used(shared).where(f"rows_used >= {min_buckets}")
-    entries = _entries(watchlists).join(enough, "watchlist_id", "left_semi")
+    entries = watchlist_entries(watchlists).join(enough, "watchlist_id", "left_semi")
     wanted = fan_out_join(complete, entries, ["watchlist_id"])
     prices = wanted.join(bucket_prices(ticks, seconds), ["time_bucket", "stock"])
     return Correlation(_list_status(watchlists, sizes, shared, min_buckets), _pairs(prices, ["watchlist_id"]))
@@ -92,11 +92,17 @@ def complete_buckets(prices: DataFrame, stock_count: int) -> DataFrame:
 
 
 def correlate_all(ticks: DataFrame, seconds: int = BUCKET_SECONDS, min_buckets: int = MIN_BUCKETS) -> Correlation:
-    """`correlate` with all stocks as one list, whose status is a single row."""
-    spark, prices = ticks.sparkSession, bucket_prices(ticks, seconds)
-    stock_count = symbols(ticks).count()
-    complete = store(complete_buckets(prices, stock_count))
-    rows_used = complete.rows.count()
+    """`correlate` with all stocks as one list, whose status is a single row.
+
+    A complete bucket holds the rarest stock too, so only ticks in that stock's buckets are shuffled.
+    """
+    spark, bucket = ticks.sparkSession, time_bucket("ts", seconds).alias("time_bucket")
+    stock_count, rarest = ticks.groupBy("stock").count().agg(F.count("*"), F.min_by("stock", "count")).first()
+    candidates = for_symbols(ticks, [rarest]).select(bucket).distinct()
+    nearby = lookup_join(ticks.select("*", bucket), candidates, ["time_bucket"], "left_semi")
+    prices = materialize(bucket_prices(nearby, seconds))
+    complete = complete_buckets(prices, stock_count)
+    rows_used = complete.count()
     counts = spark.sql(f"SELECT {stock_count}L AS member_count, {rows_used}L AS rows_used")
     status = counts.withColumn("status", _verdict(min_buckets))
     if rows_used < min_buckets:
@@ -121,13 +127,9 @@ def _pairs(prices: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _entries(watchlists: DataFrame) -> DataFrame:
-    return watchlists.select("watchlist_id", "stock").distinct()
-
-
 def _overlap(ticks: DataFrame, watchlists: DataFrame, seconds: int) -> tuple[DataFrame, DataFrame]:
     """Each list's size and sparsest member; and the `bits` of the buckets, by `word`, that all share."""
-    entries = _entries(watchlists)
+    entries = watchlist_entries(watchlists)
     bitmaps = materialize(
         ticks.withColumn("bucket", time_bucket("ts", seconds))
         .groupBy("stock", F.shiftright("bucket", 6).alias("word"))

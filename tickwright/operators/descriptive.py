@@ -2,47 +2,50 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions import moments, signals
+from tickwright.functions import signals
 from tickwright.functions.numeric import rounded, safe_round
+from tickwright.operators.summaries import published, summarize
 from tickwright.plans.ranking import exact_quantiles
 
 # The percentiles that reports show, by column name.
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
+DESCRIPTIVE_COLUMNS = ("mean", "std", "min", "max", "count", "skewness", "kurtosis", *PERCENTILES, "cv", "price_range")
 
-def describe(ticks: DataFrame) -> DataFrame:
-    """Moments, extremes, approximate percentiles and spread per stock, in a single aggregate.
 
-    The deviation is the sample's; skewness and excess kurtosis are the population's, and 0 for constant
-    prices. Percentiles are observed prices whose rank is off by at most one in 10,000.
+def shape_aggregates() -> list[Column]:
+    """The aggregates that a description needs beyond a summary.
+
+    Skewness and excess kurtosis are the population's, and 0 for constant prices. Percentiles are observed
+    prices whose rank is off by at most one in 10,000.
     """
     sketch = F.percentile_approx("price", list(PERCENTILES.values()))
-    described = ticks.groupBy("stock").agg(
-        moments.of("price").alias("moments"),
-        rounded(F.min("price")).alias("min"),
-        rounded(F.max("price")).alias("max"),
-        F.count("price").alias("count"),
+    return [
         safe_round(F.skewness("price")).alias("skewness"),
         safe_round(F.kurtosis("price")).alias("kurtosis"),
         *(rounded(F.get(sketch, index)).alias(name) for index, name in enumerate(PERCENTILES)),
+    ]
+
+
+def with_description(stats: DataFrame) -> DataFrame:
+    """Add the spread of published statistics, and the names that reports give them."""
+    names = {"mean": "avg_price", "std": "volatility", "min": "min_price", "max": "max_price", "count": "total_ticks"}
+    return stats.withColumns(
+        {
+            **{name: F.col(source) for name, source in names.items()},
+            "cv": signals.coeff_variation("volatility", "avg_price"),
+            "price_range": signals.price_range("min_price", "max_price"),
+        }
     )
-    mean, std = moments.rounded_mean("moments"), moments.rounded_std("moments")
-    return described.select(
-        "stock",
-        mean.alias("mean"),
-        std.alias("std"),
-        "min",
-        "max",
-        "count",
-        "skewness",
-        "kurtosis",
-        *PERCENTILES,
-        signals.coeff_variation(std, mean).alias("cv"),
-        signals.price_range("min", "max").alias("price_range"),
-    )
+
+
+def describe(ticks: DataFrame) -> DataFrame:
+    """Moments, extremes, approximate percentiles and spread per stock, in a single aggregate."""
+    stats = published(summarize(ticks, extra=shape_aggregates()))
+    return with_description(stats).select("stock", *DESCRIPTIVE_COLUMNS)
 
 
 def quantiles(

@@ -11,6 +11,7 @@ from tickwright.plans.series import Series
 
 HORIZON = 5
 TRAINED, INSUFFICIENT_DATA = "trained", "insufficient_data"
+FORECAST_COLUMNS = ("predicted_next", "predictions", "r2", "rmse", "model_status", "data_points")
 
 
 def line_moments(ticks: DataFrame, *extra: Column, order: Order = TICK_ORDER) -> DataFrame:
@@ -79,9 +80,8 @@ def forecast(
     order: Order = TICK_ORDER,
 ) -> DataFrame:
     """Fit a ridge line of price on tick index for each stock and extend it by `horizon` ticks."""
-    return with_forecast(line_moments(ticks, order=order), horizon, penalty, min_ticks).select(
-        "stock", "predicted_next", "predictions", "r2", "rmse", "model_status", "data_points"
-    )
+    lines = line_moments(ticks, order=order)
+    return with_forecast(lines, horizon, penalty, min_ticks).select("stock", *FORECAST_COLUMNS)
 
 
 def lagged_change_model(

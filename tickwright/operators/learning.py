@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions import moments, ridge
-from tickwright.functions.numeric import rounded
+from tickwright.functions.numeric import safe_round
 from tickwright.functions.order import last_by
 from tickwright.functions.times import DAY, period
 from tickwright.operators.forecast import line_moments
@@ -102,7 +102,7 @@ def stock_profiles(ticks: DataFrame, min_ticks: int = MIN_FORECAST_TICKS) -> Dat
         "drift": ridge.drift("line"),
     }
     lines = line_moments(ticks, last_by("price").alias("last_price")).where(f"line.n >= {min_ticks}")
-    return lines.select("stock", *(rounded(trait, PROFILE_PLACES).alias(name) for name, trait in traits.items()))
+    return lines.select("stock", *(safe_round(trait, PROFILE_PLACES).alias(name) for name, trait in traits.items()))
 
 
 def cluster_profiles(profiles: DataFrame, groups: int = PROFILE_GROUPS, seed: int = 0) -> DataFrame:

@@ -8,8 +8,7 @@ from tickwright.functions.numeric import rounded
 from tickwright.functions.order import first_by, last_by
 from tickwright.functions.times import trade_date
 from tickwright.operators.summaries import running_stats
-from tickwright.operators.ticks import MIN_TREND_TICKS
-from tickwright.plans.joins import lookup_join
+from tickwright.operators.ticks import MIN_TREND_TICKS, per_watchlist
 from tickwright.plans.ranking import descending_rank, top_k
 from tickwright.plans.scratch import materialize
 
@@ -26,8 +25,7 @@ def watchlist_top_movers(
     snapshot: DataFrame, watchlists: DataFrame, k: int = TOP_MOVERS, absolute: bool = True
 ) -> DataFrame:
     """`top_movers` within each watchlist."""
-    members = lookup_join(watchlists.select("watchlist_id", "stock").distinct(), snapshot, ["stock"])
-    return top_k(members, ["watchlist_id"], _by_momentum(absolute), k, rank="mover_rank")
+    return top_k(per_watchlist(snapshot, watchlists), ["watchlist_id"], _by_momentum(absolute), k, rank="mover_rank")
 
 
 def daily_top_movers(ticks: DataFrame, k: int = TOP_MOVERS, min_ticks: int = MIN_TREND_TICKS) -> DataFrame:

@@ -7,7 +7,7 @@ from tickwright.functions.numeric import rounded
 from tickwright.functions.times import HOUR, MINUTE, trade_date
 from tickwright.operators.buckets import period_changes, period_prices
 from tickwright.operators.correlation import MIN_BUCKETS, paired, pearson
-from tickwright.operators.ticks import LEADERS, busiest_stocks, for_symbols
+from tickwright.operators.ticks import LEADERS, busiest_stocks, for_symbols, watchlist_entries
 from tickwright.plans.joins import fan_out_join, lookup_join
 from tickwright.plans.ranking import top_k
 from tickwright.plans.scratch import materialize
@@ -17,7 +17,7 @@ PAIR = ("stock_a", "stock_b")
 
 def watched_pairs(watchlists: DataFrame) -> DataFrame:
     """Each two stocks that share a watchlist, once, with `stock_a` before `stock_b`."""
-    entries = watchlists.select("watchlist_id", "stock").where("stock != ''").distinct()
+    entries = watchlist_entries(watchlists)
     return paired(entries, ["watchlist_id"]).selectExpr("a.stock AS stock_a", "b.stock AS stock_b").distinct()
 
 

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from tickwright.operators.live import kpis
 from tickwright.operators.movers import TOP_MOVERS, top_movers
+from tickwright.operators.ticks import per_watchlist
+
+
+def watchlist_kpis(snapshot: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """The headline figures of each watchlist's own stocks; zeros if none of them is live."""
+    figures = kpis(per_watchlist(snapshot, watchlists), ["watchlist_id"])
+    return watchlists.select("watchlist_id").distinct().join(figures, "watchlist_id", "left").fillna(0)
 
 
 def symbol_cards(snapshot: DataFrame, bands: DataFrame) -> DataFrame:

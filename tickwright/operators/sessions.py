@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.order import ARRIVAL_ORDER
 from tickwright.functions.times import elapsed_seconds
+from tickwright.operators.alerts import session_extremes
 from tickwright.operators.live import kpis, live_stats
 from tickwright.plans import measures
 from tickwright.plans.joins import interval_join
@@ -18,9 +19,19 @@ from tickwright.sources.messages import decode_ticks
 _SESSION_STOCK = ("session_id", "stock")
 
 
+def with_sessions(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each tick once for every session that its time lies in, with the `session_id`."""
+    return interval_join(ticks, "ts", sessions, "started_at", "stopped_at").select("session_id", *ticks.columns)
+
+
+def session_records(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The new highs and lows that each session raised, knowing nothing of the prices before it."""
+    return session_extremes(with_sessions(ticks, sessions), _SESSION_STOCK)
+
+
 def session_snapshots(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
     """The snapshot that each session closed with, rebuilt from the ticks whose time lies in it."""
-    return live_stats(interval_join(ticks, "ts", sessions, "started_at", "stopped_at"), _SESSION_STOCK)
+    return live_stats(with_sessions(ticks, sessions), _SESSION_STOCK)
 
 
 def session_kpis(messages: DataFrame, sessions: DataFrame) -> DataFrame:

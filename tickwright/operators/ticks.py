@@ -46,6 +46,16 @@ def watched_ticks(ticks: DataFrame, watchlists: DataFrame) -> DataFrame:
     return lookup_join(ticks, watched, ["stock"], "left_semi").select(ticks.columns)
 
 
+def watchlist_entries(watchlists: DataFrame) -> DataFrame:
+    """The distinct entries of all watchlists that name a stock."""
+    return watchlists.select("watchlist_id", "stock").where("stock != ''").distinct()
+
+
+def per_watchlist(per_stock: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """A table with one row per stock, repeated with the `watchlist_id` of every list that the stock is on."""
+    return lookup_join(watchlist_entries(watchlists), per_stock, ["stock"])
+
+
 def symbols(ticks: DataFrame) -> DataFrame:
     """The distinct stocks."""
     return ticks.select("stock").distinct()

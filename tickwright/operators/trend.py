@@ -11,17 +11,29 @@ from tickwright.operators.live import live_stats
 from tickwright.operators.ticks import MIN_TREND_TICKS, RECENT_TICKS, recent_ticks
 from tickwright.plans.series import Series
 
+TREND_COLUMNS = ("trend", "slope", "recent_ticks", "first_price", "last_price", "pct_change")
 
-def with_trend(
-    recent: DataFrame, threshold: float = SLOPE_THRESHOLD, min_ticks: int = MIN_TREND_TICKS
-) -> DataFrame:
-    """Add `recent_ticks`, `slope` and `trend` to the output of `recent_ticks`."""
-    count = F.size("recent")
+
+def with_trend(recent: DataFrame, threshold: float = SLOPE_THRESHOLD, min_ticks: int = MIN_TREND_TICKS) -> DataFrame:
+    """Add `TREND_COLUMNS` to rows whose array `recent` holds a stock's newest ticks, oldest first."""
+    count = F.size("recent").cast("long")
     newest_first = F.transform(F.reverse("recent.price"), millionths)
     age_weighted = F.transform(newest_first, lambda price, age: price * age)
-    slope = signals.tick_slope(count, _array_sum(newest_first), _array_sum(age_weighted), min_ticks)
-    sloped = recent.withColumns({"recent_ticks": count.cast("long"), "slope": slope})
-    return sloped.withColumn("trend", signals.slope_trend("slope", threshold))
+    enough = count >= min_ticks
+    measured = recent.withColumns(
+        {
+            "recent_ticks": count,
+            "slope": signals.tick_slope(count, _array_sum(newest_first), _array_sum(age_weighted), min_ticks),
+            "first_price": F.when(enough, rounded(F.expr("recent[0].price"))),
+            "last_price": F.when(enough, rounded(F.expr("element_at(recent, -1).price"))),
+        }
+    )
+    return measured.withColumns(
+        {
+            "trend": signals.slope_trend("slope", threshold),
+            "pct_change": F.when(enough, signals.pct_change("first_price", "last_price")),
+        }
+    )
 
 
 def trend(
@@ -35,17 +47,7 @@ def trend(
 
     With fewer than `min_ticks` a stock is sideways, with slope 0 and no prices.
     """
-    enough = F.col("recent_ticks") >= min_ticks
-    first, last = rounded(F.expr("recent[0].price")), rounded(F.expr("element_at(recent, -1).price"))
-    return with_trend(recent_ticks(ticks, n, order), threshold, min_ticks).select(
-        "stock",
-        "trend",
-        "slope",
-        "recent_ticks",
-        F.when(enough, first).alias("first_price"),
-        F.when(enough, last).alias("last_price"),
-        F.when(enough, signals.pct_change(first, last)).alias("pct_change"),
-    )
+    return with_trend(recent_ticks(ticks, n, order), threshold, min_ticks).select("stock", *TREND_COLUMNS)
 
 
 def trend_changes(

@@ -1,13 +1,14 @@
 """How much work one task should get, taken from the session's own settings."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 MIN_SLICE_ROWS_SETTING = "spark.tickwright.minSliceRows"
-MAX_BROADCAST_BYTES_SETTING = "spark.tickwright.maxBroadcastBytes"
+MAX_BROADCAST_BYTES_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 # A task sorts this many rows in a blink, so splitting a smaller key costs more than it saves.
 DEFAULT_MIN_SLICE_ROWS = 65_536
-DEFAULT_MAX_BROADCAST_BYTES = 16 * 2**20
 
 # Several slices per shuffle partition let hashing even out the load.
 SLICES_PER_PARTITION = 4
@@ -30,5 +31,6 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The greatest stored size of a table that may be sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    """The greatest stored size of a table that may be sent to every executor; negative for none."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(MAX_BROADCAST_BYTES_SETTING).lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

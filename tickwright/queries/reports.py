@@ -86,6 +86,11 @@ def forecast_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.forecast_panel(_feed_snapshot(spark, data_dir), forecast(history_ticks(spark, data_dir)))
 
 
+def watchlist_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of every watchlist's dashboard: live messages, stocks and anomalies."""
+    return panels.watchlist_kpis(_feed_snapshot(spark, data_dir), watchlists(spark, data_dir))
+
+
 def feed_to_mover_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from the topic through history, snapshot and report to the three top-mover cards."""
     return Market(spark, scratch_folder(spark, "market")).catch_up(stream_table(spark, data_dir, "tick_messages"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.functions.times import ts_us
-from tickwright.operators import alerts, bands, robust, trend
+from tickwright.operators import alerts, bands, robust, sessions, trend
 from tickwright.queries.inputs import history_ticks
+from tickwright.sources.tables import read_table
 
 _BAND_COLUMNS = ("lower_band", "middle_band", "upper_band", "signal")
 
@@ -60,6 +61,19 @@ def session_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("seq", "stock", ts_us(), "price", "alert", "previous_extreme")
 
 
+def session_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new highs and lows within every stream session, as its dashboard announced them."""
+    runs = read_table(spark, data_dir, "stream_sessions")
+    records = sessions.session_records(history_ticks(spark, data_dir), runs)
+    return records.select("session_id", "seq", "stock", ts_us(), "price", "alert", "previous_extreme")
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's deepest fall from an earlier high, and when it happened."""
+    falls = alerts.max_drawdown(history_ticks(spark, data_dir))
+    return falls.select("stock", "seq", ts_us(), "peak_price", "price", "drawdown_pct")
+
+
 def anomaly_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick at which the live anomaly flag would have been on."""
     events = alerts.anomaly_events(history_ticks(spark, data_dir))
