@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, settings, table, tuples
 from tickwright.functions import moments
+from tickwright.functions.order import TICK_ORDER
 from tickwright.plans import measures
 from tickwright.plans.joins import fan_out_join, lookup_join
 from tickwright.plans.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
@@ -42,7 +43,7 @@ def largest_task_share(rows):
 
 @pytest.mark.parametrize("keys", [("stock",), ()])
 def test_a_split_scan_equals_plain_windows(skewed, as_if_large, keys):
-    series = Series.of(skewed, keys)
+    series = Series.of(skewed, keys) if keys else Series.of_all(skewed, TICK_ORDER)
     assert series.is_split
     scanned = series.scan(
         running={"moments": measures.price_moments(), "total": measures.total("seq")},

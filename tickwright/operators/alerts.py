@@ -14,6 +14,7 @@ from tickwright.operators.summaries import as_earlier
 from tickwright.plans import measures
 from tickwright.plans.joins import lookup_join
 from tickwright.plans.measures import Measure
+from tickwright.plans.projections import with_fields_once
 from tickwright.plans.ranking import top_k
 from tickwright.plans.series import Series
 
@@ -105,12 +106,13 @@ def _anomaly_alert(threshold: float) -> Column:
 
 def _with_z_score(rows: DataFrame) -> DataFrame:
     """Add the published statistics of each tick's running `moments`, and the z-score of its price."""
-    stats = {
-        "ticks_so_far": F.col("moments.n"),
-        "avg_price": moments.rounded_mean("moments"),
-        "volatility": moments.rounded_std("moments"),
-    }
-    return rows.withColumns(stats).withColumn("z_score", signals.z_score(rounded("price"), "avg_price", "volatility"))
+    stats = F.struct(
+        F.col("moments.n").alias("ticks_so_far"),
+        moments.rounded_mean("moments").alias("avg_price"),
+        moments.rounded_std("moments").alias("volatility"),
+    )
+    z = signals.z_score(rounded("price"), "avg_price", "volatility")
+    return with_fields_once(rows, stats).withColumn("z_score", z)
 
 
 def _anomalies(series: Series, threshold: float) -> DataFrame:

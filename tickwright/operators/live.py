@@ -10,7 +10,6 @@ from tickwright.functions.order import TICK_ORDER, Order
 from tickwright.functions.times import HOUR, period
 from tickwright.operators import summaries
 from tickwright.plans import measures
-from tickwright.plans.scratch import materialize
 from tickwright.plans.series import Series
 
 
@@ -82,6 +81,6 @@ def kpi_history(ticks: DataFrame) -> DataFrame:
         .groupBy("hour_bucket")
         .agg(*(F.sum(name).alias(f"{name}_change") for name in shares))
     )
-    hours = Series.of(materialize(changes), keys=(), order=("hour_bucket",))
+    hours = Series.of_all(changes, order=("hour_bucket",))
     totals = hours.scan(running={name: measures.total(f"{name}_change") for name in shares})
     return totals.rows.select("hour_bucket", *shares)

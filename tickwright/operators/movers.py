@@ -18,7 +18,9 @@ TOP_MOVERS = 3
 def top_movers(snapshot: DataFrame, k: int = TOP_MOVERS, absolute: bool = True) -> DataFrame:
     """The `k` rows of a snapshot with most momentum, either way unless `absolute` is off."""
     order = _by_momentum(absolute)
-    return top_k(snapshot.orderBy(*order).limit(k), [], order, k, rank="mover_rank")
+    ranked = F.sort_array(F.collect_list(F.struct(*order, F.struct("*").alias("mover"))))
+    top = snapshot.orderBy(*order).limit(k).agg(ranked.alias("ranked"))
+    return top.select(F.posexplode("ranked.mover")).selectExpr("col.*", "pos + 1 AS mover_rank")
 
 
 def watchlist_top_movers(
@@ -56,4 +58,4 @@ def volatility_ranking(ticks: DataFrame) -> DataFrame:
 
 
 def _by_momentum(absolute: bool) -> list[Column]:
-    return [F.desc(F.abs("momentum") if absolute else "momentum"), F.asc("stock")]
+    return [F.negative(F.abs("momentum") if absolute else "momentum"), F.col("stock")]

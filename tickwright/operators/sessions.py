@@ -64,7 +64,7 @@ def outages(sessions: DataFrame) -> DataFrame:
     def look_ahead(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("down_until", F.lead("down_from").over(window))
 
-    timeline = Series.of(steps, keys=(), order=("down_from",)).sliding(look_ahead, after=1)
+    timeline = Series.of_all(steps, order=("down_from",)).sliding(look_ahead, after=1)
     counted = timeline.scan(running={"open_sessions": measures.total("step")})
     return counted.rows.where("open_sessions = 0").select("down_from", "down_until")
 

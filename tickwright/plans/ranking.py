@@ -45,8 +45,7 @@ def exact_quantiles(
 
 def numbered_values(rows: DataFrame, value: str, number: str) -> DataFrame:
     """The distinct values of a column, numbered from 0 in ascending order."""
-    values = materialize(rows.select(value).distinct())
-    return Series.of(values, keys=(), order=(value,)).scan(before={number: measures.count()}).rows
+    return Series.of_all(rows.select(value).distinct(), (value,)).scan(before={number: measures.count()}).rows
 
 
 def _histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

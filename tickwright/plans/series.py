@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from tickwright.functions.order import TICK_ORDER, Order
 from tickwright.plans import sizing
 from tickwright.plans.measures import Measure
+from tickwright.plans.scratch import materialize
 
 SAMPLES_PER_SLICE = 32
 
+_ONLY_KEY = "_only_key"
 _SLICE = "_slice"
 _LAST_SLICE = "_last_slice"
 _BORROWED = "_borrowed"
@@ -47,8 +49,8 @@ class Series:
     def of(cls, rows: DataFrame, keys: Sequence[str] = ("stock",), order: Order = TICK_ORDER) -> Series:
         """Count and sample the rows to find hot keys, and give each row its slice.
 
-        Keys must not be null; with no keys all rows form one series. The order must be unique within
-        a key. The rows are read more than once, so materialize them first if they are costly.
+        Keys must not be null, and the order must be unique within a key. The rows are read more than
+        once, so materialize them first if they are costly.
         """
         keys = tuple(keys)
         cuts = _cut_points(rows, keys, order)
@@ -56,10 +58,15 @@ class Series:
             return cls(rows, keys, order, is_split=False)
         return cls(_with_slices(rows, cuts, keys, order), keys, order, is_split=True)
 
+    @classmethod
+    def of_all(cls, rows: DataFrame, order: Order) -> Series:
+        """All rows as the series of a single key, which is split like any other once it is large."""
+        return cls.of(materialize(rows.withColumn(_ONLY_KEY, F.lit(0))), [_ONLY_KEY], order)
+
     @property
     def rows(self) -> DataFrame:
         """The input rows with every column added so far."""
-        return self._sliced.drop(_SLICE, _LAST_SLICE) if self.is_split else self._sliced
+        return self._sliced.drop(_ONLY_KEY, _SLICE, _LAST_SLICE)
 
     def scan(
         self, running: Measures | None = None, before: Measures | None = None, overall: Measures | None = None
@@ -168,10 +175,7 @@ def _cut_points(rows: DataFrame, keys: tuple[str, ...], order: Order) -> pa.Tabl
 def _with_slices(rows: DataFrame, cuts: pa.Table, keys: tuple[str, ...], order: Order) -> DataFrame:
     """Number each row by the cut points at or before it, with a binary search in generated code."""
     columns, lookup = rows.columns, rows.sparkSession.createDataFrame(cuts)
-    if keys:
-        rows = rows.join(F.broadcast(lookup), list(keys), "left")
-    else:
-        rows = rows.withColumns({name: lookup.select(name).scalar() for name in lookup.columns})
+    rows = rows.join(F.broadcast(lookup), list(keys), "left")
     rows = rows.withColumns({_SLICE: F.lit(0), "_position": F.struct(*order)})
     for bit in reversed(range(pc.max(cuts[_LAST_SLICE]).as_py().bit_length())):
         probe = f"{_SLICE} + {1 << bit}"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickwright import schemas
 from tickwright.functions.times import ts_us
 from tickwright.operators import audits, sessions
+from tickwright.plans.projections import with_fields_once
 from tickwright.plans.scratch import scratch_folder
 from tickwright.queries.inputs import feed_ticks, history_ticks, messages
 from tickwright.sources.messages import encode_ticks, parse_messages, rejected_messages
@@ -20,7 +21,7 @@ def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     topic.publish(encode_ticks(history_ticks(spark, data_dir)))
     published = topic.retained(spark).selectExpr("msg_offset AS seq", "cast(payload AS string) AS message")
     body = F.from_json("message", "stock string, price double, timestamp decimal(18,6)")
-    parsed = published.select("seq", "message", F.inline_outer(F.array(body)))
+    parsed = with_fields_once(published, body)
     return parsed.select("seq", "message", "stock", "price", ts_us(F.timestamp_seconds("timestamp")))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.numeric import ColumnOrName, as_column, is_finite
 from tickwright.functions.times import from_epoch_seconds, to_epoch_seconds
+from tickwright.plans.projections import with_fields_once
 
 WIRE_PRICE_PLACES = 2
 
@@ -40,12 +41,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     is_plain = F.col("is_plain")
     fields = F.when(is_plain, _plain_fields()).otherwise(_sealed_fields())
-    parsed = (
-        messages.withColumn("is_plain", F.expr(_TEXT).rlike(_PLAIN_MESSAGE))
-        .withColumn("sealed", F.when(~is_plain, _parse_sealed()))
-        # The generator keeps later filters from being rewritten into several parses of each payload.
-        .select(*messages.columns, F.inline_outer(F.array(fields)))
-    )
+    sorted_out = messages.withColumn("is_plain", F.expr(_TEXT).rlike(_PLAIN_MESSAGE))
+    sealed = sorted_out.withColumn("sealed", F.when(~is_plain, _parse_sealed()))
+    parsed = with_fields_once(sealed, fields).drop("is_plain", "sealed")
     tests = {
         EMPTY: F.length("payload") > 0,
         MALFORMED: F.col("complete"),
