@@ -73,6 +73,13 @@ def test_sliding_frames_reach_across_slices_shorter_than_they_are(skewed, as_if_
     assert_same_rows(series.sliding(neighbours, before=9, after=6).rows, plain)
 
 
+def test_a_key_can_have_thousands_of_slices_as_on_a_large_cluster(spark, skewed, as_if_large):
+    hot = skewed.where("stock = 'HOT'")
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        numbered = Series.of(hot).scan(before={"position": measures.count()}).rows
+        assert tuples(numbered, "count(*)", "every(seq = 3 * position)") == [(ROWS // 3, True)]
+
+
 def test_keys_that_fit_a_task_take_one_plain_window(skewed):
     series = Series.of(skewed)
     plan = physical_plan(series.scan(running={"n": measures.count()}).rows)
@@ -117,6 +124,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={SHARED_FOLDER_SETTING: "hdfs:///a"}, sparkContext=cluster)) == "hdfs:///a"
+    configured = SimpleNamespace(conf={SHARED_FOLDER_SETTING: "hdfs:///shared"}, sparkContext=cluster)
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))

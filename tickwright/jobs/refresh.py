@@ -38,17 +38,17 @@ class DailyEditions:
         on those, so the cost does not grow with the square of the history. A failed edition is logged
         and leaves the earlier ones, and the later ones, unaffected.
         """
-        failed = []
+        failed, published = [], {version.tag for version in self._versions.all()}
         with scratch_scope():
             states = materialize(_daily_states(ticks))
             days = states.groupBy("trade_date").agg(F.sum("new_ticks").alias("ticks")).orderBy("trade_date")
             new_ticks = dict(days.collect())
             for run_date, total_rows in zip(new_ticks, accumulate(new_ticks.values()), strict=True):
-                if total_rows < min_rows:
+                tag = f"{run_date}.{total_rows}"
+                if total_rows < min_rows or tag in published:
                     continue
                 try:
-                    edition = _edition(states, run_date, total_rows)
-                    self._versions.publish(json_writer(edition), f"{run_date}.{total_rows}")
+                    self._versions.publish(json_writer(_edition(states, run_date, total_rows)), tag)
                 except Exception:
                     logger.exception("The edition of %s failed", run_date)
                     failed.append(run_date)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickwright.functions import signals
 from tickwright.functions.numeric import rounded
 from tickwright.functions.order import TICK_ORDER, Order, first_by
-from tickwright.functions.signals import BAND_DEVIATIONS, BREAKOUT_DOWN, BREAKOUT_UP, WITHIN_BANDS
+from tickwright.functions.signals import BAND_DEVIATIONS, BREAKOUT_DOWN, BREAKOUT_UP
 from tickwright.functions.times import ts_us
 from tickwright.operators.summaries import running_stats
 from tickwright.operators.ticks import RECENT_TICKS

@@ -13,13 +13,13 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def clip_levels(levels: pa.Table, deviations: float, tolerance: float) -> pa.Table:
-    """Remove one stock's outlying price levels again and again.
+def clip_cells(cells: pa.Table, deviations: float, tolerance: float) -> pa.Table:
+    """Remove one stock's outlying cells of prices again and again.
 
-    A level stands for `n` prices from `low` to `high`, with their `mean` and `m2`. The outcome is not
-    `settled` if a limit falls inside a level; its `low` and `high` then say which prices remain.
+    A cell stands for `n` prices from `low` to `high`, with their `mean` and `m2`. The outcome is not
+    `settled` if a limit falls inside a cell; its `low` and `high` then say which prices remain.
     """
-    n, centre, m2, low, high = (levels[name].to_numpy() for name in ("n", "mean", "m2", "low", "high"))
+    n, centre, m2, low, high = (cells[name].to_numpy() for name in ("n", "mean", "m2", "low", "high"))
     removals = 0
     while True:
         kept = int(n.sum())
@@ -33,7 +33,7 @@ def clip_levels(levels: pa.Table, deviations: float, tolerance: float) -> pa.Tab
         if settled or (touched != gone).any():
             floor, ceiling = max(low.min(), mean - reach), min(high.max(), mean + reach)
             outcome = {"settled": settled, "removals": removals, "kept": kept, "mean": mean, "std": std}
-            return _row(levels, {**outcome, "low": floor, "high": ceiling})
+            return _row(cells, {**outcome, "low": floor, "high": ceiling})
         n, centre, m2, low, high = (values[~gone] for values in (n, centre, m2, low, high))
 
 

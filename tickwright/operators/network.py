@@ -33,7 +33,7 @@ def correlation_groups(
     A group is named after its first stock, and a stock without links is a group of its own.
     """
     labels = stocks.selectExpr("stock", "stock AS node")
-    for merges in _contract(links.where(F.col("r") > threshold), F.struct(*PAIR)).merges:
+    for merges in _span(links.where(F.col("r") > threshold), F.struct(*PAIR)).merges:
         labels = labels.join(merges, "node", "left").selectExpr("stock", "coalesce(root, node) AS node")
     labels = materialize(labels)
     groups = labels.groupBy("node").agg(F.min("stock").alias("group_stock"), F.count("*").alias("group_size"))
@@ -42,26 +42,26 @@ def correlation_groups(
 
 def backbone(links: DataFrame) -> DataFrame:
     """The maximum spanning forest by absolute `correlation`, ties to the first pair by name."""
-    preference = F.struct((-F.abs("correlation")).alias("weakness"), *PAIR, "correlation")
-    return _contract(links, preference).forest.select("link.*").drop("weakness")
+    priority = F.struct((-F.abs("correlation")).alias("weakness"), *PAIR, "correlation")
+    return _span(links, priority).forest.select("link.*").drop("weakness")
 
 
 @dataclass(frozen=True)
-class _Contraction:
+class _Spanning:
     """The chosen links, and for each step the `root` that every `node` was merged into."""
 
     forest: DataFrame
     merges: list[DataFrame]
 
 
-def _contract(links: DataFrame, preference: Column) -> _Contraction:
-    """Borůvka's algorithm: each node takes its least link by `preference`, and linked nodes merge.
+def _span(links: DataFrame, priority: Column) -> _Spanning:
+    """Borůvka's algorithm: each node takes its least link by `priority`, and linked nodes merge.
 
     Every step at least halves the nodes that still have links, and picks links with a combining
-    aggregate, so neither a long chain nor a hub slows it down. `preference` must be unique per link.
+    aggregate, so neither a long chain nor a hub slows it down. `priority` must be unique per link.
     """
     both_ends = F.expr("inline(array(struct(stock_a AS node, stock_b AS other), (stock_b node, stock_a other)))")
-    edges = materialize(links.select(preference.alias("link"), both_ends))
+    edges = materialize(links.select(priority.alias("link"), both_ends))
     chosen, merges = [edges.select("link").limit(0)], []
     while not edges.isEmpty():
         best = materialize(
@@ -78,7 +78,7 @@ def _contract(links: DataFrame, preference: Column) -> _Contraction:
             .agg(F.min("link").alias("link"))
         )
         edges = materialize(between_roots)
-    return _Contraction(reduce(DataFrame.union, chosen).distinct(), merges)
+    return _Spanning(reduce(DataFrame.union, chosen).distinct(), merges)
 
 
 def _roots(best: DataFrame) -> DataFrame:

@@ -81,9 +81,10 @@ def lead_lag(ticks: DataFrame, pairs: DataFrame, seconds: int = 30 * MINUTE, max
 
 def closest_leader(ticks: DataFrame, leaders: int = LEADERS, seconds: int = HOUR) -> DataFrame:
     """For each stock, which of the busiest stocks its price follows or opposes most closely."""
-    led = period_prices(for_symbols(ticks, busiest_stocks(ticks, leaders)), seconds)
+    prices = materialize(period_prices(ticks, seconds))
+    led = for_symbols(prices, busiest_stocks(prices, leaders, weight="tick_count"))
     matches = lookup_join(
-        period_prices(ticks, seconds).selectExpr("stock", "time_bucket", "avg_price AS x"),
+        prices.selectExpr("stock", "time_bucket", "avg_price AS x"),
         led.selectExpr("stock AS leader", "time_bucket", "avg_price AS y"),
         ["time_bucket"],
     )

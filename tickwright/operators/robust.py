@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tickwright.functions.signals import BAND_DEVIATIONS
 from tickwright.operators import kernels
 from tickwright.operators.bands import BAND_TOLERANCE
-from tickwright.operators.buckets import mean_price
 from tickwright.operators.ticks import MIN_FORECAST_TICKS, with_tick_index
 from tickwright.plans import sizing
 from tickwright.plans.joins import lookup_join
@@ -41,44 +40,32 @@ def clipped_bands(
     """Bands from the prices that remain when outliers are removed until none is left.
 
     Each step removes every price more than `deviations` sample deviations from the mean of those still
-    there; the column `rounds` counts the steps that removed any. Only the two ends of a stock's price
-    range are ever cut, so a hot stock sends just its lowest and highest slice of prices level by level,
-    and all between as one cell. It is read again only if the cuts reach into that cell.
+    there; the column `rounds` counts the steps that removed any. The ticks are read once, into a count
+    per stock and price level, and all steps work on those.
     """
 
-    def clip(levels: pa.Table) -> pa.Table:
-        return kernels.clip_levels(levels, deviations, BAND_TOLERANCE)
+    def clip(cells: pa.Table) -> pa.Table:
+        return kernels.clip_cells(cells, deviations, BAND_TOLERANCE)
 
-    outcomes, remaining = [], ticks
+    levels = materialize(ticks.groupBy("stock", "price").agg(F.count("*").alias("n")))
+    outcomes, remaining = [], levels
     while True:
-        levels = (
-            Series.of(remaining, order=("price", "seq"))
-            .mark_ends("at_end")
-            .rows.groupBy("stock", F.expr("if(at_end, price, NULL)").alias("level"))
-            .agg(
-                F.count("*").alias("n"),
-                mean_price().alias("mean"),
-                F.regr_sxx("price", "price").alias("m2"),
-                F.min("price").alias("low"),
-                F.max("price").alias("high"),
-            )
-        )
-        outcomes.append(materialize(_per_stock(levels.drop("level")).applyInArrow(clip, _CLIPPED)))
+        outcomes.append(materialize(_per_stock(_price_cells(remaining)).applyInArrow(clip, _CLIPPED)))
         unsettled = outcomes[-1].where("NOT settled").select("stock", "low", "high")
         if unsettled.isEmpty():
             break
-        remaining = lookup_join(ticks, unsettled, ["stock"]).where("price BETWEEN low AND high")
+        remaining = lookup_join(levels, unsettled, ["stock"]).where("price BETWEEN low AND high").select(levels.columns)
 
     steps = reduce(DataFrame.union, outcomes)
     removals = steps.groupBy("stock").agg(F.sum("removals").cast("int").alias("rounds"))
     return (
         steps.where("settled")
         .join(removals, "stock")
-        .join(ticks.groupBy("stock").count(), "stock")
+        .join(levels.groupBy("stock").agg(F.sum("n").alias("ticks")), "stock")
         .selectExpr(
             "stock",
             "kept AS kept_ticks",
-            "count - kept AS removed_ticks",
+            "ticks - kept AS removed_ticks",
             "rounds",
             f"mean - {k}D * std AS lower_band",
             "mean AS middle_band",
@@ -130,6 +117,31 @@ def robust_lines(ticks: DataFrame, gap: float = 0.008, min_ticks: int = MIN_FORE
     return done.withColumn("predicted_next", F.expr("intercept + slope * data_points"))
 
 
+def _price_cells(levels: DataFrame) -> DataFrame:
+    """A cell per price level, except that all but the lowest and highest slice of a hot stock are one.
+
+    Only the two ends of a price range are ever cut, so this suffices until the cuts reach that cell.
+    """
+    series = Series.of(levels, order=("price",))
+    marked = series.mark_ends("at_end").rows
+    ends = marked.where("at_end").selectExpr("stock", "n", "price AS mean", "0D AS m2", "price AS low", "price AS high")
+    if not series.is_split:
+        return ends
+    between = marked.where("NOT at_end")
+    means = between.groupBy("stock").agg(F.expr("sum(n * price) / sum(n) AS mean"))
+    middles = (
+        lookup_join(between, means, ["stock"])
+        .groupBy("stock", "mean")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sum(n * power(price - mean, 2)) AS m2"),
+            F.min("price").alias("low"),
+            F.max("price").alias("high"),
+        )
+    )
+    return ends.unionByName(middles)
+
+
 def _per_stock(cells: DataFrame) -> GroupedData:
     """Cells grouped by stock over all partitions: their cost is in Python, which Spark cannot see."""
     return cells.repartition(sizing.shuffle_partitions(cells.sparkSession), "stock").groupBy("stock")

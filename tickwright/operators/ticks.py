@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.numeric import is_finite
 from tickwright.functions.order import TICK_ORDER, Order, last_by
+from tickwright.functions.times import ts_us
 from tickwright.plans import measures
 from tickwright.plans.joins import lookup_join
 from tickwright.plans.ranking import top_k
+from tickwright.plans.scratch import materialize
 from tickwright.plans.series import Series
 
 # How many ticks count as recent, and how many a stock needs before an analysis says anything.
@@ -61,15 +63,18 @@ def symbols(ticks: DataFrame) -> DataFrame:
     return ticks.select("stock").distinct()
 
 
-def busiest_stocks(ticks: DataFrame, count: int = LEADERS) -> list[str]:
-    """The names of the `count` stocks with most ticks, busiest first."""
-    busiest = ticks.groupBy("stock").count().orderBy(F.desc("count"), "stock")
-    return [row["stock"] for row in busiest.take(count)]
+def busiest_stocks(ticks: DataFrame, count: int = LEADERS, weight: str | None = None) -> list[str]:
+    """The names of the `count` stocks with most ticks, busiest first.
+
+    If a row stands for several ticks, `weight` names the column that says how many.
+    """
+    sizes = ticks.groupBy("stock").agg((F.sum(weight) if weight else F.count("*")).alias("ticks"))
+    return [row["stock"] for row in sizes.orderBy(F.desc("ticks"), "stock").take(count)]
 
 
 def tick_counts(rows: DataFrame) -> DataFrame:
     """For each stock named in unvalidated rows: its rows, its ticks and which analyses they allow."""
-    counts = (
+    counts = materialize(
         rows.where("stock != ''")
         .groupBy("stock")
         .agg(F.count("*").alias("raw_rows"), F.count_if(is_valid()).alias("tick_count"))
@@ -110,10 +115,9 @@ def last_n(ticks: DataFrame, n: int = RECENT_TICKS) -> DataFrame:
 
 def latest_price(ticks: DataFrame) -> DataFrame:
     """Each stock's newest tick, and how many microseconds older it is than the newest of any stock."""
-    latest = ticks.groupBy("stock").agg(
-        last_by("seq").alias("seq"),
-        last_by("price").alias("current_price"),
-        F.unix_micros(F.max("ts")).alias("ts_us"),
+    latest = materialize(
+        ticks.groupBy("stock").agg(
+            last_by("seq").alias("seq"), last_by("price").alias("current_price"), ts_us(F.max("ts"))
+        )
     )
-    newest = ticks.agg(F.unix_micros(F.max("ts"))).scalar()
-    return latest.withColumn("age_us", newest - F.col("ts_us"))
+    return latest.withColumn("age_us", latest.agg(F.max("ts_us")).scalar() - F.col("ts_us"))

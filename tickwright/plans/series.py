@@ -18,12 +18,13 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwright.functions.order import TICK_ORDER, Order
 from tickwright.plans import sizing
 from tickwright.plans.measures import Measure
+from tickwright.plans.projections import with_fields_once
 from tickwright.plans.scratch import materialize
 
 SAMPLES_PER_SLICE = 32
@@ -173,11 +174,16 @@ def _cut_points(rows: DataFrame, keys: tuple[str, ...], order: Order) -> pa.Tabl
 
 
 def _with_slices(rows: DataFrame, cuts: pa.Table, keys: tuple[str, ...], order: Order) -> DataFrame:
-    """Number each row by the cut points at or before it, with a binary search in generated code."""
+    """Number each row by the cut points at or before it, with a binary search in generated code.
+
+    Each step mentions the one before three times. Left to inline them, the optimizer would build an
+    expression that triples with every step.
+    """
     columns, lookup = rows.columns, rows.sparkSession.createDataFrame(cuts)
     rows = rows.join(F.broadcast(lookup), list(keys), "left")
     rows = rows.withColumns({_SLICE: F.lit(0), "_position": F.struct(*order)})
     for bit in reversed(range(pc.max(cuts[_LAST_SLICE]).as_py().bit_length())):
         probe = f"{_SLICE} + {1 << bit}"
-        rows = rows.withColumn(_SLICE, F.expr(f"if(get(_cuts, {probe} - 1) <= _position, {probe}, {_SLICE})"))
+        step = F.expr(f"struct(if(get(_cuts, {probe} - 1) <= _position, {probe}, {_SLICE}) AS _found)")
+        rows = with_fields_once(rows, step).drop(_SLICE).withColumnRenamed("_found", _SLICE)
     return rows.selectExpr(*columns, _LAST_SLICE, _SLICE)

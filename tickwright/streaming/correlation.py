@@ -53,12 +53,15 @@ class PairCorrelation(StreamJob):
         return self._buckets.transform(source)
 
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
-        block = F.expr(f"start_us div {self._buckets.seconds * MICROS * BLOCK_BUCKETS}")
+        block_us = self._buckets.seconds * MICROS * BLOCK_BUCKETS
+        block = F.expr(f"start_us div {block_us}")
         with cached(batch):
             self._buckets.write_batch(batch, tag)
             (touched,) = batch.agg(F.collect_set(block)).first()
         if touched:
-            prices = self._buckets.as_buckets(self._buckets.table.read().where(block.isin(touched)))
+            # The plain bound lets the scan skip old files.
+            recent = self._buckets.table.read().where(f"start_us > {(min(touched) - 1) * block_us}")
+            prices = self._buckets.as_buckets(recent.where(block.isin(touched)))
             self._blocks.upsert(_block_moments(aligned(self._pairs, prices, "avg_price")), tag)
             self._result.replace(_combined(self._blocks.read()), tag)
         return True
