@@ -9,23 +9,25 @@ from pyspark.sql import SparkSession
 from tests import awkward
 from tests.support import AS_IF_LARGE, settings
 
+# The tests run thousands of tiny Spark jobs, whose time goes into compiling and bookkeeping.
+LOW_OVERHEAD = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A local session in a time zone far from UTC, so that any dependence on it shows."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.retainedJobs", "10")
-        .config("spark.ui.retainedStages", "10")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.maxMetadataStringLength", "1000")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.master("local[*]").config("spark.sql.shuffle.partitions", "8")
+    session = builder.config("spark.sql.session.timeZone", "Pacific/Auckland").config(map=LOW_OVERHEAD).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,12 +1,14 @@
 """Builders for small inputs, and comparisons of results."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tickwright import schemas
@@ -110,6 +112,22 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def run_together(request: pytest.FixtureRequest, run: Callable[..., object]) -> Iterator[Callable[..., object]]:
+    """Start `run` on the parameters of every selected test that uses this fixture, several at a time.
+
+    Tiny Spark jobs mostly wait, so this saves minutes. The block gets a function that takes the same
+    parameters and returns, or raises, what `run` did.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=8)
+    started = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+    try:
+        yield lambda **case: started[frozenset(case.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

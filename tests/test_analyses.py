@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from tests.support import assert_same_rows, by_stock, physical_plan, ticks_at, ticks_of, tuples
+from tests.support import assert_same_rows, by_stock, physical_plan, settings, ticks_at, ticks_of, tuples
 from tickwright.functions.order import ARRIVAL_ORDER
 from tickwright.operators.alerts import alerts
 from tickwright.operators.bands import bollinger
@@ -13,6 +13,7 @@ from tickwright.operators.descriptive import describe, quantiles
 from tickwright.operators.forecast import fit_lines, forecast
 from tickwright.operators.live import kpis, live_stats
 from tickwright.operators.movers import top_movers
+from tickwright.operators.summaries import summarize
 from tickwright.operators.ticks import for_symbols, with_tick_index
 from tickwright.operators.trend import trend
 from tickwright.queries.inputs import history_ticks
@@ -83,6 +84,12 @@ def test_constant_prices_of_any_size_raise_no_signal(spark):
     assert alerts(ticks).isEmpty()
 
 
+def test_constant_prices_stay_constant_when_partial_aggregates_are_merged(spark):
+    ticks = ticks_of(spark, {str(cents): [cents / 100] * 47 for cents in range(101, 9999, 97)}).repartition(7)
+    assert set(tuples(describe(ticks), "std", "skewness", "kurtosis")) == {(0, 0, 0)}
+    assert set(tuples(summarize(ticks), "moments.m2")) == {(0,)}
+
+
 def test_describe(ticks):
     wanted = {
         "RAMP": (0, -1.2242, 102, 104, 107, 109, 9),
@@ -161,7 +168,8 @@ def test_matrix_columns_can_be_any_stock_name(spark):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_tables):
-    plan = physical_plan(live_stats(for_symbols(history_ticks(spark, small_tables), ["A", "B"])))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(live_stats(for_symbols(history_ticks(spark, small_tables), ["A", "B"])))
     assert "In(stock, [A,B])" in plan.partition("PushedFilters")[2]
     assert plan.count("Exchange") == 1
     assert "SortAggregate" not in plan

@@ -9,19 +9,20 @@ from threading import Event
 
 import pytest
 
-from tests.support import START, run_sql, table, ticks_at, ticks_of, tuples
+from tests.support import START, messages_of, payload, run_sql, table, ticks_at, ticks_of, tuples
 from tickwright import schemas
 from tickwright.functions.times import DAY
 from tickwright.jobs import refresh
 from tickwright.jobs.dashboard import Dashboard
 from tickwright.jobs.documents import publish_documents, report_document, watchlist_documents
-from tickwright.jobs.market import repeat
+from tickwright.jobs.market import Market, repeat
 from tickwright.jobs.report import ReportJob
 from tickwright.operators.live import live_stats
 from tickwright.queries.reports import snapshot_push_series
 from tickwright.sources.history import append_history
 from tickwright.sources.results import SECTIONS, read_report, read_snapshot, write_snapshot
 from tickwright.sources.stores import Versions
+from tickwright.sources.topics import FolderTopic
 
 NOW = datetime.fromtimestamp(START + 0.256, UTC)
 PRICES = {"B": [10, 8, 6, 4, 2], "A": [100] * 9 + [110]}
@@ -115,6 +116,13 @@ def test_nothing_is_pushed_before_the_first_snapshot_and_the_report_is_optional(
     assert tuples(dashboard.mover_cards(), "stock", "signal") == [("A", None), ("B", None)]
 
 
+def test_mover_cards_use_the_prices_that_the_history_keeps(spark, folder):
+    market, topic = Market(spark, folder), FolderTopic(f"{folder}/topic")
+    arriving = market.live.subscribe(topic)
+    topic.publish(messages_of(spark, [payload("A", price) for price in (1.00005, 1.00005, 1.0)]))
+    assert tuples(market.catch_up(arriving), "current_price", "momentum") == [(1, -0.0001)]
+
+
 def test_pushes_grow_until_they_cover_the_whole_feed(spark, awkward_tables):
     pushes = snapshot_push_series(spark, awkward_tables).orderBy("push_no").collect()
     totals = [push.total_messages for push in pushes]

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, messages_of, payload, run_statement, settings, tuples
+from tests.support import assert_same_rows, messages_of, payload, run_statement, run_together, settings, tuples
 from tickwright.functions.times import DAY, ts_us
 from tickwright.operators.bands import bollinger
 from tickwright.operators.pairs import watched_pairs
+from tickwright.plans.scratch import scratch_folder
 from tickwright.queries import expected, inputs, streams
 from tickwright.session import DEFAULTS
 from tickwright.sources.messages import decode_ticks
@@ -17,6 +18,8 @@ from tickwright.streaming import feeds, trackers, windows
 from tickwright.streaming.correlation import PairCorrelation
 from tickwright.streaming.live import Archive, LiveJob, Snapshot
 
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
+
 
 def seeded_statistics(spark, folder, data_dir):
     job = trackers.SeededStatistics(spark, folder)
@@ -44,7 +47,7 @@ JOBS = {
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with settings(spark, FEW_PARTITIONS):
         yield
 
 
@@ -78,19 +81,34 @@ def crash_after_writing(job):
     return job
 
 
+@pytest.fixture(scope="module")
+def after_a_crash(spark, awkward_tables, request):
+    """What a job has stored after three batches, the second of which crashed and ran again."""
+
+    def run(name):
+        session = spark.newSession()
+        folder = scratch_folder(session, "test")
+        topic = FolderTopic(f"{folder}/topic")
+
+        def restarted():
+            return JOBS[name](session, folder, awkward_tables)
+
+        with settings(session, FEW_PARTITIONS):
+            for number, delivery in enumerate(offset_ranges(inputs.messages(session, awkward_tables), 3)):
+                topic.publish(delivery)
+                if number == 1:
+                    with pytest.raises(StreamingQueryException, match="power cut"):
+                        work_off(crash_after_writing(restarted()), topic)
+                work_off(restarted(), topic)
+            return restarted().read()
+
+    with run_together(request, run) as outcome:
+        yield outcome
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_three_batches_with_a_crash_give_the_batch_answer(spark, awkward_tables, folder, topic, name):
-    def restarted():
-        return JOBS[name](spark, folder, awkward_tables)
-
-    for number, delivery in enumerate(offset_ranges(inputs.messages(spark, awkward_tables), 3)):
-        topic.publish(delivery)
-        if number == 1:
-            with pytest.raises(StreamingQueryException, match="power cut"):
-                work_off(crash_after_writing(restarted()), topic)
-        work_off(restarted(), topic)
-
-    stored, wanted = restarted().read(), run_statement(awkward_tables, expected.statement(name))
+def test_three_batches_with_a_crash_give_the_batch_answer(after_a_crash, awkward_tables, name):
+    stored, wanted = after_a_crash(name=name), run_statement(awkward_tables, expected.statement(name))
     assert_same_rows(stored.select([ts_us() if column == "ts_us" else column for column in wanted]), wanted)
 
 

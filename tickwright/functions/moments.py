@@ -26,16 +26,23 @@ def over(aggregate: Column, frame: WindowSpec | None) -> Column:
     return aggregate if frame is None else aggregate.over(frame)
 
 
+def unless_constant(aggregate: Column, price: ColumnOrName = "price") -> Column:
+    """A measure of a group's spread or shape, or exactly 0 if all its prices are equal.
+
+    Merging partial aggregates leaves equal prices with a trace of variance, and a ratio of such traces,
+    like skewness, can come out as anything.
+    """
+    return F.when(F.min(price) < F.max(price), aggregate).otherwise(0.0)
+
+
 def of(
     price: ColumnOrName = "price", position: ColumnOrName | None = None, frame: WindowSpec | None = None
 ) -> Column:
     """Aggregate: the moments of the non-null prices; line moments if their position is given."""
-    count = over(F.count(price), frame)
-    fields = [
-        count.alias("n"),
-        over(F.sum(millionths(price)), frame).alias("total"),
-        over(F.regr_sxx(price, price), frame).alias("m2"),
-    ]
+    count, m2 = over(F.count(price), frame), over(F.regr_sxx(price, price), frame)
+    if frame is None:
+        m2 = unless_constant(m2, price)
+    fields = [count.alias("n"), over(F.sum(millionths(price)), frame).alias("total"), m2.alias("m2")]
     if position is not None:
         fields.append(over(F.regr_sxy(price, position), frame).alias("cxy"))
     return F.when(count > 0, F.struct(*fields))

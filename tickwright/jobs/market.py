@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.jobs.dashboard import Dashboard
-from tickwright.jobs.report import ReportJob
+from tickwright.jobs.report import MIN_REPORT_ROWS, ReportJob
 from tickwright.streaming.base import BATCH_INTERVAL, DEFAULT_SESSION
 from tickwright.streaming.live import LiveJob
 
@@ -35,11 +35,16 @@ def repeat(action: Callable[[], object], seconds: float, stop: Event) -> None:
 
 
 class Market:
-    """The live job, the report and the dashboard, linked by what they store under one folder."""
+    """The live job, the report and the dashboard, linked by what they store under one folder.
 
-    def __init__(self, spark: SparkSession, folder: str, session: str = DEFAULT_SESSION):
-        self.live = LiveJob(spark, folder, session)
-        self.report = ReportJob(spark, folder)
+    Snapshot and report are shown side by side, so both work from prices at the history's precision.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, session: str = DEFAULT_SESSION, min_report_rows: int = MIN_REPORT_ROWS
+    ):
+        self.live = LiveJob(spark, folder, session, as_archived=True)
+        self.report = ReportJob(spark, folder, min_rows=min_report_rows)
         self.dashboard = Dashboard(spark, folder)
 
     def catch_up(self, messages: DataFrame) -> DataFrame:

@@ -77,12 +77,15 @@ def batch_report(
 class ReportJob:
     """Publishes reports under `<folder>/report`, each replacing the last only once it is complete."""
 
-    def __init__(self, spark: SparkSession, folder: str, bucket_seconds: int = BUCKET_SECONDS):
+    def __init__(
+        self, spark: SparkSession, folder: str, bucket_seconds: int = BUCKET_SECONDS, min_rows: int = MIN_REPORT_ROWS
+    ):
         self.spark = spark
         self.path = f"{folder}/report"
         self.quarantine = ReplacedTable(spark, f"{folder}/rejected_lines", REJECTED_LINES)
         self._versions = Versions(spark, self.path, keep=REPORTS_KEPT)
         self._bucket_seconds = bucket_seconds
+        self._min_rows = min_rows
 
     def run(self, history_path: str, as_of: datetime | None = None) -> bool:
         """Report on a CSV history. Returns False, and writes no report, if it is missing or too short."""
@@ -92,7 +95,7 @@ class ReportJob:
     def run_on(self, ticks: DataFrame, as_of: datetime | None = None, order: Order = TICK_ORDER) -> bool:
         """Report on a table of ticks. Returns False, and writes no report, if there are too few."""
         with scratch_scope():
-            report = batch_report(ticks, as_of, bucket_seconds=self._bucket_seconds, order=order)
+            report = batch_report(ticks, as_of, self._min_rows, self._bucket_seconds, order)
             if report:
                 write_report(report, self._versions)
         return report is not None

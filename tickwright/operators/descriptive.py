@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions import signals
+from tickwright.functions import moments, signals
 from tickwright.functions.numeric import rounded, safe_round
 from tickwright.operators.summaries import published, summarize
 from tickwright.plans.ranking import exact_quantiles
@@ -24,8 +24,8 @@ def shape_aggregates() -> list[Column]:
     """
     sketch = F.percentile_approx("price", list(PERCENTILES.values()))
     return [
-        safe_round(F.skewness("price")).alias("skewness"),
-        safe_round(F.kurtosis("price")).alias("kurtosis"),
+        safe_round(moments.unless_constant(F.skewness("price"))).alias("skewness"),
+        safe_round(moments.unless_constant(F.kurtosis("price"))).alias("kurtosis"),
         *(rounded(F.get(sketch, index)).alias(name) for index, name in enumerate(PERCENTILES)),
     ]
 

@@ -93,7 +93,8 @@ def watchlist_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_mover_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from the topic through history, snapshot and report to the three top-mover cards."""
-    return Market(spark, scratch_folder(spark, "market")).catch_up(stream_table(spark, data_dir, "tick_messages"))
+    market = Market(spark, scratch_folder(spark, "market"), min_report_rows=1)
+    return market.catch_up(stream_table(spark, data_dir, "tick_messages"))
 
 
 def snapshot_push_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwright import schemas
 from tickwright.functions.order import ARRIVAL_ORDER
 from tickwright.operators.live import live_stats
-from tickwright.sources.history import append_history, read_live_history
+from tickwright.sources.history import append_history, archive_rows, read_live_history
 from tickwright.sources.messages import accepted_ticks, decode_ticks, parse_messages, rejected_messages
 from tickwright.sources.results import read_snapshot, write_snapshot
 from tickwright.sources.stores import AppendTable, Versions
@@ -70,7 +70,9 @@ class LiveJob:
     A restart resumes the `session`. Under a new name the statistics start afresh and the history goes on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, session: str = DEFAULT_SESSION):
+    def __init__(self, spark: SparkSession, folder: str, session: str = DEFAULT_SESSION, as_archived: bool = False):
+        """With `as_archived`, the snapshot sees prices at the history's four decimals instead of as sent."""
+        self._as_archived = as_archived
         self.archive = Archive(spark, folder, session)
         self.snapshot = Snapshot(spark, folder, session)
 
@@ -80,9 +82,10 @@ class LiveJob:
 
     def start(self, messages: DataFrame, interval: str | None = BATCH_INTERVAL) -> list[StreamingQuery]:
         """Start or resume both outputs."""
+        ticks = decode_ticks(messages)
         archive = self.archive.start(messages, interval)
         try:
-            return [archive, self.snapshot.start(decode_ticks(messages), interval)]
+            return [archive, self.snapshot.start(archive_rows(ticks) if self._as_archived else ticks, interval)]
         except Exception:
             archive.stop()
             raise
