@@ -46,6 +46,7 @@ class Market:
         self.live = LiveJob(spark, folder, session, as_archived=True)
         self.report = ReportJob(spark, folder, min_rows=min_report_rows)
         self.dashboard = Dashboard(spark, folder)
+        self._batches_reported: int | None = None
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Run each stage once, in order, on what has arrived. Returns the top-mover cards."""
@@ -81,4 +82,8 @@ class Market:
         self.dashboard.push(started_at)
 
     def _report_on_history(self) -> None:
-        self.report.run(self.live.archive.path)
+        """Rebuild the report, unless the history has not grown since this object last did."""
+        batches = self.live.archive.batches_appended
+        if batches != self._batches_reported:
+            self.report.run(self.live.archive.path)
+            self._batches_reported = batches

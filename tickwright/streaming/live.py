@@ -24,6 +24,7 @@ class Archive(StreamJob):
         super().__init__(spark, folder, session)
         self.path = f"{folder}/history"
         self.quarantine = AppendTable(spark, f"{folder}/rejected_messages", schemas.REJECTED_MESSAGES)
+        self.batches_appended = 0
 
     def transform(self, source: DataFrame) -> DataFrame:
         return parse_messages(source)
@@ -35,6 +36,7 @@ class Archive(StreamJob):
                 self.quarantine.append(rejected_messages(batch), tag)
             if total > rejected:
                 append_history(accepted_ticks(batch), self.path, tag)
+                self.batches_appended += 1
         return True
 
     def read(self) -> DataFrame:
