@@ -1,9 +1,21 @@
 """Ready-made corpus queries over a folder with the tables `documents`, `labels`, `pages` and `benchmark`."""
 
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import decontamination, fertility, language, simhash, toxicity, url_filter
+from tickwright.llm import (
+    decontamination,
+    fertility,
+    language,
+    mixing,
+    perplexity,
+    repeats,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from tickwright.llm.url_filter import ALLOW, BLOCK, Rule
 from tickwright.llm.vocabularies import Vocabulary
 
@@ -26,6 +38,11 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
     return toxicity.train_toxicity(docs, labels.where("toxic = 1").select("doc_id"), prior)
 
 
+def standard_mix(docs: DataFrame) -> mixing.Mix:
+    """One and a half times the corpus, from sources weighted 3, 1, 2 in turn, with no word more than twice."""
+    return mixing.plan_mix(docs, lambda sources: cycle((3, 1, 2)), total_share=1.5, max_epochs=2)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score. A fifth of the documents is held out of training, to measure accuracy."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -46,6 +63,32 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.filter_urls(pages.join(labels, "doc_id", "left"), URL_RULES)
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes from every document, beside its source's size and target."""
+    mix = standard_mix(read_corpus_table(spark, data_dir, "documents"))
+    taken = mix.pieces.groupBy("row_key").agg(F.sum("n_words").alias("taken"))
+    documents = mix.documents.join(taken, "row_key", "left").fillna(0, "taken")
+    return documents.select("row_key.doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a trigram model of good documents, and whether its language keeps it."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    trusted = perplexity.trusted_texts(docs, labels.where("quality = 1"))
+    return perplexity.judge_perplexity(docs, perplexity.train_kneser_ney(trusted))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing all repeated strings of 400 bytes takes from every document, and a digest of what is left."""
+    return repeats.repeated_spans(read_corpus_table(spark, data_dir, "documents"), length=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (sum, span) -> sum + span.stop - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, radius=3)

@@ -28,6 +28,12 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row_key")
 
 
+def other_columns(docs: DataFrame) -> Column:
+    """All columns but `text` as one struct, `others`, in which their names clash with no working column."""
+    names = [name.replace("`", "``") for name in docs.columns if name != "text"]
+    return F.struct(*(F.col(f"`{name}`") for name in names)).alias("others")
+
+
 def map_texts(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Replace the `text` column by the columns of `schema`, which `kernel` computes. Other columns pass through.
 
