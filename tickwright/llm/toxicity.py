@@ -22,6 +22,9 @@ FEATURE_BITS = 22
 # A word also counts by its first bytes, so that one inflection of an insult teaches the others.
 STEM_BYTES = 5
 
+# The model gets only features of which, going by the prior, at least this share of the carriers is toxic.
+MIN_PRECISION = 2 / 3
+
 _PUNCTUATION_TO_BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -143,7 +146,7 @@ def _enriched_features(positive: _Examples, unlabelled: _Examples, prior: float,
     toxic, other = in_positive[seen], in_unlabelled[seen]
     share = positive.size / (positive.size + unlabelled.size)
     surprise = (toxic - (toxic + other) * share) / np.sqrt((toxic + other) * share * (1 - share))
-    telling = prior * toxic / positive.size > 0.5 * other / unlabelled.size
+    telling = prior * toxic / positive.size > MIN_PRECISION * other / unlabelled.size
     return np.sort(seen[telling][np.argsort(-surprise[telling], kind="stable")[:most]])
 
 
