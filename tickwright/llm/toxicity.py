@@ -25,12 +25,15 @@ STEM_BYTES = 5
 # The model gets only features of which, going by the prior, at least this share of the carriers is toxic.
 MIN_PRECISION = 2 / 3
 
+# Only a text's strongest features count, or a long harmless text would add up enough weak ones to be rejected.
+STRONGEST = 4
+
 _PUNCTUATION_TO_BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the presence of hashed words and stems."""
+    """A logistic model over the strongest of the hashed words and stems in a text."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -95,7 +98,8 @@ class _Scorer:
         if self._weights is None:
             self._weights = np.zeros(2**FEATURE_BITS, np.float32)
             self._weights[self._model.features] = self._model.weights
-        return float(_sigmoid(self._weights[_features(text)].sum(dtype=float) + self._model.bias))
+        evidence = np.sort(self._weights[_features(text)])[-STRONGEST:].sum(dtype=float)
+        return float(_sigmoid(evidence + self._model.bias))
 
 
 @dataclass(frozen=True)
@@ -116,6 +120,12 @@ class _Examples:
         columns = places[self.columns]
         return _Examples(self.size, len(features), self.rows[columns >= 0], columns[columns >= 0])
 
+    def strongest(self, parameters: np.ndarray) -> "_Examples":
+        """Each example with only the features that count for its score."""
+        order = np.lexsort((-parameters[self.columns], self.rows))
+        kept = order[np.arange(len(order)) - np.searchsorted(self.rows, self.rows) < STRONGEST]
+        return _Examples(self.size, self.width, self.rows[kept], self.columns[kept])
+
     def margins(self, parameters: np.ndarray) -> np.ndarray:
         """The linear score of each example. The last parameter is the bias."""
         return np.bincount(self.rows, parameters[self.columns], self.size) + parameters[-1]
@@ -162,7 +172,10 @@ def _minimise_risk(
     parameters = np.append(np.zeros(positive.width), _logit(prior))
     velocity = np.zeros_like(parameters)
     penalty = np.append(np.full(positive.width, 0.25 * prior / positive.size), 0)
-    for _ in range(steps):
+    whole = positive, unlabelled
+    for step in range(1, steps + 1):
+        if step % 50 == 0:
+            positive, unlabelled = (examples.strongest(parameters) for examples in whole)
         toxic, mixed = positive.margins(parameters), unlabelled.margins(parameters)
         harmless_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, toxic).mean()
         harmless = unlabelled.mean_gradient(_sigmoid(mixed)) - prior * positive.mean_gradient(_sigmoid(toxic))
