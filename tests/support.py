@@ -24,6 +24,7 @@ AS_IF_LARGE = {sizing.MIN_SLICE_ROWS_SETTING: "2", sizing.MAX_BROADCAST_BYTES_SE
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
+    "int": pa.int32(),
     "string": pa.string(),
     "double": pa.float64(),
     "binary": pa.binary(),
@@ -108,6 +109,18 @@ def assert_same_rows(actual: DataFrame | pd.DataFrame, wanted: DataFrame | pd.Da
     pd.testing.assert_frame_equal(in_order(actual), in_order(wanted), rtol=0, atol=1e-9)
 
 
+def counting_scans(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times they have been read since."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), lambda: seen.value / rows.count()
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

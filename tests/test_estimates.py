@@ -175,7 +175,8 @@ def test_clipping_that_eats_far_into_a_hot_stock(spark, as_if_large):
     kept, steps = y, 0
     while not (near := np.abs(kept - kept.mean()) <= 3 * kept.std(ddof=1) + 1e-6).all():
         kept, steps = kept[near], steps + 1
-    (row,) = tuples(clipped_bands(ticks_of(spark, {"A": y})), "kept_ticks", "removed_ticks", "rounds", "upper_band")
+    bands = clipped_bands(ticks_of(spark, {"A": y}), end_levels=10)
+    (row,) = tuples(bands, "kept_ticks", "removed_ticks", "rounds", "upper_band")
     assert row == (len(kept), len(y) - len(kept), steps, pytest.approx(kept.mean() + 2 * kept.std(ddof=1)))
 
 

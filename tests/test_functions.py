@@ -2,7 +2,7 @@
 
 import random
 from datetime import date
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
@@ -10,6 +10,7 @@ from tests.support import SECOND, by_stock, table, ticks_of
 from tickwright.functions import signals, times
 from tickwright.functions.numeric import is_finite, rounded, rounded_ratio, safe_round
 from tickwright.functions.order import first_by, last_by
+from tickwright.operators.live import live_stats
 from tickwright.operators.summaries import running_stats
 
 NAN, INF = float("nan"), float("inf")
@@ -30,6 +31,21 @@ def test_rounding_agrees_with_decimal_arithmetic_on_and_beside_halves(spark):
     assert apply(spark, rounded("x"), map(float, values)) == [decimal_round(value) for value in values]
 
 
+def test_rounding_agrees_with_decimal_arithmetic_at_every_magnitude(spark):
+    digits = ("1", "3", "-1.00005", "4.9999", "5", "9.8765432105", "-7.0000000000049")
+    values = [float(f"{lead}e{power}") for lead in digits for power in range(-9, 301)]
+    with localcontext(prec=400):
+        assert apply(spark, rounded("x"), values) == [decimal_round(Decimal(repr(value))) for value in values]
+
+
+def test_a_constant_price_of_any_size_is_its_own_mean(spark):
+    prices = [3e10, 1e12, 1e20 / 3, 1e303, -1.7e308]
+    stats = by_stock(live_stats(ticks_of(spark, {str(price): [price] * 7 for price in prices})))
+    assert [(row.avg_price, row.volatility, row.trend) for row in map(stats.get, map(str, prices))] == [
+        (price, 0, "SIDEWAYS") for price in prices
+    ]
+
+
 def test_rounding_gives_no_negative_zero(spark):
     assert str(apply(spark, rounded("x"), [-0.00001])) == "[0.0]"
 

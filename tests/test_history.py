@@ -1,6 +1,8 @@
 """The CSV history and the jobs that look after it. Every damaged line here is made up for the tests."""
 
+import zlib
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.support import START, messages_of, payload, table, ticks_at, tuples
 from tickwright import schemas
 from tickwright.functions.times import DAY
-from tickwright.jobs.history import CleanHistory, CompactedHistory, MergedHistory, load_history
+from tickwright.jobs.history import CleanHistory, CompactedHistory, MergedHistory, RetainedHistory, load_history
 from tickwright.jobs.models import PriceSketches
-from tickwright.sources.history import append_history, parse_lines, read_history
+from tickwright.sources.history import append_history, parse_lines, read_history, write_lines
 from tickwright.sources.stores import AppendTable, ReplacedTable
 
 TICK = ("stock", "price", "unix_micros(ts)")
@@ -27,8 +29,8 @@ DAMAGED = [" ", ",1,2", '"",1,2', "A,,2", "A,nan,2", "A,inf,2", "A,1e999,2", "A,
 DAMAGED += ["A,1,2,", "A,1,2B,1,2", '"A,1,2', 'A",1,2', 'A,"1,2', "A,1,2" * 5_000, '"' + 'a""' * 5_000]
 
 
-def lines_of(spark, texts):
-    return table(spark, schemas.REJECTED_LINES, [("f.csv", text) for text in texts])
+def lines_of(spark, texts, name="f.csv"):
+    return table(spark, schemas.REJECTED_LINES, [(name, text) for text in texts])
 
 
 def test_each_line_is_judged_alone(spark):
@@ -46,11 +48,31 @@ def test_any_stock_name_survives_the_files(spark, folder):
 def test_files_have_a_header_and_four_decimals(spark, tmp_path):
     append_history(ticks_at(spark, [("A", 1.00005, 0.00005), ("B", 1e7, 1)]).coalesce(1), str(tmp_path), "first")
     (written,) = tmp_path.rglob("*.csv")
-    assert written.read_text().splitlines() == [
-        "stock,price,timestamp,seq",
-        f"A,1.0001,{START}.0001,0",
-        f"B,10000000.0000,{START + 1}.0000,1",
-    ]
+    ticks = [f"A,1.0001,{START}.0001,0,0", f"B,10000000.0000,{START + 1}.0000,1,0"]
+    checked = [f"{line},c{zlib.crc32(line.encode()):X}" for line in ticks]
+    assert written.read_text().splitlines() == ["stock,price,timestamp,seq,partition,check", *checked]
+
+
+@pytest.mark.parametrize("subfolder", ["live", "live/batch", "other"])
+def test_a_damaged_file_reads_alike_under_any_subfolder(spark, tmp_path, subfolder):
+    append_history(ticks_at(spark, [("LIVE", 15, 0)], first_seq=123), str(tmp_path / "source"), "first")
+    header, whole = max((part.read_text() for part in tmp_path.rglob("*.csv")), key=len).splitlines()
+    damaged = ['"TORN,1', "A,nan,1", whole.replace("15.", "16."), whole + whole, whole[:-1], whole.rsplit(",", 2)[0]]
+    (tmp_path / "history" / subfolder).mkdir(parents=True)
+    (tmp_path / "history" / subfolder / "a.csv").write_text("\n".join([damaged[0], whole, header, "OLD,1,2", *damaged[1:]]))
+
+    quarantine = ReplacedTable(spark, str(tmp_path / "rejects"), schemas.REJECTED_LINES)
+    ticks = load_history(spark, str(tmp_path / "history"), quarantine)
+    assert tuples(ticks, "stock", "price", "seq") == [("LIVE", 15, 123), ("OLD", 1, 0)]
+    assert tuples(quarantine.read(), "line_text") == sorted(zip(damaged))
+
+
+def test_restored_lines_are_quarantined_under_their_own_file_name(spark, folder):
+    names = ["a b/Ø%=.csv", "1" + "x" * 300, "2" + "x" * 300]
+    write_lines(table(spark, schemas.REJECTED_LINES, [(name, "torn") for name in names]), f"{folder}/history")
+    quarantine = ReplacedTable(spark, f"{folder}/rejects", schemas.REJECTED_LINES)
+    assert load_history(spark, f"{folder}/history", quarantine).isEmpty()
+    assert tuples(quarantine.read()) == sorted((name, "torn") for name in names)
 
 
 def test_older_files_are_read_along_with_the_live_ones(spark, tmp_path):
@@ -77,6 +99,32 @@ def test_compaction_replaces_only_the_dates_that_it_writes(spark, folder):
     assert tuples(compacted.quarantine.read()) == [("f.csv", "torn")]
 
 
+def test_repeated_compaction_leaves_one_copy_and_the_rejects_of_other_files(spark, folder):
+    CompactedHistory(spark, folder).compact(lines_of(spark, [f"B,1,{DAY}", "earlier"], name="e.csv"))
+    for reject in ("first", "second", "third"):
+        CompactedHistory(spark, folder).compact(lines_of(spark, ["A,1,0", "A,2,1", reject]))
+    assert tuples(spark.read.parquet(f"{folder}/ticks"), "stock", "price") == [("A", 1), ("A", 2), ("B", 1)]
+    assert len(list(Path(folder, "ticks").iterdir())) == 2
+    assert tuples(CompactedHistory(spark, folder).quarantine.read()) == [("e.csv", "earlier"), ("f.csv", "third")]
+
+
+def test_an_interrupted_or_repeated_expiry_changes_no_figure(spark, folder, monkeypatch):
+    retained = RetainedHistory(spark, folder)
+    retained.store(ticks_at(spark, [("A", price**2, price // 4 * DAY) for price in range(16)]))
+    figures = ("kept_ticks + expired_ticks", "* EXCEPT (kept_ticks, expired_ticks)")
+    before = tuples(retained.statistics(), *figures)
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(retained.ticks, "drop_dates", lambda dates: 1 / 0)
+        retained.expire(keep_dates=1)
+    assert tuples(retained.statistics(), *figures) == before
+
+    for _ in range(2):
+        retained.expire(keep_dates=1)
+    assert tuples(retained.statistics(), *figures) == before
+    assert (spark.read.parquet(f"{folder}/ticks").count(), spark.read.parquet(f"{folder}/expired").count()) == (4, 3)
+
+
 def test_cleaning_sets_invalid_rows_aside_and_then_finds_nothing_more(spark, folder):
     rows = ticks_at(spark, [("A", 1, 0), ("A", 1, 0), ("A", 2, 0), ("a", 1, 0), ("", 1, 0), ("A", None, 0)])
     clean = CleanHistory(spark, folder)
@@ -114,3 +162,12 @@ def test_a_new_date_is_sketched_without_redoing_the_earlier_ones(spark, folder):
     sketches.update(ticks_at(spark, rows))
     assert sorted(sketches.table.partitions().items())[:2] == before[:2]
     assert tuples(sketches.percentiles().where("period = 'ALL'")) == [("A", "ALL", 4, 1, 2, 3, 4)]
+
+
+def test_a_late_tick_and_a_corrected_price_are_sketched_on_their_own_dates(spark, folder):
+    sketches = PriceSketches(spark, folder)
+    sketches.update(ticks_at(spark, [("A", 500, 0), ("A", 2, DAY), ("A", 3, 2 * DAY)]))
+    newest = max(sketches.table.partitions().items())
+    sketches.update(ticks_at(spark, [("A", 1, 0), ("A", 2, DAY), ("A", 3, 2 * DAY), ("A", 4, DAY)]))
+    assert max(sketches.table.partitions().items()) == newest
+    assert tuples(sketches.percentiles().where("period = 'ALL'")) == [("A", "ALL", 4, 1, 2, 3, 4)]

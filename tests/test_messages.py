@@ -121,12 +121,11 @@ def test_topic_addresses():
     assert open_topic("hdfs:///feed") == FolderTopic("hdfs:///feed")
 
 
-def test_kafka_records_of_several_partitions_get_distinct_offsets(spark):
+def test_kafka_records_keep_their_partition_and_offset(spark):
     rows = [(partition, offset, SECOND, GOOD) for partition in (0, 1) for offset in (5, 6)]
-    records = table(spark, "partition bigint, offset bigint, timestamp timestamp, value binary", rows)
+    records = table(spark, "partition int, offset bigint, timestamp timestamp, value binary", rows)
     ticks = decode_ticks(from_kafka_records(records))
-    offsets = [row.seq for row in ticks.collect()]
-    assert len(set(offsets)) == 4 and offsets[0] < offsets[1] and offsets[2] < offsets[3]
+    assert tuples(ticks, "msg_partition", "seq") == [row[:2] for row in rows]
     assert to_kafka_records(encode_ticks(ticks)).dtypes == [("key", "string"), ("value", "binary")]
 
 

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, settings, table, tuples
+from tests.support import assert_same_rows, counting_scans, physical_plan, settings, table, tuples
 from tickwright.functions import moments
 from tickwright.functions.order import TICK_ORDER
+from tickwright.jobs.report import batch_report
+from tickwright.operators.correlation import correlate_stocks
+from tickwright.operators.ticks import busiest_stocks
 from tickwright.plans import measures
 from tickwright.plans.joins import fan_out_join, lookup_join
 from tickwright.plans.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
@@ -87,6 +90,21 @@ def test_keys_that_fit_a_task_take_one_plain_window(skewed):
     assert plan.count("Exchange") == 1
 
 
+def test_a_split_series_reads_its_rows_three_times_at_most(skewed, as_if_large):
+    rows, scans = counting_scans(materialize(skewed))
+    series = Series.of(rows)
+    assert series.is_split and tuples(series.scan(running={"n": measures.count()}).rows, "max(n)") == [(ROWS // 3,)]
+    assert scans() <= 3
+
+
+def test_correlating_the_busiest_stocks_and_reporting_scan_no_more_than_they_must(skewed):
+    ticks, scans = counting_scans(materialize(skewed))
+    correlate_stocks(ticks, busiest_stocks(ticks)).pairs.collect()
+    assert scans() == 2
+    batch_report(ticks).stocks.collect()
+    assert scans() == 2 + 4
+
+
 def test_a_flood_at_one_instant_is_spread_over_tasks(spark, skewed, as_if_large):
     with settings(spark, MANY_TASKS):
         assert largest_task_share(Series.of(skewed).scan(running={"high": measures.maximum("price")}).rows) < 0.12

@@ -3,20 +3,31 @@
 import json
 import shutil
 from datetime import UTC, date, datetime, timedelta
-from itertools import combinations
 from pathlib import Path
 from threading import Event
 
 import pytest
 
-from tests.support import START, messages_of, payload, run_sql, table, ticks_at, ticks_of, tuples
+from tests.support import (
+    START,
+    assert_same_rows,
+    counting_scans,
+    messages_of,
+    payload,
+    run_sql,
+    settings,
+    table,
+    ticks_at,
+    ticks_of,
+    tuples,
+)
 from tickwright import schemas
 from tickwright.functions.times import DAY
 from tickwright.jobs import refresh
-from tickwright.jobs.dashboard import Dashboard
-from tickwright.jobs.documents import publish_documents, report_document, watchlist_documents
+from tickwright.jobs.dashboard import PAYLOADS_KEPT, Dashboard
+from tickwright.jobs.documents import publish_documents, watchlist_documents
 from tickwright.jobs.market import Market, repeat
-from tickwright.jobs.report import ReportJob
+from tickwright.jobs.report import ReportJob, batch_report
 from tickwright.operators.live import live_stats
 from tickwright.queries.reports import snapshot_push_series
 from tickwright.sources.history import append_history
@@ -32,12 +43,23 @@ def json_lines(folder):
     return [json.loads(line) for part in sorted(Path(folder).rglob("*.json")) for line in part.open(encoding="utf-8")]
 
 
+def market_document(dashboard):
+    """The newest payload's document, from its fragments."""
+    fragments = sorted(max(Path(dashboard.path).glob("version=*")).glob("document/*/part-*"))
+    return json.loads(b"".join(map(Path.read_bytes, fragments)))
+
+
+def copy_of(stored, folder):
+    shutil.copytree(stored, folder, dirs_exist_ok=True, ignore=shutil.ignore_patterns("*.crc"))
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
     """A folder with a history, and the snapshot and report of its ticks."""
     folder, ticks = tmp_path_factory.mktemp("results"), ticks_of(spark, PRICES, step=5)
     append_history(ticks, f"{folder}/history", "first")
-    write_snapshot(live_stats(ticks), Versions(spark, f"{folder}/snapshot"))
+    write_snapshot(live_stats(ticks).repartition(2), Versions(spark, f"{folder}/snapshot"))
     assert ReportJob(spark, str(folder)).run(f"{folder}/history", as_of=NOW)
     return folder
 
@@ -62,42 +84,71 @@ def test_a_missing_or_short_history_writes_no_report(spark, tmp_path):
     assert tuples(job.quarantine.read(), "line_text") == [("A,nan,1",)]
 
 
-def test_a_watchlist_document_equals_the_report_on_its_members(spark, stored, folder):
+def test_a_watchlist_document_equals_the_report_on_its_members(spark, stored, tmp_path):
     ticks = ticks_of(spark, {**PRICES, "C": [1, 2]}, step=5)
     lists = table(spark, schemas.WATCHLISTS, [(1, "B"), (1, "A"), (1, "A"), (1, None), (2, "C"), (3, "SILENT")])
-    publish_documents(watchlist_documents(ticks, lists, as_of=NOW), folder)
-    whole = report_document(read_report(spark, f"{stored}/report")).first().asDict(recursive=True)
-    assert json_lines(folder) == [{"watchlist_id": 1, **whole}]
-    assert list(whole) == ["page", "timestamp", "total_rows", "stocks", *SECTIONS, "correlation"]
+    publish_documents(watchlist_documents(ticks, lists, as_of=NOW), f"{tmp_path}/lists")
+    dashboard = Dashboard(spark, copy_of(stored, tmp_path), with_document=True)
+    dashboard.push(NOW)
+    whole = market_document(dashboard)["batch"]
+    assert json_lines(tmp_path / "lists") == [{"watchlist_id": 1, **whole}]
+    assert list(whole) == ["timestamp", "total_rows", "stocks", *SECTIONS, "correlation"]
     assert all([entry["stock"] for entry in whole[section]] == ["A", "B"] for section in SECTIONS)
 
 
-def test_a_long_list_continues_on_further_pages(spark, at_any_size):
-    ticks = ticks_of(spark, dict.fromkeys("EDCBA", PRICES["B"]), step=5)
-    lists = table(spark, schemas.WATCHLISTS, [(1, stock) for stock in "ABCDE"])
-    pages = watchlist_documents(ticks, lists, page_stocks=3).orderBy("page").collect()
-    assert [(page.total_rows, "".join(page.stocks)) for page in pages] == [(25, "ABC"), (25, "DE"), (25, ""), (25, "")]
-    assert [pair[:2] for page in pages for pair in page.correlation.pairs] == list(combinations("ABCDE", 2))
-
+def test_six_hundred_stocks_make_one_document_for_a_list_and_for_the_market(spark, folder):
+    names = sorted([*map(str, range(597)), ',"\n', "]", "Ø\\"])
+    ticks = ticks_of(spark, dict.fromkeys(names, [1]))
+    (listed,) = watchlist_documents(ticks, table(spark, schemas.WATCHLISTS, [(1, name) for name in names])).collect()
+    assert listed.stocks == [entry.stock for entry in listed.trends] == names
 
-def test_the_payload_merges_snapshot_and_report(spark, stored):
-    dashboard = Dashboard(spark, str(stored))
-    payload = dashboard.load(NOW, NOW + timedelta(seconds=61.5))
-    dashboard.publish(payload)
+    write_snapshot(live_stats(ticks), Versions(spark, f"{folder}/snapshot"))
+    ReportJob(spark, folder).run_on(ticks)
+    dashboard = Dashboard(spark, folder, with_document=True)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "20k"}):
+        assert dashboard.push(NOW)
+        entries = tuples(dashboard.document_entries().where("section = 'trends'"), "entry_no", "entry")
+    document = market_document(dashboard)
+    assert [entry["stock"] for entry in document["stocks"]] == document["batch"]["stocks"] == names
+    assert [(number, json.loads(entry)) for number, entry in entries] == list(enumerate(document["batch"]["trends"], 1))
+
+
+def test_the_payload_merges_snapshot_and_report(spark, stored, tmp_path):
+    dashboard = Dashboard(spark, copy_of(stored, tmp_path), with_document=True)
+    dashboard.publish(dashboard.load(NOW, NOW + timedelta(seconds=61.5)))
     assert tuples(dashboard.headline()) == [(15, 2, 1, 62, "ready", 15, 2)]
-    (version,) = Path(dashboard.path).iterdir()
-    assert [len(json_lines(version / part)) for part in ("stocks", "batch/stocks", "batch/pairs")] == [2, 2, 1]
+    (version,), (batch,) = (Path(dashboard.path, place).glob("version=*") for place in ("", "batch"))
+    assert [len(json_lines(part)) for part in (version / "stocks", batch / "stocks", batch / "pairs")] == [2, 2, 1]
 
-    document = payload.document().first()
-    assert [stock.current_price for stock in document.stocks] == [110, 2]
-    assert (document.total_messages, document.batch.correlation.status) == (15, "computed")
-    with pytest.raises(ValueError, match="over 1 stocks"):
-        payload.document(max_stocks=1)
+    document = market_document(dashboard)
+    assert [stock["current_price"] for stock in document["stocks"]] == [110, 2]
+    assert (document["total_messages"], document["batch"]["correlation"]["status"]) == (15, "computed")
+
+
+def test_every_headline_outlives_its_payload_and_an_unchanged_report_is_copied_once(spark, stored, tmp_path):
+    dashboard, pushes = Dashboard(spark, copy_of(stored, tmp_path)), PAYLOADS_KEPT + 10
+    assert dashboard.push(NOW)
+    payload = dashboard.load(NOW)
+    for _ in range(pushes - 1):
+        dashboard.publish(payload)
+    assert tuples(dashboard.headlines(), "push_no", "total_messages") == [(no + 1, 15) for no in range(pushes)]
+    assert len(list(tmp_path.glob("payload/version=*/batch-0"))) == PAYLOADS_KEPT
+    assert len(list(tmp_path.glob("payload/batch/*"))) == 1
+
+
+@pytest.mark.parametrize("lose", [Path.unlink, lambda part: part.write_text("")])
+def test_a_result_that_lost_one_part_reads_as_empty(spark, stored, tmp_path, lose):
+    copy_of(stored, tmp_path)
+    for parts in ("snapshot/*/*.json", "report/*/pairs/*.json"):
+        lose(max(tmp_path.glob(parts), key=lambda part: part.stat().st_size))
+    assert json_lines(tmp_path / "snapshot")
+    assert read_snapshot(spark, f"{tmp_path}/snapshot").isEmpty()
+    assert read_report(spark, f"{tmp_path}/report").stocks.isEmpty()
 
 
 @pytest.mark.parametrize("damage", [lambda text: "\n", lambda text: text[:-20], lambda text: text + "{}\n"])
 def test_blank_or_corrupt_results_read_as_empty(spark, stored, tmp_path, damage):
-    shutil.copytree(stored, tmp_path, dirs_exist_ok=True, ignore=shutil.ignore_patterns("*.crc"))
+    copy_of(stored, tmp_path)
     for part in [*tmp_path.glob("snapshot/*/*.json"), *tmp_path.glob("report/*/stocks/*.json")]:
         part.write_text(damage(part.read_text()))
     assert read_snapshot(spark, f"{tmp_path}/snapshot").isEmpty()
@@ -105,14 +156,14 @@ def test_blank_or_corrupt_results_read_as_empty(spark, stored, tmp_path, damage)
 
 
 def test_nothing_is_pushed_before_the_first_snapshot_and_the_report_is_optional(spark, stored, tmp_path):
-    dashboard = Dashboard(spark, str(tmp_path))
+    dashboard = Dashboard(spark, str(tmp_path), with_document=True)
     assert not dashboard.push(NOW)
     assert dashboard.headline().isEmpty()
     shutil.copytree(stored / "snapshot", tmp_path / "snapshot")
     assert dashboard.push(NOW)
     headline = tuples(dashboard.headline(), "total_messages", "batch_status", "batch_stocks")
     assert headline == [(15, "no_batch_data", None)]
-    assert dashboard.load(NOW).document().first().batch is None
+    assert market_document(dashboard)["batch"] is None
     assert tuples(dashboard.mover_cards(), "stock", "signal") == [("A", None), ("B", None)]
 
 
@@ -123,6 +174,24 @@ def test_mover_cards_use_the_prices_that_the_history_keeps(spark, folder):
     assert tuples(market.catch_up(arriving), "current_price", "momentum") == [(1, -0.0001)]
 
 
+def test_one_market_stores_every_kind_of_alert_and_a_report_with_pairs(spark, folder):
+    market, topic = Market(spark, folder, correlated=["B", "A", "SILENT"]), FolderTopic(f"{folder}/topic")
+    arriving = market.live.subscribe(topic)
+    sent = [payload(stock, price, 5 * at) for stock, prices in PRICES.items() for at, price in enumerate(prices)]
+    for first_offset, payloads in ((0, [*sent, payload("SPARSE", 1)]), (100, [payload("B", 13), payload("A", 94)])):
+        topic.publish(messages_of(spark, payloads, first_offset))
+        market.catch_up(arriving)
+    alerts = market.alerts.read()
+    assert tuples(alerts.where("msg_offset < 100").select("alert").distinct()) == [
+        ("ANOMALY",),
+        ("SESSION_HIGH",),
+        ("SESSION_LOW",),
+    ]
+    breakouts = tuples(alerts.where("alert LIKE 'BREAKOUT%'"), "msg_offset", "alert")
+    assert breakouts == [(100, "BREAKOUT_UP"), (101, "BREAKOUT_DOWN")]
+    assert tuples(market.report.read().pairs, "pair") == [("A↔B",)]
+
+
 def test_pushes_grow_until_they_cover_the_whole_feed(spark, awkward_tables):
     pushes = snapshot_push_series(spark, awkward_tables).orderBy("push_no").collect()
     totals = [push.total_messages for push in pushes]
@@ -133,25 +202,42 @@ def test_pushes_grow_until_they_cover_the_whole_feed(spark, awkward_tables):
 
 def test_a_failed_edition_spares_the_others_and_is_made_up_for(spark, folder, monkeypatch):
     rows = [("A", price, day * DAY) for day in range(4) for price in (1, 2, 3)]
-    editions, build = refresh.DailyEditions(spark, folder), refresh._edition
+    editions, assemble = refresh.DailyEditions(spark, folder), refresh._assemble
     unlucky = date(2023, 11, 16)
 
-    def failing(states, run_date, total_rows):
+    def failing(staging, run_date, path):
         if run_date == unlucky:
             raise OSError("disk full")
-        return build(states, run_date, total_rows)
+        assemble(staging, run_date, path)
 
     with monkeypatch.context() as patch:
-        patch.setattr(refresh, "_edition", failing)
+        patch.setattr(refresh, "_assemble", failing)
         assert editions.refresh(ticks_at(spark, rows)) == [unlucky]
-    assert tuples(editions.read_all(), "total_rows") == [(6,), (12,)]
+    assert tuples(editions.read_all().summary, "total_rows") == [(6,), (12,)]
 
     assert editions.refresh(ticks_at(spark, rows)) == []
-    assert tuples(editions.read_all(), "total_rows") == [(6,), (9,), (12,)]
-    assert tuples(editions.read_latest(), "total_rows") == [(12,)]
+    assert tuples(editions.read_all().summary, "total_rows") == [(6,), (9,), (12,)]
+    assert tuples(read_report(spark, folder).summary, "total_rows") == [(12,)]
 
     editions.refresh(ticks_at(spark, [*rows, ("A", 9, 2 * DAY)]))
-    assert tuples(editions.read_all(), "total_rows", "max") == [(6, 3), (10, 9), (13, 9)]
+    assert tuples(editions.read_all().section("descriptive"), "count", "max") == [(6, 3), (10, 9), (13, 9)]
+
+
+def test_a_corrected_price_republishes_its_editions_as_a_fresh_run_would(spark, tmp_path):
+    rows = [(stock, (at * step) % 11, at // 9 * DAY + 5 * at) for stock, step in zip("AB", (3, 5)) for at in range(27)]
+    editions = refresh.DailyEditions(spark, str(tmp_path))
+    editions.refresh(ticks_at(spark, [*rows, ("A", 500, DAY)]), as_of=NOW)
+    before = sorted(tmp_path.iterdir())
+
+    corrected = ticks_at(spark, [*rows, ("A", 5, DAY)])
+    counted, scans = counting_scans(corrected)
+    editions.refresh(counted, as_of=NOW)
+    assert scans() <= 3
+    assert [old == new for old, new in zip(before, sorted(tmp_path.iterdir()), strict=True)] == [True, False, False]
+    stored, fresh = read_report(spark, str(tmp_path)), batch_report(corrected, as_of=NOW)
+    assert tuples(stored.summary) == tuples(fresh.summary) and tuples(stored.pairs) == tuples(fresh.pairs) != []
+    for name in SECTIONS:
+        assert_same_rows(*(report.section(name).drop("predictions") for report in (stored, fresh)))
 
 
 def test_a_repeated_job_outlives_its_failures():

@@ -1,11 +1,12 @@
 """Output tables: writes are atomic and repeatable, and remove nothing that they did not make."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from tests.support import table, tuples
-from tickwright.sources.folders import Folder
+from tickwright.sources.folders import RETIRED_PREFIX, Folder
 from tickwright.sources.stores import AppendTable, KeyedTable, Versions
 
 SCHEMA = "key string, value bigint"
@@ -38,13 +39,18 @@ def test_a_version_is_invisible_until_it_is_complete(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 1
 
 
-def test_only_versions_written_by_this_run_are_retired(spark, folder):
-    Versions(spark, folder).publish(note("earlier run"))
-    versions = Versions(spark, folder, keep=2)
+def test_only_versions_written_by_this_run_are_removed(spark, tmp_path):
+    note("earlier run")(tmp_path / "version=000000000000_before")
+    versions = Versions(spark, str(tmp_path), keep=2)
     for text in "abcd":
         versions.publish(note(text))
     assert notes(versions) == ["earlier run", "c", "d"]
 
+    for version in versions.all()[:2]:
+        versions.retire(version)
+    assert notes(versions) == ["d"]
+    assert [hidden.read_text() for hidden in tmp_path.glob(f"{RETIRED_PREFIX}*/note")] == ["earlier run"]
+
 
 def test_a_folder_that_was_passed_in_is_never_removed(spark, tmp_path):
     given = Folder(spark, str(tmp_path))
@@ -68,8 +74,9 @@ def test_upserts_keep_the_newest_row_through_merges_and_repeats(spark, tmp_path)
 
     keyed, wanted = open_table(), {}
     for step, keys in enumerate(["ab", "bc", "a", "", "cd", "a", "e"]):
-        assert keyed.upsert(table(spark, SCHEMA, [(key, step) for key in keys]), f"step-{step}")
-        assert not open_table().upsert(table(spark, SCHEMA, [("a", -1)]), f"step-{step}")
+        assert keyed.add(table(spark, SCHEMA, [(key, step) for key in keys]), f"step-{step}")
+        assert not open_table().add(table(spark, SCHEMA, [("a", -1)]), f"step-{step}")
         wanted |= dict.fromkeys(keys, step)
         assert tuples(open_table().read()) == sorted(wanted.items())
-    assert len(list(tmp_path.iterdir())) <= 4
+    assert max(Counter(part.stem for part in tmp_path.glob("*/part=*")).values()) <= 2
+    assert tuples(keyed.rows_for(table(spark, "key string", zip("aaz")))) == [("a", 5)]

@@ -4,17 +4,34 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from tests.support import assert_same_rows, messages_of, payload, run_statement, run_together, settings, tuples
+from pyspark.sql import functions as F
+
+from tests.support import (
+    SECOND,
+    START,
+    assert_same_rows,
+    messages_of,
+    payload,
+    run_statement,
+    run_together,
+    settings,
+    table,
+    ticks_at,
+    tuples,
+)
+from tickwright import schemas
 from tickwright.functions.times import DAY, ts_us
+from tickwright.jobs.sessions import SessionMarket
 from tickwright.operators.bands import bollinger
 from tickwright.operators.pairs import watched_pairs
 from tickwright.plans.scratch import scratch_folder
 from tickwright.queries import expected, inputs, streams
 from tickwright.session import DEFAULTS
 from tickwright.sources.messages import decode_ticks
-from tickwright.sources.topics import EARLIEST, FolderTopic, offset_ranges
-from tickwright.streaming import feeds, trackers, windows
+from tickwright.sources.stores import MERGE_AFTER
+from tickwright.sources.tables import read_table
+from tickwright.sources.topics import EARLIEST, FolderTopic, from_kafka_records, offset_ranges
+from tickwright.streaming import feeds, recovery, trackers, windows
 from tickwright.streaming.correlation import PairCorrelation
 from tickwright.streaming.live import Archive, LiveJob, Snapshot
 
@@ -36,6 +53,9 @@ JOBS = {
     "stream_forecast": lambda spark, folder, _: trackers.Forecast(spark, folder),
     "stream_bucket_prices": lambda spark, folder, _: windows.BucketPrices(spark, folder),
     "snapshot_upsert": seeded_statistics,
+    "live_alert_job": lambda spark, folder, data_dir: SessionMarket(
+        spark, folder, read_table(spark, data_dir, "stream_sessions")
+    ),
     "stream_band_breakouts": lambda spark, folder, data_dir: feeds.BandBreakouts(
         spark, folder, bollinger(inputs.history_ticks(spark, data_dir))
     ),
@@ -58,8 +78,8 @@ def topic(folder):
 
 def work_off(job, topic):
     messages = job.subscribe(topic, EARLIEST)
-    takes_messages = isinstance(job, Archive | LiveJob | trackers.SeededStatistics)
-    job.catch_up(messages if takes_messages else decode_ticks(messages))
+    takes_messages = Archive | LiveJob | SessionMarket | recovery.RecoverableLiveJob | trackers.SeededStatistics
+    job.catch_up(messages if isinstance(job, takes_messages) else decode_ticks(messages))
 
 
 def deliver(spark, job, topic, *batches):
@@ -93,8 +113,9 @@ def after_a_crash(spark, awkward_tables, request):
         def restarted():
             return JOBS[name](session, folder, awkward_tables)
 
+        position = F.unix_micros("broker_ts") if name == "live_alert_job" else "msg_offset"
         with settings(session, FEW_PARTITIONS):
-            for number, delivery in enumerate(offset_ranges(inputs.messages(session, awkward_tables), 3)):
+            for number, delivery in enumerate(offset_ranges(inputs.messages(session, awkward_tables), 3, position)):
                 topic.publish(delivery)
                 if number == 1:
                     with pytest.raises(StreamingQueryException, match="power cut"):
@@ -160,18 +181,73 @@ def test_a_late_tick_joins_two_spells(spark, folder, topic):
     assert tuples(spells.read(), "tick_count", "min_price", "max_price") == [(1, 3, 3), (3, 1, 9)]
 
 
-@pytest.mark.parametrize(("max_lateness", "mean"), [(None, 2), ("1 hour", 1)])
-def test_late_ticks_count_unless_lateness_is_limited(spark, folder, topic, max_lateness, mean):
-    with settings(spark, DEFAULTS):
-        spans = windows.SlidingStats(spark, folder, max_lateness=max_lateness)
-        deliver(spark, spans, topic, [("A", 1, 0), ("B", 1, 30 * DAY)], [("A", 3, 0)])
-    assert tuples(spans.read().where("stock = 'A'"), "avg_price") == [(mean,)] * 3
+def test_a_tick_counts_however_late_it_is_and_spark_keeps_no_state_for_that(spark, folder, topic):
+    spans = windows.SlidingStats(spark, folder)
+    deliver(spark, spans, topic, [("A", 1, 0), ("B", 1, 30 * DAY)], [("A", 3, 0)])
+    assert tuples(spans.read().where("stock = 'A'"), "avg_price") == [(2,)] * 3
+    assert not Path(spans.checkpoint, "state").exists()
+
+
+def test_a_copy_is_recognised_however_late_it_is_and_spark_keeps_no_state_for_that(spark, folder, topic):
+    dedupe = feeds.Dedupe(spark, folder)
+    deliver(spark, dedupe, topic, [("A", 1, 0), ("A", 1, 0), ("B", 3, 30 * DAY)], [("A", 1, 0), ("A", 2, 0)])
+    assert tuples(dedupe.read(), "price") == [(1,), (2,), (3,)]
+    assert not Path(dedupe.checkpoint, "state").exists()
+
 
+@pytest.mark.parametrize(("make", "ticks"), [(windows.BucketPrices, "sum(tick_count)"), (feeds.Dedupe, "count(*)")])
+def test_forty_batches_neither_read_nor_rewrite_an_old_partition(spark, tmp_path, make, ticks):
+    job = make(spark, str(tmp_path))
+    job.write_batch(ticks_at(spark, [("A", 1, 0)]), "old")
+    (old,) = tmp_path.rglob("*.parquet")
+    content = old.read_bytes()
+    # Made-up damage, on which any batch that read the file would fail.
+    old.write_bytes(b"unreadable")
+    for number in range(40):
+        job.write_batch(ticks_at(spark, [("A", number, DAY + number)]), f"new-{number}")
+    assert old.read_bytes() == b"unreadable"
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1 + 40 - MERGE_AFTER
 
-def test_limited_lateness_still_recognises_recent_copies(spark, folder, topic):
-    dedupe = feeds.Dedupe(spark, folder, max_lateness="1 hour")
-    deliver(spark, dedupe, topic, [("A", 1, 0), ("A", 1, 0)], [("A", 1, 0), ("A", 2, 0)])
-    assert tuples(dedupe.read(), "price") == [(1,), (2,)]
+    old.write_bytes(content)
+    job.write_batch(ticks_at(spark, [("A", 2, 0)]), "late")
+    assert tuples(make(spark, str(tmp_path)).read(), ticks) == [(42,)]
+
+
+def kafka_messages(spark, rows):
+    """Messages from connector rows of (partition, offset, seconds after START at the broker, payload)."""
+    records = [(partition, offset, (START + at) * SECOND, body) for partition, offset, at, body in rows]
+    return from_kafka_records(table(spark, "partition int, offset bigint, timestamp timestamp, value binary", records))
+
+
+def test_the_last_price_to_reach_the_broker_wins_whichever_partition_is_longer(spark, folder):
+    topic, job = FolderTopic(f"{folder}/topic", schemas.PARTITIONED_MESSAGES), LiveJob(spark, folder)
+    topic.publish(kafka_messages(spark, [(0, 900, 1, payload("A", 1)), (1, 3, 99, payload("A", 2)), (1, 4, 99, b"?")]))
+    with settings(spark, DEFAULTS):
+        work_off(job, topic)
+    assert tuples(job.snapshot.read(), "current_price") == [(2,)]
+    assert tuples(job.archive.read(), "msg_partition", "seq") == [(0, 900), (1, 3)]
+    assert tuples(job.archive.quarantine.read(), "msg_partition", "msg_offset") == [(1, 4)]
+
+
+def test_missed_ranges_are_replayed_once_even_after_an_interruption(spark, folder, monkeypatch):
+    rows = [(0, offset, offset, payload("A", offset)) for offset in range(6)] + [(1, 0, 5, payload("A", 9)), (1, 1, 6, b"?")]
+    topic, job = FolderTopic(f"{folder}/topic", schemas.PARTITIONED_MESSAGES), recovery.RecoverableLiveJob(spark, folder)
+    topic.publish(kafka_messages(spark, [rows[1], rows[4], rows[5]]))
+    work_off(job, topic)
+
+    retained = kafka_messages(spark, rows)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(recovery, "write_snapshot", lambda *_: 1 / 0)
+        job.recover(retained)
+    job.recover(retained)
+    job.replay(retained, table(spark, recovery.RANGES, [(0, 0, 5)]))
+    topic.publish(kafka_messages(spark, rows[-2:]))
+    work_off(job, topic)
+
+    assert tuples(job.missed.read()) == [(0, 0, 0), (0, 2, 3), (1, 0, 1)]
+    assert tuples(job.deliveries()) == [("A", 3, 4, 1, 0, 9)]
+    assert tuples(job.read(), "total_ticks") == [(7,)]
+    assert tuples(job.archive.quarantine.read(), "msg_partition", "msg_offset") == [(1, 1)]
 
 
 def test_a_stream_can_be_relayed_to_another_topic(spark, folder, topic):

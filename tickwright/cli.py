@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwright import schemas
 from tickwright.jobs.dashboard import Dashboard
 from tickwright.jobs.documents import publish_documents, watchlist_documents
-from tickwright.jobs.history import CleanHistory, CompactedHistory, MergedHistory
+from tickwright.jobs.history import KEPT_DATES, CleanHistory, CompactedHistory, MergedHistory, RetainedHistory
 from tickwright.jobs.market import PUSH_SECONDS, REPORT_SECONDS, Market, repeat
 from tickwright.jobs.models import ForecastModels, PriceSketches
 from tickwright.jobs.refresh import DailyEditions
 from tickwright.jobs.report import ReportJob
+from tickwright.jobs.sessions import SessionMarket
 from tickwright.operators.bands import bollinger
 from tickwright.operators.buckets import BUCKET_SECONDS
 from tickwright.operators.pairs import watched_pairs
-from tickwright.operators.ticks import valid_ticks
+from tickwright.operators.ticks import for_symbols, valid_ticks
 from tickwright.queries.catalog import all_queries
 from tickwright.session import build_session
-from tickwright.sources.history import HISTORY_ORDER, read_lines, read_live_history
+from tickwright.sources.history import HISTORY_ORDER, read_lines
 from tickwright.sources.messages import decode_ticks, encode_ticks
 from tickwright.sources.topics import DEFAULT_SERVERS, DEFAULT_TOPIC, LATEST, open_topic
 from tickwright.streaming import feeds, trackers, windows
 from tickwright.streaming.base import BATCH_INTERVAL, DEFAULT_SESSION, StreamJob, await_all
 from tickwright.streaming.correlation import PairCorrelation
 from tickwright.streaming.live import LiveJob
+from tickwright.streaming.recovery import RecoverableLiveJob
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +70,9 @@ _OPTIONS = {
     "--report-every": {"type": float, "metavar": "SECONDS", "default": REPORT_SECONDS},
     "--push-every": {"type": float, "metavar": "SECONDS", "default": PUSH_SECONDS},
     "--bucket-seconds": {"type": int, "default": BUCKET_SECONDS, "help": "width of the correlation buckets"},
-    "--since": {"type": date.fromisoformat, "help": "first date to redo (default: the newest stored)"},
+    "--correlate": {"nargs": "+", "metavar": "STOCK", "help": "the stocks of the correlation section (default: all)"},
+    "--sessions": {"required": True, "help": "Parquet table with session_id, started_at and stopped_at"},
+    "--keep-dates": {"type": int, "default": KEPT_DATES, "help": "dates that keep their ticks (default: %(default)s)"},
 }
 
 
@@ -85,7 +89,7 @@ def live(spark: SparkSession, args: Args) -> None:
 
 def report(spark: SparkSession, args: Args) -> None:
     """Write the batch report on a CSV history, or on its compacted form."""
-    job = ReportJob(spark, args.folder, args.bucket_seconds)
+    job = ReportJob(spark, args.folder, args.bucket_seconds, correlated=args.correlate)
 
     def run() -> None:
         if args.compacted:
@@ -105,13 +109,29 @@ def dashboard(spark: SparkSession, args: Args) -> None:
 
 
 def market(spark: SparkSession, args: Args) -> None:
-    """Run live, report and dashboard side by side in one application."""
-    stages = Market(spark, args.folder, args.session)
+    """Run live, alerts, report and dashboard side by side in one application."""
+    stages = Market(spark, args.folder, args.session, correlated=args.correlate)
     messages = stages.live.subscribe(args.topic, args.starting_offsets)
     with stages.running(messages, _interval(args), args.report_every, args.push_every) as queries:
         await_all(queries)
 
 
+def sessions(spark: SparkSession, args: Args) -> None:
+    """Keep history, snapshot, daily reports and the alerts of given sessions, all by the broker's clock."""
+    job = SessionMarket(spark, args.folder, spark.read.schema(schemas.STREAM_SESSIONS).parquet(args.sessions))
+    _follow_messages(job, args)
+
+
+def recover(spark: SparkSession, args: Args) -> None:
+    """Stream a topic into history and snapshot, after replaying the retained offsets that the job has missed."""
+    job = RecoverableLiveJob(spark, args.folder)
+    # Whichever was interrupted, a replay or a batch, is completed before anything new is taken.
+    job.replay(args.topic.retained(spark), job.missed.read())
+    job.catch_up(job.subscribe(args.topic, args.starting_offsets))
+    job.recover(args.topic.retained(spark))
+    _follow_messages(job, args)
+
+
 def stream(spark: SparkSession, args: Args) -> None:
     """Run a streaming job that needs nothing but the topic."""
     _follow_ticks(_TICK_STREAMS[args.job](spark, args.folder), args)
@@ -132,13 +152,19 @@ def statistics(spark: SparkSession, args: Args) -> None:
     """Seed per-stock statistics from stored ticks, and keep them current."""
     job = trackers.SeededStatistics(spark, args.folder)
     job.seed(_ticks(spark, args))
-    await_all([job.start(job.subscribe(args.topic, args.starting_offsets), _interval(args))])
+    _follow_messages(job, args)
 
 
 def compact(spark: SparkSession, args: Args) -> None:
     """Rewrite a CSV history as Parquet, partitioned by date."""
-    lines, live_ticks = read_lines(spark, args.history), read_live_history(spark, args.history)
-    CompactedHistory(spark, args.folder).compact(lines, live_ticks)
+    CompactedHistory(spark, args.folder).compact(read_lines(spark, args.history))
+
+
+def retain(spark: SparkSession, args: Args) -> None:
+    """Store ticks by date, and expire all but the latest dates into daily summaries."""
+    history = RetainedHistory(spark, args.folder)
+    history.store(_ticks(spark, args))
+    history.expire(args.keep_dates)
 
 
 def clean(spark: SparkSession, args: Args) -> None:
@@ -154,8 +180,10 @@ def backfill(spark: SparkSession, args: Args) -> None:
 
 
 def editions(spark: SparkSession, args: Args) -> None:
-    """Publish the report's statistics as of every date."""
-    if failed := DailyEditions(spark, args.folder).refresh(_ticks(spark, args)):
+    """Publish the whole report as of every date, where the dashboard reads it."""
+    chosen = args.correlate and (lambda stocks: for_symbols(stocks, args.correlate))
+    job = DailyEditions(spark, f"{args.folder}/report", chosen, args.bucket_seconds)
+    if failed := job.refresh(_ticks(spark, args)):
         raise SystemExit(f"No edition could be published for {', '.join(map(str, failed))}")
 
 
@@ -170,8 +198,8 @@ def train(spark: SparkSession, args: Args) -> None:
 
 
 def sketch(spark: SparkSession, args: Args) -> None:
-    """Add the new dates to the stored daily price sketches."""
-    PriceSketches(spark, args.folder).update(_ticks(spark, args), args.since)
+    """Bring new and changed dates into the stored daily price sketches."""
+    PriceSketches(spark, args.folder).update(_ticks(spark, args))
 
 
 def query(spark: SparkSession, args: Args) -> None:
@@ -188,20 +216,23 @@ _FOLLOWING = ("--topic", "--folder", "--starting-offsets", "--interval", "--once
 _COMMANDS = {
     publish: ("--ticks", "--topic"),
     live: (*_FOLLOWING, "--session"),
-    report: ("--history", "--compacted", "--folder", "--bucket-seconds", "--every"),
+    report: ("--history", "--compacted", "--folder", "--bucket-seconds", "--correlate", "--every"),
     dashboard: ("--folder", "--document", "--every"),
-    market: (*_FOLLOWING, "--session", "--report-every", "--push-every"),
+    market: (*_FOLLOWING, "--session", "--correlate", "--report-every", "--push-every"),
+    sessions: ("--sessions", *_FOLLOWING),
+    recover: _FOLLOWING,
     stream: ("job", *_FOLLOWING),
     breakouts: ("--ticks", *_FOLLOWING),
     pairs: ("--watchlists", "--bucket-seconds", *_FOLLOWING),
     statistics: ("--ticks", *_FOLLOWING),
     compact: ("--history", "--folder"),
+    retain: ("--ticks", "--folder", "--keep-dates"),
     clean: ("--ticks", "--folder"),
     backfill: ("--ticks", "--topic", "--folder"),
-    editions: ("--ticks", "--folder"),
+    editions: ("--ticks", "--folder", "--bucket-seconds", "--correlate"),
     documents: ("--ticks", "--watchlists", "--folder"),
     train: ("--ticks", "--folder"),
-    sketch: ("--ticks", "--folder", "--since"),
+    sketch: ("--ticks", "--folder"),
     query: ("name", "--data", "--output"),
 }
 
@@ -241,6 +272,10 @@ def _interval(args: Args) -> str | None:
     return None if args.once else args.interval
 
 
+def _follow_messages(job: StreamJob, args: Args) -> None:
+    await_all([job.start(job.subscribe(args.topic, args.starting_offsets), _interval(args))])
+
+
 def _follow_ticks(job: StreamJob, args: Args) -> None:
     ticks = decode_ticks(job.subscribe(args.topic, args.starting_offsets))
     await_all([job.start(ticks, _interval(args))])

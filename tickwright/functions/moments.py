@@ -50,17 +50,13 @@ def of(
 
 def merged(earlier: str, later: str, line: bool = False) -> Column:
     """The moments of one run followed by another. Either may be null."""
-    a, b = earlier, later
-    step = f"({_mean(b)} - {_mean(a)})"
-    fields = [
-        f"{a}.n + {b}.n AS n",
-        f"{a}.total + {b}.total AS total",
-        f"{a}.m2 + {b}.m2 + {step} * {step} * {a}.n * {b}.n / ({a}.n + {b}.n) AS m2",
-    ]
-    if line:
-        fields.append(f"{a}.cxy + {b}.cxy + {step} * {a}.n * {b}.n / 2 AS cxy")
-    both = f"struct({', '.join(fields)})"
-    return F.expr(f"CASE WHEN {a} IS NULL THEN {b} WHEN {b} IS NULL THEN {a} ELSE {both} END")
+    return F.expr(_merged(earlier, later, line))
+
+
+def pooled(parts: str) -> Column:
+    """Aggregate: the moments of a group's runs together. A group must have few, as they are listed first."""
+    merge = _merged("earlier", "later", line=False)
+    return F.expr(f"aggregate(sort_array(collect_list({parts})), cast(NULL AS {SCHEMA}), (earlier, later) -> {merge})")
 
 
 def accumulated(part: str, window: WindowSpec, end: int = Window.currentRow, line: bool = False) -> Column:
@@ -108,3 +104,15 @@ def rounded_std(name: str) -> Column:
 
 def _mean(name: str) -> str:
     return f"{name}.total / ({name}.n * {MILLIONTHS}D)"
+
+
+def _merged(a: str, b: str, line: bool) -> str:
+    step = f"({_mean(b)} - {_mean(a)})"
+    fields = [
+        f"{a}.n + {b}.n AS n",
+        f"{a}.total + {b}.total AS total",
+        f"{a}.m2 + {b}.m2 + {step} * {step} * {a}.n * {b}.n / ({a}.n + {b}.n) AS m2",
+    ]
+    if line:
+        fields.append(f"{a}.cxy + {b}.cxy + {step} * {a}.n * {b}.n / 2 AS cxy")
+    return f"CASE WHEN {a} IS NULL THEN {b} WHEN {b} IS NULL THEN {a} ELSE struct({', '.join(fields)}) END"

@@ -16,6 +16,9 @@ MILLIONTHS = 1e6
 # As a double, an exact decimal half can come out a few last bits short. This lifts it over the half.
 _HALF_SLACK = 1 + 2**-49
 
+# Below this many units of the last place, the lift is under a hundredth of a unit.
+_MAX_LIFTED_UNITS = 1e12
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -32,10 +35,12 @@ def rounded(value: ColumnOrName, places: int = PLACES) -> Column:
     """The decimal value rounded with halves away from zero. Null stays null, and zero has no sign.
 
     This agrees with Spark's `round` to 14 significant digits at a small part of its cost: `round` goes
-    through text and `BigDecimal` for every value. Prices that are stored or sent use `round` itself.
+    through text and `BigDecimal` for every value. Values with too many digits before the point for that,
+    and prices that are stored or sent, use `round` itself.
     """
-    scale = 10.0**places
-    return F.rint(as_column(value) * (scale * _HALF_SLACK)) / scale + 0.0
+    value, scale = as_column(value), 10.0**places
+    lifted = F.rint(value * (scale * _HALF_SLACK)) / scale + 0.0
+    return F.when(F.abs(value) < _MAX_LIFTED_UNITS / scale, lifted).otherwise(F.round(value, places))
 
 
 def safe_round(value: ColumnOrName, places: int = PLACES) -> Column:

@@ -1,6 +1,6 @@
 """The orders in which a stock's ticks can be read, and aggregates that depend on them."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.numeric import ColumnOrName
@@ -10,6 +10,14 @@ Order = tuple[str, ...]
 TICK_ORDER: Order = ("ts", "seq")
 ARRIVAL_ORDER: Order = ("seq",)
 
+# Offsets of different partitions say nothing about each other, so the broker's clock comes first.
+BROKER_ORDER: Order = ("broker_ts", "msg_partition", "seq")
+
+
+def arrival_order(ticks: DataFrame) -> Order:
+    """The order in which these ticks reached the broker, which depends on whether their topic has partitions."""
+    return BROKER_ORDER if "msg_partition" in ticks.columns else ARRIVAL_ORDER
+
 
 def order_key(order: Order) -> Column:
     """One value that sorts like the given columns.

@@ -1,6 +1,6 @@
 """The dashboard's payload: the live snapshot, headline figures and the batch report, if there is one."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 
 from tickwright import schemas
 from tickwright.functions.times import elapsed_seconds
-from tickwright.jobs.documents import PAGE_STOCKS, report_document
+from tickwright.jobs.documents import document_entries, market_document_writer
 from tickwright.operators.live import kpis
 from tickwright.operators.panels import mover_cards
 from tickwright.plans.scratch import scratch_scope
-from tickwright.sources.results import Report, json_parts_writer, read_latest_json, read_report, read_snapshot
-from tickwright.sources.stores import Versions
-from tickwright.sources.tables import empty_table
+from tickwright.sources.folders import Folder
+from tickwright.sources.results import (
+    Report,
+    ReportReader,
+    json_parts_writer,
+    read_latest_json,
+    read_snapshot,
+    write_report,
+)
+from tickwright.sources.stores import AppendTable, Versions
 
 READY, NO_BATCH_DATA = "ready", "no_batch_data"
+
+# Superseded payloads stay this long for readers that are still at them. Every headline stays for good.
 PAYLOADS_KEPT = 60
 
 Instant = datetime | Column
@@ -30,24 +39,6 @@ class Payload:
     stocks: DataFrame
     report: Report
 
-    def parts(self) -> dict[str, DataFrame]:
-        """All tables by the name of their subfolder."""
-        batch = {f"batch/{name}": rows for name, rows in self.report.parts().items()}
-        return {"headline": self.headline, "stocks": self.stocks, **batch}
-
-    def document(self, max_stocks: int = PAGE_STOCKS) -> DataFrame:
-        """The payload as one nested row, whose `batch` is null without a report. Refuses a large one."""
-        if max(self.stocks.count(), self.report.stocks.count()) > max_stocks:
-            raise ValueError(f"The payload has over {max_stocks} stocks. Use its tables instead.")
-        return self.headline.select(
-            self.stocks.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar().alias("stocks"),
-            "total_messages",
-            "uptime_seconds",
-            "active_stocks",
-            "anomaly_count",
-            report_document(self.report, max_stocks).select(F.struct("*")).scalar().alias("batch"),
-        )
-
 
 def overview(snapshot: DataFrame, report: Report, started_at: Instant, as_of: Instant | None = None) -> Payload:
     """Merge a snapshot and a report, either of which may be empty. Uptime runs until `as_of`, or now."""
@@ -65,30 +56,50 @@ def overview(snapshot: DataFrame, report: Report, started_at: Instant, as_of: In
 
 
 class Dashboard:
-    """Reads the snapshot and report stored under a folder, and publishes payloads beside them."""
+    """Reads the snapshot and report stored under a folder, and publishes payloads beside them.
+
+    A payload is a version under `payload/` with its `headline` and `stocks`. The report changes less often, so
+    it is copied to `payload/batch/` only when it has, and an empty file `batch-<number>` names a payload's copy.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, with_document: bool = False):
-        """`with_document` also stores each payload as one nested JSON document, for a small market."""
+        """`with_document` also stores each payload as one nested JSON document."""
         self.spark = spark
         self.folder = folder
-        self._with_document = with_document
         self.path = f"{folder}/payload"
+        self._with_document = with_document
         self._versions = Versions(spark, self.path, keep=PAYLOADS_KEPT)
+        self._batches = Versions(spark, f"{self.path}/batch", keep=PAYLOADS_KEPT)
+        self._headlines = AppendTable(spark, f"{folder}/headlines", f"push_no bigint, {schemas.HEADLINE}")
+        self._reports = ReportReader(spark, f"{folder}/report")
+        self._copied: Report | None = None
 
     def load(self, started_at: Instant, as_of: Instant | None = None) -> Payload:
-        """The payload from the newest stored results."""
-        return overview(self._snapshot(), self._report(), started_at, as_of)
+        """The payload from the newest stored results. Its headline is computed now, once."""
+        payload = overview(self._snapshot(), self._reports.read(), started_at, as_of)
+        return replace(payload, headline=self.spark.createDataFrame(payload.headline.toArrow()))
 
     def publish(self, payload: Payload) -> None:
-        """Store a payload as JSON."""
+        """Store a payload as JSON, and add its headline to those of all earlier ones."""
+        if payload.report is not self._copied:
+            write_report(payload.report, self._batches)
+            self._copied = payload.report
+
+        def write(path: str) -> None:
+            json_parts_writer({"headline": payload.headline, "stocks": payload.stocks})(path)
+            Folder(self.spark, f"{path}/batch-{self._batches.latest().number}").touch()
+            if self._with_document:
+                market_document_writer(payload.headline, payload.stocks, payload.report)(f"{path}/document")
+
         with scratch_scope():
-            document = {"document": payload.document()} if self._with_document else {}
-            self._versions.publish(json_parts_writer(payload.parts() | document))
+            self._versions.publish(write)
+        push_no = self._versions.latest().number + 1
+        self._headlines.append(payload.headline.withColumn("push_no", F.lit(push_no).cast("long")), f"push-{push_no}")
 
     def push(self, started_at: Instant) -> bool:
         """Publish the current payload. Returns False, and publishes nothing, while the snapshot is empty."""
         payload = self.load(started_at)
-        if payload.stocks.isEmpty():
+        if not payload.headline.first()["active_stocks"]:
             return False
         self.publish(payload)
         return True
@@ -98,21 +109,17 @@ class Dashboard:
         return read_latest_json(self.spark, self.path, schemas.HEADLINE, "headline")
 
     def headlines(self) -> DataFrame:
-        """The headline figures of every payload that is still stored, with its `push_no` from 1."""
-        schema = f"push_no bigint, {schemas.HEADLINE}"
-        paths = [f"{version.path}/headline" for version in self._versions.all()]
-        if not paths:
-            return empty_table(self.spark, schema)
-        number = F.regexp_extract("_metadata.file_path", r".*/version=(\d+)_", 1).cast("long")
-        return self.spark.read.schema(schema).json(paths).withColumn("push_no", number + 1)
+        """The headline figures of every payload ever published here, with its `push_no` from 1."""
+        return self._headlines.read()
+
+    def document_entries(self) -> DataFrame:
+        """The array entries of the newest payload's document, which must exist."""
+        return document_entries(self.spark, f"{self._versions.latest().path}/document")
 
     def mover_cards(self) -> DataFrame:
         """The top movers of the stored snapshot, with their signal and forecast from the stored report."""
-        report = self._report()
+        report = self._reports.read()
         return mover_cards(self._snapshot(), report.section("bollinger"), report.section("predictions"))
 
     def _snapshot(self) -> DataFrame:
         return read_snapshot(self.spark, f"{self.folder}/snapshot")
-
-    def _report(self) -> Report:
-        return read_report(self.spark, f"{self.folder}/report")

@@ -1,57 +1,63 @@
-"""Reports folded into nested documents, the form in which a web page receives them.
+"""Reports and payloads as nested JSON documents, the form in which a web page receives them.
 
-A document is one row, so its size has to be bounded. Any dashboard's list fits in one. A list with more
-than `PAGE_STOCKS` members continues in further rows, numbered by `page`, whose arrays join up in order.
+A watchlist's document is one row. The whole market's could outgrow any task, so the executors write it in
+fragments, one line per array entry, into files that are the document when joined in order of their paths.
 """
 
 from datetime import datetime
-from math import comb
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.order import Order
 from tickwright.jobs.report import MIN_REPORT_ROWS, analyse, run_time
 from tickwright.operators.correlation import correlate
 from tickwright.operators.pairs import PAIR
 from tickwright.operators.ticks import per_watchlist
 from tickwright.plans import measures
-from tickwright.plans.joins import lookup_join
 from tickwright.plans.scratch import materialize
 from tickwright.plans.series import Series
+from tickwright.sources.folders import Writer
 from tickwright.sources.results import SECTIONS, Report, json_writer
 from tickwright.sources.stores import Versions
 
-PAGE_STOCKS = 500
+HEADLINE_FIELDS = ("total_messages", "uptime_seconds", "active_stocks", "anomaly_count")
 
 
 def watchlist_documents(
-    ticks: DataFrame,
-    watchlists: DataFrame,
-    as_of: datetime | None = None,
-    min_rows: int = MIN_REPORT_ROWS,
-    page_stocks: int = PAGE_STOCKS,
+    ticks: DataFrame, watchlists: DataFrame, as_of: datetime | None = None, min_rows: int = MIN_REPORT_ROWS
 ) -> DataFrame:
-    """A report document for each watchlist whose members have at least `min_rows` ticks together.
+    """One report document for each watchlist whose members have at least `min_rows` ticks together.
 
-    A stock is analysed once, however many lists it is on.
+    A stock is analysed once, however many lists it is on. A document grows with its list, not with the ticks.
     """
+
+    def in_order(rows: DataFrame) -> Column:
+        return F.sort_array(F.collect_list(F.struct(*rows.drop("watchlist_id").columns)))
+
+    def section(name: str) -> Column:
+        fields = ", ".join(f"member.{name}.{field}" for field in members.schema[name].dataType.names)
+        return F.expr(f"transform(members, member -> struct(member.stock, {fields})) AS {name}")
+
     members = per_watchlist(analyse(ticks), watchlists)
-    totals = members.groupBy("watchlist_id").agg(F.sum("descriptive.count").alias("total_rows"))
+    lists = members.groupBy("watchlist_id").agg(
+        F.sum("descriptive.count").alias("total_rows"), in_order(members).alias("members")
+    )
     correlation = correlate(ticks, watchlists)
-    summaries = (
-        correlation.status.withColumnRenamed("status", "correlation_status")
-        .join(totals.where(f"total_rows >= {min_rows}"), "watchlist_id")
-        .withColumn("timestamp", F.lit(run_time(as_of)))
+    pairs = correlation.pairs.drop("rows_used")
+    return (
+        lists.where(f"total_rows >= {min_rows}")
+        .join(correlation.status, "watchlist_id")
+        .join(pairs.groupBy("watchlist_id").agg(in_order(pairs).alias("pairs")), "watchlist_id", "left")
+        .select(
+            "watchlist_id",
+            F.lit(run_time(as_of)).alias("timestamp"),
+            "total_rows",
+            F.col("members.stock").alias("stocks"),
+            *(section(name) for name in SECTIONS),
+            F.expr("struct(status, rows_used, coalesce(pairs, array()) AS pairs) AS correlation"),
+        )
     )
-    pairs = materialize(correlation.pairs.drop("rows_used"))
-    return _fold(Report(summaries, members, pairs), ["watchlist_id"], page_stocks)
-
-
-def report_document(report: Report, page_stocks: int = PAGE_STOCKS) -> DataFrame:
-    """The document of a report on all stocks; no row for an empty report."""
-    as_one_list = (materialize(part.withColumn("report_id", F.lit(0))) for part in report.parts().values())
-    return _fold(Report(*as_one_list), ["report_id"], page_stocks).drop("report_id")
 
 
 def publish_documents(documents: DataFrame, path: str) -> DataFrame:
@@ -62,34 +68,52 @@ def publish_documents(documents: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(documents.schema).json(versions.latest().path)
 
 
-def _fold(report: Report, keys: list[str], page_stocks: int) -> DataFrame:
-    """The pages of one document for each value of the keys in a report's tables."""
+def market_document_writer(headline: DataFrame, snapshot: DataFrame, report: Report) -> Writer:
+    """Writes the headline figures, the snapshot as `stocks` and the report as `batch`, which is null without one.
 
-    def each_member(expression: str) -> Column:
-        return F.expr(f"transform(coalesce(members, array()), member -> {expression})")
-
-    def section(name: str) -> Column:
-        fields = ", ".join(f"member.{name}.{field}" for field in report.stocks.schema[name].dataType.names)
-        return each_member(f"struct(member.stock, {fields})").alias(name)
-
-    members = _pages(report.stocks, keys, ("stock",), page_stocks, "members")
-    pairs = _pages(report.pairs, keys, PAIR, max(comb(page_stocks, 2), 1), "pairs")
-    correlation = "struct(correlation_status AS status, rows_used, coalesce(pairs, array()) AS pairs)"
-    return lookup_join(members.join(pairs, [*keys, "page"], "full"), report.summary, keys).select(
-        *keys,
-        "page",
-        "timestamp",
-        "total_rows",
-        each_member("member.stock").alias("stocks"),
-        *(section(name) for name in SECTIONS),
-        F.expr(correlation).alias("correlation"),
+    Each array lies in a subfolder `piece=<number>-<name>`, after the text that leads up to it.
+    """
+    head = headline.select(_json(*HEADLINE_FIELDS)).first()[0].removesuffix("}")
+    arrays = {"stocks": (f'{head},"stocks":[', _entries(snapshot))}
+    ending = '],"batch":null}'
+    status = F.col("correlation_status").alias("status")
+    if summary := report.summary.select(_json("timestamp", "total_rows"), _json(status, "rows_used")).first():
+        totals, overlap = (text.removesuffix("}") for text in summary)
+        quoted = F.expr("regexp_extract(to_json(array(stock)), '(?s)^.(.*).$')")
+        arrays["names"] = (f'],"batch":{totals},"stocks":[', _entries(report.stocks, text=quoted))
+        arrays |= {name: (f'],"{name}":[', _entries(report.section(name))) for name in SECTIONS}
+        arrays["pairs"] = (f'],"correlation":{overlap},"pairs":[', _entries(report.pairs, PAIR))
+        ending = "]}}}"
+
+    def lead(text: str) -> DataFrame:
+        return headline.sparkSession.range(1, numPartitions=1).select(F.array().alias("key"), F.lit(text).alias("line"))
+
+    pieces = {name: lead(text).union(entries) for name, (text, entries) in arrays.items()} | {"end": lead(ending)}
+    named = (rows.withColumn("piece", F.lit(f"{number}-{name}")) for number, (name, rows) in enumerate(pieces.items()))
+    lines = materialize(reduce(DataFrame.union, named)).orderBy("piece", "key")
+    return lines.select("piece", "line").write.partitionBy("piece").text
+
+
+def document_entries(spark: SparkSession, path: str) -> DataFrame:
+    """The `section`, `entry_no` (from 1) and JSON `entry` of every array entry of a stored market document."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.substring_index("piece", "-", -1).alias("section"),
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("line_no"),
+        F.expr("trim(LEADING ',' FROM value) AS entry"),
     )
+    series = Series.of(materialize(lines), ["section"], ("file_name", "file_block_start", "line_no"))
+    numbered = series.scan(before={"entry_no": measures.count()}).rows
+    return numbered.where("entry_no > 0").select("section", "entry_no", "entry")
 
 
-def _pages(rows: DataFrame, keys: list[str], order: Order, size: int, name: str) -> DataFrame:
-    """Each key's rows in order, gathered into one array of at most `size` per `page`."""
-    entry = F.struct(*order, *(column for column in rows.columns if column not in (*keys, *order)))
-    numbered = Series.of(rows, keys, order).scan(before={"position": measures.count()}).rows
-    return numbered.groupBy(*keys, F.expr(f"int(position div {size}) AS page")).agg(
-        F.sort_array(F.collect_list(entry)).alias(name)
-    )
+def _entries(rows: DataFrame, order: tuple[str, ...] = ("stock",), text: Column | None = None) -> DataFrame:
+    """A sort `key` and a `line` for each row: its JSON, after a comma unless it is the first."""
+    keyed = rows.select(F.array(*order).alias("key"), (_json("*") if text is None else text).alias("line"))
+    comma = F.when(F.col("key") > keyed.agg(F.min("key")).scalar(), ",").otherwise("")
+    return keyed.withColumn("line", F.concat(comma, "line"))
+
+
+def _json(*fields: Column | str) -> Column:
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -5,21 +5,24 @@ from pyspark.sql import functions as F
 
 from tickwright import schemas
 from tickwright.functions.times import trade_date
+from tickwright.operators import daily
+from tickwright.operators.forecast import with_forecast
+from tickwright.operators.summaries import published
 from tickwright.operators.ticks import distinct_ticks, invalid_rows, valid_ticks
+from tickwright.plans.joins import lookup_join
 from tickwright.plans.scratch import materialize, scratch_scope
 from tickwright.sources import history
 from tickwright.sources.messages import accepted_ticks, parse_messages, rejected_messages
 from tickwright.sources.stores import AppendTable, DatedTable, ReplacedTable
 
+KEPT_DATES = 5
+
 
 def load_history(spark: SparkSession, path: str, quarantine: ReplacedTable) -> DataFrame:
     """Parse a CSV history once, into a scratch table of ticks, and quarantine its damaged lines."""
-    live = history.read_live_history(spark, path).withColumn("line_class", F.lit(history.ACCEPTED))
-    rows = _without_good_text(history.parse_lines(history.read_lines(spark, path)))
-    rows = rows.withColumn("seq", F.lit(0)).unionByName(live, allowMissingColumns=True)
-    stored = materialize(_with_line_no(rows))
-    quarantine.replace(history.rejected_lines(stored))
-    return stored.where("stock IS NOT NULL").select("seq", "stock", "price", "ts", "line_no")
+    stored = materialize(_with_line_no(_without_good_text(history.parse_lines(history.read_lines(spark, path)))))
+    quarantine.replace(history.with_original_names(history.rejected_lines(stored), path))
+    return history.accepted_lines(stored, "line_no")
 
 
 class CompactedHistory:
@@ -29,18 +32,55 @@ class CompactedHistory:
         self.ticks = DatedTable(spark, f"{folder}/ticks", f"{schemas.TICKS}, line_no bigint, trade_date date")
         self.quarantine = ReplacedTable(spark, f"{folder}/rejected_lines", schemas.REJECTED_LINES)
 
-    def compact(self, lines: DataFrame, live_ticks: DataFrame | None = None) -> None:
-        """Replace the dates that the lines, and any ticks of the live job, fall on.
+    def compact(self, lines: DataFrame) -> None:
+        """Replace the dates that the lines fall on, and the quarantined lines of the files that they come from.
 
         A date is replaced as a whole, so pass every file that has ticks of it, late ones included.
-        Nothing is shuffled: files are in arrival order, so each task meets only a few dates.
+        No tick is shuffled: files are in arrival order, so each task meets only a few dates.
         """
         parsed = history.parse_lines(lines)
-        ticks = history.accepted_lines(parsed)
-        if live_ticks is not None:
-            ticks = ticks.unionByName(live_ticks)
-        self.quarantine.replace(history.rejected_lines(parsed))
-        self.ticks.replace_dates(_with_line_no(ticks).withColumn("trade_date", trade_date()))
+        with scratch_scope():
+            files = lines.select("file_name").distinct()
+            of_other_files = lookup_join(self.quarantine.read(), files, ["file_name"], "left_anti")
+            self.quarantine.replace(of_other_files.unionByName(history.rejected_lines(parsed)))
+        self.ticks.replace_dates(_with_line_no(history.accepted_lines(parsed)).withColumn("trade_date", trade_date()))
+
+
+class RetainedHistory:
+    """A tick history whose old dates expire into one small summary per stock, from which its figures go on.
+
+    A date's ticks count while they are stored and its summaries count after that, so an interrupted or repeated
+    expiry neither loses a tick nor counts one twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.ticks = DatedTable(spark, f"{folder}/ticks", f"{schemas.TICKS}, trade_date date")
+        self.summaries = DatedTable(spark, f"{folder}/expired", daily.SCHEMA)
+
+    def store(self, ticks: DataFrame) -> None:
+        """Replace the dates that the ticks fall on, expired or not. Pass all ticks of each date."""
+        self.ticks.replace_dates(ticks.withColumn("trade_date", trade_date()))
+
+    def expire(self, keep_dates: int = KEPT_DATES) -> None:
+        """Summarise all but the latest `keep_dates` dates with ticks, and then take their ticks out."""
+        stored = self.ticks.partitions().keys()
+        due = stored & sorted(stored | self.summaries.partitions().keys(), reverse=True)[keep_dates:]
+        if due:
+            with scratch_scope():
+                expiring = daily.daily_summaries(self.ticks.read(due))
+                self.summaries.replace_dates(expiring.hint("rebalance", "trade_date"))
+            self.ticks.drop_dates(due)
+
+    def statistics(self) -> DataFrame:
+        """Each stock's `kept_ticks` and `expired_ticks`, and its figures and forecast over all of them."""
+        expired = self.summaries.read(self.summaries.partitions().keys() - self.ticks.partitions().keys())
+        kept = daily.daily_summaries(self.ticks.read()).withColumn("kept", F.col("line.n"))
+        totals = daily.through_each_date(kept.unionByName(expired.withColumn("kept", F.lit(0)))).withColumns(
+            {"kept_ticks": F.sum("kept").over(daily.so_far()), "later": F.lead("trade_date").over(daily.by_date())}
+        )
+        figures = ("avg_price", "volatility", "min_price", "max_price", "current_price", "predicted_next")
+        final = with_forecast(published(totals.where("later IS NULL")), horizon=1)
+        return final.selectExpr("stock", "kept_ticks", "total_ticks - kept_ticks AS expired_ticks", *figures)
 
 
 class CleanHistory:
@@ -80,8 +120,8 @@ class MergedHistory:
         """
         with scratch_scope():
             parsed = materialize(parse_messages(messages))
-            unseen = rejected_messages(parsed).join(self.quarantine.read(), ["msg_offset", "broker_ts"], "anti")
-            self.quarantine.append(unseen)
+            position = ["msg_partition", "msg_offset", "broker_ts"]
+            self.quarantine.append(rejected_messages(parsed).join(self.quarantine.read(), position, "anti"))
 
             sent = history.archive_rows(accepted_ticks(parsed)).withColumn("trade_date", trade_date())
             (dates,) = sent.agg(F.collect_set("trade_date")).first()

@@ -2,10 +2,11 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.jobs.dashboard import Dashboard
 from tickwright.jobs.report import MIN_REPORT_ROWS, ReportJob
-from tickwright.streaming.base import BATCH_INTERVAL, DEFAULT_SESSION
+from tickwright.sources.messages import decode_ticks
+from tickwright.streaming.base import BATCH_INTERVAL, DEFAULT_SESSION, await_all
+from tickwright.streaming.feeds import Alerts
 from tickwright.streaming.live import LiveJob
 
 logger = logging.getLogger(__name__)
@@ -34,23 +37,43 @@ def repeat(action: Callable[[], object], seconds: float, stop: Event) -> None:
         stop.wait(started + seconds - time.monotonic())
 
 
+@contextmanager
+def _repeating(action: Callable[[], object], seconds: float) -> Iterator[None]:
+    stop = Event()
+    with ThreadPoolExecutor(max_workers=1) as background:
+        background.submit(repeat, action, seconds, stop)
+        try:
+            yield
+        finally:
+            stop.set()
+
+
 class Market:
-    """The live job, the report and the dashboard, linked by what they store under one folder.
+    """The live job, its alerts, the report and the dashboard, linked by what they store under one folder.
 
-    Snapshot and report are shown side by side, so both work from prices at the history's precision.
+    Snapshot and report are shown side by side, so both work from prices at the history's precision. Breakout
+    alerts use the bands of whichever report is the newest when a tick arrives.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, session: str = DEFAULT_SESSION, min_report_rows: int = MIN_REPORT_ROWS
+        self,
+        spark: SparkSession,
+        folder: str,
+        session: str = DEFAULT_SESSION,
+        min_report_rows: int = MIN_REPORT_ROWS,
+        correlated: Sequence[str] | None = None,
+        with_alerts: bool = True,
     ):
         self.live = LiveJob(spark, folder, session, as_archived=True)
-        self.report = ReportJob(spark, folder, min_rows=min_report_rows)
+        self.alerts = Alerts(spark, folder, session) if with_alerts else None
+        self.report = ReportJob(spark, folder, min_rows=min_report_rows, correlated=correlated)
         self.dashboard = Dashboard(spark, folder)
         self._batches_reported: int | None = None
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Run each stage once, in order, on what has arrived. Returns the top-mover cards."""
-        self.live.catch_up(messages)
+        with self._streaming(messages, interval=None) as queries:
+            await_all(queries)
         self._report_on_history()
         return self.dashboard.mover_cards()
 
@@ -64,22 +87,26 @@ class Market:
     ) -> Iterator[list[StreamingQuery]]:
         """Run the stages side by side, each at its own pace, for the length of a `with` block.
 
-        The block gets the live job's queries. If it ends normally, a last report and payload follow, so
-        that what is stored covers everything the live job has processed.
+        The block gets the streaming queries. If it ends normally, a last report follows while the pushes go on,
+        and then a last payload, so that what is stored covers everything the live job has processed.
         """
-        started_at, stop = datetime.now(UTC), Event()
-        queries = self.live.start(messages, interval)
-        with ThreadPoolExecutor() as background:
-            background.submit(repeat, self._report_on_history, report_seconds, stop)
-            background.submit(repeat, lambda: self.dashboard.push(started_at), push_seconds, stop)
-            try:
+        push = partial(self.dashboard.push, datetime.now(UTC))
+        with _repeating(push, push_seconds):
+            with _repeating(self._report_on_history, report_seconds), self._streaming(messages, interval) as queries:
                 yield queries
-            finally:
-                stop.set()
-                for query in queries:
-                    query.stop()
-        self._report_on_history()
-        self.dashboard.push(started_at)
+            self._report_on_history()
+        push()
+
+    @contextmanager
+    def _streaming(self, messages: DataFrame, interval: str | None) -> Iterator[list[StreamingQuery]]:
+        queries = self.live.start(messages, interval)
+        try:
+            if self.alerts:
+                queries.append(self.alerts.start(decode_ticks(messages), interval))
+            yield queries
+        finally:
+            for query in queries:
+                query.stop()
 
     def _report_on_history(self) -> None:
         """Rebuild the report, unless the history has not grown since this object last did."""

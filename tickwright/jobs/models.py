@@ -1,12 +1,13 @@
 """Small tables derived from the ticks and kept, so that later questions need not read the ticks again."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickwright.functions.times import trade_date
 from tickwright.operators.evaluation import score_models
 from tickwright.operators.forecast import fit_lines
 from tickwright.operators.sketches import daily_price_sketches, percentile_rollup
+from tickwright.operators.ticks import checksum
 from tickwright.sources.stores import DatedTable, ReplacedTable
 
 
@@ -33,18 +34,19 @@ class PriceSketches:
     """A stored quantile sketch for every stock and UTC date."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = DatedTable(spark, path, "stock string, tick_count bigint, sketch binary, trade_date date")
+        schema = "stock string, tick_count bigint, sketch binary, checksum decimal(38,0), trade_date date"
+        self.table = DatedTable(spark, path, schema)
 
-    def update(self, ticks: DataFrame, since: date | None = None) -> None:
-        """Sketch the dates from `since` on, and leave the earlier ones as they are.
+    def update(self, ticks: DataFrame) -> None:
+        """Sketch the dates of the ticks that are new or have changed, by a late tick or a corrected price.
 
-        The default is the newest stored date, which may have been incomplete. Go further back to take in
-        late ticks.
+        Other dates stay as they are. Pass all ticks of each date, or none.
         """
-        since = since or max(self.table.partitions(), default=None)
-        if since:
-            ticks = ticks.where(f"ts >= TIMESTAMP '{since} 00:00:00Z'")
-        self.table.replace_dates(daily_price_sketches(ticks).hint("rebalance", "trade_date"))
+        if self.table.partitions():
+            now = ticks.groupBy(trade_date().alias("trade_date")).agg(checksum())
+            stored = self.table.read().groupBy("trade_date").agg(F.sum("checksum"))
+            ticks = ticks.where(trade_date().isin([row["trade_date"] for row in now.subtract(stored).collect()]))
+        self.table.replace_dates(daily_price_sketches(ticks, checksum()).hint("rebalance", "trade_date"))
 
     def percentiles(self) -> DataFrame:
         """Weekly and all-time percentiles per stock, from the stored sketches alone."""

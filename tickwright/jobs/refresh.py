@@ -1,98 +1,166 @@
-"""Daily editions of the report's statistics and band signals, as the history grows date by date."""
+"""Daily editions of the whole batch report, as the history grows date by date."""
 
 import logging
-from datetime import date
-from itertools import accumulate
+import uuid
+from collections.abc import Callable
+from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import trade_date
-from tickwright.jobs.report import MIN_REPORT_ROWS
-from tickwright.operators import summaries
-from tickwright.operators.bands import with_bands
+from tickwright.jobs.report import MIN_REPORT_ROWS, run_time, sections
+from tickwright.operators import daily
+from tickwright.operators.buckets import BUCKET_SECONDS
+from tickwright.operators.correlation import correlate_through_dates
+from tickwright.operators.ticks import LEADERS, checksum, watch_counts
+from tickwright.plans.joins import lookup_join
+from tickwright.plans.ranking import top_k
 from tickwright.plans.scratch import materialize, scratch_scope
-from tickwright.sources.results import json_writer
-from tickwright.sources.stores import Versions
+from tickwright.sources.folders import Folder
+from tickwright.sources.results import REPORT_PARTS, Report, row_count_marker
+from tickwright.sources.stores import Version, Versions
 from tickwright.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
-EDITION = """
-    run_date date, stock string, total_rows bigint, count bigint, mean double, std double, min double,
-    max double, current_price double, signal string
-"""
+# An edition's version number is its date's ordinal times this, plus its revision. So the highest version, which
+# `read_report` takes, is always that of the newest date.
+REVISIONS = 100_000
+
+# Picks the stocks to correlate from rows of `run_date` and `stock`.
+Chooser = Callable[[DataFrame], DataFrame]
+
+
+def most_watched(watchlists: DataFrame, count: int = LEADERS) -> Chooser:
+    """Chooses those of an edition's stocks that are on most watchlists, with ties in code point order."""
+
+    def choose(stocks: DataFrame) -> DataFrame:
+        watched = lookup_join(stocks, watch_counts(watchlists), ["stock"])
+        return top_k(watched, ["run_date"], [F.desc("lists"), "stock"], count).select(stocks.columns)
+
+    return choose
 
 
 class DailyEditions:
-    """One stored version for each UTC date with ticks, covering all ticks through that date."""
+    """One stored report for each UTC date with ticks, covering all ticks through that date."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, correlated: Chooser | None = None, bucket_seconds: int = BUCKET_SECONDS
+    ):
+        """`correlated` chooses the stocks of each edition's correlation section, by default all."""
         self.spark = spark
         self._versions = Versions(spark, path)
+        self._correlated = correlated or (lambda stocks: stocks)
+        self._bucket_seconds = bucket_seconds
 
-    def refresh(self, ticks: DataFrame, min_rows: int = MIN_REPORT_ROWS) -> list[date]:
-        """Publish every edition that is missing or has gained late ticks. Returns the dates that failed.
+    def refresh(self, ticks: DataFrame, as_of: datetime | None = None, min_rows: int = MIN_REPORT_ROWS) -> list[date]:
+        """Publish every edition that is missing or whose ticks have changed. Returns the dates that failed.
 
-        The ticks are read once, into running summaries per stock and date. Each edition is then a filter
-        on those, so the cost does not grow with the square of the history. A failed edition is logged
-        and leaves the earlier ones, and the later ones, unaffected.
+        The ticks are summarised once per stock and date. All editions follow from those summaries and are
+        written together, so the cost does not grow with the square of the history. Each is then published on
+        its own: one that fails is logged, and leaves its last version and all the others readable.
         """
-        failed, published = [], {version.tag for version in self._versions.all()}
         with scratch_scope():
-            states = materialize(_daily_states(ticks))
-            days = states.groupBy("trade_date").agg(F.sum("new_ticks").alias("ticks")).orderBy("trade_date")
-            new_ticks = dict(days.collect())
-            for run_date, total_rows in zip(new_ticks, accumulate(new_ticks.values()), strict=True):
-                tag = f"{run_date}.{total_rows}"
-                if total_rows < min_rows or tag in published:
-                    continue
+            days = materialize(daily.daily_summaries(ticks, checksum(), *daily.report_aggregates()))
+            stocks = materialize(_edition_stocks(days))
+            members = materialize(self._correlated(stocks.select("run_date", "stock")))
+            totals = materialize(_totals(stocks, members, self._bucket_seconds).where(f"total_rows >= {min_rows}"))
+            tags = dict(totals.select("run_date", "tag").collect())
+            current = {version.tag for version in self._current().values()}
+            due = {run_date: tag for run_date, tag in sorted(tags.items()) if tag not in current}
+            failed = []
+            if due:
+                is_due = F.col("run_date").isin(list(due))
+                editions = self._editions(ticks, *(rows.where(is_due) for rows in (totals, stocks, members)), as_of)
+                failed = self._publish(editions, due)
+        kept = [version for run_date, version in self._current().items() if run_date in tags]
+        for version in set(self._stored()).difference(kept):
+            self._versions.retire(version)
+        return failed
+
+    def read_all(self) -> Report:
+        """The current editions of all dates together, with a `run_date` in every part."""
+        versions = self._current().values()
+        run_date = F.to_date(F.regexp_extract("_metadata.file_path", r".*/version=\d+_([\d-]+)\.", 1))
+
+        def part(name: str, schema: str) -> DataFrame:
+            if not versions:
+                return empty_table(self.spark, f"{schema}, run_date date")
+            rows = self.spark.read.schema(schema).json([f"{version.path}/{name}" for version in versions])
+            return rows.withColumn("run_date", run_date)
+
+        return Report(*(part(name, schema) for name, schema in REPORT_PARTS.items()))
+
+    def _stored(self) -> list[Version]:
+        """The editions among the folder's versions. Those of a `ReportJob` have low numbers, and are left alone."""
+        return [version for version in self._versions.all() if version.number >= REVISIONS]
+
+    def _current(self) -> dict[date, Version]:
+        return {date.fromordinal(version.number // REVISIONS): version for version in self._stored()}
+
+    def _editions(
+        self, ticks: DataFrame, totals: DataFrame, stocks: DataFrame, members: DataFrame, as_of: datetime | None
+    ) -> Report:
+        correlation = correlate_through_dates(ticks, members, self._bucket_seconds)
+        summary = totals.join(correlation.status, "run_date", "left").selectExpr(
+            "run_date",
+            f"{run_time(as_of)}D AS timestamp",
+            "total_rows",
+            "stock_count",
+            "status AS correlation_status",
+            "coalesce(rows_used, 0) AS rows_used",
+        )
+        pairs = materialize(correlation.pairs.drop("rows_used")).orderBy("run_date", "stock_a", "stock_b")
+        return Report(summary, stocks.drop("checksum").orderBy("run_date", "stock"), pairs)
+
+    def _publish(self, editions: Report, tags: dict[date, str]) -> list[date]:
+        staging = self._versions.folder / f"_staging-{uuid.uuid4().hex}"
+        staging.create_temporary()
+        current, failed = self._current(), []
+        try:
+            for name, rows in editions.parts().items():
+                rows.write.partitionBy("run_date").json((staging / name).path, ignoreNullFields=False)
+                counts = dict(rows.groupBy("run_date").count().collect())
+                for run_date in tags:
+                    row_count_marker(staging / f"{name}/run_date={run_date}", counts.get(run_date, 0)).touch()
+            for run_date, tag in tags.items():
+                number = current[run_date].number + 1 if run_date in current else run_date.toordinal() * REVISIONS
                 try:
-                    self._versions.publish(json_writer(_edition(states, run_date, total_rows)), tag)
+                    self._versions.publish(partial(_assemble, staging, run_date), tag, number)
                 except Exception:
                     logger.exception("The edition of %s failed", run_date)
                     failed.append(run_date)
+        finally:
+            staging.discard()
         return failed
 
-    def read_all(self) -> DataFrame:
-        """The current edition of every date."""
-        return self._read(list(self._paths_by_date().values()))
 
-    def read_latest(self) -> DataFrame:
-        """The current edition of the newest date."""
-        paths = self._paths_by_date()
-        return self._read([paths[max(paths)]] if paths else [])
-
-    def _paths_by_date(self) -> dict[str, str]:
-        return {version.tag.partition(".")[0]: version.path for version in self._versions.all()}
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(EDITION).json(paths) if paths else empty_table(self.spark, EDITION)
-
-
-def _daily_states(ticks: DataFrame) -> DataFrame:
-    """Each stock's figures at the end of each date on which it ticks, valid until its `next_date`."""
-    by_date = Window.partitionBy("stock").orderBy("trade_date")
-    so_far = summaries.cumulative(ticks.withColumn("trade_date", trade_date()), "trade_date")
-    return with_bands(summaries.published(so_far)).withColumns(
-        {
-            "next_date": F.lead("trade_date").over(by_date),
-            "new_ticks": F.col("total_ticks") - F.lag("total_ticks", default=0).over(by_date),
-        }
+def _edition_stocks(days: DataFrame) -> DataFrame:
+    """Each stock's sections in every edition from its first tick on, and the `checksum` of the ticks behind them."""
+    facts = daily.report_facts(days).withColumns(
+        {"checksum": F.sum("checksum").over(daily.so_far()), "next_date": F.lead("trade_date").over(daily.by_date())}
+    )
+    states = sections(facts, "trade_date", "next_date", "checksum")
+    # The calendar bounds this list.
+    states = states.withColumn("dates", days.agg(F.collect_set("trade_date")).scalar())
+    valid = F.expr("filter(dates, day -> day >= trade_date AND (next_date IS NULL OR day < next_date))")
+    return states.withColumn("run_date", F.explode(valid)).drop("trade_date", "next_date", "dates")
+
+
+def _totals(stocks: DataFrame, members: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Each edition's totals, and a `tag` that changes with any of its ticks and with what it correlates."""
+    totals = stocks.groupBy("run_date").agg(
+        F.sum("descriptive.count").alias("total_rows"),
+        F.count("*").alias("stock_count"),
+        F.sum("checksum").alias("ticks"),
     )
+    chosen = members.groupBy("run_date").agg(F.bit_xor(F.xxhash64("stock")).alias("members"))
+    digest = F.hex(F.xxhash64("ticks", "members", F.lit(bucket_seconds)))
+    return totals.join(chosen, "run_date", "left").withColumn("tag", F.concat_ws(".", "run_date", digest))
 
 
-def _edition(states: DataFrame, run_date: date, total_rows: int) -> DataFrame:
-    day = f"DATE '{run_date}'"
-    return states.where(f"trade_date <= {day} AND (next_date IS NULL OR next_date > {day})").selectExpr(
-        f"{day} AS run_date",
-        "stock",
-        f"{total_rows}L AS total_rows",
-        "total_ticks AS count",
-        "avg_price AS mean",
-        "volatility AS std",
-        "min_price AS min",
-        "max_price AS max",
-        "current_price",
-        "signal",
-    )
+def _assemble(staging: Folder, run_date: date, path: str) -> None:
+    """Bring the staged parts of one edition together at a path."""
+    for name in REPORT_PARTS:
+        (staging / f"{name}/run_date={run_date}").move_to(f"{path}/{name}")

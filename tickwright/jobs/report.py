@@ -1,6 +1,7 @@
 """The batch report: descriptive statistics, forecast, bands and trend per stock, and their correlation."""
 
 import time
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tickwright.functions.order import TICK_ORDER, Order
 from tickwright.jobs.history import load_history
 from tickwright.operators.bands import BAND_COLUMNS, with_bands
 from tickwright.operators.buckets import BUCKET_SECONDS
-from tickwright.operators.correlation import correlate_all
+from tickwright.operators.correlation import correlate_all, correlate_stocks
 from tickwright.operators.descriptive import DESCRIPTIVE_COLUMNS, shape_aggregates, with_description
 from tickwright.operators.forecast import FORECAST_COLUMNS, with_forecast
 from tickwright.operators.summaries import published, summarize
@@ -44,10 +45,14 @@ def analyse(ticks: DataFrame, order: Order = TICK_ORDER) -> DataFrame:
         moments.of("price", position="tick_index").alias("line"),
         F.sort_array(F.collect_list(newest)).alias("recent"),
     ]
-    facts = summarize(with_tick_index(ticks, order, size="size"), order=("tick_index",), extra=extra)
+    return sections(summarize(with_tick_index(ticks, order, size="size"), order=("tick_index",), extra=extra))
+
+
+def sections(facts: DataFrame, *keep: str) -> DataFrame:
+    """The per-stock sections from summaries that also have `line`, `recent` and the figures of shape."""
     analysed = with_trend(with_forecast(with_bands(with_description(published(facts)))))
-    sections = zip(SECTIONS, (DESCRIPTIVE_COLUMNS, FORECAST_COLUMNS, BAND_COLUMNS, TREND_COLUMNS), strict=True)
-    return analysed.select("stock", *(F.struct(*columns).alias(name) for name, columns in sections))
+    parts = zip(SECTIONS, (DESCRIPTIVE_COLUMNS, FORECAST_COLUMNS, BAND_COLUMNS, TREND_COLUMNS), strict=True)
+    return analysed.select(*keep, "stock", *(F.struct(*columns).alias(name) for name, columns in parts))
 
 
 def batch_report(
@@ -56,48 +61,67 @@ def batch_report(
     min_rows: int = MIN_REPORT_ROWS,
     bucket_seconds: int = BUCKET_SECONDS,
     order: Order = TICK_ORDER,
+    correlated: Sequence[str] | None = None,
 ) -> Report | None:
-    """The report on all stocks, in stock order; None for fewer than `min_rows` ticks."""
-    total_rows = ticks.count()
+    """The report on all stocks, in stock order; None for fewer than `min_rows` ticks.
+
+    The correlation section is on the `correlated` stocks, by default on all.
+    """
+    stocks = materialize(analyse(ticks, order))
+    count = F.col("descriptive.count")
+    totals = stocks.agg(F.zeroifnull(F.sum(count)), F.count("*"), F.min_by("stock", count))
+    total_rows, stock_count, rarest = totals.first()
     if total_rows < min_rows:
         return None
-    correlation = correlate_all(ticks, bucket_seconds)
+    if correlated is None:
+        correlation = correlate_all(ticks, bucket_seconds, census=(stock_count, rarest))
+    else:
+        correlation = correlate_stocks(ticks, correlated, bucket_seconds)
     summary = correlation.status.selectExpr(
         f"{run_time(as_of)}D AS timestamp",
         f"{total_rows}L AS total_rows",
-        "member_count AS stock_count",
+        f"{stock_count}L AS stock_count",
         "status AS correlation_status",
         "rows_used",
     )
-    pairs = correlation.pairs.drop("rows_used").orderBy("stock_a", "stock_b")
-    # Sorting samples its input first, which would run the analysis twice.
-    return Report(summary, materialize(analyse(ticks, order)).orderBy("stock"), pairs)
+    return Report(summary, stocks.orderBy("stock"), correlation.pairs.drop("rows_used").orderBy("stock_a", "stock_b"))
 
 
 class ReportJob:
     """Publishes reports under `<folder>/report`, each replacing the last only once it is complete."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, bucket_seconds: int = BUCKET_SECONDS, min_rows: int = MIN_REPORT_ROWS
+        self,
+        spark: SparkSession,
+        folder: str,
+        bucket_seconds: int = BUCKET_SECONDS,
+        min_rows: int = MIN_REPORT_ROWS,
+        correlated: Sequence[str] | None = None,
     ):
+        """A whole market rarely shares a bucket, so name the `correlated` stocks to get pairs."""
         self.spark = spark
         self.path = f"{folder}/report"
         self.quarantine = ReplacedTable(spark, f"{folder}/rejected_lines", REJECTED_LINES)
         self._versions = Versions(spark, self.path, keep=REPORTS_KEPT)
         self._bucket_seconds = bucket_seconds
         self._min_rows = min_rows
+        self._correlated = correlated
 
     def run(self, history_path: str, as_of: datetime | None = None) -> bool:
         """Report on a CSV history. Returns False, and writes no report, if it is missing or too short."""
         with scratch_scope():
             return self.run_on(load_history(self.spark, history_path, self.quarantine), as_of, HISTORY_ORDER)
 
-    def run_on(self, ticks: DataFrame, as_of: datetime | None = None, order: Order = TICK_ORDER) -> bool:
-        """Report on a table of ticks. Returns False, and writes no report, if there are too few."""
+    def run_on(
+        self, ticks: DataFrame, as_of: datetime | None = None, order: Order = TICK_ORDER, tag: str | None = None
+    ) -> bool:
+        """Report on a table of ticks. Returns False, and writes nothing, if there are too few or the tag exists."""
+        if any(version.tag == tag for version in self._versions.all()):
+            return False
         with scratch_scope():
-            report = batch_report(ticks, as_of, self._min_rows, self._bucket_seconds, order)
+            report = batch_report(ticks, as_of, self._min_rows, self._bucket_seconds, order, self._correlated)
             if report:
-                write_report(report, self._versions)
+                write_report(report, self._versions, tag)
         return report is not None
 
     def read(self) -> Report:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickwright.functions import moments, signals
 from tickwright.functions.numeric import rounded
-from tickwright.functions.order import ARRIVAL_ORDER, TICK_ORDER
+from tickwright.functions.order import TICK_ORDER, arrival_order
 from tickwright.functions.signals import ANOMALY_Z
+from tickwright.operators.bands import price_with_bands
 from tickwright.operators.forecast import HORIZON
 from tickwright.operators.summaries import as_earlier
 from tickwright.plans import measures
@@ -48,10 +49,19 @@ def alerts(ticks: DataFrame, threshold: float = ANOMALY_Z) -> DataFrame:
     return _listed(_with_z_score(scanned.rows), ticks.columns, _record_alert(), _anomaly_alert(threshold), breakout)
 
 
-def arrival_alerts(ticks: DataFrame, earlier: DataFrame, threshold: float = ANOMALY_Z) -> DataFrame:
-    """Record and anomaly alerts for ticks in arrival order, after those summarised in `earlier`."""
-    known = lookup_join(ticks, as_earlier(earlier), ["stock"], "left")
-    scanned = Series.of(known, order=ARRIVAL_ORDER).scan(
+def arrival_alerts(
+    ticks: DataFrame,
+    earlier: DataFrame,
+    bands: DataFrame | None = None,
+    keys: Sequence[str] = ("stock",),
+    threshold: float = ANOMALY_Z,
+) -> DataFrame:
+    """Record and anomaly alerts for ticks in arrival order, after those summarised in `earlier`.
+
+    Ticks outside the `bands` of their stock, if it has any, are breakouts too.
+    """
+    known = lookup_join(ticks, as_earlier(earlier, keys), keys, "left")
+    scanned = Series.of(known, keys, arrival_order(ticks)).scan(
         running={"moments": measures.price_moments()}, before=_records()
     )
     rows = scanned.rows.withColumns(
@@ -61,7 +71,11 @@ def arrival_alerts(ticks: DataFrame, earlier: DataFrame, threshold: float = ANOM
             "high": F.greatest("earlier_high", "high"),
         }
     )
-    return _listed(_with_z_score(rows), ticks.columns, _record_alert(), _anomaly_alert(threshold))
+    raised = _listed(_with_z_score(rows), ticks.columns, _record_alert(), _anomaly_alert(threshold))
+    if bands is None:
+        return raised
+    outside = price_with_bands(ticks, bands).where(F.col("signal").isin(signals.BREAKOUT_UP, signals.BREAKOUT_DOWN))
+    return raised.unionByName(outside.select(*ticks.columns, F.col("signal").alias("alert")))
 
 
 def follow_through(ticks: DataFrame, horizon: int = HORIZON, threshold: float = ANOMALY_Z) -> DataFrame:

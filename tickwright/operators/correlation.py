@@ -5,22 +5,25 @@ whole list, so most lists overlap little or not at all. The overlap is therefore
 of 64 buckets each, and prices are paired only inside it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions import signals
 from tickwright.functions.numeric import rounded
-from tickwright.functions.times import time_bucket
+from tickwright.functions.times import DAY, HOUR, MINUTE, time_bucket, trade_date
 from tickwright.operators.buckets import BUCKET_SECONDS, bucket_prices
-from tickwright.operators.ticks import for_symbols, watchlist_entries
+from tickwright.operators.ticks import for_symbols, symbols, watched_ticks, watchlist_entries
 from tickwright.plans.joins import fan_out_join, lookup_join
-from tickwright.plans.scratch import materialize
+from tickwright.plans.scratch import materialize, store
 from tickwright.schemas import REPORT_PAIRS
 from tickwright.sources.tables import empty_table
 
 MIN_BUCKETS = 5
+WIDTHS = (5, 10, 30, MINUTE, 5 * MINUTE, 15 * MINUTE, 30 * MINUTE, HOUR, 4 * HOUR, DAY)
 COMPUTED, INSUFFICIENT_OVERLAP = "computed", "insufficient_overlap"
 PAIR_SEPARATOR = "↔"
 
@@ -91,18 +94,85 @@ def complete_buckets(prices: DataFrame, stock_count: int) -> DataFrame:
     return prices.groupBy("time_bucket").count().where(f"count = {stock_count}").drop("count")
 
 
-def correlate_all(ticks: DataFrame, seconds: int = BUCKET_SECONDS, min_buckets: int = MIN_BUCKETS) -> Correlation:
+def correlate_all(
+    ticks: DataFrame,
+    seconds: int = BUCKET_SECONDS,
+    min_buckets: int = MIN_BUCKETS,
+    census: tuple[int, str] | None = None,
+) -> Correlation:
     """`correlate` with all stocks as one list, whose status is a single row.
 
-    A complete bucket holds the rarest stock too, so only ticks in that stock's buckets are shuffled.
+    A complete bucket holds the rarest stock too, so only ticks in that stock's buckets are shuffled. A caller
+    that knows the number of stocks and the rarest one saves a scan by passing them as `census`.
     """
-    spark, bucket = ticks.sparkSession, time_bucket("ts", seconds).alias("time_bucket")
-    stock_count, rarest = ticks.groupBy("stock").count().agg(F.count("*"), F.min_by("stock", "count")).first()
+    bucket = time_bucket("ts", seconds).alias("time_bucket")
+    stock_count, rarest = census or ticks.groupBy("stock").count().agg(F.count("*"), F.min_by("stock", "count")).first()
     candidates = for_symbols(ticks, [rarest]).select(bucket).distinct()
     nearby = lookup_join(ticks.select("*", bucket), candidates, ["time_bucket"], "left_semi")
-    prices = materialize(bucket_prices(nearby, seconds))
-    complete = complete_buckets(prices, stock_count)
-    rows_used = complete.count()
+    return _one_list(materialize(bucket_prices(nearby, seconds)), stock_count, min_buckets)
+
+
+def correlate_stocks(
+    ticks: DataFrame, stocks: Sequence[str], seconds: int = BUCKET_SECONDS, min_buckets: int = MIN_BUCKETS
+) -> Correlation:
+    """`correlate_all` for those of a few named stocks that have ticks, from a single scan."""
+    prices = materialize(bucket_prices(for_symbols(ticks, stocks), seconds))
+    return _one_list(prices, symbols(prices).count(), min_buckets)
+
+
+def correlate_through_dates(
+    ticks: DataFrame, members: DataFrame, seconds: int = BUCKET_SECONDS, min_buckets: int = MIN_BUCKETS
+) -> Correlation:
+    """For each `run_date`, the correlation of its `members` (`run_date`, `stock`) over the ticks through it.
+
+    Bucket prices are computed once for all dates. A bucket goes on only to the dates whose members it has enough
+    stocks for, which for a long list is next to none. Buckets must not straddle midnight.
+    """
+    if DAY % seconds:
+        raise ValueError("The width of a bucket must divide a day.")
+    sizes = materialize(members.groupBy("run_date").agg(F.count("*").alias("member_count")))
+    prices = materialize(bucket_prices(lookup_join(ticks, symbols(members), ["stock"], "left_semi"), seconds))
+    buckets = prices.groupBy("time_bucket").count()
+    day = trade_date(F.timestamp_seconds(F.col("time_bucket") * seconds))
+    # The calendar bounds this list.
+    runs = buckets.withColumn("runs", sizes.agg(F.collect_list(F.struct("*"))).scalar())
+    reached = F.filter("runs", lambda run: (run.run_date >= day) & (run.member_count <= F.col("count")))
+    candidates = lookup_join(prices, runs.select("time_bucket", F.inline(reached)), ["time_bucket"])
+    own = materialize(lookup_join(candidates, members, ["run_date", "stock"], "left_semi"))
+    keys = ["run_date", "time_bucket"]
+    complete = materialize(own.groupBy(*keys, "member_count").count().where("count = member_count").select(keys))
+    used = complete.groupBy("run_date").agg(F.count("*").alias("rows_used"))
+    status = sizes.join(used, "run_date", "left").fillna(0).withColumn("status", _verdict(min_buckets))
+    pairs = _pairs(own.join(complete, keys, "left_semi").drop("member_count"), ["run_date"])
+    return Correlation(status, pairs.where(f"rows_used >= {min_buckets}"))
+
+
+def narrowest_widths(
+    ticks: DataFrame, watchlists: DataFrame, widths: Sequence[int] = WIDTHS, min_buckets: int = MIN_BUCKETS
+) -> DataFrame:
+    """For every watchlist, the least of the bucket `widths` at which it can be correlated, if there is one.
+
+    The ticks are read once, into the buckets of the widths' common divisor, from which all widths follow.
+    """
+    finest = gcd(*widths)
+    present = watched_ticks(ticks, watchlists).select("stock", time_bucket("ts", finest).alias("fine")).distinct()
+    buckets = present.withColumn("width_seconds", F.explode(F.lit(list(widths))))
+    buckets = buckets.withColumn("bucket", F.expr(f"fine div (width_seconds div {finest})"))
+    sizes, shared = _shared_buckets(buckets, watchlists, ["width_seconds"])
+    enough = _rows_used(shared, "width_seconds").where(f"rows_used >= {min_buckets}")
+    narrowest = enough.groupBy("watchlist_id").agg(F.min(F.struct("width_seconds", "rows_used")).alias("best"))
+    lists = watchlists.select("watchlist_id").distinct().join(sizes, "watchlist_id", "left").fillna(0)
+    return (
+        lists.join(narrowest, "watchlist_id", "left")
+        .withColumn("best", F.expr("if(member_count >= 2, best, NULL)"))
+        .select("watchlist_id", "member_count", "best.*")
+        .withColumn("status", _verdict(min_buckets))
+    )
+
+
+def _one_list(prices: DataFrame, stock_count: int, min_buckets: int) -> Correlation:
+    spark, complete = prices.sparkSession, store(complete_buckets(prices, stock_count))
+    rows_used = complete.rows.count()
     counts = spark.sql(f"SELECT {stock_count}L AS member_count, {rows_used}L AS rows_used")
     status = counts.withColumn("status", _verdict(min_buckets))
     if rows_used < min_buckets:
@@ -128,12 +198,16 @@ def _pairs(prices: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _overlap(ticks: DataFrame, watchlists: DataFrame, seconds: int) -> tuple[DataFrame, DataFrame]:
-    """Each list's size and sparsest member; and the `bits` of the buckets, by `word`, that all share."""
+    return _shared_buckets(ticks.withColumn("bucket", time_bucket("ts", seconds)), watchlists, [])
+
+
+def _shared_buckets(buckets: DataFrame, watchlists: DataFrame, grid: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Each list's size and sparsest member; and the `bits` of the buckets, by `grid` and `word`, that all share."""
     entries = watchlist_entries(watchlists)
     bitmaps = materialize(
-        ticks.withColumn("bucket", time_bucket("ts", seconds))
-        .groupBy("stock", F.shiftright("bucket", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS bits"))
+        buckets.groupBy("stock", *grid, F.shiftright("bucket", 6).alias("word")).agg(
+            F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS bits")
+        )
     )
     presence = bitmaps.groupBy("stock").agg(F.sum(F.bit_count("bits")).alias("buckets"))
     sizes = (
@@ -143,7 +217,7 @@ def _overlap(ticks: DataFrame, watchlists: DataFrame, seconds: int) -> tuple[Dat
     )
     shared = (
         fan_out_join(bitmaps, entries, ["stock"])
-        .groupBy("watchlist_id", "word")
+        .groupBy("watchlist_id", *grid, "word")
         .agg(F.bit_and("bits").alias("bits"), F.count("*").alias("member_count"))
         .where("bits != 0")
         .join(sizes, ["watchlist_id", "member_count"], "left_semi")
@@ -151,8 +225,8 @@ def _overlap(ticks: DataFrame, watchlists: DataFrame, seconds: int) -> tuple[Dat
     return sizes, shared
 
 
-def _rows_used(shared: DataFrame) -> DataFrame:
-    return shared.groupBy("watchlist_id").agg(F.sum(F.bit_count("bits")).alias("rows_used"))
+def _rows_used(shared: DataFrame, *grid: str) -> DataFrame:
+    return shared.groupBy("watchlist_id", *grid).agg(F.sum(F.bit_count("bits")).alias("rows_used"))
 
 
 def _verdict(min_buckets: int) -> Column:

@@ -21,8 +21,11 @@ from tickwright.plans.series import Series
 PEERS = 5
 BLOCK_STOCKS = 512
 
-# Hash tables to use for each doubling of the market beyond one block.
-TABLES_PER_DOUBLING = 6
+# Even a small market is cut into this many blocks, as long as each can hold a stock and all its peers.
+MIN_BLOCKS = 4
+
+# Hash tables to use for each doubling of the number of blocks.
+TABLES_PER_DOUBLING = 8
 
 
 def correlated_peers(
@@ -41,7 +44,7 @@ def correlated_peers(
     correlations that are reported are always exact.
     """
     series, stock_count, length = _hourly_series(ticks)
-    blocks = max(ceil(stock_count / block_stocks), 1)
+    blocks = max(ceil(stock_count / block_stocks), min(MIN_BLOCKS, stock_count // (k + 1)), 1)
     tables = tables or max(TABLES_PER_DOUBLING * ceil(log2(blocks)), 1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

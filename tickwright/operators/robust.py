@@ -4,6 +4,7 @@ Neither has a closed form. In both, Spark condenses each stock into a bounded nu
 step iterates on those, and only stocks whose answer is not yet proven are read again.
 """
 
+import logging
 from functools import reduce
 
 import pyarrow as pa
@@ -16,15 +17,23 @@ from tickwright.operators.bands import BAND_TOLERANCE
 from tickwright.operators.ticks import MIN_FORECAST_TICKS, with_tick_index
 from tickwright.plans import sizing
 from tickwright.plans.joins import lookup_join
+from tickwright.plans.ranking import top_k
 from tickwright.plans.scratch import materialize
-from tickwright.plans.series import Series
+
+logger = logging.getLogger(__name__)
 
 CLIP_DEVIATIONS = 3.0
 
+# So many of a stock's lowest and highest price levels are cells of their own.
+END_LEVELS = 1000
+
 # The first grid of the robust fit: runs of ticks, and bands of residuals per doubling of their size.
 LINE_RUNS = 32
 BANDS_PER_DOUBLING = 2
 
+# How many times finer than the first each grid is. The finest is redrawn around each new line.
+GRID_FINENESS = (1, 2, 4, *[8] * 13)
+
 # Errors below this are noise, which no relative bound can speak about.
 ERROR_SLACK = 1e-7
 
@@ -35,7 +44,7 @@ _FITTED = "stock string, intercept double, slope double, least_mae double"
 
 
 def clipped_bands(
-    ticks: DataFrame, deviations: float = CLIP_DEVIATIONS, k: float = BAND_DEVIATIONS
+    ticks: DataFrame, deviations: float = CLIP_DEVIATIONS, k: float = BAND_DEVIATIONS, end_levels: int = END_LEVELS
 ) -> DataFrame:
     """Bands from the prices that remain when outliers are removed until none is left.
 
@@ -50,11 +59,12 @@ def clipped_bands(
     levels = materialize(ticks.groupBy("stock", "price").agg(F.count("*").alias("n")))
     outcomes, remaining = [], levels
     while True:
-        outcomes.append(materialize(_per_stock(_price_cells(remaining)).applyInArrow(clip, _CLIPPED)))
+        outcomes.append(materialize(_per_stock(_price_cells(remaining, end_levels)).applyInArrow(clip, _CLIPPED)))
         unsettled = outcomes[-1].where("NOT settled").select("stock", "low", "high")
         if unsettled.isEmpty():
             break
-        remaining = lookup_join(levels, unsettled, ["stock"]).where("price BETWEEN low AND high").select(levels.columns)
+        inside = lookup_join(remaining, unsettled, ["stock"]).where("price BETWEEN low AND high")
+        remaining = materialize(inside.select(levels.columns))
 
     steps = reduce(DataFrame.union, outcomes)
     removals = steps.groupBy("stock").agg(F.sum("removals").cast("int").alias("rounds"))
@@ -80,7 +90,8 @@ def robust_lines(ticks: DataFrame, gap: float = 0.008, min_ticks: int = MIN_FORE
     Ticks are pooled into cells by position and by residual from the current line, and the line is
     refitted on the cells' centres. Pooling can only hide error, so the best fit on the cells is a lower
     bound for any line on the ticks (Park and Klabjan 2016). A stock is done once its error over all
-    ticks is within `gap` of that bound; the others repeat on a finer grid.
+    ticks is within `gap` of that bound; the others repeat on a finer grid. Should the last grid still not
+    prove a line, that is logged, and the line is returned with its true error.
     """
 
     def fit(cells: pa.Table) -> pa.Table:
@@ -92,8 +103,8 @@ def robust_lines(ticks: DataFrame, gap: float = 0.008, min_ticks: int = MIN_FORE
         F.regr_intercept("y", "x").alias("intercept"), F.regr_slope("y", "x").alias("slope")
     )
     residual = F.expr("y - intercept - slope * x")
-    proven, fineness = [], 1
-    while True:
+    outcomes = []
+    for fineness in GRID_FINENESS:
         runs = LINE_RUNS * fineness
         size_band = F.ceil(F.log2(F.abs(residual) / ERROR_SLACK + 1) * (BANDS_PER_DOUBLING * fineness))
         cells = (
@@ -108,26 +119,35 @@ def robust_lines(ticks: DataFrame, gap: float = 0.008, min_ticks: int = MIN_FORE
             .groupBy("stock", "data_points", "intercept", "slope", "least_mae")
             .agg(F.avg(F.abs(residual)).alias("mae"))
         )
-        proven.append(scored.where(is_proven))
-        lines = scored.where(~F.expr(is_proven)).select("stock", "intercept", "slope")
-        if lines.isEmpty():
+        outcomes.append(scored.where(is_proven))
+        unproven = scored.where(~F.expr(is_proven))
+        if unproven.isEmpty():
             break
-        fineness *= 2
-    done = reduce(DataFrame.union, proven).drop("least_mae")
+        lines = unproven.select("stock", "intercept", "slope")
+        points = materialize(lookup_join(points, lines.select("stock"), ["stock"], "left_semi"))
+    else:
+        logger.warning("%d lines could not be proven to be within %g of the best", unproven.count(), gap)
+        outcomes.append(unproven)
+    done = reduce(DataFrame.union, outcomes).drop("least_mae")
     return done.withColumn("predicted_next", F.expr("intercept + slope * data_points"))
 
 
-def _price_cells(levels: DataFrame) -> DataFrame:
-    """A cell per price level, except that all but the lowest and highest slice of a hot stock are one.
+def _price_cells(levels: DataFrame, end_levels: int) -> DataFrame:
+    """A cell for each of a stock's lowest and highest `end_levels` prices, and one for all between them.
 
     Only the two ends of a price range are ever cut, so this suffices until the cuts reach that cell.
     """
-    series = Series.of(levels, order=("price",))
-    marked = series.mark_ends("at_end").rows
-    ends = marked.where("at_end").selectExpr("stock", "n", "price AS mean", "0D AS m2", "price AS low", "price AS high")
-    if not series.is_split:
-        return ends
-    between = marked.where("NOT at_end")
+    lowest, highest = (
+        top_k(levels, ["stock"], [order("price")], end_levels).where(f"rank = {end_levels}").select("stock", "price")
+        for order in (F.asc, F.desc)
+    )
+    bounds = lowest.toDF("stock", "floor").join(highest.toDF("stock", "ceiling"), "stock").where("floor < ceiling")
+    marked = lookup_join(levels, bounds, ["stock"], "left")
+    is_between = F.expr("coalesce(floor < price AND price < ceiling, false)")
+    ends = marked.where(~is_between).selectExpr(
+        "stock", "n", "price AS mean", "0D AS m2", "price AS low", "price AS high"
+    )
+    between = marked.where(is_between).select(levels.columns)
     means = between.groupBy("stock").agg(F.expr("sum(n * price) / sum(n) AS mean"))
     middles = (
         lookup_join(between, means, ["stock"])

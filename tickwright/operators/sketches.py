@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.times import DAY, HOUR, period, trade_date
@@ -16,11 +16,12 @@ QUANTILE_SKETCH_SIZE = 600
 DISTINCT_SKETCH_BITS = 14
 
 
-def daily_price_sketches(ticks: DataFrame) -> DataFrame:
+def daily_price_sketches(ticks: DataFrame, *extra: Column) -> DataFrame:
     """The `tick_count` and a quantile `sketch` of the prices of each stock on each UTC date."""
     return ticks.groupBy("stock", trade_date().alias("trade_date")).agg(
         F.count("*").alias("tick_count"),
         F.kll_sketch_agg_double("price", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        *extra,
     )
 
 

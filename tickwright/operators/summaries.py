@@ -32,14 +32,14 @@ def summarize(
     )
 
 
-def as_earlier(summaries: DataFrame) -> DataFrame:
-    """Per-stock summaries with `earlier_` before each column, to be joined to what came after them."""
-    return summaries.selectExpr("stock", *(f"{name} AS earlier_{name}" for name in SUMMARY_COLUMNS))
+def as_earlier(summaries: DataFrame, keys: Sequence[str] = ("stock",)) -> DataFrame:
+    """Summaries with `earlier_` before each column, to be joined to what came after them."""
+    return summaries.selectExpr(*keys, *(f"{name} AS earlier_{name}" for name in SUMMARY_COLUMNS))
 
 
-def continued(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """For each stock in `later`, the summary of its earlier and later ticks together."""
-    both = later.join(as_earlier(earlier), "stock", "left").withColumns(
+def continued(earlier: DataFrame, later: DataFrame, keys: Sequence[str] = ("stock",)) -> DataFrame:
+    """For each key in `later`, the summary of its earlier and later ticks together."""
+    both = later.join(as_earlier(earlier, keys), list(keys), "left").withColumns(
         {
             "moments": moments.merged("earlier_moments", "moments"),
             "low": F.least("earlier_low", "low"),
@@ -67,9 +67,11 @@ def cumulative(ticks: DataFrame, period: str) -> DataFrame:
 
 def published(summaries: DataFrame) -> DataFrame:
     """Replace the summary columns by the rounded figures that all signals are derived from."""
+    # Sums of huge prices are inexact or overflow. A mean cannot leave the range, and a constant is its own.
+    mean = F.least(F.greatest(moments.mean("moments"), "low"), "high")
     return summaries.withColumns(
         {
-            "avg_price": moments.rounded_mean("moments"),
+            "avg_price": rounded(mean),
             "max_price": rounded("high"),
             "min_price": rounded("low"),
             "total_ticks": F.col("moments.n"),

@@ -58,6 +58,11 @@ def per_watchlist(per_stock: DataFrame, watchlists: DataFrame) -> DataFrame:
     return lookup_join(watchlist_entries(watchlists), per_stock, ["stock"])
 
 
+def watch_counts(watchlists: DataFrame) -> DataFrame:
+    """Each stock on any watchlist, with the number of `lists` that it is on."""
+    return watchlist_entries(watchlists).groupBy("stock").agg(F.count("*").alias("lists"))
+
+
 def symbols(ticks: DataFrame) -> DataFrame:
     """The distinct stocks."""
     return ticks.select("stock").distinct()
@@ -88,6 +93,11 @@ def tick_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def checksum() -> Column:
+    """Aggregate: a number that changes with any tick of the group, and that adds up over groups."""
+    return F.sum(F.xxhash64("seq", "stock", "price", "ts").cast("decimal(28,0)")).alias("checksum")
+
+
 def distinct_ticks(ticks: DataFrame) -> DataFrame:
     """One tick for each set with equal stock, price and time: the first to arrive, with its `copies`."""
     sets = ticks.groupBy("stock", "price", "ts").agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))

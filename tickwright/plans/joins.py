@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.times import DAY, period
+from tickwright.functions.times import HOUR, period
 from tickwright.plans import sizing
 from tickwright.plans.scratch import Stored, materialize, store
 
 # In a fan-out, a task pairs the rows of a key with about this many of its targets.
 TARGETS_PER_TILE = 64
 
+# What a row takes at least, once it is unpacked.
+LEAST_ROW_BYTES = 8
+
 _SALT = "_salt"
 _SALTS = "_salts"
 _TILES = "_tiles"
@@ -24,7 +27,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Stored, on: Sequence[str],
     large one goes through `salted_join`. `how` is inner, left, left_semi or left_anti.
     """
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
-    if stored.folder.size() <= sizing.max_broadcast_bytes(rows.sparkSession):
+    if _fits_broadcast(stored):
         return rows.join(F.broadcast(stored.rows), list(on), how)
     return salted_join(rows, stored.rows, on, how)
 
@@ -61,18 +64,24 @@ def interval_join(
 ) -> DataFrame:
     """Pair each event with every interval that has `start <= time < end`. A null bound is open.
 
-    Intervals are listed under each day they touch, which turns the range condition into an equi-join.
-    Only days within the events' span are listed; `times` can name a cheaper table to take that span from.
+    Intervals are listed under each hour they touch, which turns the range condition into an equi-join.
+    Only hours within the events' span are listed; `times` can name a cheaper table to take that span from.
     """
-    day = period(time, DAY)
-    first_day, last_day = (events if times is None else times).agg(F.min(day), F.max(day)).first()
-    first = F.greatest(period(start, DAY), F.lit(first_day or 0))
-    last = F.least(period(end, DAY), F.lit(last_day or 0))
-    by_day = intervals.withColumn("_day", F.explode(F.when(first <= last, F.sequence(first, last))))
-    joined = lookup_join(events.withColumn("_day", day), by_day, ["_day"]).drop("_day")
+    hour = period(time, HOUR)
+    first_hour, last_hour = (events if times is None else times).agg(F.min(hour), F.max(hour)).first()
+    first = F.greatest(period(start, HOUR), F.lit(first_hour or 0))
+    last = F.least(period(end, HOUR), F.lit(last_hour or 0))
+    by_hour = intervals.withColumn("_hour", F.explode(F.when(first <= last, F.sequence(first, last))))
+    joined = lookup_join(events.withColumn("_hour", hour), by_hour, ["_hour"]).drop("_hour")
     return joined.where(f"({start} IS NULL OR {start} <= {time}) AND ({end} IS NULL OR {time} < {end})")
 
 
+def _fits_broadcast(table: Stored) -> bool:
+    """Parquet can pack millions of rows into a few bytes, so the limit in bytes holds for the rows too."""
+    limit = sizing.max_broadcast_bytes(table.rows.sparkSession)
+    return table.folder.size() <= limit and table.rows.count() * LEAST_ROW_BYTES <= limit
+
+
 def _parts_per_key(rows: DataFrame, on: Sequence[str], part_rows: int, parts: str) -> DataFrame:
     return rows.groupBy(*on).agg(F.expr(f"ceil(count(*) / {part_rows}) AS {parts}"))
 

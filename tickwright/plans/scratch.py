@@ -1,11 +1,14 @@
 """Intermediate tables in the cluster's shared folder, which outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +27,15 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickwright-"))
-    return context.getCheckpointDir()
+    return Path(_local_folder().name).as_uri()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder in a local session, whose settings stay as they are. It goes on exit."""
+    folder = tempfile.TemporaryDirectory(prefix="tickwright-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -75,3 +85,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint, a table can be read by column and tells the planner its true size.
     """
     return store(rows).rows
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the executors' cache while they are used more than once. A lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -25,9 +25,13 @@ from tickwright.functions.order import TICK_ORDER, Order
 from tickwright.plans import sizing
 from tickwright.plans.measures import Measure
 from tickwright.plans.projections import with_fields_once
-from tickwright.plans.scratch import materialize
+from tickwright.plans.scratch import cached, materialize
 
 SAMPLES_PER_SLICE = 32
+LEAST_SAMPLES_PER_SLICE = 8
+
+# The stored size of a row, as a first guess at how densely to sample.
+GUESSED_ROW_BYTES = 16
 
 _ONLY_KEY = "_only_key"
 _SLICE = "_slice"
@@ -48,7 +52,7 @@ class Series:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str] = ("stock",), order: Order = TICK_ORDER) -> Series:
-        """Count and sample the rows to find hot keys, and give each row its slice.
+        """Sample the rows to find hot keys, and give each row its slice.
 
         Keys must not be null, and the order must be unique within a key. The rows are read more than
         once, so materialize them first if they are costly.
@@ -120,11 +124,6 @@ class Series:
         rows = calculate(rows, self._window())
         return replace(self, _sliced=rows.where(f"NOT {_BORROWED}").drop(_BORROWED))
 
-    def mark_ends(self, name: str) -> Series:
-        """Add a flag that is true in a key's first and last slice, and so on all rows of a small key."""
-        at_end = F.expr(f"{_SLICE} IN (0, coalesce({_LAST_SLICE}, 0))") if self.is_split else F.lit(True)
-        return replace(self, _sliced=self._sliced.withColumn(name, at_end))
-
     def _slice_key(self) -> list[str]:
         """The last slice's number follows from the key; listing it lets `_hot_rows` filter below a window."""
         return [*self.keys, _LAST_SLICE, _SLICE] if self.is_split else list(self.keys)
@@ -153,17 +152,24 @@ def _cut_points(rows: DataFrame, keys: tuple[str, ...], order: Order) -> pa.Tabl
     There are at most twice `sizing.max_slices` positions however large the table is. They are fetched
     once so that every branch of the plan, and every retried task, cuts in the same places.
     """
-    spark = rows.sparkSession
-    total_rows, largest_key = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    slice_rows = sizing.slice_rows(spark, total_rows or 0)
-    if (largest_key or 0) <= slice_rows:
-        return None
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*keys, F.struct(*order).alias("position")).sample(stride / slice_rows, seed=0)
+    spark, size = rows.sparkSession, sizing.source_bytes(rows)
+    positions = rows.select(*keys, F.struct(*order).alias("position"))
+    # One scan serves if the guess is fair. If not, the rows are counted and sampled again.
+    for guess in (None,) if size is None else (size // GUESSED_ROW_BYTES, None):
+        fraction = min(1.0, SAMPLES_PER_SLICE / sizing.slice_rows(spark, rows.count() if guess is None else guess))
+        with cached(positions.sample(fraction, seed=0)) as sample:
+            sampled, largest_key = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+            stride = max(1, round(fraction * sizing.slice_rows(spark, round((sampled or 0) / fraction))))
+            if stride >= LEAST_SAMPLES_PER_SLICE or fraction == 1 or guess is None:
+                return _every_nth(sample, keys, stride) if (largest_key or 0) > stride else None
+    return None
+
+
+def _every_nth(sample: DataFrame, keys: tuple[str, ...], stride: int) -> pa.Table | None:
     cuts = (
         sample.withColumn("nth", F.row_number().over(Window.partitionBy(*keys).orderBy("position")))
         .where(f"nth % {stride} = 0")
-        .limit(2 * sizing.max_slices(spark))
+        .limit(2 * sizing.max_slices(sample.sparkSession))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("position")).alias("_cuts"))
         .withColumn(_LAST_SLICE, F.size("_cuts"))

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MIN_SLICE_ROWS_SETTING = "spark.tickwright.minSliceRows"
 MAX_BROADCAST_BYTES_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -30,6 +30,13 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
     return max(least, -(-total_rows // max_slices(spark)), 1)
 
 
+def source_bytes(rows: DataFrame) -> int | None:
+    """The stored size of all that a plan reads, which costs no scan; None if Spark doesn't know it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return total if total < 2**62 else None
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The greatest stored size of a table that may be sent to every executor; negative for none."""
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(MAX_BROADCAST_BYTES_SETTING).lower()).groups()

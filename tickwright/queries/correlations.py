@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import correlation, network, pairs, peers
-from tickwright.operators.ticks import busiest_stocks, for_symbols, symbols
+from tickwright.operators.ticks import busiest_stocks, symbols
 from tickwright.queries.inputs import history_ticks, watchlists
 
 
@@ -17,10 +17,15 @@ def correlation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlation_status(history_ticks(spark, data_dir), watchlists(spark, data_dir))
 
 
+def correlation_bucket_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest bucket width at which each watchlist has enough complete buckets to be correlated."""
+    return correlation.narrowest_widths(history_ticks(spark, data_dir), watchlists(spark, data_dir))
+
+
 def busiest_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of the seven busiest stocks, over the complete rows of the price matrix."""
     ticks = history_ticks(spark, data_dir)
-    return correlation.correlate_all(for_symbols(ticks, busiest_stocks(ticks))).pairs
+    return correlation.correlate_stocks(ticks, busiest_stocks(ticks)).pairs
 
 
 def daily_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.order import ARRIVAL_ORDER
 from tickwright.jobs.dashboard import Dashboard
-from tickwright.jobs.documents import PAGE_STOCKS, publish_documents, watchlist_documents
+from tickwright.jobs.documents import publish_documents, watchlist_documents
 from tickwright.jobs.market import Market
-from tickwright.jobs.refresh import DailyEditions
+from tickwright.jobs.refresh import Chooser, DailyEditions, most_watched
 from tickwright.jobs.report import ReportJob
 from tickwright.operators import panels
 from tickwright.operators.bands import bollinger
 from tickwright.operators.forecast import forecast
 from tickwright.operators.live import live_stats
+from tickwright.plans.joins import lookup_join
 from tickwright.plans.scratch import scratch_folder
 from tickwright.queries.inputs import feed_ticks, history_ticks, messages, watchlists
 from tickwright.sources.history import write_lines
-from tickwright.sources.results import write_snapshot
+from tickwright.sources.results import Report, write_snapshot
 from tickwright.sources.stores import Versions
 from tickwright.sources.tables import read_table, stream_table
 from tickwright.sources.topics import FolderTopic, offset_ranges
@@ -29,6 +30,15 @@ _STOCK_FIGURES = (
     "bollinger.signal",
 )
 
+# The field of each array of the market document that stands for its entry.
+_DOCUMENT_FIGURES = {
+    "stocks": "current_price",
+    "descriptive": "mean",
+    "predictions": "data_points",
+    "bollinger": "current_price",
+    "trends": "first_price",
+}
+
 
 def batch_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the JSON report on the archive's CSV files, and return its main figures per stock."""
@@ -43,17 +53,27 @@ def batch_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish an edition of the report for every date that the history grew by, and return them all."""
-    editions = DailyEditions(spark, scratch_folder(spark, "editions"))
-    if failed := editions.refresh(history_ticks(spark, data_dir)):
-        raise RuntimeError(f"No edition could be published for {', '.join(map(str, failed))}")
-    return editions.read_all()
+    editions = _editions(spark, data_dir)
+    stocks = lookup_join(editions.stocks, editions.summary.select("run_date", "total_rows"), ["run_date"])
+    extremes = ("descriptive.min", "descriptive.max")
+    return stocks.select("run_date", "stock", "total_rows", *_STOCK_FIGURES[:3], *extremes, *_STOCK_FIGURES[3:])
+
+
+def full_report_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish daily editions that correlate the seven most watched stocks; return forecasts, slopes and pairs."""
+    editions = _editions(spark, data_dir, most_watched(watchlists(spark, data_dir)))
+    figures = "stack(2, 'predictions', predictions.predicted_next, 'trends', trends.slope) AS (section, figure)"
+    pairs = editions.pairs.selectExpr(
+        "run_date", "'correlation' AS section", "stock_a AS stock", "stock_b", "correlation AS figure"
+    )
+    return pairs.unionByName(editions.stocks.selectExpr("run_date", "stock", "'' AS stock_b", figures))
 
 
 def watchlist_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a nested report document per watchlist, and return the main figures of each member."""
     documents = watchlist_documents(history_ticks(spark, data_dir), watchlists(spark, data_dir))
     stored = publish_documents(documents, scratch_folder(spark, "documents"))
-    positions = F.expr(f"transform(stocks, (stock, index) -> page * {PAGE_STOCKS} + index + 1)")
+    positions = F.expr("sequence(1, size(stocks))")
     members = stored.withColumn("stock_position", positions).selectExpr(
         "watchlist_id",
         "total_rows",
@@ -67,13 +87,22 @@ def watchlist_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a snapshot of the topic and a report on the history, merge them, and return the headline."""
-    folder = scratch_folder(spark, "dashboard")
-    write_snapshot(_feed_snapshot(spark, data_dir), Versions(spark, f"{folder}/snapshot"))
-    ReportJob(spark, folder).run_on(history_ticks(spark, data_dir))
-    started_at, as_of = (messages(spark, data_dir).agg(end("broker_ts")).scalar() for end in (F.min, F.max))
-    dashboard = Dashboard(spark, folder)
-    dashboard.publish(dashboard.load(started_at, as_of))
-    return dashboard.headline()
+    return _published_dashboard(spark, data_dir, with_document=False).headline()
+
+
+def market_payload_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole payload as one JSON document, and return a figure from each of its per-stock entries."""
+    dashboard = _published_dashboard(spark, data_dir, with_document=True)
+    fields = "stock string, " + ", ".join(f"{name} double" for name in set(_DOCUMENT_FIGURES.values()))
+    entries = dashboard.document_entries().where(F.col("section").isin(*_DOCUMENT_FIGURES))
+    figures = (F.when(F.col("section") == name, F.col(f"entry.{field}")) for name, field in _DOCUMENT_FIGURES.items())
+    return entries.withColumn("entry", F.from_json("entry", fields)).select(
+        "section",
+        "entry_no",
+        "entry.stock",
+        F.coalesce(*figures).alias("figure"),
+        dashboard.headline().select("total_messages").scalar().alias("total_messages"),
+    )
 
 
 def symbol_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +122,7 @@ def watchlist_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_mover_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from the topic through history, snapshot and report to the three top-mover cards."""
-    market = Market(spark, scratch_folder(spark, "market"), min_report_rows=1)
+    market = Market(spark, scratch_folder(spark, "market"), min_report_rows=1, with_alerts=False)
     return market.catch_up(stream_table(spark, data_dir, "tick_messages"))
 
 
@@ -103,7 +132,7 @@ def snapshot_push_series(spark: SparkSession, data_dir: str) -> DataFrame:
     How many pushes there are depends on timing. The last one covers the whole topic.
     """
     folder = scratch_folder(spark, "market")
-    market, topic = Market(spark, folder), FolderTopic(f"{folder}/topic")
+    market, topic = Market(spark, folder, with_alerts=False), FolderTopic(f"{folder}/topic")
     with market.running(market.live.subscribe(topic)) as queries:
         for delivery in offset_ranges(messages(spark, data_dir), 2):
             topic.publish(delivery)
@@ -112,5 +141,22 @@ def snapshot_push_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.dashboard.headlines()
 
 
+def _editions(spark: SparkSession, data_dir: str, correlated: Chooser | None = None) -> Report:
+    editions = DailyEditions(spark, scratch_folder(spark, "editions"), correlated)
+    if failed := editions.refresh(history_ticks(spark, data_dir)):
+        raise RuntimeError(f"No edition could be published for {', '.join(map(str, failed))}")
+    return editions.read_all()
+
+
+def _published_dashboard(spark: SparkSession, data_dir: str, with_document: bool) -> Dashboard:
+    folder = scratch_folder(spark, "dashboard")
+    write_snapshot(_feed_snapshot(spark, data_dir), Versions(spark, f"{folder}/snapshot"))
+    ReportJob(spark, folder).run_on(history_ticks(spark, data_dir))
+    started_at, as_of = (messages(spark, data_dir).agg(end("broker_ts")).scalar() for end in (F.min, F.max))
+    dashboard = Dashboard(spark, folder, with_document)
+    dashboard.publish(dashboard.load(started_at, as_of))
+    return dashboard
+
+
 def _feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_stats(feed_ticks(spark, data_dir), order=ARRIVAL_ORDER)

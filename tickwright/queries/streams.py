@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.times import ts_us
+from tickwright.jobs.sessions import SessionMarket
 from tickwright.operators.bands import bollinger
 from tickwright.operators.pairs import watched_pairs
 from tickwright.operators.ticks import valid_ticks
 from tickwright.plans.scratch import scratch_folder
 from tickwright.queries.inputs import history_ticks, messages, watchlists
 from tickwright.sources.messages import decode_ticks
-from tickwright.sources.tables import stream_table
+from tickwright.sources.tables import read_table, stream_table
 from tickwright.sources.topics import open_topic
 from tickwright.streaming import feeds, trackers, windows
 from tickwright.streaming.base import StreamJob, replay
@@ -72,7 +73,14 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for new highs, new lows and anomalies, raised as the messages arrive."""
-    return _on_replayed_feed(feeds.Alerts(spark, _folder(spark)), data_dir)
+    return _on_replayed_feed(feeds.Alerts(spark, _folder(spark)), data_dir).drop("session", "msg_partition")
+
+
+def live_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run history, snapshot, daily report and alerts from the topic, and return every session's alerts."""
+    market = SessionMarket(spark, _folder(spark), read_table(spark, data_dir, "stream_sessions"))
+    replay(messages(spark, data_dir), market.catch_up, F.unix_micros("broker_ts"))
+    return market.read().drop("msg_partition")
 
 
 def stream_band_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:

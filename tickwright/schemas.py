@@ -2,13 +2,14 @@
 
 TICKS = "seq bigint, stock string, price double, ts timestamp"
 MESSAGES = "msg_offset bigint, broker_ts timestamp, payload binary"
+PARTITIONED_MESSAGES = f"msg_partition int, {MESSAGES}"
 ARCHIVE_LINES = "line_id bigint, file_name string, line_text string"
 LISTINGS = "stock string, start_price double"
 WATCHLISTS = "watchlist_id bigint, stock string"
 CHART_REQUESTS = "request_id bigint, requested_at timestamp, stock string"
 STREAM_SESSIONS = "session_id bigint, started_at timestamp, stopped_at timestamp"
 
-REJECTED_MESSAGES = "msg_offset bigint, broker_ts timestamp, reason string, payload binary"
+REJECTED_MESSAGES = "msg_partition int, msg_offset bigint, broker_ts timestamp, reason string, payload binary"
 REJECTED_LINES = "file_name string, line_text string"
 
 SNAPSHOT = """

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 Writer = Callable[[str], None]
 
+# Spark, Hive and Arrow all skip names that start with an underscore.
+RETIRED_PREFIX = "_retired-"
+
 
 class Folder:
     """A path, reached through the session's Hadoop file system."""
@@ -21,7 +24,9 @@ class Folder:
         self._made_here = False
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._made_here = self._made_here
+        return child
 
     def uri(self) -> str:
         """The path with its scheme, as other readers than Spark's need it."""
@@ -46,6 +51,16 @@ class Folder:
         """The bytes in all files below the path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def touch(self) -> None:
+        """Make an empty file at the path."""
+        self._fs.create(self._path, False).close()
+
+    def move_to(self, path: str) -> None:
+        """Rename the folder to a path that is still free."""
+        target = Folder(self.spark, path)._path
+        if not (self._fs.mkdirs(target.getParent()) and self._fs.rename(self._path, target)):
+            raise OSError(f"Cannot rename {self.path} to {path}")
+
     def create_temporary(self) -> None:
         """Make the folder, which must be new, and have it removed when the application exits."""
         if self.exists() or not self._fs.mkdirs(self._path):
@@ -60,20 +75,32 @@ class Folder:
         """
         if self.exists():
             return False
-        staging = Folder(self.spark, f"{self._path.getParent().toString()}/_staging-{uuid.uuid4().hex}")
+        staging = self._sibling("_staging-")
         staging._made_here = True
         try:
             write(staging.path)
-            if not self._fs.rename(staging._path, self._path):
-                raise OSError(f"Cannot rename {staging.path} to {self.path}")
+            staging.move_to(self.path)
         finally:
             staging.discard()
         self._made_here = True
         return True
 
     def discard(self) -> None:
-        """Remove the folder if this very object made it. Anything else is left alone."""
+        """Remove the folder if this very object made it, or the one it was derived from. Else leave it alone."""
         if self._made_here:
             self._fs.cancelDeleteOnExit(self._path)
             self._fs.delete(self._path, True)
             self._made_here = False
+
+    def retire(self) -> None:
+        """Take the folder out of every reader's sight in one step, and `discard` it.
+
+        What an earlier run wrote is thus never removed. It stays under a name that starts with `RETIRED_PREFIX`.
+        """
+        hidden = self._sibling(RETIRED_PREFIX)
+        self.move_to(hidden.path)
+        hidden._made_here, self._made_here = self._made_here, False
+        hidden.discard()
+
+    def _sibling(self, prefix: str) -> Folder:
+        return Folder(self.spark, f"{self._path.getParent().toString()}/{prefix}{uuid.uuid4().hex}")

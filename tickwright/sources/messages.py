@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.numeric import ColumnOrName, as_column, is_finite
+from tickwright.functions.order import arrival_order
 from tickwright.functions.times import from_epoch_seconds, to_epoch_seconds
 from tickwright.plans.projections import with_fields_once
 
@@ -61,13 +62,23 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def accepted_ticks(parsed: DataFrame, *keep: str) -> DataFrame:
-    """The ticks among parsed messages, with the offset as `seq` and any further columns to `keep`."""
-    return parsed.where("reason IS NULL").selectExpr("msg_offset AS seq", "stock", "price", "ts", *keep)
+    """The ticks among parsed messages, with the offset as `seq` and any further columns to `keep`.
+
+    Ticks of a topic with partitions also keep what `arrival_order` needs.
+    """
+    others = dict.fromkeys(name for name in (*keep, *arrival_order(parsed)) if name != "seq")
+    return parsed.where("reason IS NULL").selectExpr("msg_offset AS seq", "stock", "price", "ts", *others)
 
 
 def rejected_messages(parsed: DataFrame) -> DataFrame:
-    """The other messages, unchanged and with their reason, as they are quarantined."""
-    return parsed.where("reason IS NOT NULL").select("msg_offset", "broker_ts", "reason", "payload")
+    """The other messages, unchanged and with their position and reason, as they are quarantined."""
+    rejected = with_partition(parsed.where("reason IS NOT NULL"))
+    return rejected.select("msg_partition", "msg_offset", "broker_ts", "reason", "payload")
+
+
+def with_partition(rows: DataFrame) -> DataFrame:
+    """Messages or ticks with a `msg_partition`, which is 0 for a topic that has only one."""
+    return rows if "msg_partition" in rows.columns else rows.withColumn("msg_partition", F.lit(0))
 
 
 def decode_ticks(messages: DataFrame, *keep: str) -> DataFrame:

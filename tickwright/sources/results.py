@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tickwright import schemas
 from tickwright.sources.folders import Folder, Writer
-from tickwright.sources.stores import Versions
+from tickwright.sources.stores import Version, Versions
 from tickwright.sources.tables import empty_table
 
 SECTIONS = ("descriptive", "predictions", "bollinger", "trends")
 
-_REPORT_PARTS = {
+REPORT_PARTS = {
     "summary": schemas.REPORT_SUMMARY,
     "stocks": schemas.REPORT_STOCKS,
     "pairs": schemas.REPORT_PAIRS,
@@ -43,7 +43,7 @@ class Report:
     @classmethod
     def empty(cls, spark: SparkSession) -> Report:
         """The stand-in for a report that does not exist."""
-        return cls(**{name: empty_table(spark, schema) for name, schema in _REPORT_PARTS.items()})
+        return cls(**{name: empty_table(spark, schema) for name, schema in REPORT_PARTS.items()})
 
     def section(self, name: str) -> DataFrame:
         """One of `SECTIONS` as a flat table."""
@@ -51,12 +51,22 @@ class Report:
 
     def parts(self) -> dict[str, DataFrame]:
         """The three tables by the name of their subfolder."""
-        return {name: getattr(self, name) for name in _REPORT_PARTS}
+        return {name: getattr(self, name) for name in REPORT_PARTS}
 
 
 def json_writer(rows: DataFrame) -> Writer:
-    """Writes rows as JSON lines in which null fields are spelled out."""
-    return rows.write.option("ignoreNullFields", False).json
+    """Writes rows as JSON lines in which null fields are spelled out, and records how many there are."""
+
+    def write(path: str) -> None:
+        rows.write.json(path, ignoreNullFields=False)
+        row_count_marker(Folder(rows.sparkSession, path), rows.sparkSession.read.text(f"{path}/part-*").count()).touch()
+
+    return write
+
+
+def row_count_marker(table: Folder, rows: int) -> Folder:
+    """The empty file that says that a table has so many rows. It shows a reader that none was lost."""
+    return table / f"_rows-{rows}"
 
 
 def json_parts_writer(parts: Mapping[str, DataFrame]) -> Writer:
@@ -69,21 +79,22 @@ def json_parts_writer(parts: Mapping[str, DataFrame]) -> Writer:
     return write
 
 
-def read_json(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, int] | None:
-    """The rows at a path and their number; None if the path is missing or any line is damaged."""
+def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The rows at a path; None if the path or any line is missing, or a line is damaged."""
     if not Folder(spark, path).exists():
         return None
     lines = spark.read.schema(f"{schema}, _damaged string").json(path, columnNameOfCorruptRecord="_damaged")
     damaged = F.expr(f"_damaged IS NOT NULL OR {lines.columns[0]} IS NULL")
     total, bad = lines.agg(F.count("*"), F.count_if(damaged)).first()
-    return None if bad else (lines.drop("_damaged"), total)
+    is_whole = not bad and row_count_marker(Folder(spark, path), total).exists()
+    return lines.drop("_damaged") if is_whole else None
 
 
 def read_latest_json(spark: SparkSession, path: str, schema: str, part: str = "") -> DataFrame:
     """The newest version of a JSON result, or one `part` of it; no rows if it is unreadable."""
     latest = Versions(spark, path).latest()
     found = read_json(spark, f"{latest.path}/{part}", schema) if latest else None
-    return found[0] if found else empty_table(spark, schema)
+    return empty_table(spark, schema) if found is None else found
 
 
 def write_snapshot(snapshot: DataFrame, versions: Versions, tag: str | None = None) -> bool:
@@ -103,13 +114,25 @@ def write_report(report: Report, versions: Versions, tag: str | None = None) ->
 
 def read_report(spark: SparkSession, path: str) -> Report:
     """The newest report, or `Report.empty` unless all of it is there."""
-    latest = Versions(spark, path).latest()
-    if latest is None:
-        return Report.empty(spark)
-    found = [read_json(spark, f"{latest.path}/{name}", schema) for name, schema in _REPORT_PARTS.items()]
-    if not all(found):
-        return Report.empty(spark)
-    (summary, summaries), (stocks, stock_count), (pairs, _) = found
-    if summaries != 1 or summary.first()["stock_count"] != stock_count:
-        return Report.empty(spark)
-    return Report(summary, stocks, pairs)
+    return read_report_version(spark, Versions(spark, path).latest())
+
+
+def read_report_version(spark: SparkSession, version: Version | None) -> Report:
+    """One version of a report, or `Report.empty` unless all of it is there."""
+    found = version and [read_json(spark, f"{version.path}/{name}", schema) for name, schema in REPORT_PARTS.items()]
+    return Report(*found) if found and None not in found else Report.empty(spark)
+
+
+class ReportReader:
+    """Follows the newest report under a path, and checks each version only once."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._versions = Versions(spark, path)
+        self._report = Report.empty(spark)
+        self.version: Version | None = None
+
+    def read(self) -> Report:
+        """The newest report, which `version` then names."""
+        if (latest := self._versions.latest()) != self.version:
+            self._report, self.version = read_report_version(self._versions.folder.spark, latest), latest
+        return self._report

@@ -2,23 +2,32 @@
 
 Each write is a new, immutable subfolder that appears by one rename (see `Folder.publish`). Readers never
 see half a write, and a write that is repeated under the same tag is skipped. Nothing is overwritten:
-superseded folders are removed only by the object that wrote them. Each table expects a single writer.
+superseded folders are removed only by the run that wrote them. Each table expects a single writer.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickwright.plans.joins import lookup_join
+from tickwright.plans.scratch import materialize
 from tickwright.sources.folders import Folder, Writer
 from tickwright.sources.tables import as_struct, empty_table
 
+# How many writes a partition collects before the next one folds them together.
+MERGE_AFTER = 32
+
+# The versions that this run has written and not yet removed, by path.
+_written: dict[str, Folder] = {}
+
 
 def new_tag() -> str:
     """A tag for a write that is not a repeat of an earlier one."""
@@ -37,14 +46,13 @@ class Version:
 class Versions:
     """A result that is replaced as a whole, stored as `version=<number>_<tag>` subfolders.
 
-    With `keep`, versions written through this object are removed once that many newer ones exist, which
+    With `keep`, versions written by this run are removed once that many newer ones exist, which
     gives readers of an older one time to finish.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
         self.folder = Folder(spark, path)
         self._keep = keep
-        self._written: dict[int, Folder] = {}
 
     def all(self) -> list[Version]:
         """The complete versions, oldest first."""
@@ -59,23 +67,31 @@ class Versions:
         """The newest complete version, if there is one."""
         return max(self.all(), key=lambda version: version.number, default=None)
 
-    def publish(self, write: Writer, tag: str | None = None) -> bool:
-        """Add a version. Returns False, without calling `write`, if one with this tag exists."""
+    def publish(self, write: Writer, tag: str | None = None, number: int | None = None) -> bool:
+        """Add a version, by default as the newest. Returns False, without calling `write`, if its tag exists."""
         versions = self.all()
         if any(version.tag == tag for version in versions):
             return False
-        number = versions[-1].number + 1 if versions else 0
+        if number is None:
+            number = versions[-1].number + 1 if versions else 0
         target = self.folder / f"version={number:012d}_{tag or new_tag()}"
         target.publish(write)
-        self._written[number] = target
+        _written[target.path] = target
         if self._keep is not None:
-            self.retire_before(number + 1 - self._keep)
+            for old in versions:
+                if old.number <= number - self._keep and old.path in _written:
+                    self.retire(old)
         return True
 
-    def retire_before(self, number: int) -> None:
-        """Remove the versions older than `number` that were written through this object."""
-        for old in [written for written in self._written if written < number]:
-            self._written.pop(old).discard()
+    def retire(self, version: Version, parts: Collection[str] | None = None) -> None:
+        """Withdraw a version, or some of its subfolders, from all readers. See `Folder.retire`."""
+        folder = _written.get(version.path) or Folder(self.folder.spark, version.path)
+        if parts is None or set(folder.names()) <= set(parts):
+            folder.retire()
+            _written.pop(version.path, None)
+        else:
+            for part in parts:
+                (folder / part).retire()
 
 
 class _ParquetTable:
@@ -123,6 +139,14 @@ class AppendTable(_ParquetTable):
         super().__init__(spark, path, schema)
         self._partition_by = partition_by
 
+    def has(self, tag: str) -> bool:
+        """Whether rows were added under this tag."""
+        return Folder(self.spark, f"{self.path}/commit={tag}").exists()
+
+    def is_new(self) -> bool:
+        """Whether nothing was ever written."""
+        return not Folder(self.spark, self.path).exists()
+
     def append(self, rows: DataFrame, tag: str | None = None) -> bool:
         """Add rows. Returns False, and adds none, if rows were added under this tag before."""
         target = Folder(self.spark, f"{self.path}/commit={tag or new_tag()}")
@@ -130,11 +154,14 @@ class AppendTable(_ParquetTable):
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read([self.path] if Folder(self.spark, self.path).exists() else [])
+        return self._read([] if self.is_new() else [self.path])
 
 
 class DatedTable(_ParquetTable):
-    """A table partitioned by `trade_date`, in which a write replaces just the dates it holds."""
+    """A table partitioned by `trade_date`, in which a write replaces just the dates it holds.
+
+    Replaced dates are retired, so any Parquet reader finds each date once.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         super().__init__(spark, path, schema)
@@ -143,6 +170,11 @@ class DatedTable(_ParquetTable):
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace all dates that occur in the rows, at once."""
         self._versions.publish(self._writer(rows, ["trade_date"]))
+        self._keep_only(set(self.partitions().values()))
+
+    def drop_dates(self, dates: Collection[date]) -> None:
+        """Take dates out of the table. Each one goes whole or, if this is interrupted, not at all."""
+        self._keep_only({path for day, path in self.partitions().items() if day not in dates})
 
     def partitions(self) -> dict[date, str]:
         """The folder that currently holds each date."""
@@ -152,16 +184,22 @@ class DatedTable(_ParquetTable):
             for name in Folder(self.spark, version.path).names()
         }
 
-    def read(self) -> DataFrame:
-        """The newest rows of every date."""
-        return self._read(list(self.partitions().values()))
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The newest rows of every date, or of the given ones."""
+        return self._read([path for day, path in self.partitions().items() if dates is None or day in dates])
+
+    def _keep_only(self, paths: set[str]) -> None:
+        for version in self._versions.all():
+            names = Folder(self.spark, version.path).names()
+            self._versions.retire(version, [name for name in names if f"{version.path}/{name}" not in paths])
 
 
-class KeyedTable(_ParquetTable):
-    """A table with one row per key, kept current by upserts.
+class MergingTable(_ParquetTable):
+    """A partitioned table that takes many small writes, each at a cost that doesn't grow with the table.
 
-    An upsert writes only the changed rows, and reading takes the newest row of each key. Once
-    `merge_after` writes have piled up, the next one writes the whole table instead.
+    A write only adds files to the partitions that its rows fall in, and `fold` combines the rows of several
+    writes when they are read. It sees the write's `version`, which sorts by age. Once a partition has collected
+    `merge_after` writes, the next one stores it folded. Other partitions are neither read nor rewritten.
     """
 
     _WHOLE = ".whole"
@@ -171,44 +209,106 @@ class KeyedTable(_ParquetTable):
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        keys: Sequence[str],
-        merge_after: int = 32,
+        partition: Column,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge_after: int = MERGE_AFTER,
     ):
+        """`partition` gives each row an integer, which must be the same for all rows that `fold` combines."""
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self._merge_after = merge_after
+        self._partition, self._fold, self._merge_after = partition, fold, merge_after
         self._versions = Versions(spark, path)
+        self._listed: dict[Version, list[str]] = {}
 
     def has(self, tag: str) -> bool:
-        """Whether a recent upsert had this tag."""
-        return any(version.tag.removesuffix(self._WHOLE) == tag for version in self._versions.all())
+        """Whether a recent write had this tag."""
+        return any(version.tag == tag for version in self._versions.all())
 
     def is_new(self) -> bool:
         """Whether nothing was ever written."""
         return not self._versions.all()
 
-    def upsert(self, changes: DataFrame, tag: str) -> bool:
-        """Insert or replace rows, one per key. Returns False if this tag was just applied."""
+    def touched_by(self, rows: DataFrame) -> set[int]:
+        """The partitions that the rows belong in."""
+        return set(rows.agg(F.collect_set(self._partition)).first()[0])
+
+    def add(self, rows: DataFrame, tag: str) -> bool:
+        """Merge rows, which are folded among themselves, into the table. Returns False if the tag was just added."""
         if self.has(tag):
             return False
-        current = self._current()
-        if len(current) < self._merge_after:
-            return self._versions.publish(self._writer(changes), tag)
-        stored = self._read([version.path for version in current], "version")
-        newer = changes.selectExpr(*self.columns, f"'{current[-1].number + 1:012d}' AS version")
-        self._versions.publish(self._writer(self._newest(newer.unionByName(stored))), tag + self._WHOLE)
-        self._versions.retire_before(current[0].number)
+        rows, stored = rows.selectExpr(*self.columns), self._stored()
+        due = {partition for partition, parts in stored.items() if len(parts) >= self._merge_after}
+        if due:
+            rows = materialize(rows)
+            due &= self.touched_by(rows)
+        is_due = self._partition.isin(due)
+        if due:
+            number = self._versions.latest().number + 1
+            newer = rows.where(is_due).withColumn("version", F.lit(f"{number:012d}"))
+            whole = self._fold(newer.unionByName(self._read(self._paths(stored, due), "version")))
+            rows = rows.where(~is_due).unionByName(whole.selectExpr(*self.columns))
+        part = F.concat(F.lit("p"), self._partition, F.when(is_due, self._WHOLE).otherwise(""))
+        filed = rows.withColumn("part", part).hint("rebalance", "part")
+        self._versions.publish(filed.write.partitionBy("part").parquet, tag)
+        for partition in due:
+            for version, name in stored[partition]:
+                self._versions.retire(version, [name])
         return True
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        paths = [version.path for version in self._current()]
-        return self._read(paths) if len(paths) <= 1 else self._newest(self._read(paths, "version"))
-
-    def _current(self) -> list[Version]:
-        versions = self._versions.all()
-        whole = [index for index, version in enumerate(versions) if version.tag.endswith(self._WHOLE)]
-        return versions[max(whole, default=0) :]
+    def read(self, partitions: Iterable[int] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The folded rows of all or some partitions; if `matching` is given, only those that join a row of it."""
+        stored = self._stored()
+        wanted = stored.keys() if partitions is None else stored.keys() & partitions
+        paths = self._paths(stored, wanted)
+        rows = self._read(paths, "version")
+        if paths and matching is not None:
+            rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
+        return (self._fold(rows) if len(paths) > len(wanted) else rows).selectExpr(*self.columns)
+
+    def _stored(self) -> dict[int, list[tuple[Version, str]]]:
+        """The subfolders that make up each partition, oldest first. A version is listed only once."""
+        known = self._listed
+        self._listed = {
+            version: known[version] if version in known else Folder(self.spark, version.path).names()
+            for version in self._versions.all()
+        }
+        stored = defaultdict(list)
+        for version, names in self._listed.items():
+            for name in names:
+                parts = stored[int(name.removeprefix("part=p").removesuffix(self._WHOLE))]
+                if name.endswith(self._WHOLE):
+                    parts.clear()
+                parts.append((version, name))
+        return dict(stored)
+
+    @staticmethod
+    def _paths(stored: dict[int, list[tuple[Version, str]]], partitions: Iterable[int]) -> list[str]:
+        return [f"{version.path}/{name}" for partition in partitions for version, name in stored[partition]]
+
+
+class KeyedTable(MergingTable):
+    """A table with one row per key, in which a newer row replaces an older one."""
+
+    HASH_PARTITIONS = 8
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        partition: Column | None = None,
+        merge_after: int = MERGE_AFTER,
+    ):
+        """The `partition` must follow from the keys. By default it is their hash."""
+        self.keys = list(keys)
+        if partition is None:
+            partition = F.pmod(F.xxhash64(*keys), F.lit(self.HASH_PARTITIONS))
+        super().__init__(spark, path, schema, partition, self._newest, merge_after)
+
+    def rows_for(self, changes: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in `changes`. Other rows are dropped before they are folded."""
+        keys = changes.select(self.keys)
+        return self.read([] if self.is_new() else self.touched_by(keys), matching=keys)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self.columns), "version").alias("row")

@@ -1,6 +1,7 @@
 """Message topics: a Kafka topic, or a folder that stands in where there is no broker.
 
-Both hand out messages as `msg_offset`, `broker_ts` and `payload`, so every job runs on either.
+Both hand out messages as `msg_offset`, `broker_ts` and `payload`, so every job runs on either. A topic with
+partitions adds `msg_partition`, and its offsets count within each.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright import schemas
+from tickwright.functions.numeric import ColumnOrName, as_column
 from tickwright.sources.folders import Folder
+from tickwright.sources.messages import with_partition
 from tickwright.sources.stores import AppendTable
 from tickwright.sources.tables import empty_table
 
@@ -24,8 +27,6 @@ DEFAULT_TOPIC = "stock-data"
 
 LATEST, EARLIEST = "latest", "earliest"
 
-MAX_KAFKA_PARTITIONS = 2**16
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -70,6 +71,7 @@ class FolderTopic:
     """A topic kept as Parquet files. The messages of one `publish` call arrive together."""
 
     path: str
+    schema: str = schemas.MESSAGES
 
     def subscribe(self, spark: SparkSession, bookmark: str, starting_offsets: str = LATEST) -> DataFrame:
         """The arriving messages.
@@ -80,22 +82,24 @@ class FolderTopic:
         if starting_offsets not in (LATEST, EARLIEST):
             raise ValueError(f"A folder topic starts at {LATEST} or {EARLIEST}, not {starting_offsets!r}")
         if not Folder(spark, self.path).exists():
-            self.publish(empty_table(spark, schemas.MESSAGES))
-        stream = spark.readStream.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True)
+            self.publish(empty_table(spark, self.schema))
+        stream = spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
         if starting_offsets == EARLIEST:
             return stream
-        newest = self.retained(spark).agg(F.max("msg_offset").alias("skip_through"))
+        newest = with_partition(self.retained(spark)).groupBy("msg_partition").agg(F.max("msg_offset").alias("last"))
         Folder(spark, bookmark).publish(newest.write.json)
-        (skip_through,) = spark.read.schema(newest.schema).json(bookmark).first()
-        return stream if skip_through is None else stream.where(F.col("msg_offset") > skip_through)
+        partition = F.col("msg_partition") if "msg_partition" in stream.columns else F.lit(0)
+        for number, last in spark.read.schema(newest.schema).json(bookmark).collect():
+            stream = stream.where((partition != number) | (F.col("msg_offset") > last))
+        return stream
 
     def retained(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        return AppendTable(spark, self.path, schemas.MESSAGES).read()
+        return AppendTable(spark, self.path, self.schema).read()
 
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
         """Add messages under their own offsets, unless this `tag` was published before."""
-        AppendTable(messages.sparkSession, self.path, schemas.MESSAGES).append(messages, tag)
+        AppendTable(messages.sparkSession, self.path, self.schema).append(messages, tag)
 
 
 Topic = KafkaTopic | FolderTopic
@@ -111,11 +115,9 @@ def open_topic(address: str) -> Topic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Connector rows as messages, whose offset is unique in the topic and rises within a partition."""
+    """Connector rows as messages, at the partition and offset under which the broker knows them."""
     return records.selectExpr(
-        f"offset * {MAX_KAFKA_PARTITIONS} + partition AS msg_offset",
-        "timestamp AS broker_ts",
-        "value AS payload",
+        "int(partition) AS msg_partition", "offset AS msg_offset", "timestamp AS broker_ts", "value AS payload"
     )
 
 
@@ -125,13 +127,13 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.sortWithinPartitions("msg_offset").selectExpr(*key, "payload AS value")
 
 
-def offset_ranges(messages: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Split retained messages into `count` consecutive ranges of offsets that together hold them all."""
-    first, last = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+def offset_ranges(messages: DataFrame, count: int, position: ColumnOrName = "msg_offset") -> Iterator[DataFrame]:
+    """Split retained messages into `count` consecutive ranges of offsets, or of another integer `position`."""
+    first, last = messages.agg(F.min(position), F.max(position)).first()
     if first is None:
         yield messages
         return
     bounds = [first + (last + 1 - first) * step // count for step in range(count + 1)]
     for start, end in pairwise(bounds):
         if start < end:
-            yield messages.where(F.col("msg_offset").between(start, end - 1))
+            yield messages.where(as_column(position).between(start, end - 1))

@@ -1,13 +1,16 @@
 """What all streaming jobs share: their folder, their checkpoint and batches that may run twice."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwright.functions.numeric import ColumnOrName
+from tickwright.plans import sizing
 from tickwright.plans.scratch import scratch_folder, scratch_scope
+from tickwright.sources.tables import batch_bytes
 from tickwright.sources.topics import EARLIEST, LATEST, FolderTopic, Topic, offset_ranges
 
 BATCH_INTERVAL = "3 seconds"
@@ -83,24 +86,17 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch in the executors' cache while it is used more than once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
-def replay(messages: DataFrame, consume: Callable[[DataFrame], None], deliveries: int = 2) -> None:
-    """Feed retained messages to a job in offset order, as a broker would.
+def replay(messages: DataFrame, consume: Callable[[DataFrame], None], position: ColumnOrName = "msg_offset") -> None:
+    """Feed retained messages to a job in order of `position`, as a broker would.
 
-    The messages reach a scratch topic in several deliveries. After each, `consume` gets the topic as a
-    stream and has to work it off, so the job stops and resumes from its checkpoint in between.
+    The messages reach a scratch topic in deliveries that the cluster can hold, two at least. After each,
+    `consume` gets the topic as a stream and has to work it off, so the job stops and resumes from its checkpoint
+    in between.
     """
     spark = messages.sparkSession
     folder = scratch_folder(spark, "replay")
-    topic = FolderTopic(f"{folder}/topic")
-    for delivery in offset_ranges(messages, deliveries):
+    topic = FolderTopic(f"{folder}/topic", messages.schema.toNullable().toDDL())
+    deliveries = max(2, ceil((sizing.source_bytes(messages) or 0) / batch_bytes(spark)))
+    for delivery in offset_ranges(messages, deliveries, position):
         topic.publish(delivery)
         consume(topic.subscribe(spark, f"{folder}/bookmark", EARLIEST))

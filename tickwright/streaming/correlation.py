@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.numeric import rounded
-from tickwright.functions.times import MICROS
+from tickwright.functions.times import HOUR, period
 from tickwright.operators.buckets import BUCKET_SECONDS
 from tickwright.operators.correlation import MIN_BUCKETS, MIN_RANGE
 from tickwright.operators.pairs import PAIR, aligned
+from tickwright.operators.ticks import symbols
 from tickwright.plans.scratch import materialize
-from tickwright.sources.stores import KeyedTable, ReplacedTable
-from tickwright.streaming.base import StreamJob, cached
+from tickwright.sources.stores import KeyedTable
+from tickwright.streaming.base import StreamJob
 from tickwright.streaming.windows import BucketPrices
 
-BLOCK_BUCKETS = 720
-
 # What is kept of the matched prices `x` and `y` of one pair in one block of buckets.
 _BLOCK_MOMENTS = {
     "mean_x": "avg(x)",
@@ -33,45 +32,38 @@ class PairCorrelation(StreamJob):
     """Publishes the correlation of the bucket prices of fixed pairs of stocks after every batch.
 
     A late tick revises a bucket's price, which a running sum could not take back. So each pair keeps its
-    moments per block of buckets, and a batch recomputes only the blocks that it touches.
+    moments per hour of buckets, a `block`. A batch recomputes only the blocks that it touches, and combines the
+    blocks of only the pairs that it changes.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, pairs: DataFrame, seconds: int = BUCKET_SECONDS):
         super().__init__(spark, folder)
         self._pairs = materialize(pairs)
         self._buckets = BucketPrices(spark, f"{folder}/pair_state", seconds)
         pair = "stock_a string, stock_b string"
-        moments = ", ".join(f"{name} double" for name in _BLOCK_MOMENTS)
-        self._blocks = KeyedTable(
-            spark, f"{folder}/pair_state/blocks", f"{pair}, block bigint, n bigint, {moments}", [*PAIR, "block"]
-        )
-        self._result = ReplacedTable(spark, f"{folder}/pairs", f"{pair}, rows_used bigint, correlation double")
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        return self._buckets.transform(source)
+        schema = f"{pair}, block bigint, n bigint, " + ", ".join(f"{name} double" for name in _BLOCK_MOMENTS)
+        day = F.expr("block div 24")
+        self._blocks = KeyedTable(spark, f"{folder}/pair_state/blocks", schema, [*PAIR, "block"], day)
+        self._result = KeyedTable(spark, f"{folder}/pairs", f"{pair}, rows_used bigint, correlation double", PAIR)
 
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
-        block_us = self._buckets.seconds * MICROS * BLOCK_BUCKETS
-        block = F.expr(f"start_us div {block_us}")
-        with cached(batch):
-            self._buckets.write_batch(batch, tag)
-            (touched,) = batch.agg(F.collect_set(block)).first()
-        if touched:
-            # The plain bound lets the scan skip old files.
-            recent = self._buckets.table.read().where(f"start_us > {(min(touched) - 1) * block_us}")
-            prices = self._buckets.as_buckets(recent.where(block.isin(touched)))
-            self._blocks.upsert(_block_moments(aligned(self._pairs, prices, "avg_price")), tag)
-            self._result.replace(_combined(self._blocks.read()), tag)
-        return True
+        if self._result.has(tag):
+            return False
+        table, arrived = self._buckets.table, materialize(self._buckets.windows(batch))
+        table.add(arrived, tag)
+        members = self._pairs.withColumn("stock", F.explode(F.array(*PAIR)))
+        changed = materialize(members.join(symbols(arrived), "stock", "left_semi").select(*PAIR).distinct())
+        prices = self._buckets.as_buckets(table.read(table.touched_by(arrived)))
+        self._blocks.add(_block_moments(aligned(changed, prices, "avg_price"), self._buckets.seconds), tag)
+        return self._result.add(_combined(self._blocks.read(matching=changed)), tag)
 
     def read(self) -> DataFrame:
         return self._result.read()
 
 
-def _block_moments(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*PAIR, F.expr(f"time_bucket div {BLOCK_BUCKETS}").alias("block")).agg(
+def _block_moments(matches: DataFrame, bucket_seconds: int) -> DataFrame:
+    block = period(F.timestamp_seconds(F.col("time_bucket") * bucket_seconds), HOUR)
+    return matches.groupBy(*PAIR, block.alias("block")).agg(
         F.count("*").alias("n"), *(F.expr(f"{formula} AS {name}") for name, formula in _BLOCK_MOMENTS.items())
     )
 

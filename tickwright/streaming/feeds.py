@@ -3,43 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.order import ARRIVAL_ORDER
+from tickwright.functions.order import arrival_order
 from tickwright.functions.signals import WITHIN_BANDS
+from tickwright.functions.times import HOUR, period
 from tickwright.operators import summaries
 from tickwright.operators.alerts import arrival_alerts
 from tickwright.operators.bands import price_with_bands
 from tickwright.plans.scratch import materialize
-from tickwright.sources.messages import encode_ticks
-from tickwright.sources.stores import AppendTable, KeyedTable
+from tickwright.sources.messages import encode_ticks, with_partition
+from tickwright.sources.results import ReportReader
+from tickwright.sources.stores import AppendTable, KeyedTable, MergingTable
 from tickwright.sources.topics import Topic
-from tickwright.streaming.base import StreamJob, cached
+from tickwright.streaming.base import DEFAULT_SESSION, StreamJob
 
 
-class Alerts(StreamJob):
-    """Appends an alert for each new high, new low and anomaly. Batches must come in offset order.
+class AlertFeed:
+    """One stored feed of new highs and lows, anomalies, and breakouts from the newest report under the folder.
 
-    The state, a summary per stock, is a table rather than grouped streaming state, which would send all
-    of a hot stock's ticks through one task.
+    Records and anomalies start afresh in each `session`. Without a report, the other alerts go on. The state, a
+    summary per session and stock, is a table rather than grouped streaming state, which would send all of a hot
+    stock's ticks through one task.
     """
 
+    _KEYS = ("session", "stock")
+
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = "msg_offset bigint, alert string, stock string, price double"
-        self._feed = AppendTable(spark, f"{folder}/alerts", schema)
-        self._seen = KeyedTable(spark, f"{folder}/alert_state", summaries.SCHEMA, ["stock"])
+        schema = "session string, msg_partition int, msg_offset bigint, alert string, stock string, price double"
+        self.alerts = AppendTable(spark, f"{folder}/alerts", schema)
+        self.state = KeyedTable(spark, f"{folder}/alert_state", f"session string, {summaries.SCHEMA}", self._KEYS)
+        self._reports = ReportReader(spark, f"{folder}/report")
 
-    def write_batch(self, batch: DataFrame, tag: str) -> bool:
+    def add(self, ticks: DataFrame, tag: str) -> bool:
+        """Raise the alerts of ticks that arrived after all earlier ones. Returns False if this tag was just added."""
         # The state is written last: until it holds the tag, a second attempt starts from the same place.
-        if self._seen.has(tag):
+        if self.state.has(tag):
             return False
-        earlier = self._seen.read()
-        with cached(batch):
-            self._feed.append(arrival_alerts(batch, earlier).withColumnRenamed("seq", "msg_offset"), tag)
-            arrived = summaries.summarize(batch, order=ARRIVAL_ORDER)
-            return self._seen.upsert(summaries.continued(earlier, arrived), tag)
+        ticks = materialize(ticks)
+        earlier, report = materialize(self.state.rows_for(ticks)), self._reports.read()
+        bands = report.section("bollinger") if self._reports.version else None
+        raised = with_partition(arrival_alerts(ticks, earlier, bands, self._KEYS))
+        self.alerts.append(raised.withColumnRenamed("seq", "msg_offset"), tag)
+        arrived = summaries.summarize(ticks, self._KEYS, arrival_order(ticks))
+        return self.state.add(summaries.continued(earlier, arrived, self._KEYS), tag)
+
+
+class Alerts(StreamJob):
+    """Keeps the `AlertFeed` of a tick stream, whose batches must come in order of arrival."""
+
+    def __init__(self, spark: SparkSession, folder: str, session: str = DEFAULT_SESSION):
+        super().__init__(spark, folder, session)
+        self._feed, self._session = AlertFeed(spark, folder), session
+
+    def write_batch(self, batch: DataFrame, tag: str) -> bool:
+        return self._feed.add(batch.withColumn("session", F.lit(self._session)), tag)
 
     def read(self) -> DataFrame:
-        return self._feed.read()
+        return self._feed.alerts.read()
 
 
 class BandBreakouts(StreamJob):
@@ -64,33 +83,24 @@ class BandBreakouts(StreamJob):
 class Dedupe(StreamJob):
     """Appends each distinct tick once, however much later its copies come.
 
-    `dropDuplicates` would shuffle every copy to the same task. An aggregate folds them together first,
-    and a tick is new if the first and the last batch that it was seen in are the same.
+    Spark keeps no state for this. A batch is folded to its distinct ticks and held against the stored ones of
+    the hours that it touches.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
-        """`max_lateness`, such as "2 days", bounds the state at the price of dropping later ticks."""
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._max_lateness = max_lateness
-        self._ticks = AppendTable(spark, f"{folder}/distinct_ticks", "stock string, ts timestamp, price double")
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        if self._max_lateness:
-            source = source.withWatermark("ts", self._max_lateness)
-        return (
-            source.withColumn("batch_time", F.current_timestamp())
-            .groupBy("stock", "ts", "price")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
+        schema = "stock string, ts timestamp, price double"
+        self.table = MergingTable(spark, f"{folder}/distinct_ticks", schema, period("ts", HOUR))
 
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
-        return self._ticks.append(batch, tag)
+        if self.table.has(tag):
+            return False
+        arrived = materialize(batch.select(self.table.columns).distinct())
+        known = self.table.read(self.table.touched_by(arrived), matching=arrived)
+        return self.table.add(arrived.join(known, self.table.columns, "left_anti"), tag)
 
     def read(self) -> DataFrame:
-        return self._ticks.read()
+        return self.table.read()
 
 
 class Relay(StreamJob):

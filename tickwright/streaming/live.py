@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwright import schemas
-from tickwright.functions.order import ARRIVAL_ORDER
+from tickwright.functions.order import arrival_order
 from tickwright.operators.live import live_stats
-from tickwright.sources.history import append_history, archive_rows, read_live_history
+from tickwright.plans.scratch import cached
+from tickwright.sources.history import append_history, archive_rows, read_history
 from tickwright.sources.messages import accepted_ticks, decode_ticks, parse_messages, rejected_messages
 from tickwright.sources.results import read_snapshot, write_snapshot
 from tickwright.sources.stores import AppendTable, Versions
 from tickwright.sources.topics import LATEST, Topic
-from tickwright.streaming.base import BATCH_INTERVAL, DEFAULT_SESSION, StreamJob, await_all, cached
+from tickwright.streaming.base import BATCH_INTERVAL, DEFAULT_SESSION, StreamJob, await_all
 
 SNAPSHOTS_KEPT = 40
 
@@ -40,7 +41,7 @@ class Archive(StreamJob):
         return True
 
     def read(self) -> DataFrame:
-        return read_live_history(self.spark, self.path)
+        return read_history(self.spark, self.path, "msg_partition")
 
 
 class Snapshot(StreamJob):
@@ -57,7 +58,7 @@ class Snapshot(StreamJob):
         self._versions = Versions(spark, self.path, keep=SNAPSHOTS_KEPT)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return live_stats(source, order=ARRIVAL_ORDER)
+        return live_stats(source, order=arrival_order(source))
 
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
         return write_snapshot(batch, self._versions, tag)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions import moments
-from tickwright.functions.order import ARRIVAL_ORDER
+from tickwright.functions.order import arrival_order
 from tickwright.operators import summaries
 from tickwright.operators.forecast import line_moments, with_forecast
 from tickwright.operators.ticks import recent_ticks
 from tickwright.operators.trend import with_trend
+from tickwright.plans.scratch import cached
 from tickwright.sources.messages import decode_ticks
 from tickwright.sources.stores import AppendTable, KeyedTable
-from tickwright.streaming.base import StreamJob, cached
+from tickwright.streaming.base import StreamJob
 
 
 class Tracker(StreamJob):
@@ -25,13 +26,13 @@ class Tracker(StreamJob):
 
     @abstractmethod
     def advance(self, earlier: DataFrame, ticks: DataFrame) -> DataFrame:
-        """The new rows of the stocks in `ticks`, given the `stock` and `state` of all earlier rows."""
+        """The new rows of the stocks in `ticks`, given the `stock` and `state` of their earlier rows."""
 
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
         if self._table.has(tag):
             return False
         with cached(batch):
-            return self._table.upsert(self.advance(self._table.read().select("stock", "state"), batch), tag)
+            return self._table.add(self.advance(self._table.rows_for(batch).select("stock", "state"), batch), tag)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("state")
@@ -48,9 +49,8 @@ class RecentTrend(Tracker):
         super().__init__(spark, folder, "trends", schema)
 
     def advance(self, earlier: DataFrame, ticks: DataFrame) -> DataFrame:
-        arrived = recent_ticks(ticks)
-        kept = earlier.join(arrived, "stock", "left_semi").select("stock", F.inline("state"))
-        recent = recent_ticks(arrived.select("stock", F.inline("recent")).unionByName(kept))
+        kept = earlier.select("stock", F.inline("state"))
+        recent = recent_ticks(ticks.select(kept.columns).unionByName(kept))
         newest = F.expr("element_at(recent, -1).price")
         return with_trend(recent).withColumn("last_price", newest).withColumnRenamed("recent", "state")
 
@@ -66,7 +66,7 @@ class Forecast(Tracker):
         super().__init__(spark, folder, "forecasts", schema)
 
     def advance(self, earlier: DataFrame, ticks: DataFrame) -> DataFrame:
-        both = line_moments(ticks, order=ARRIVAL_ORDER).join(earlier, "stock", "left")
+        both = line_moments(ticks, order=arrival_order(ticks)).join(earlier, "stock", "left")
         lines = both.select("stock", moments.merged("state", "line", line=True).alias("line"))
         return with_forecast(lines, horizon=1).withColumnRenamed("line", "state")
 
@@ -91,18 +91,18 @@ class SeededStatistics(StreamJob):
         if self._table.is_new():
             newest = F.unix_micros(F.max("ts")).alias("newest_us")
             self._seed.append(summaries.summarize(ticks, extra=[newest]), "seed")
-            self._table.upsert(self._seed.read().withColumn("change_kind", F.lit("UNCHANGED")), "seed")
+            self._table.add(self._seed.read().withColumn("change_kind", F.lit("UNCHANGED")), "seed")
 
     def transform(self, source: DataFrame) -> DataFrame:
         (newest_us,) = self._seed.read().agg(F.max("newest_us")).first()
         if newest_us is not None:
             source = source.where(f"broker_ts > timestamp_micros({newest_us})")
-        return summaries.summarize(decode_ticks(source), order=ARRIVAL_ORDER)
+        return summaries.summarize(decode_ticks(source), order=arrival_order(source))
 
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
         merged = summaries.continued(self._seed.read(), batch.withColumn("streamed", F.col("moments.n")))
         kind = F.expr("if(moments.n > streamed, 'UPDATED', 'INSERTED')")
-        return self._table.upsert(merged.withColumn("change_kind", kind), tag)
+        return self._table.add(merged.withColumn("change_kind", kind), tag)
 
     def read(self) -> DataFrame:
         figures = ("total_ticks", "avg_price", "volatility", "min_price", "max_price", "current_price")

@@ -1,7 +1,7 @@
 """Jobs that summarise a tick stream over windows of event time.
 
-By default there is no watermark: a tick corrects its windows however late it is, and the state grows
-with the number of windows, so use the RocksDB state store. Only changed windows are written.
+There is no watermark: a tick corrects its windows however late it is. Spark keeps no state for that. Each batch
+is summarised on its own and merged into the stored table, in just the hours that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tickwright.functions import moments
 from tickwright.functions.numeric import rounded
-from tickwright.functions.times import MICROS, MINUTE
+from tickwright.functions.times import HOUR, MICROS, MINUTE, period
 from tickwright.operators.buckets import BUCKET_SECONDS
-from tickwright.sources.stores import KeyedTable
+from tickwright.sources.stores import MergingTable
 from tickwright.streaming.base import StreamJob
 
 _WINDOW_SCHEMA = f"""
@@ -23,23 +23,19 @@ _WINDOW_SCHEMA = f"""
 class WindowedJob(StreamJob):
     """Keeps a table of each stock's moments and extremes in windows of `seconds`, one every `slide`."""
 
-    output_mode = "update"
-
-    def __init__(
-        self, spark: SparkSession, folder: str, name: str, seconds: int, slide: int, max_lateness: str | None
-    ):
-        """`max_lateness`, such as "2 days", bounds the state at the price of dropping later ticks."""
+    def __init__(self, spark: SparkSession, folder: str, name: str, seconds: int, slide: int):
         super().__init__(spark, folder)
         self.seconds = seconds
-        self.table = KeyedTable(spark, f"{folder}/{name}", _WINDOW_SCHEMA, ["stock", "start_us"])
+        hour = period(F.timestamp_micros("start_us"), HOUR)
+        self.table = MergingTable(spark, f"{folder}/{name}", _WINDOW_SCHEMA, hour, _merged_windows)
         self._slide = slide
-        self._max_lateness = max_lateness
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        if self._max_lateness:
-            source = source.withWatermark("ts", self._max_lateness)
+    def windows(self, ticks: DataFrame) -> DataFrame:
+        """What these ticks add to the table."""
+        window = F.window("ts", f"{self.seconds} seconds", f"{self._slide} seconds")
         return (
-            source.groupBy("stock", F.window("ts", f"{self.seconds} seconds", f"{self._slide} seconds"))
+            ticks.withColumn("window", window)
+            .groupBy("stock", F.unix_micros("window.start").alias("start_us"))
             .agg(
                 moments.of("price").alias("moments"),
                 F.min("price").alias("low"),
@@ -47,21 +43,25 @@ class WindowedJob(StreamJob):
                 F.unix_micros(F.min("ts")).alias("first_us"),
                 F.unix_micros(F.max("ts")).alias("last_us"),
             )
-            .withColumn("start_us", F.unix_micros("window.start"))
-            .drop("window")
         )
 
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
-        return self.table.upsert(batch, tag)
+        return self.table.add(self.windows(batch), tag)
+
+
+def _merged_windows(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("stock", "start_us").agg(
+        moments.pooled("moments").alias("moments"),
+        *(F.min(name).alias(name) for name in ("low", "first_us")),
+        *(F.max(name).alias(name) for name in ("high", "last_us")),
+    )
 
 
 class BucketPrices(WindowedJob):
     """The count and the unrounded mean, least and greatest price per stock and time bucket."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, seconds: int = BUCKET_SECONDS, max_lateness: str | None = None
-    ):
-        super().__init__(spark, folder, "buckets", seconds, seconds, max_lateness)
+    def __init__(self, spark: SparkSession, folder: str, seconds: int = BUCKET_SECONDS):
+        super().__init__(spark, folder, "buckets", seconds, seconds)
 
     def read(self) -> DataFrame:
         return self.as_buckets(self.table.read())
@@ -81,15 +81,8 @@ class BucketPrices(WindowedJob):
 class SlidingStats(WindowedJob):
     """The rounded mean, volatility and extremes per stock over overlapping spans."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        seconds: int = 15 * MINUTE,
-        slide: int = 5 * MINUTE,
-        max_lateness: str | None = None,
-    ):
-        super().__init__(spark, folder, "spans", seconds, slide, max_lateness)
+    def __init__(self, spark: SparkSession, folder: str, seconds: int = 15 * MINUTE, slide: int = 5 * MINUTE):
+        super().__init__(spark, folder, "spans", seconds, slide)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -110,10 +103,8 @@ class ActivitySpells(WindowedJob):
     joining up neighbouring windows, and a late tick that bridges two spells changes only its own.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, gap: int = 30 * MINUTE, max_lateness: str | None = None
-    ):
-        super().__init__(spark, folder, "activity", gap, gap, max_lateness)
+    def __init__(self, spark: SparkSession, folder: str, gap: int = 30 * MINUTE):
+        super().__init__(spark, folder, "activity", gap, gap)
 
     def read(self) -> DataFrame:
         in_time = Window.partitionBy("stock").orderBy("start_us")
