@@ -47,7 +47,8 @@ def test_fertility_is_what_the_tokenizers_give(spark, pieces):
     text = "the cat saw the 𓀀 and the cat ran"
     processor = sentencepiece.SentencePieceProcessor(model_proto=pieces.content)
     ranks = Vocabulary.load("byte_bpe_50k.tiktoken")
-    for vocabulary, tokens in (pieces, processor.encode(text)), (ranks, byte_pair_encoding(ranks.content).encode(f" {text}")):
+    encoded = {pieces: processor.encode(text), ranks: byte_pair_encoding(ranks.content).encode(f" {text}")}
+    for vocabulary, tokens in encoded.items():
         size = len(tokens)
         entropy = -sum(n / size * math.log2(n / size) for n in Counter(tokens).values()) / math.log2(size)
         wanted = (size, len(text.replace(" ", "")) / size, 4 / size, pytest.approx(entropy), "LATIN")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, prose, read_frame
-from tests.support import settings, to_pandas, tuples
+from tests.support import settings, to_pandas
 from tickwright.llm import mixing, queries
 
 

@@ -71,8 +71,8 @@ def test_perplexities_and_thresholds_equal_the_textbook(spark, order, min_count)
     model = perplexity.train_kneser_ney(documents(spark, enumerate([*trusted, None, ""])), order, min_count)
     judged = tuples(perplexity.judge_perplexity(documents(spark, rows), model, 0.75), "doc_id", "perplexity", "kept")
     assert judged == [
-        (doc_id, pytest.approx(textbook.perplexity(text)), doc_id != 2) if (text or "").split() else (doc_id, None, False)
-        for doc_id, text, _ in rows
+        (no, pytest.approx(textbook.perplexity(text)), no != 2) if (text or "").split() else (no, None, False)
+        for no, text, _ in rows
     ]
 
 

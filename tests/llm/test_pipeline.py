@@ -11,6 +11,7 @@ PASSAGE = prose(900, 55)
 LONG = prose(901, 60_000)
 
 CLEAN = {no: prose(no, 30) for no in range(60)}
+LABELS = [(no, no // 100) for no in (*range(30), *range(100, 110))]
 ROWS = [
     *((no, text, "xx", f"source{no % 3}") for no, text in CLEAN.items()),
     *((no, f"{prose(no, 30)} grobnak", "xx", "source0") for no in range(100, 120)),
@@ -24,7 +25,7 @@ ROWS = [
 def corpus(spark, folder, rows):
     tables = {
         "documents": documents(spark, rows),
-        "labels": table(spark, "doc_id bigint, toxic bigint", [(no, no // 100) for no in (*range(30), *range(100, 110))]),
+        "labels": table(spark, "doc_id bigint, toxic bigint", LABELS),
         "benchmark": table(spark, "item_id bigint, text string", [(1, QUESTION)]),
     }
     for name, content in tables.items():

@@ -55,7 +55,7 @@ def test_templates_generalise_merge_and_reject(spark):
     rules = [Rule("allow", "c.com", "/"), Rule("block", "c.com", "/")]
     judged = filter_urls(pages_of(spark, rows), rules, TreeSettings(depth=2)).where("page_id > 0")
     assert tuples(judged, "page_id", "template", "verdict", "purity") == [
-        (no, template, verdict, pytest.approx(purity)) for no, (template, verdict, purity) in enumerate(wanted.values(), 1)
+        (no, *outcome, pytest.approx(purity)) for no, (*outcome, purity) in enumerate(wanted.values(), 1)
     ]
 
 

@@ -4,6 +4,9 @@ An item that may have k edits is split into k + 1 pieces, of which at least one
 Aho-Corasick pass finds the pieces, and the bit-parallel algorithm of Myers (1999) measures the edit distance
 around each hit. Texts and items are compared in lower case, with every run of characters other than letters
 and digits as one blank.
+
+Pieces are about `1 / error_rate` characters long. With many thousands of items, short pieces are hit by chance
+almost everywhere, so lower the rate for a large benchmark.
 """
 
 import math
@@ -156,7 +159,7 @@ def substring_distance(pattern: str, text: str) -> int:
     """The least edit distance between a non-empty pattern and any substring of the text.
 
     One column of the distance table is held as the bits at which it rises and falls. Python's integers have
-    no width, so a pattern of any length is one machine of bits.
+    no width, so a pattern of any length needs no blocks.
     """
     places: dict[str, int] = defaultdict(int)
     for place, character in enumerate(pattern):

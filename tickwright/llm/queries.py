@@ -111,7 +111,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures and verdict, under a vocabulary with byte fallback."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return fertility.judge_quality(docs, Vocabulary.load("piece_bpe_32k.model"))
+    judged = fertility.judge_quality(docs, Vocabulary.load("piece_bpe_32k.model"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *judged.drop(*first).columns)
 
 
 def _fold(folds: int) -> Column:

@@ -72,9 +72,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> Da
     goes too. Documents without a span stay as they are, null and empty texts included.
     """
     text, spans = F.col("text"), F.col("spans")
-    widened = F.transform(
-        spans, lambda span: F.struct(_edge(text, span.start, -1).alias("start"), _edge(text, span.stop, 1).alias("stop"))
-    )
+    widened = F.transform(spans, lambda span: F.struct(_edge(text, span.start, -1), _edge(text, span.stop, 1)))
+    widened = widened.cast(_SPANS)
     first = F.get(widened, 0)
     is_all = (first.start == 0) & (first.stop == F.octet_length(text))
     left = F.when(F.size(spans) == 0, text.cast("string")).otherwise(_without(text, widened))

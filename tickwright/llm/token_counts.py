@@ -33,7 +33,7 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     file, and a row with a null, have no documents. A file listed twice is read once.
     """
     width = np.dtype(dtype).itemsize
-    sizes = files.groupBy("file").agg(F.expr(f"max(n_bytes) DIV {width} AS size")).where("file IS NOT NULL AND size > 0")
+    sizes = files.groupBy("file").agg(F.expr(f"max(n_bytes) DIV {width} AS size")).dropna().where("size > 0")
     blocks = sizes.selectExpr("file", "size", f"explode(sequence(0L, size - 1, {block_tokens}L)) AS start")
     blocks = blocks.repartition(sizing.shuffle_partitions(files.sparkSession), "file", "start")
 

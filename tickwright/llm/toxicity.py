@@ -138,9 +138,11 @@ class _Examples:
 def _sample_features(texts: DataFrame, pool: DataFrame, max_examples: int, max_bytes: int) -> _Examples:
     ids = pool.select("doc_id", F.xxhash64("doc_id").alias("draw")).dropna().distinct()
     drawn = F.broadcast(ids.orderBy("draw").limit(max_examples))
-    sample = texts.join(drawn, "doc_id").select("draw", F.octet_length("text").alias("bytes"), "text")
+    sample = texts.join(drawn, "doc_id").select("draw", F.zeroifnull(F.octet_length("text")).alias("bytes"), "text")
+    # One giant text would otherwise crowd out all the examples drawn after it.
+    sample = sample.where(F.col("bytes") <= max_bytes // 16)
     sample = materialize(map_each_text(sample, lambda text: (_features(text),), "features array<int>"))
-    sizes = sample.groupBy("draw").agg(F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")).toArrow().sort_by("draw")
+    sizes = sample.groupBy("draw").agg(F.sum("bytes").alias("bytes")).toArrow().sort_by("draw")
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) <= max_bytes]
     sample = sample.where(F.col("draw") <= int(fitting[-1])) if len(fitting) else sample.limit(0)
     distinct = sample.groupBy("features").agg(F.min("draw").alias("draw")).toArrow().sort_by("draw")
