@@ -1,14 +1,18 @@
 """From raw documents to a training mix: drop toxic texts, near duplicates, repeated passages and benchmark leaks.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus tables.
+Run it as `python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm import decontamination, mixing, repeats, simhash, toxicity
 from tickwright.llm.queries import read_corpus_table, standard_mix, toxicity_model
 from tickwright.llm.steps import release, settle
+from tickwright.session import build_session
 
 # Passages of more than 50 words should go, and prose takes at least five bytes a word with its blank.
 PASSAGE_BYTES = 250
@@ -56,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*stored)
         docs, stored = result.rows, [result]
     return docs
+
+
+def main() -> None:
+    """Write the mix as Parquet, with a folder for each shard."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    mix = run(build_session("corpus pipeline"), args.data)
+    mix.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
