@@ -27,6 +27,8 @@ LOW_OVERHEAD = {
 def spark() -> Iterator[SparkSession]:
     """A local session in a time zone far from UTC, so that any dependence on it shows."""
     builder = SparkSession.builder.master("local[*]").config("spark.sql.shuffle.partitions", "8")
+    # A join without keys then fails wherever it runs, also inside a job or before a scratch table.
+    builder = builder.config("spark.sql.crossJoin.enabled", "false")
     session = builder.config("spark.sql.session.timeZone", "Pacific/Auckland").config(map=LOW_OVERHEAD).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session

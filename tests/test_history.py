@@ -58,8 +58,8 @@ def test_a_damaged_file_reads_alike_under_any_subfolder(spark, tmp_path, subfold
     append_history(ticks_at(spark, [("LIVE", 15, 0)], first_seq=123), str(tmp_path / "source"), "first")
     header, whole = max((part.read_text() for part in tmp_path.rglob("*.csv")), key=len).splitlines()
     damaged = ['"TORN,1', "A,nan,1", whole.replace("15.", "16."), whole + whole, whole[:-1], whole.rsplit(",", 2)[0]]
-    (tmp_path / "history" / subfolder).mkdir(parents=True)
-    (tmp_path / "history" / subfolder / "a.csv").write_text("\n".join([damaged[0], whole, header, "OLD,1,2", *damaged[1:]]))
+    (place := tmp_path / "history" / subfolder).mkdir(parents=True)
+    (place / "a.csv").write_text("\n".join([damaged[0], whole, header, "OLD,1,2", *damaged[1:]]))
 
     quarantine = ReplacedTable(spark, str(tmp_path / "rejects"), schemas.REJECTED_LINES)
     ticks = load_history(spark, str(tmp_path / "history"), quarantine)

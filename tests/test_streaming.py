@@ -1,4 +1,7 @@
-"""Streaming jobs give the batch answer, wherever their batches end and whenever they crash."""
+"""Streaming jobs give the batch answer, wherever their batches end and whenever they crash.
+
+The unreadable messages here are made up for the tests.
+"""
 
 from pathlib import Path
 
@@ -230,8 +233,10 @@ def test_the_last_price_to_reach_the_broker_wins_whichever_partition_is_longer(s
 
 
 def test_missed_ranges_are_replayed_once_even_after_an_interruption(spark, folder, monkeypatch):
-    rows = [(0, offset, offset, payload("A", offset)) for offset in range(6)] + [(1, 0, 5, payload("A", 9)), (1, 1, 6, b"?")]
-    topic, job = FolderTopic(f"{folder}/topic", schemas.PARTITIONED_MESSAGES), recovery.RecoverableLiveJob(spark, folder)
+    rows = [(0, offset, offset, payload("A", offset)) for offset in range(6)]
+    rows += [(1, 0, 5, payload("A", 9)), (1, 1, 6, b"?")]
+    topic = FolderTopic(f"{folder}/topic", schemas.PARTITIONED_MESSAGES)
+    job = recovery.RecoverableLiveJob(spark, folder)
     topic.publish(kafka_messages(spark, [rows[1], rows[4], rows[5]]))
     work_off(job, topic)
 
