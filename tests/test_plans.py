@@ -15,7 +15,7 @@ from tickwright.operators.correlation import correlate_stocks
 from tickwright.operators.ticks import busiest_stocks
 from tickwright.plans import measures
 from tickwright.plans.joins import fan_out_join, lookup_join
-from tickwright.plans.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
+from tickwright.plans.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder, store
 from tickwright.plans.series import Series
 from tickwright.sources.folders import Folder
 
@@ -146,3 +146,9 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+def test_a_scratch_table_can_be_discarded_before_its_scope_ends(spark):
+    stored = store(spark.range(3))
+    stored.folder.discard()
+    assert not stored.folder.exists()

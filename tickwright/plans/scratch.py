@@ -40,11 +40,15 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It goes with its `scratch_scope`, or else on exit."""
+    return _new_folder(spark, purpose).path
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> Folder:
     folder = Folder(spark, shared_folder(spark)) / f"tickwright-{purpose}-{uuid.uuid4().hex}"
     folder.create_temporary()
     if (made := _scope.get()) is not None:
         made.append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -65,7 +69,7 @@ def scratch_scope() -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Stored:
-    """A scratch table and where it lies."""
+    """A scratch table and where it lies. Discard the folder to free its space early."""
 
     rows: DataFrame
     folder: Folder
@@ -74,7 +78,7 @@ class Stored:
 def store(rows: DataFrame) -> Stored:
     """Write rows to a scratch table."""
     spark = rows.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "table")) / "rows"
+    folder = _new_folder(spark, "table") / "rows"
     rows.write.parquet(folder.path)
     return Stored(spark.read.schema(rows.schema).parquet(folder.path), folder)
 
