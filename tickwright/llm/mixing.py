@@ -101,9 +101,11 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
 
     # As the argument of a function, the words are found once for each document and not once for each piece.
     words = F.regexp_extract_all("text", F.lit(rf"{WORD}\s*"), 0)
-    cuts = whole.dropDuplicates(["row_key"]).select("others", F.inline(F.transform(F.array(words), cut)[0]))
+    cuts = whole.select("others", F.inline(F.transform(F.array(words), cut)[0]))
+    # One window deals the pieces to their shards, orders them, and drops those that a repeated row gave twice.
+    is_first = F.lag("position", default=-1).over(Window.partitionBy("shard").orderBy("position")) < F.col("position")
     own = [name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns if name not in places]
-    return cuts.select(*own, *places).repartition("shard").sortWithinPartitions("shard", "position")
+    return cuts.withColumn("is_first", is_first).where("is_first").select(*own, *places)
 
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], total: Fraction, max_epochs: int) -> list[Fraction]:
