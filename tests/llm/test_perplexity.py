@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpora import documents, read_frame
-from tests.support import table, to_pandas, tuples
-from tickwright.llm import perplexity, queries
+from tests.support import to_pandas, tuples
+from tickwright.llm import kneser_ney, perplexity, queries
 
 START, END = "<s> ", "</s> "
 
@@ -18,22 +18,21 @@ def babble(seed, words):
     return " ".join(random.Random(seed).choices(vocabulary, [1 / (no + 1) for no in range(150)], k=words))
 
 
-def grams(text, order):
-    tokens = [START] * (order - 1) + text.split() + [END]
-    return list(zip(*(tokens[start:] for start in range(order))))
+def trigrams(text):
+    tokens = [START, START, *text.split(), END]
+    return list(zip(tokens, tokens[1:], tokens[2:]))
 
 
 class Textbook:
-    def __init__(self, texts, order, min_count):
-        self.order, self.min_count = order, min_count
-        self.seen = Counter(gram[cut:] for text in texts for gram in grams(text, order) for cut in range(order))
+    def __init__(self, texts):
+        self.seen = Counter(gram[cut:] for text in texts for gram in trigrams(text) for cut in range(3))
         adjusted = Counter(gram[1:] for gram in self.seen if len(gram) > 1)
-        adjusted.update({gram: count for gram, count in self.seen.items() if len(gram) == order})
+        adjusted.update({gram: count for gram, count in self.seen.items() if len(gram) == 3})
         self.followers, counts_of_counts = defaultdict(dict), defaultdict(Counter)
         for gram, count in adjusted.items():
             self.followers[gram[:-1]][gram[-1]] = count
             counts_of_counts[len(gram)][count] += 1
-        self.discounts = {size: perplexity.discounts(counts) for size, counts in counts_of_counts.items()}
+        self.discounts = {size: kneser_ney.discounts(counts) for size, counts in counts_of_counts.items()}
 
     def probability(self, gram):
         if not gram:
@@ -43,54 +42,50 @@ class Textbook:
         own = {
             word: (count - self.discounts[len(gram)][min(count, 3) - 1]) / total
             for word, count in followers.items()
-            if not context or self.seen[*context, word] >= self.min_count
+            if not context or self.seen[*context, word] > 1
         }
         return own.get(gram[-1], 0) + (1 - sum(own.values())) * self.probability(gram[1:])
 
     def perplexity(self, text):
-        counts = Counter(grams(text, self.order))
+        counts = Counter(trigrams(text))
         return math.exp(-sum(n * math.log(self.probability(gram)) for gram, n in counts.items()) / counts.total())
 
 
 def test_discounts_follow_from_the_counts_of_counts():
-    assert perplexity.discounts({1: 100, 2: 50, 3: 30, 4: 20}) == pytest.approx((0.5, 1.1, 5 / 3))
-    assert perplexity.discounts({1: 100, 2: 50}) == perplexity.FALLBACK_DISCOUNTS
-    assert perplexity.discounts({1: 100, 2: 1, 3: 50, 4: 1}) == perplexity.FALLBACK_DISCOUNTS
+    assert kneser_ney.discounts({1: 100, 2: 50, 3: 30, 4: 20}) == pytest.approx((0.5, 1.1, 5 / 3))
+    assert kneser_ney.discounts({1: 100, 2: 50}) == kneser_ney.FALLBACK_DISCOUNTS
+    assert kneser_ney.discounts({1: 100, 2: 1, 3: 50, 4: 1}) == kneser_ney.FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(3, 2), (2, 1)])
-def test_perplexities_and_thresholds_equal_the_textbook(spark, order, min_count):
-    trusted = [babble(seed, 5 + seed) for seed in (*range(40), 0)]
-    textbook = Textbook(trusted, order, min_count)
+def test_perplexities_and_thresholds_equal_the_textbook(spark):
+    trusted = [babble(seed, 5 + seed) for seed in (*range(45), 0)]
+    textbook = Textbook(trusted)
+    assert textbook.seen["w0", "w0"] > 16 and kneser_ney.FALLBACK_DISCOUNTS not in textbook.discounts.values()
     words = [*textbook.followers[()], "unseen"]
-    assert sum(textbook.probability((*("w0",) * (order - 1), word)) for word in words) == pytest.approx(1)
+    assert sum(textbook.probability(("w0", "w0", word)) for word in words) == pytest.approx(1)
 
     texts = [trusted[30], babble(100, 30), "never seen before", "w0", babble(101, 80_000), babble(102, 9)]
     rows = [(no, text, "xx" if no < 4 else None) for no, text in enumerate(texts)]
     rows = [(None, texts[0], "alone"), *rows, (6, None, "xx"), (7, " ", "silent"), *[(8, "w1 w0", "tie")] * 2]
-    model = perplexity.train_kneser_ney(documents(spark, enumerate([*trusted, None, ""])), order, min_count)
-    judged = tuples(perplexity.judge_perplexity(documents(spark, rows), model, 0.75), "doc_id", "perplexity", "kept")
-    assert judged == [
+    model = kneser_ney.train_kneser_ney(documents(spark, enumerate([*trusted, None, ""])), passes=2)
+    judged = perplexity.judge_perplexity(documents(spark, rows), model, keep_quantile=0.75, passes=2)
+    assert tuples(judged, "doc_id", "perplexity", "kept") == [
         (no, pytest.approx(textbook.perplexity(text)), no != 2) if (text or "").split() else (no, None, False)
         for no, text, _ in rows
     ]
 
 
-def test_the_trusted_sample_is_bounded_unless_all_are_asked_for(spark):
-    docs, trusted = documents(spark, enumerate("abcdef")), table(spark, "doc_id bigint", zip([0, 1, 1, 2, 3]))
-    assert [perplexity.trusted_texts(docs, trusted, most).count() for most in (2, None)] == [2, 4]
-
-
 def test_an_empty_model_and_an_empty_corpus(spark):
     nothing = documents(spark, [])
-    model = perplexity.train_kneser_ney(nothing)
-    assert perplexity.judge_perplexity(nothing, model).isEmpty()
-    assert tuples(perplexity.perplexities(documents(spark, [(1, "a b")]), model), "perplexity") == [(1,)]
+    model = kneser_ney.train_kneser_ney(nothing, passes=1)
+    assert perplexity.judge_perplexity(nothing, model, passes=1).isEmpty()
+    assert tuples(perplexity.perplexities(documents(spark, [(1, "a b")]), model, passes=1), "perplexity") == [(1,)]
 
 
 def test_documents_outside_the_training_text_are_told_apart(spark, medium_tables):
     docs, labels = (queries.read_corpus_table(spark, medium_tables, name) for name in ("documents", "labels"))
-    model = perplexity.train_kneser_ney(perplexity.trusted_texts(docs, labels.where("quality = 1 AND doc_id % 2 = 0")))
-    judged = to_pandas(perplexity.judge_perplexity(docs, model)).merge(read_frame(medium_tables, "labels"))
+    trusted = perplexity.trusted_texts(docs, labels.where("quality = 1 AND doc_id % 2 = 0"))
+    model = kneser_ney.train_kneser_ney(trusted, passes=1)
+    judged = to_pandas(perplexity.judge_perplexity(docs, model, passes=1)).merge(read_frame(medium_tables, "labels"))
     assert judged.kept[(judged.quality == 1) & (judged.doc_id % 2 == 1)].mean() > 0.97
     assert judged.kept[judged.quality == 0].mean() < 0.4

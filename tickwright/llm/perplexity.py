@@ -1,220 +1,184 @@
-"""Quality by perplexity under an interpolated modified Kneser-Ney model (Chen and Goodman, 1998).
+"""Quality by perplexity under a model of trusted text, with a threshold for each language.
 
-The model is a table with one weight per n-gram: how much the n-gram raises its last word's log probability over
-backing off, plus the log of the mass that it leaves for backing off as a context. A text's log probability is
-then a constant per word plus the weights of all its n-grams, so each n-gram is looked up on its own, in whichever
-shard holds it.
+The model grows with the trusted text, so it is sharded by n-gram and the texts' n-grams are sent to it. Two
+tables of a fixed size spare most of them the journey, without changing any result: the weights of the most
+frequent n-grams, which would be hot in the join, and a Bloom filter of all that the model has.
 """
 
-import math
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import accumulate, groupby
 
 import numpy as np
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.llm import parcels
+from tickwright.llm.kneser_ney import WEIGHT_UNIT, KneserNeyModel, extended, tokenize
 from tickwright.llm.quantiles import binned_quantiles
 from tickwright.llm.steps import release, settle
-from tickwright.llm.texts import Columns, find_sorted, map_each_text, map_texts
+from tickwright.llm.texts import chunks, find_sorted, run_starts
 from tickwright.plans.joins import lookup_join
-from tickwright.plans.scratch import Stored
 
-# The hashes that stand for the start and the end of a text.
-_BEGIN, _END = (xxhash.xxh3_64_intdigest(mark) for mark in (b" begin", b" end"))
-
-# For counts of one, two, and three or more, where too little text gives no usable estimate.
-FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-
-# Weights are integers in this unit, so that their sums don't depend on the order of adding.
-_UNIT = 1e-9
-
-# N-grams seen this often would be hot in the join. The most frequent of them stay with every task instead.
-RESIDENT_COUNT = 4
+MAX_BROADCAST_IDS = 2**21
 MAX_RESIDENT = 2**19
 
-# A Bloom filter of 2 ** 20 words (8 MB) keeps most n-grams that the model lacks out of the shuffle.
+# The Bloom filter has 2 ** 20 words (8 MB), and an n-gram sets three bits in one of them.
 _FILTER_BITS = 20
 _FILTER_SHIFTS = (0, 6, 12)
 
-
-@dataclass(frozen=True)
-class KneserNeyModel:
-    """`weights` has `gram` (a hash), `weight` and `seen`. `unknown` is the log probability of an unseen word."""
-
-    order: int
-    weights: DataFrame
-    unknown: float
+# The kinds of parcel, in the order in which a shard reads them, and their records.
+_WEIGHTS, _LOOKUPS, _TOTALS = range(3)
+_RECORDS = {
+    _WEIGHTS: np.dtype([("gram", "<u8"), ("weight", "<i8")]),
+    _LOOKUPS: np.dtype([("gram", "<u8"), ("key", "<i8")]),
+    _TOTALS: np.dtype([("key", "<i8"), ("weight", "<i8"), ("events", "<i8")]),
+}
 
 
-def trusted_texts(docs: DataFrame, trusted: DataFrame, max_documents: int | None = 16_384) -> DataFrame:
-    """The `docs` whose `doc_id` is in `trusted`: a repeatable sample of `max_documents` ids, or all for None."""
-    ids = trusted.select("doc_id").distinct()
-    if max_documents is not None:
-        ids = F.broadcast(settle(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)).rows)
-    return docs.join(ids, "doc_id", "left_semi")
+def trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """All `docs` whose `doc_id` is in `trusted`. Up to `MAX_BROADCAST_IDS` ids, no text is shuffled for that."""
+    ids = settle(trusted.select("doc_id").distinct()).rows
+    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
-def train_kneser_ney(texts: DataFrame, order: int = 3, min_count: int = 2) -> KneserNeyModel:
-    """Estimate the model from every whole `text`, whose words keep their case and punctuation.
-
-    N-grams of several words that were seen fewer than `min_count` times leave their mass to backing off, so the
-    model stays normalised; 1 keeps them all. Wordless texts teach nothing, and repeated ones count each time.
-    With nothing to learn from, every text has perplexity 1.
-    """
-    words = [f"w{place}" for place in range(order)]
-    schema = ", ".join(f"{word} long" for word in words)
-    occurrences = map_texts(texts.select("text"), lambda chunk: _occurrences(chunk, words), schema)
-    counts = settle(occurrences.groupBy(*words).agg(F.count("*").alias("n"), F.count("*").alias("seen")))
-    levels = []
-    for start in range(order):
-        levels.append(_discounted(counts.rows, words[start:], min_count if start < order - 1 else 1))
-        if start < order - 1:
-            # Below the top order, an n-gram counts once for each different word that comes before it.
-            shorter = counts.rows.groupBy(*words[start + 1 :]).agg(F.count("*").alias("n"), F.sum("seen").alias("seen"))
-            spent, counts = counts, settle(shorter)
-            release(spent)
-    release(counts)
-
-    vocabulary, spare = levels[-1].rows.agg(F.count("*"), F.max("spare")).first()
-    uniform, lower, parts = 1 / (vocabulary + 1), None, []
-    for level in reversed(levels):
-        if lower is None:
-            grams = level.rows.withColumn("lower", F.lit(uniform))
-        else:
-            grams = settle(level.rows.join(lower, "suffix")).rows
-            contexts = grams.groupBy("context").agg(F.log(F.max("spare")), F.sum("seen"))
-            parts.append(contexts.toDF("gram", "weight", "seen"))
-            release(level)
-        parts.append(grams.selectExpr("gram", "log1p(own / (spare * lower)) AS weight", "seen"))
-        lower = grams.selectExpr("gram AS suffix", "own + spare * lower AS lower")
-    weight = F.sum(F.rint(F.col("weight") / _UNIT).cast("long")).alias("weight")
-    weights = settle(reduce(DataFrame.union, parts).groupBy("gram").agg(weight, F.max("seen").alias("seen")))
-    return KneserNeyModel(order, weights.rows, math.log((spare or 1.0) * uniform))
-
-
-def perplexities(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
-    """`doc_id`, `lang`, `n_words` and `perplexity` for every row of `docs` (`doc_id`, `lang`, `text`).
-
-    Perplexity is per word of the whole text, its end counting as one more. It is null for a null or wordless
-    text. Repeated rows each get their row.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast((*_resident(model.weights), _bloom_filter(model.weights)))
-    order = model.order
-
-    def split_lookups(text: bytes) -> tuple[int, int, np.ndarray]:
-        resident, weights, bloom = shared.value
-        tokens = _tokens(text, order)
-        grams = _all_grams(tokens, order)
-        bits = reduce(np.bitwise_or, (np.uint64(1) << (grams >> shift & 63) for shift in _FILTER_SHIFTS))
-        grams = np.sort(grams[bloom.take((grams >> (64 - _FILTER_BITS)).view(np.int64)) & bits == bits].view(np.int64))
-        found, places = find_sorted(resident, grams)
-        return len(tokens) - order - 1, int(weights.take(places).sum()), grams[~found]
-
-    texts = docs.select("doc_id", "lang", "text")
-    split = map_each_text(texts, split_lookups, "n_words long, own long, grams array<long>")
-    # The row number is fixed by storing it, and costs the shuffle less than any key of the row.
-    split = settle(split.withColumn("row_no", F.monotonically_increasing_id()))
-    lookups = split.rows.select("row_no", F.explode("grams").alias("gram"))
-    sums = lookups.join(model.weights.hint("merge"), "gram").groupBy("row_no").agg(F.sum("weight").alias("joined"))
-    weight = (F.col("own") + F.coalesce("joined", F.lit(0))) * _UNIT
-    perplexity = F.when(F.col("n_words") > 0, F.exp(-model.unknown - weight / (F.col("n_words") + 1)))
-    scored = split.rows.join(sums, "row_no", "left").select("doc_id", "lang", "n_words", perplexity.alias("perplexity"))
-    scored = settle(scored)
-    release(split)
-    return scored.rows
-
-
-def judge_perplexity(docs: DataFrame, model: KneserNeyModel, keep_quantile: float = 0.9) -> DataFrame:
+def judge_perplexity(docs: DataFrame, model: KneserNeyModel, keep_quantile: float = 0.9, passes: int = 5) -> DataFrame:
     """The columns of `perplexities`, the `threshold` of the row's language, and `kept`: not above it.
 
     The threshold is a quantile over all documents of the language, null being one, and at most 0.1% above the
     exact one. Ties are kept together. A text without words is not kept.
     """
-    scored = perplexities(docs, model).withColumn("language", F.struct("lang"))
+    scored = perplexities(docs, model, passes).withColumn("language", F.struct("lang"))
     logs = scored.select("language", F.log("perplexity").alias("log"))
     cuts = binned_quantiles(logs, ["language"], "log", {"cut": keep_quantile})
     judged = lookup_join(scored, cuts.select("language", F.exp("cut").alias("threshold")), ["language"], "left")
     return judged.drop("language").withColumn("kept", F.expr("coalesce(perplexity <= threshold, false)"))
 
 
-def discounts(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
-    """What to take off a count of one, two, and three or more, given how many n-grams have each count."""
-    n = [counts_of_counts.get(count, 0) for count in range(5)]
-    if not all(n[1:]):
-        return FALLBACK_DISCOUNTS
-    scale = n[1] / (n[1] + 2 * n[2])
-    estimates = tuple(count - (count + 1) * scale * n[count + 1] / n[count] for count in (1, 2, 3))
-    return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
-
-
-def _discounted(counts: DataFrame, words: list[str], min_count: int) -> Stored:
-    """The n-grams that stay, with their `own` share of their context and the `spare` mass of that context."""
-    cuts = discounts(dict(counts.where("n <= 4").groupBy("n").count().collect()))
-    kind = F.when(F.col("seen") >= min_count, F.least("n", F.lit(3)).cast("int"))
-    grams = counts.select(
-        _key(words).alias("gram"),
-        _key(words[:-1]).alias("context"),
-        _key(words[1:]).alias("suffix"),
-        "n",
-        "seen",
-        kind.alias("kind"),
-    )
-    pruned = F.sum(F.when(F.col("kind").isNull(), F.col("n")).otherwise(0))
-    freed = sum((cut * F.count_if(F.col("kind") == count) for count, cut in enumerate(cuts, 1)), pruned)
-    contexts = grams.groupBy("context").agg(
-        F.sum("n").alias("total"), (freed / F.sum("n")).alias("spare"), F.count("kind").alias("kept")
-    )
-    contexts = settle(contexts.where("kept > 0"))
-    own = (F.col("n") - F.element_at(F.lit(list(cuts)), F.col("kind"))) / F.col("total")
-    shares = grams.where("kind IS NOT NULL").join(contexts.rows, "context")
-    level = settle(shares.select("gram", "context", "suffix", "seen", own.alias("own"), "spare"))
-    release(contexts)
-    return level
-
-
-def _key(words: list[str]) -> Column:
-    """An n-gram's hash from those of its words. `_all_grams` computes the same."""
-    key = F.lit(0).cast("long")
-    for turn, word in enumerate(reversed(words)):
-        key = key.bitwiseXOR(F.shiftleft(word, turn).bitwiseOR(F.shiftrightunsigned(word, 64 - turn)))
-    return key
-
-
-def _tokens(text: bytes, order: int) -> np.ndarray:
-    words = text.split()
-    tokens = np.full(order + len(words) + 1, _BEGIN, np.uint64)
-    tokens[order:-1], tokens[-1] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), _END
-    return tokens
-
-
-def _all_grams(tokens: np.ndarray, order: int) -> np.ndarray:
-    """The hashes of the n-grams of every order that end at the text's start, at a word, or at its end."""
-    grams = [tokens[order - 1 :]]
-    for turn in range(1, order):
-        earlier = tokens[order - 1 - turn : -turn]
-        grams.append(grams[-1] ^ (earlier << turn | earlier >> (64 - turn)))
-    return np.concatenate(grams)
-
-
-def _occurrences(texts: list[bytes], words: list[str]) -> Columns:
-    order = len(words)
-    windows = [sliding_window_view(_tokens(text, order)[1:], order) for text in texts if text.strip()]
-    return dict(zip(words, np.concatenate([np.empty((0, order), np.uint64), *windows]).view(np.int64).T))
+def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = 5) -> DataFrame:
+    """`doc_id`, `lang` and `perplexity` for every row of `docs` (`doc_id`, `lang`, `text`).
+
+    Perplexity is per word of the whole text, its end counting as one more. It is null for a null or wordless
+    text. Repeated rows each get their row. The documents are joined with the model in `passes`, each over its
+    share of them. That changes the disk that is needed and not the result.
+    """
+    spark, weights = docs.sparkSession, model.weights
+    shards = parcels.shard_count(spark, weights.count())
+    shared = spark.sparkContext.broadcast((*_resident(weights), _bloom_filter(weights)))
+    schema, key = f"{parcels.PARCELS}, kind int", F.xxhash64("doc_id", "text").alias("key")
+    sharded = weights.select("gram", "weight").mapInArrow(partial(_emit_weights, shards=shards), schema)
+
+    shares = []
+    for share in range(passes):
+        texts = docs.where(F.pmod(F.xxhash64("doc_id"), passes) == share).select(key, F.col("text").cast("binary"))
+        lookups = texts.mapInArrow(partial(_emit_lookups, shared=shared, shards=shards), schema)
+        delivered = parcels.deliver(sharded.union(lookups)).sortWithinPartitions("shard", "kind")
+        joined = delivered.mapInArrow(_join_shards, "key long, weight long, events long")
+        shares.append(settle(joined.groupBy("key").agg((F.sum("weight") / F.sum("events")).alias("mean"))))
+    means = reduce(DataFrame.union, (share.rows for share in shares))
+    perplexity = F.exp(-model.unknown - F.col("mean") * WEIGHT_UNIT).alias("perplexity")
+    scored = settle(docs.select("doc_id", "lang", key).join(means, "key", "left").select("doc_id", "lang", perplexity))
+    release(*shares)
+    shared.destroy()
+    return scored.rows
 
 
 def _resident(weights: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    frequent = weights.where(F.col("seen") >= RESIDENT_COUNT).orderBy(F.desc("seen"), "gram").limit(MAX_RESIDENT)
-    table = frequent.select("gram", "weight").toArrow().sort_by("gram")
-    return table["gram"].to_numpy(), table["weight"].to_numpy()
+    """The sorted hashes and the weights of at most `MAX_RESIDENT` n-grams, all seen four times or more."""
+    classed = weights.where("seen >= 4").withColumn("class", F.floor(4 * F.log2("seen")))
+    sizes = sorted(classed.groupBy("class").count().collect(), reverse=True)
+    excess = [name for (name, _), size in zip(sizes, accumulate(n for _, n in sizes)) if size > MAX_RESIDENT]
+    table = classed.where(F.col("class") > max(excess, default=0)).select("gram", "weight").toArrow()
+    return _by_gram(table["gram"].to_numpy().view(np.uint64), table["weight"].to_numpy())
 
 
 def _bloom_filter(weights: DataFrame) -> np.ndarray:
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(gram, {shift}) & 63))" for shift in _FILTER_SHIFTS)
     place = F.shiftrightunsigned("gram", 64 - _FILTER_BITS).cast("int").alias("place")
-    filled = weights.groupBy(place).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+    stored = settle(weights.groupBy(place).agg(F.bit_or(F.expr(bits)).alias("bits")))
+    filled = stored.rows.toArrow()
+    release(stored)
     bloom = np.zeros(2**_FILTER_BITS, np.int64)
     bloom[filled["place"].to_numpy()] = filled["bits"].to_numpy()
     return bloom.view(np.uint64)
+
+
+def _emit_weights(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for weights in parcels.gathered(_records(_WEIGHTS, *batch.columns) for batch in batches):
+        yield _packed(_WEIGHTS, weights, weights["gram"], shards)
+
+
+def _emit_lookups(batches: Iterable[pa.RecordBatch], shared: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = [_look_up(rows["key"].to_numpy(), texts, *shared.value) for rows, texts in chunks([batch])]
+        totals, lookups = np.concatenate([total for total, _ in parts]), (remote for _, remote in parts)
+        yield _packed(_TOTALS, totals, totals["key"].view(np.uint64), shards)
+        yield from (_packed(_LOOKUPS, records, records["gram"], shards) for records in parcels.gathered(lookups))
+
+
+def _look_up(
+    keys: np.ndarray, texts: list[bytes], resident: np.ndarray, weights: np.ndarray, bloom: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's total of the resident weights, and its other n-grams that the model may have."""
+    tokens, lengths = tokenize(texts)
+    bigrams = extended(np.roll(tokens, 1), tokens)
+    grams = np.column_stack([tokens, bigrams, extended(np.roll(bigrams, 1), tokens)])
+    # The model has no n-gram that spans two texts. Of a text's two start marks, only the second is a context.
+    keys, lengths = keys[lengths > 0], lengths[lengths > 0]
+    starts = np.cumsum(lengths) - lengths
+    grams[starts] = 0
+
+    grams = grams.ravel()
+    filtered = bloom.take((grams >> (64 - _FILTER_BITS)).view(np.int64))
+    bits = reduce(np.bitwise_and, (filtered >> (grams >> shift & 63) for shift in _FILTER_SHIFTS))
+    possible = np.flatnonzero(bits & 1 == 1)
+    local = np.zeros(len(grams), np.int64)
+    found, local[possible] = _weights_of(grams[possible], resident, weights)
+    remote = possible[~found]
+    totals = _records(_TOTALS, keys, np.add.reduceat(local, 3 * starts), lengths - 2)
+    return totals, _records(_LOOKUPS, grams[remote], np.repeat(keys, lengths)[remote // 3])
+
+
+def _join_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the weights of each text's n-grams. Only one shard of the model is held, while lookups stream past."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for _, shard in groupby(rows, key=lambda row: row[0].as_py()):
+        known = np.empty(0, np.uint64), np.empty(0, np.int64)
+        for kind, same in groupby(shard, key=lambda row: row[2].as_py()):
+            arrays = (np.frombuffer(parcel.as_buffer(), _RECORDS[kind]) for _, parcel, _ in same)
+            if kind == _WEIGHTS:
+                weights = np.concatenate(list(arrays))
+                known = _by_gram(weights["gram"], weights["weight"])
+                continue
+            for records in parcels.gathered(arrays):
+                if kind == _LOOKUPS:
+                    starts = run_starts(records["key"])
+                    sums = np.add.reduceat(_weights_of(records["gram"], *known)[1], starts)
+                    records = _records(_TOTALS, records["key"][starts], sums, np.zeros_like(sums))
+                yield pa.record_batch({name: records[name].copy() for name in records.dtype.names})
+
+
+def _by_gram(grams: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(grams)
+    return grams[order], weights[order]
+
+
+def _weights_of(wanted: np.ndarray, grams: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each wanted n-gram is among the sorted `grams`, and its weight or else 0."""
+    # Searching in order stays in the processor's cache, which more than pays for the sort.
+    order = np.argsort(wanted)
+    hits, places = find_sorted(grams, wanted[order])
+    found, values = np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
+    found[order[hits]], values[order[hits]] = True, weights[places]
+    return found, values
+
+
+def _records(kind: int, *columns: np.ndarray | pa.Array) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays(columns, _RECORDS[kind]))
+
+
+def _packed(kind: int, records: np.ndarray, keys: np.ndarray, shards: int) -> pa.RecordBatch:
+    packed = parcels.pack(records, keys, shards)
+    return packed.append_column("kind", np.full(packed.num_rows, kind, np.int32))

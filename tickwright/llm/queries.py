@@ -16,6 +16,7 @@ from tickwright.llm import (
     toxicity,
     url_filter,
 )
+from tickwright.llm.kneser_ney import train_kneser_ney
 from tickwright.llm.url_filter import ALLOW, BLOCK, Rule
 from tickwright.llm.vocabularies import Vocabulary
 
@@ -72,10 +73,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's perplexity under a trigram model of good documents, and whether its language keeps it."""
+    """Every document's perplexity under a trigram model of all good documents, and whether it is kept."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     trusted = perplexity.trusted_texts(docs, labels.where("quality = 1"))
-    return perplexity.judge_perplexity(docs, perplexity.train_kneser_ney(trusted))
+    return perplexity.judge_perplexity(docs, train_kneser_ney(trusted))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

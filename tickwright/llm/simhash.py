@@ -15,18 +15,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.llm import parcels
 from tickwright.llm.components import connected_components
 from tickwright.llm.steps import settle
-from tickwright.llm.texts import map_each_text, run_starts, scrambled
+from tickwright.llm.texts import map_each_text, run_starts
 from tickwright.plans import sizing
 from tickwright.plans.joins import lookup_join
 
 BITS = 64
 SEED = 42
 
-# About this many variants are in a task's memory at once, on either side of the shuffle.
-VARIANTS_AT_ONCE = 2**20
-
 # A variant, and the number of the flip that leads back to its fingerprint.
 _VARIANT = np.dtype([("variant", "<u8"), ("flip", "<u2")])
 
@@ -79,7 +77,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def close_fingerprints(distinct: DataFrame, radius: int = 3) -> DataFrame:
     """Links `a`, `b` between values of `fingerprint`, which connect all that are within `radius` bits.
 
-    Variants cross the shuffle packed by hash bucket, ten bytes each. No variant is hot: only the fingerprints
+    Variants cross the shuffle in parcels, ten bytes each. No variant is hot: only the fingerprints
     in its own small ball can emit it.
     """
     if not 0 <= radius <= 6:
@@ -87,23 +85,23 @@ def close_fingerprints(distinct: DataFrame, radius: int = 3) -> DataFrame:
     inner, outer = _flips(radius)
     flips = np.concatenate([inner, outer])
     expected = len(inner) + len(outer) / 2 ** (radius // 2 + 1)
-    partitions = sizing.shuffle_partitions(distinct.sparkSession)
-    buckets = partitions * max(1, math.ceil(distinct.count() * expected / VARIANTS_AT_ONCE / partitions))
-    step = math.ceil(VARIANTS_AT_ONCE / expected)
+    shards = parcels.shard_count(distinct.sparkSession, distinct.count() * expected)
+    step = math.ceil(parcels.RECORDS_AT_ONCE / expected)
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch["fingerprint"].to_numpy().view(np.uint64)
             for start in range(0, len(values), step):
-                yield _packed(_variants(values[start : start + step], inner, outer), buckets)
+                variants = _variants(values[start : start + step], inner, outer)
+                yield parcels.pack(variants, variants["variant"], shards)
 
-    def meet(bucket: pa.Table) -> pa.Table:
-        return _links(np.frombuffer(b"".join(bucket["variants"].to_pylist()), _VARIANT), flips, radius)
+    def meet(shard: pa.Table) -> pa.Table:
+        return _links(parcels.unpack(shard["parcel"].to_pylist(), _VARIANT), flips, radius)
 
     # The fingerprints are tiny beside their variants, so their stored size would give them too few tasks.
-    spread = distinct.select("fingerprint").repartition(partitions, "fingerprint")
-    variants = spread.mapInArrow(emit, "bucket int, variants binary").repartitionById(partitions, "bucket")
-    return variants.groupBy("bucket").applyInArrow(meet, "a long, b long")
+    spread = distinct.select("fingerprint").repartition(sizing.shuffle_partitions(distinct.sparkSession), "fingerprint")
+    delivered = parcels.deliver(spread.mapInArrow(emit, parcels.PARCELS))
+    return delivered.groupBy("shard").applyInArrow(meet, "a long, b long")
 
 
 def _flips(radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,14 +129,6 @@ def _variants(values: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> np.nd
     return variants
 
 
-def _packed(variants: np.ndarray, buckets: int) -> pa.RecordBatch:
-    bucket = ((scrambled(variants["variant"]) >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    bucket, starts = bucket[order], run_starts(bucket[order])
-    parcels = [part.tobytes() for part in np.split(variants.take(order), starts[1:])]
-    return pa.record_batch({"bucket": pa.array(bucket[starts], pa.int32()), "variants": pa.array(parcels, pa.binary())})
-
-
 def _links(variants: np.ndarray, flips: np.ndarray, radius: int) -> pa.Table:
     """Link the fingerprints that share a variant to the one nearest to it, if they are close enough.
 

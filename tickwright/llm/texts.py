@@ -44,14 +44,12 @@ def map_texts(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     arrow = to_arrow_schema(result)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in _chunks(batch):
-                made = kernel([text or b"" for text in chunk["text"].to_pylist()])
-                passed = chunk.drop_columns("text").columns
-                if TEXT_INDEX in made:
-                    passed = [column.take(pa.array(made[TEXT_INDEX], pa.int64())) for column in passed]
-                computed = [pa.array(made[field.name], field.type) for field in list(arrow)[len(passed) :]]
-                yield pa.RecordBatch.from_arrays([*passed, *computed], schema=arrow)
+        for chunk, texts in chunks(batches):
+            made, passed = kernel(texts), chunk.drop_columns("text").columns
+            if TEXT_INDEX in made:
+                passed = [column.take(pa.array(made[TEXT_INDEX], pa.int64())) for column in passed]
+            computed = [pa.array(made[field.name], field.type) for field in list(arrow)[len(passed) :]]
+            yield pa.RecordBatch.from_arrays([*passed, *computed], schema=arrow)
 
     return rows.withColumn("text", F.col("text").cast("binary")).mapInArrow(run, result)
 
@@ -72,11 +70,14 @@ def where_text(rows: DataFrame, accept: Callable[[bytes], bool]) -> DataFrame:
     return rows.where(accepted(F.col("text").cast("binary")))
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + 64
-    starts = run_starts((np.cumsum(sizes) - sizes) // CHUNK_BYTES)
-    for start, end in zip(starts, [*starts[1:], len(sizes)]):
-        yield batch.slice(start, end - start)
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """A few rows at a time, and their binary `text` as a list in which a null is empty."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + 64
+        starts = run_starts((np.cumsum(sizes) - sizes) // CHUNK_BYTES)
+        for start, end in zip(starts, [*starts[1:], len(sizes)]):
+            rows = batch.slice(start, end - start)
+            yield rows, [text or b"" for text in rows["text"].to_pylist()]
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
