@@ -6,12 +6,14 @@ from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
-# Applied unless the cluster's configuration says otherwise. Streaming state without a watermark outgrows
-# the heap, so it belongs in RocksDB.
+# Applied unless the cluster's configuration says otherwise. Streaming state, a row per stock, can
+# outgrow the heap, so it belongs in RocksDB. A task meets far more than the 128 stocks beyond which Spark
+# would sort its rows instead of keeping a sketch for each.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

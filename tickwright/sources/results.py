@@ -59,7 +59,9 @@ def json_writer(rows: DataFrame) -> Writer:
 
     def write(path: str) -> None:
         rows.write.json(path, ignoreNullFields=False)
-        row_count_marker(Folder(rows.sparkSession, path), rows.sparkSession.read.text(f"{path}/part-*").count()).touch()
+        table = Folder(rows.sparkSession, path)
+        lines = rows.sparkSession.read.text([f"{path}/{name}" for name in table.names()])
+        row_count_marker(table, lines.count()).touch()
 
     return write
 
