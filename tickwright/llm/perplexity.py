@@ -75,8 +75,9 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = 5) -> Dat
         texts = docs.where(F.pmod(F.xxhash64("doc_id"), passes) == share).select(key, F.col("text").cast("binary"))
         lookups = texts.mapInArrow(partial(_emit_lookups, shared=shared, shards=shards), schema)
         delivered = parcels.deliver(sharded.union(lookups)).sortWithinPartitions("shard", "kind")
-        joined = delivered.mapInArrow(_join_shards, "key long, weight long, events long")
-        shares.append(settle(joined.groupBy("key").agg((F.sum("weight") / F.sum("events")).alias("mean"))))
+        sums = parcels.deliver(delivered.mapInArrow(partial(_emit_sums, shards=shards), parcels.PARCELS))
+        totals = sums.mapInArrow(_add_sums, "key long, weight long, events long").groupBy("key")
+        shares.append(settle(totals.agg((F.sum("weight") / F.sum("events")).alias("mean"))))
     means = reduce(DataFrame.union, (share.rows for share in shares))
     perplexity = F.exp(-model.unknown - F.col("mean") * WEIGHT_UNIT).alias("perplexity")
     scored = settle(docs.select("doc_id", "lang", key).join(means, "key", "left").select("doc_id", "lang", perplexity))
@@ -141,7 +142,21 @@ def _look_up(
     return totals, _records(_LOOKUPS, grams[remote], np.repeat(keys, lengths)[remote // 3])
 
 
-def _join_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _emit_sums(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """A text has a partial sum from each shard that it met, so these are nearly as many as the lookups."""
+    for sums in parcels.gathered(_join_shards(batches)):
+        yield parcels.pack(sums, sums["key"].view(np.uint64), shards)
+
+
+def _add_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for sums in parcels.gathered(parcels.unpack(batch["parcel"].to_pylist(), _RECORDS[_TOTALS]) for batch in batches):
+        sums = sums.take(np.argsort(sums["key"]))
+        starts = run_starts(sums["key"])
+        added = {name: np.add.reduceat(sums[name], starts) for name in ("weight", "events")}
+        yield pa.record_batch({"key": sums["key"][starts], **added})
+
+
+def _join_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Sum the weights of each text's n-grams. Only one shard of the model is held, while lookups stream past."""
     rows = (row for batch in batches for row in zip(*batch.columns))
     for _, shard in groupby(rows, key=lambda row: row[0].as_py()):
@@ -157,7 +172,7 @@ def _join_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     starts = run_starts(records["key"])
                     sums = np.add.reduceat(_weights_of(records["gram"], *known)[1], starts)
                     records = _records(_TOTALS, records["key"][starts], sums, np.zeros_like(sums))
-                yield pa.record_batch({name: records[name].copy() for name in records.dtype.names})
+                yield records
 
 
 def _by_gram(grams: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
