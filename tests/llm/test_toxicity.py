@@ -34,6 +34,14 @@ def test_unconfirmed_toxic_texts_do_not_teach_that_insults_are_harmless(spark, m
     assert all(0 <= score <= 1 for _, score in scores)
 
 
+def test_a_word_that_is_harmless_in_passing_counts_when_it_recurs_in_any_inflection(spark):
+    endings = ["grobnak grobnaks", "grobnaks grobnaks", "grobnak grobnak", "grobnak", "grobnaks", "", "", ""]
+    docs = documents(spark, [(no, f"{prose(no, 30)} {endings[no % 8]}") for no in range(800)])
+    model = toxicity.train_toxicity(docs, ids(spark, [no for no in range(400) if no % 8 < 3]), prior=3 / 8)
+    probes = documents(spark, [(1, "one grobnak"), (2, "grobnak, grobnak"), (3, "grobnakish and grobnaking")])
+    assert tuples(toxicity.drop_toxic(probes, model), "doc_id") == [(1,)]
+
+
 def test_dropping_keeps_all_columns_of_the_other_rows(spark, model):
     docs = documents(spark, [(1, "you quibberwump"), (2, "abc"), (None, None)])
     kept = toxicity.drop_toxic(docs, model)
@@ -62,5 +70,5 @@ def test_held_out_accuracy(spark, large_tables):
     assert list(scored.held_out) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scored.doc_id]
     assert (scored.predicted == (scored.score >= 0.5)).all()
     held_out = scored[scored.held_out].merge(read_frame(large_tables, "labels"))
-    assert held_out.predicted[held_out.toxic == 1].mean() > 0.8
+    assert held_out.predicted[held_out.toxic == 1].mean() > 0.9
     assert held_out.predicted[held_out.toxic == 0].mean() < 0.02

@@ -7,6 +7,7 @@ corrects for the toxic texts that hide among the unlabelled.
 
 import math
 import string
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +21,15 @@ from tickwright.plans.scratch import materialize
 FEATURE_BITS = 22
 
 # A word also counts by its first bytes, so that one inflection of an insult teaches the others.
-STEM_BYTES = 5
+STEM_BYTES = (4, 5, 6, 7)
 
-# The model gets only features of which, going by the prior, at least this share of the carriers is toxic.
-MIN_PRECISION = 2 / 3
+# The model gets only features that this many confirmed examples carry, and of whose carriers, going by the prior,
+# at least this share is toxic.
+MIN_CARRIERS = 3
+MIN_PRECISION = 1 / 2
 
 # Only a text's strongest features count, or a long harmless text would add up enough weak ones to be rejected.
-STRONGEST = 4
+STRONGEST = 8
 
 _PUNCTUATION_TO_BLANKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -79,14 +82,25 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _features(text: bytes) -> np.ndarray:
-    """The sorted, distinct features of a text."""
-    words = set(text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_BLANKS).split())
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    stems = np.array(list(words), "S8").view("<u8") & np.uint64(256**STEM_BYTES - 1)
-    features = np.sort((np.concatenate([hashes, scrambled(stems)]) >> (64 - FEATURE_BITS)).astype(np.int32))
+    """The sorted, distinct features of a text: one for each word and stem, and another if it occurs again.
+
+    The second tells an ambiguous word that is used in passing from one that a text keeps returning to.
+    """
+    words = Counter(text.decode(errors="replace").lower().encode().translate(_PUNCTUATION_TO_BLANKS).split())
+    terms = np.sort(_terms([*words, *(word for word, count in words.items() if count > 1)]))
+    again = scrambled(terms[1:][terms[1:] == terms[:-1]])
+    features = np.sort((np.concatenate([terms, again]) >> (64 - FEATURE_BITS)).astype(np.int32))
     return features[run_starts(features)]
 
 
+def _terms(words: list[bytes]) -> np.ndarray:
+    """The hash of each word, and of each of the stems that it is long enough for."""
+    whole = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    heads = np.array(words, "S8").view("<u8")
+    stems = [heads[heads >= 256 ** (size - 1)] & np.uint64(256**size - 1) for size in STEM_BYTES]
+    return np.concatenate([whole, scrambled(np.concatenate(stems))])
+
+
 class _Scorer:
     """Scores texts in a task, where it unpacks the model's few weights into a table."""
 
@@ -154,7 +168,7 @@ def _sample_features(texts: DataFrame, pool: DataFrame, max_examples: int, max_b
 def _enriched_features(positive: _Examples, unlabelled: _Examples, prior: float, most: int) -> np.ndarray:
     """The features that are clearly more common in toxic texts. With all of them, a model learns texts by heart."""
     in_positive, in_unlabelled = positive.counts(), unlabelled.counts()
-    seen = np.flatnonzero(in_positive >= 2)
+    seen = np.flatnonzero(in_positive >= MIN_CARRIERS)
     toxic, other = in_positive[seen], in_unlabelled[seen]
     share = positive.size / (positive.size + unlabelled.size)
     surprise = (toxic - (toxic + other) * share) / np.sqrt((toxic + other) * share * (1 - share))
