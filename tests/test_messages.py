@@ -39,6 +39,9 @@ REASONS = {
     GOOD.replace(b"A", b"\xff"): "MALFORMED",
     GOOD.replace(b"A", b"\t"): "MALFORMED",
     GOOD.replace(b"2.5", b"02.5"): "MALFORMED",
+    GOOD.replace(b"2.5", b"+INF"): "MALFORMED",
+    GOOD.replace(b"2.5", b"+Infinity"): "MALFORMED",
+    GOOD.replace(b"1}", b'1, "x": -INF}'): "MALFORMED",
     b"{}": "BAD_STOCK",
     GOOD.replace(b"stock", b"Stock"): "BAD_STOCK",
     GOOD.replace(b'"A"', b'""'): "BAD_STOCK",
@@ -81,6 +84,16 @@ def test_each_kind_of_damage_gets_its_reason_and_keeps_its_payload(spark):
     assert tuples(parsed.where("reason IS NULL"), "stock", "price") == [("A", 2.5)] * 3
 
 
+def test_extra_fields_are_ignored_at_any_depth_and_whatever_their_strings_say(spark):
+    deep = b'[{"x":' * 100_000 + b"1" + b"}]" * 100_000
+    extras = [deep, b"[" * 1200 + b"]" * 1200, b'["\\" +INF", 1e+2, Infinity]', b'"' + b"\\n" * 100_000 + b'"']
+    bodies = [b'{"x":' + extra + b"," + GOOD[1:] for extra in extras]
+    bodies += [GOOD.replace(b'"A"', deep), GOOD.replace(b"2.5", deep), bodies[0].replace(b"}]", b"}", 1)]
+    bodies += [b'{"stock":' + b"[" * 1990]
+    verdicts = tuples(parse_messages(messages_of(spark, bodies)), "msg_offset", "reason")
+    assert [reason for _, reason in verdicts] == [None] * 4 + ["MALFORMED"] * 4
+
+
 def test_randomly_damaged_payloads_are_judged_like_by_an_independent_parser(spark):
     chance = random.Random(3)
     originals = [payload("AB", -12.75, 0.5), b'{"x":[1,{"y":"\\n"}],"timestamp":1e3,"price":7,"stock":"\\"\xc3\x98"}']

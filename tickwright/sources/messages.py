@@ -22,10 +22,14 @@ _PLAIN_MESSAGE = (
     rf'\A\{{"stock": ?+"[^"\\\x00-\x1f]*+", ?+"price": ?+{_JSON_NUMBER}, ?+"timestamp": ?+{_JSON_NUMBER}\}}\z'
 )
 
-# Variants keep the JSON type of each field, where a typed schema would read 12 as the stock "12".
-_SEALED_MESSAGE = """
-    items array<struct<stock: variant, price: variant, timestamp: variant, seal: variant>>, damage string
-"""
+# Outside its strings, a message may spell infinity only as Infinity or -Infinity. Spark's parser knows more ways.
+_USUAL_INFINITIES = r'(?s)\A(?:[^"I+]++|"(?:[^"\\]++|\\.)*+"|Infinity|\+(?!I))*+\z'
+
+_SEALED_MESSAGE = "items array<struct<stock: {0}, price: {0}, timestamp: {0}, seal: {0}>>, damage string"
+_PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage", "maxNestingDepth": "2147483647"}
+
+# A payload of this size is nested a thousand deep at most, which is safe to parse recursively.
+_SHALLOW_BYTES = 2000
 
 
 def is_epoch_seconds(value: ColumnOrName) -> Column:
@@ -117,10 +121,19 @@ def _parse_sealed() -> Column:
 
     Spark's parser stops after one JSON value and would overlook whatever follows it. These seals come out
     intact only if the payload was exactly one value.
+
+    Variants keep the JSON type of each field, where a typed schema would read 12 as the stock "12". Extra fields
+    are skipped at any depth, but a variant is built recursively. So the fields of a long payload are first read
+    as strings, which refuses one nested over a thousand deep before it can overflow the stack.
     """
     seal = """'{"seal":', xxhash64(payload), '}'"""
     sealed = F.expr(f"""concat('{{"items":[', {seal}, ',', {_TEXT}, ',', {seal}, ']}}')""")
-    return F.from_json(sealed, _SEALED_MESSAGE, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"})
+
+    def parsed_as(field_type: str) -> Column:
+        return F.from_json(sealed, _SEALED_MESSAGE.format(field_type), _PARSER_OPTIONS)
+
+    shallow = (F.length("payload") <= _SHALLOW_BYTES) | parsed_as("string").damage.isNull()
+    return F.when(F.expr(_TEXT).rlike(_USUAL_INFINITIES) & shallow, parsed_as("variant"))
 
 
 def _sealed_fields() -> Column:
