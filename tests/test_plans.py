@@ -14,7 +14,7 @@ from tickwright.jobs.report import batch_report
 from tickwright.operators.correlation import correlate_stocks
 from tickwright.operators.ticks import busiest_stocks
 from tickwright.plans import measures
-from tickwright.plans.joins import fan_out_join, lookup_join
+from tickwright.plans.joins import fan_out_join, lookup_join, salted_join
 from tickwright.plans.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder, store
 from tickwright.plans.series import Series
 from tickwright.sources.folders import Folder
@@ -152,3 +152,13 @@ def test_a_scratch_table_can_be_discarded_before_its_scope_ends(spark):
     stored = store(spark.range(3))
     stored.folder.discard()
     assert not stored.folder.exists()
+
+
+@pytest.mark.parametrize("key", ["stock", "nullif(stock, 'HOT')"])
+def test_a_left_join_spreads_a_hot_or_missing_key_by_the_counts_it_is_given(spark, skewed, as_if_large, key):
+    rows = materialize(skewed.selectExpr(f"{key} AS stock", "seq"))
+    counts = materialize(rows.dropna().groupBy("stock").count())
+    with settings(spark, MANY_TASKS):
+        joined = salted_join(rows, counts, ["stock"], "left", counts)
+        assert largest_task_share(joined.selectExpr("seq + zeroifnull(count) AS seen")) < 0.2
+        assert_same_rows(joined, rows.join(counts, "stock", "left"))

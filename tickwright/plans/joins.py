@@ -20,28 +20,37 @@ _SALTS = "_salts"
 _TILES = "_tiles"
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame | Stored, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame | Stored, on: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Join many rows to a table that has few rows per key.
 
     The lookup is stored and measured. A small one is broadcast, which leaves the rows unshuffled; a
-    large one goes through `salted_join`. `how` is inner, left, left_semi or left_anti.
+    large one goes through `salted_join`, with the `counts`. `how` is inner, left, left_semi or left_anti.
     """
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
     if _fits_broadcast(stored):
         return rows.join(F.broadcast(stored.rows), list(on), how)
-    return salted_join(rows, stored.rows, on, how)
+    return salted_join(rows, stored.rows, on, how, counts)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that deals each hot key's rows out to as many tasks as its size calls for.
 
-    Only the lookup rows of hot keys are copied. The rows need a column, such as `seq`, that tells copies
-    apart.
+    Only the lookup rows of hot keys are copied. Rows with a null in their key match nothing, so they are dealt
+    out to all tasks. The rows need a column, such as `seq`, that tells copies apart.
+
+    A caller that has the `count` of rows for each key saves a shuffle by passing `counts`. Rare keys may be missing.
     """
+    counts = rows.groupBy(*on).count() if counts is None else counts
     slice_rows = sizing.slice_rows(rows.sparkSession, rows.count())
     # Each of these keys fills more than a slice, so there are fewer than `sizing.max_slices`.
-    hot = F.broadcast(materialize(_parts_per_key(rows, on, slice_rows, _SALTS).where(f"{_SALTS} > 1")))
+    hot = F.broadcast(materialize(_parts_per_key(counts, on, slice_rows, _SALTS).where(f"{_SALTS} > 1")))
     rows, lookup = (side.join(hot, list(on), "left").fillna(1, _SALTS) for side in (rows, lookup))
+    keyless = F.array_contains(F.array(*map(F.isnull, on)), True)
+    rows = rows.withColumn(_SALTS, F.when(keyless, sizing.max_slices(rows.sparkSession)).otherwise(F.col(_SALTS)))
     return _dealt(rows, _SALTS).join(_copied(lookup, _SALTS), [*on, _SALT], how).drop(_SALT)
 
 
@@ -52,7 +61,7 @@ def fan_out_join(rows: DataFrame, targets: DataFrame, on: Sequence[str]) -> Data
     targets gets twice the tasks. The number of partitions is fixed, because Spark sizes tasks by their
     input and would run such a join in very few.
     """
-    tiles = store(_parts_per_key(targets, on, TARGETS_PER_TILE, _TILES))
+    tiles = store(_parts_per_key(targets.groupBy(*on).count(), on, TARGETS_PER_TILE, _TILES))
     keys, partitions = [*on, _SALT], sizing.shuffle_partitions(rows.sparkSession)
     copied = _copied(lookup_join(rows, tiles, on), _TILES).repartition(partitions, *keys)
     dealt = _dealt(lookup_join(targets, tiles, on), _TILES).repartition(partitions, *keys)
@@ -82,8 +91,8 @@ def _fits_broadcast(table: Stored) -> bool:
     return table.folder.size() <= limit and table.rows.count() * LEAST_ROW_BYTES <= limit
 
 
-def _parts_per_key(rows: DataFrame, on: Sequence[str], part_rows: int, parts: str) -> DataFrame:
-    return rows.groupBy(*on).agg(F.expr(f"ceil(count(*) / {part_rows}) AS {parts}"))
+def _parts_per_key(counts: DataFrame, on: Sequence[str], part_rows: int, parts: str) -> DataFrame:
+    return counts.select(*on, F.ceil(F.col("count") / part_rows).alias(parts))
 
 
 def _dealt(rows: DataFrame, parts: str) -> DataFrame:
