@@ -96,3 +96,11 @@ def test_the_query_equals_brute_force(spark, small_tables):
     ]
     assert tuples(queries.repeated_substrings(spark, small_tables)) == wanted
     assert any(removed for _, _, removed, _, _ in wanted)
+
+
+def test_a_passage_of_most_documents_is_cut_when_its_joins_are_salted(spark, as_if_large):
+    passage, own = prose(1, 40), {no: prose(100 + no, 20) for no in range(30)}
+    rows = [(no, f"{text}{chr(48 + no)}{passage}" if no % 3 else text) for no, text in own.items()]
+    left = remove_repeats(documents(spark, rows), length=60)
+    wanted = [(no, text + chr(48 + no) if no % 3 else text) for no, text in own.items()]
+    assert tuples(left, "doc_id", "text") == wanted

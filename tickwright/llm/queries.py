@@ -19,6 +19,7 @@ from tickwright.llm import (
 from tickwright.llm.kneser_ney import train_kneser_ney
 from tickwright.llm.url_filter import ALLOW, BLOCK, Rule
 from tickwright.llm.vocabularies import Vocabulary
+from tickwright.plans.joins import lookup_join
 
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -61,7 +62,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     number = F.regexp_extract("url", r"://[^?#]*/([0-9]+)(\.html?|/)?([?#]|$)", 1).try_cast("long")
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", number.alias("doc_id"))
     labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS bad")
-    return url_filter.filter_urls(pages.join(labels, "doc_id", "left"), URL_RULES)
+    return url_filter.filter_urls(lookup_join(pages, labels, ["doc_id"], "left"), URL_RULES)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

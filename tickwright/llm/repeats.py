@@ -106,7 +106,7 @@ def _spans(texts: DataFrame, length: int, anchor_sizes: Sequence[int], crowd: in
         found = found.union(finer.rows.select("key", F.inline("spans")))
     found = settle(found)
     release(contents)
-    placed = stretches.rows.join(found.rows, "digest").selectExpr(
+    placed = lookup_join(stretches.rows, found, ["digest"]).selectExpr(
         "key", "struct(at + start AS start, at + stop AS stop) AS span"
     )
     ordered = placed.groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
@@ -118,8 +118,8 @@ def _spans(texts: DataFrame, length: int, anchor_sizes: Sequence[int], crowd: in
 def _stretches_with_shared_anchors(texts: DataFrame, length: int, anchor_size: int) -> Stored:
     cut = partial(_cut_stretches, length=length, anchor_size=anchor_size)
     stretches = settle(map_texts(texts, cut, "anchor long, digest binary, at int, size int"))
-    anchors = settle(stretches.rows.groupBy("anchor").count().where("count > 1").select("anchor"))
-    shared = settle(stretches.rows.join(anchors.rows, "anchor", "left_semi"))
+    anchors = settle(stretches.rows.groupBy("anchor").count().where("count > 1"))
+    shared = settle(lookup_join(stretches.rows, anchors, ["anchor"], "left_semi", counts=anchors.rows))
     release(stretches, anchors)
     return shared
 
