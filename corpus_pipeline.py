@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group, once. Wordless texts are one group; rows without an id go."""
+    """Keep the smallest id of each SimHash group, once. Wordless texts are one group, and a null id ranks last."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 

@@ -50,20 +50,20 @@ def inputs(monkeypatch):
 
 
 def test_each_stage_takes_out_its_own_case_and_nothing_else(spark, folder, inputs):
-    mix = to_pandas(corpus_pipeline.run(spark, corpus(spark, folder, ROWS)))
+    mix = to_pandas(corpus_pipeline.run(spark, corpus(spark, folder, ROWS))).fillna({"doc_id": -1})
     given = list(inputs.values())
     ids = [set(docs.doc_id.fillna(-1)) for docs in given]
     assert [before - after for before, after in zip(ids, ids[1:])] == [
         set(range(100, 120)),
-        {-1, 201, 202, 501},
+        {201, 202, 501},
         {302},
         {400},
     ]
     assert all(list(docs.columns) == list(given[0].columns) for docs in given)
 
-    final = given[-1].set_index("doc_id", verify_integrity=True)
+    final = given[-1].fillna({"doc_id": -1}).set_index("doc_id", verify_integrity=True)
     cut = {300: f"{prose(300, 200)} 1", 301: f"2 {prose(301, 200)}"}
-    assert final.text.to_dict() == {**CLEAN, **cut, 200: LONG, 500: None}
+    assert final.text.to_dict() == {**CLEAN, **cut, 200: LONG, 500: None, -1: prose(502, 30)}
     assert final.n_chars[300] == len(cut[300])
 
     words = final.text.str.split().str.len()

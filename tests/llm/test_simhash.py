@@ -74,7 +74,16 @@ def test_odd_rows_each_get_their_component(spark):
 
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert tuples(kept, "doc_id", "fingerprint") == [(doc_id, "extra") for doc_id in (1, 4, 5, 6, 8)]
+    assert tuples(kept, "doc_id", "fingerprint") == [(doc_id, "extra") for doc_id in (None, 1, 4, 5, 6, 8)]
+
+
+def test_one_row_of_each_group_stays_when_ids_clash_and_one_group_is_hot(spark, as_if_large):
+    hot, other, nameless, long = prose(1, 30), prose(2, 30), prose(3, 30), prose(4, 60_000)
+    rows = [*((doc_id, hot) for doc_id in range(40)), (0, other), (None, nameless), (None, nameless), (None, hot)]
+    rows += [(7, long), (7, f"{long} more")]
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    wanted = [(0, hot), (0, other), (None, nameless), (7, long)]
+    assert tuples(kept, "doc_id", "left(text, 50)") == in_any_order((doc_id, text[:50]) for doc_id, text in wanted)
 
 
 def test_no_documents_give_no_rows(spark):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickwright.llm import parcels
 from tickwright.llm.components import connected_components
 from tickwright.llm.steps import settle
-from tickwright.llm.texts import map_each_text, run_starts
+from tickwright.llm.texts import map_each_text, other_columns, row_key, run_starts
 from tickwright.plans import sizing
 from tickwright.plans.joins import lookup_join
 
@@ -43,19 +43,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     roots = connected_components(close_fingerprints(distinct, radius)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = settle(rooted).rows
-    names = settle(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))).rows
-    components = settle(rooted.join(names, "root").select("fingerprint", "component_id"))
+    names = settle(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    components = settle(lookup_join(rooted, names, ["root"]).select("fingerprint", "component_id"))
     return lookup_join(prints, components, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """`docs` with only the document of the smallest id from each group of near duplicates.
 
-    Ids identify documents here: one row stays of those that share an id, and rows without an id go.
+    Exactly one row of every group stays, whatever the ids are: a null id ranks last, and a hash of the text
+    decides between equal ids. Null and wordless texts are one group.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
-    firsts = settle(groups.where("doc_id = component_id").select("doc_id")).rows
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs["*"])
+    rank = F.struct(F.isnull("doc_id").alias("no_id"), row_key())
+    ranked = docs.select(rank.alias("doc_id"), "text", other_columns(docs))
+    firsts = settle(near_duplicates(ranked, shingle_words, radius).where("doc_id = component_id").select("doc_id")).rows
+    # The join's shuffle also brings repeated rows together, so the texts move once.
+    kept = ranked.join(firsts.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
