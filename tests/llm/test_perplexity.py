@@ -42,7 +42,6 @@ class Textbook:
         own = {
             word: (count - self.discounts[len(gram)][min(count, 3) - 1]) / total
             for word, count in followers.items()
-            if not context or self.seen[*context, word] > 1
         }
         return own.get(gram[-1], 0) + (1 - sum(own.values())) * self.probability(gram[1:])
 
@@ -75,6 +74,15 @@ def test_perplexities_and_thresholds_equal_the_textbook(spark):
     ]
 
 
+def test_n_grams_seen_once_are_in_the_model(spark):
+    text = "each word comes only once"
+    docs, textbook = documents(spark, [(1, text)]), Textbook([text])
+    model = kneser_ney.train_kneser_ney(docs, passes=3)
+    assert model.weights.count() == len({*textbook.seen, (START,), (START, START)})
+    scored = perplexity.perplexities(docs, model, passes=1)
+    assert tuples(scored, "perplexity") == [(pytest.approx(textbook.perplexity(text)),)]
+
+
 def test_an_empty_model_and_an_empty_corpus(spark):
     nothing = documents(spark, [])
     model = kneser_ney.train_kneser_ney(nothing, passes=1)

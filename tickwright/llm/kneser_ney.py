@@ -4,12 +4,12 @@ The model is a table with one weight per n-gram: how much the n-gram raises its
 backing off, plus the log of the mass that it leaves for backing off as a context. A text's log probability is
 then a constant per word plus the weights of all its n-grams, so each n-gram can be looked up on its own.
 
-Bigrams and trigrams that were seen once are by far the most. They count in every statistic, but leave their mass
-to backing off and are never stored. Trigrams are sharded by their last two words, so a shard can tell them.
+Every n-gram of the training text has its weight, however rare it is. Trigrams are sharded by their last two words,
+so a shard can also count the different words that come before a bigram.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -41,8 +41,9 @@ _HOT_IN_CHUNK = 16
 _TRIGRAM = np.dtype([("first", "<u8"), ("middle", "<u8"), ("last", "<u8"), ("n", "<u4")])
 
 # `n` is what Kneser-Ney counts: occurrences for a trigram, and below that the different words that come before.
-# `seen` is occurrences. A word's `followed` sums the `n` of the bigrams that start with it.
-_COUNTS = ("length", "gram", "context", "suffix", "n", "seen", "followed")
+# `seen` is occurrences.
+_COUNTS = ("length", "gram", "context", "suffix", "n", "seen")
+_WEIGHTS = ("gram", "weight", "seen")
 
 
 @dataclass(frozen=True)
@@ -57,34 +58,27 @@ def train_kneser_ney(texts: DataFrame, passes: int = 4) -> KneserNeyModel:
     """Estimate the model from every whole `text`, whose words keep their case and punctuation.
 
     Wordless texts teach nothing, and repeated ones count each time. With nothing to learn from, every text has
-    probability 1. Trigrams take several times the space of their text, so they are counted in `passes`, each over
-    its share of them. That changes the disk that is needed and not the result.
+    probability 1. N-grams take several times the space of their text, so they are counted and weighted in `passes`,
+    each over its share of them. That changes the disk that is needed and not the result.
     """
-    words, bigrams, trigrams = _count(texts.select(F.col("text").cast("binary")), passes)
-    vocabulary = words.rows.where("n > 0")
-    is_end = F.col("gram") == _signed(_hashes([_END]))
-    sums = (F.zeroifnull(F.sum(column)) for column in ("n", "seen", F.when(is_end, F.col("seen"))))
-    size, n_bigrams, n_tokens, n_texts = vocabulary.agg(F.count("*"), *sums).first()
-    single_bigrams = n_bigrams - bigrams.rows.count()
-    single_trigrams = n_tokens - (trigrams.rows.agg(F.sum("n")).first()[0] or 0)
-
-    discounted, kept_mass = _discounting(vocabulary, singles=0)
-    floor = (1 - (vocabulary.agg(kept_mass).first()[0] or 0) / max(n_bigrams, 1)) / (size + 1)
-    first = vocabulary.withColumn("p", discounted / n_bigrams + floor).withColumn("weight", F.log(F.col("p") / floor))
-
-    after_word, second = _interpolate(bigrams, single_bigrams, words.rows.select("gram", "followed"), first)
-    # A bigram is the context of as many trigrams as it has occurrences, and a text's start of one per text.
-    begin = _hashes([_BEGIN])
-    start = texts.sparkSession.range(1).select(F.lit(_signed(extended(begin, begin))), F.lit(n_texts))
-    totals = second.rows.select("gram", "seen").union(start)
-    after_bigram, third = _interpolate(trigrams, single_trigrams, totals, second.rows)
-
-    stored = (after_word, second, after_bigram, third)
-    parts = (rows.select("gram", "weight", "seen") for rows in (first, *(table.rows for table in stored)))
-    weight = F.sum(F.rint(F.col("weight") / WEIGHT_UNIT).cast("long")).alias("weight")
-    weights = settle(reduce(DataFrame.union, parts).groupBy("gram").agg(weight, F.max("seen").alias("seen")))
-    release(words, *stored)
-    return KneserNeyModel(weights.rows, math.log(floor))
+    bigrams, trigrams = _count(texts.select(F.col("text").cast("binary")), passes)
+    by_word = _union(bigrams).groupBy(F.col("suffix").alias("gram"))
+    words = settle(by_word.agg(F.count("*").alias("n"), F.sum("seen").alias("seen")))
+    discounted, taken = _discounting(words.rows)
+    size, total, spare = words.rows.agg(F.count("*"), F.sum("n"), taken / F.sum("n")).first()
+    floor = (spare or 1) / (size + 1)
+    p = discounted / (total or 1) + floor
+    first = settle(words.rows.withColumns({"p": p, "weight": _in_units(F.log(p / floor))}))
+
+    after_word, second = _interpolate(bigrams, [first.rows] * passes, [*_WEIGHTS, "p"])
+    after_bigram, third = _interpolate(trigrams, _shares(_union(second), "gram", passes), _WEIGHTS)
+
+    # A word or a bigram has a second weight as a context, which a trigram never is.
+    shorter = [first, *after_word, *second, *after_bigram]
+    sums = F.sum("weight").alias("weight"), F.max("seen").alias("seen")
+    summed = [settle(part.groupBy("gram").agg(*sums)) for part in _shares(_union(shorter, _WEIGHTS), "gram", passes)]
+    release(words, *shorter)
+    return KneserNeyModel(_union([*summed, *third]), math.log(floor))
 
 
 def tokenize(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,26 +106,26 @@ def discounts(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _count(texts: DataFrame, passes: int) -> tuple[Stored, Stored, Stored]:
-    """The counts of all words, and of the bigrams and the trigrams that were seen more than once."""
+def _count(texts: DataFrame, passes: int) -> tuple[list[Stored], list[Stored]]:
+    """The counts of all bigrams and trigrams, in a table per pass. A trigram is in the pass of its last two words."""
     tally = map_texts(texts, _frequent_bigrams, "gram long, n long").groupBy("gram").sum("n")
     frequent = dict(tally.orderBy(F.desc("sum(n)"), "gram").take(HOT_BIGRAMS + 1))
     shards = parcels.shard_count(texts.sparkSession, frequent.pop(None, 0) / passes)
     hot = np.array(list(frequent), np.int64).view(np.uint64)
 
-    sums, shares = [F.sum(name).alias(name) for name in _COUNTS[4:]], []
+    is_partial, sums = F.col("gram").isin(list(frequent)), [F.sum(name).alias(name) for name in _COUNTS[4:]]
+    bigrams, trigrams = [], []
     for share in range(passes):
         emit = partial(_emit_trigrams, share=share, passes=passes, hot=hot, shards=shards)
         by_shard = parcels.deliver(texts.mapInArrow(emit, parcels.PARCELS)).groupBy("shard")
         counted = by_shard.applyInArrow(lambda shard: _count_shard(shard, hot), " long, ".join(_COUNTS) + " long")
-        shares.append(settle(counted.groupBy(*_COUNTS[:4]).agg(*sums)))
-    counts = reduce(DataFrame.union, (share.rows for share in shares))
-    bigrams, trigrams = (settle(counts.where(f"length = {length}").select(*_COUNTS[1:6])) for length in (2, 3))
-    of_singles = counts.where("length = 1").select("gram", *_COUNTS[4:])
-    of_others = bigrams.rows.selectExpr("stack(2, suffix, 1L, seen, 0L, context, 0L, 0L, n)")
-    words = settle(of_singles.union(of_others).groupBy("gram").agg(*sums))
-    release(*shares)
-    return words, bigrams, trigrams
+        counts = settle(counted)
+        pairs, triples = (counts.rows.where(f"length = {length}").drop("length") for length in (2, 3))
+        completed = pairs.where(is_partial).groupBy(*_COUNTS[1:4]).agg(*sums)
+        bigrams.append(settle(pairs.where(~is_partial).union(completed)))
+        trigrams.append(settle(triples))
+        release(counts)
+    return bigrams, trigrams
 
 
 def _frequent_bigrams(texts: list[bytes]) -> Columns:
@@ -147,7 +141,7 @@ def _emit_trigrams(
 ) -> Iterator[pa.RecordBatch]:
     def occurrences(texts: list[bytes]) -> np.ndarray:
         tokens, _ = tokenize(texts)
-        is_own = extended(tokens[1:-1], tokens[2:]) % passes == share
+        is_own = extended(tokens[1:-1], tokens[2:]).view(np.int64) % passes == share
         starts = np.flatnonzero(is_own & (tokens[2:] != _hashes([_BEGIN])))
         return np.rec.fromarrays([*(tokens[starts + place] for place in range(3)), np.ones(len(starts))], _TRIGRAM)
 
@@ -157,50 +151,65 @@ def _emit_trigrams(
 
 
 def _count_shard(shard: pa.Table, hot: np.ndarray) -> pa.Table:
-    """The shard's repeated n-grams, and what its single bigrams add to their words. Hot bigrams are partial."""
+    """The counts of the shard's trigrams and of the bigrams that they end in. Those of hot bigrams are partial."""
     trigrams = parcels.unpack(shard["parcel"].to_pylist(), _TRIGRAM)
     places, _, n = _groups(_keys(trigrams)[0], trigrams["n"])
     trigrams = trigrams.take(places)
     gram, context, suffix = _keys(trigrams)
     places, predecessors, seen = _groups(suffix, n)
     bigram, middle, last = suffix[places], trigrams["middle"][places], trigrams["last"][places]
-    stays = (seen > 1) | _is_among(bigram, hot)
-    leaders, followed = np.unique(middle[~stays], return_counts=True)
-    followers, preceded = np.unique(last[~stays], return_counts=True)
     parts = [
-        _rows(3, gram=gram, context=context, suffix=suffix, n=n, seen=n).filter(n > 1),
-        _rows(2, gram=bigram, context=middle, suffix=last, n=predecessors, seen=seen).filter(stays),
-        _rows(1, gram=followers, n=preceded, seen=preceded),
-        _rows(1, gram=leaders, followed=followed),
+        _rows(3, gram=gram, context=context, suffix=suffix, n=n, seen=n),
+        _rows(2, gram=bigram, context=middle, suffix=last, n=predecessors, seen=seen),
     ]
     return pa.concat_tables(parts)
 
 
-def _interpolate(grams: Stored, singles: int, totals: DataFrame, lower: DataFrame) -> tuple[Stored, Stored]:
-    """The `weight` of each context, and the probability `p` and `weight` of each n-gram. The counts are released.
+def _interpolate(
+    grams: list[Stored], lower: Iterable[DataFrame], columns: Sequence[str]
+) -> tuple[list[Stored], list[Stored]]:
+    """The `weight` of each context, and the n-grams with the `columns` asked for. The counts are released.
 
-    `totals` has the sum of the counts in each context, and `lower` the `p` of the n-grams that are a word shorter.
+    For each table of `grams`, `lower` has one with the probability `p` of the n-grams that are a word shorter.
     """
-    discounted, kept_mass = _discounting(grams.rows, singles)
-    contexts = grams.rows.groupBy("context").agg(kept_mass.alias("kept"), F.sum("seen").alias("seen"))
-    contexts = contexts.join(totals.toDF("context", "total"), "context")
-    contexts = settle(contexts.selectExpr("context AS gram", "seen", "total", "log1p(-kept / total) AS weight"))
-    shares = grams.rows.join(contexts.rows.selectExpr("gram AS context", "total", "exp(weight) AS spare"), "context")
-    shares = settle(shares.select("gram", "suffix", "seen", (discounted / F.col("total")).alias("own"), "spare"))
-    release(grams)
-    mixed = shares.rows.join(lower.selectExpr("gram AS suffix", "p AS lower"), "suffix")
-    mixed = settle(mixed.selectExpr("gram", "seen", "own + spare * lower AS p", "log1p(own / spare / lower) AS weight"))
-    release(shares)
+    backed = []
+    for counts, shorter in zip(grams, lower):
+        suffixes = shorter.selectExpr("gram AS suffix", "p AS lower")
+        backed.append(settle(counts.rows.join(suffixes, "suffix").drop("suffix")))
+        release(counts)
+    discounted, taken = _discounting(_union(backed))
+    sums = F.sum("n").alias("total"), (taken / F.sum("n")).alias("spare"), F.sum("seen").alias("seen")
+    own, lent = discounted / F.col("total"), F.col("spare") * F.col("lower")
+    estimates = {"p": own + lent, "weight": _in_units(F.log1p(own / lent))}
+
+    contexts, mixed = [], []
+    for part in _shares(_union(backed), "context", len(grams)):
+        totals = part.groupBy(F.col("context").alias("gram")).agg(*sums)
+        contexts.append(settle(totals.withColumn("weight", _in_units(F.log("spare")))))
+        joined = part.join(contexts[-1].rows.selectExpr("gram AS context", "total", "spare"), "context")
+        mixed.append(settle(joined.withColumns(estimates).select(*columns)))
+    release(*backed)
     return contexts, mixed
 
 
-def _discounting(grams: DataFrame, singles: int) -> tuple[Column, Column]:
-    """An n-gram's discounted count, and the aggregate that sums those exactly. `singles` more have a count of 1."""
-    sizes = dict(grams.where("n <= 4").groupBy("n").count().collect())
-    cuts = discounts(sizes | {1: sizes.get(1, 0) + singles})
+def _discounting(grams: DataFrame) -> tuple[Column, Column]:
+    """An n-gram's discounted count, and the aggregate that sums exactly what the discounts take."""
+    cuts = discounts(dict(grams.where("n <= 4").groupBy("n").count().collect()))
     kind = F.least("n", F.lit(3)).cast("int")
     taken = sum(cut * F.count_if(kind == count) for count, cut in enumerate(cuts, 1))
-    return F.col("n") - F.element_at(F.lit(list(cuts)), kind), F.sum("n") - taken
+    return F.col("n") - F.element_at(F.lit(list(cuts)), kind), taken
+
+
+def _in_units(weight: Column) -> Column:
+    return F.rint(weight / WEIGHT_UNIT).cast("long")
+
+
+def _union(tables: Iterable[Stored], columns: Sequence[str] = ("*",)) -> DataFrame:
+    return reduce(DataFrame.union, (table.rows.select(*columns) for table in tables))
+
+
+def _shares(rows: DataFrame, key: str, passes: int) -> Iterator[DataFrame]:
+    return (rows.where(F.pmod(key, passes) == share) for share in range(passes))
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -236,6 +245,6 @@ def _is_among(values: np.ndarray, few: np.ndarray) -> np.ndarray:
 
 
 def _rows(length: int, **given: np.ndarray) -> pa.Table:
-    """Rows with the columns of `_COUNTS`, which are zero unless given."""
-    zeros = np.zeros(len(given["gram"]), np.int64)
-    return pa.table({name: (given | {"length": zeros + length}).get(name, zeros).view(np.int64) for name in _COUNTS})
+    """Rows with the columns of `_COUNTS`."""
+    columns = given | {"length": np.full(len(given["gram"]), length, np.int64)}
+    return pa.table({name: columns[name].view(np.int64) for name in _COUNTS})
