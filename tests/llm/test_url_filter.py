@@ -59,6 +59,22 @@ def test_templates_generalise_merge_and_reject(spark):
     ]
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    stems = {"a.com": "/a/b/c/d/e/f", "b.com": "/deep" * 2000}
+    branches = {
+        "/spam/old": (1, "block", 21 / 24),
+        "/spam/new": (None, "allow", 1 / 4),
+        "/news": (0, "allow", 1 / 24),
+        "": (None, "allow", 1 / 4),
+    }
+    cases = [(host, stem + branch, *outcome) for host, stem in stems.items() for branch, outcome in branches.items()]
+    rows = [(no, f"http://{host}{path}", bad) for no, (host, path, bad, _, _) in enumerate(cases)]
+    judged = filter_urls(pages_of(spark, rows * 20)).distinct()
+    assert tuples(judged, "page_id", "verdict", "purity", "template") == [
+        (no, verdict, pytest.approx(purity), path) for no, (_, path, _, verdict, purity) in enumerate(cases)
+    ]
+
+
 def test_no_pages_give_no_rows(spark):
     assert filter_urls(pages_of(spark, [])).isEmpty()
 

@@ -8,12 +8,14 @@ all bad is rejected with all its pages, labelled or not. Everything here is Spar
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.steps import release, settle
 from tickwright.plans.joins import lookup_join
+from tickwright.plans.scratch import Stored
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -44,7 +46,7 @@ class TreeSettings:
     min_fanout: int = 10
     # A branch is like its best-labelled sibling if a two-proportion test stays below this z-score.
     similar_z: float = 2.58
-    # Whatever follows this many segments is one `**` wildcard.
+    # Whatever follows this many segments is written `**` as soon as spelling it out can change no purity.
     depth: int = 6
     # Purity is the share of bad labels after adding `prior_labels` imagined ones, of which `prior_bad` are bad.
     prior_labels: float = 4.0
@@ -87,22 +89,46 @@ def path_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) ->
     counted = pages.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     )
-    segments = F.slice(F.split("shape", "/", settings.depth + 2), 2, settings.depth + 1)
+    segments = _after(F.split("shape", "/"), 1)
     shapes = settle(counted.withColumns({"segments": segments, "template": F.lit("")}))
     deepest = shapes.rows.agg(F.max(F.size("segments"))).first()[0] or 0
-    for level in range(min(deepest, settings.depth)):
-        spent, shapes = shapes, settle(_grown(shapes.rows, level, settings))
+    for _ in range(min(deepest, settings.depth)):
+        spent, shapes = shapes, settle(_grown(shapes.rows, settings))
         release(spent)
-    tail = F.when(F.size("segments") > settings.depth, "/**").otherwise("")
-    leaves = shapes.rows.withColumn("template", F.concat("template", tail))
+    leaves = _grown_out(shapes, settings) if deepest > settings.depth else shapes.rows
     purity = (F.sum("bad") + settings.prior_bad) / (F.sum("labelled") + settings.prior_labels)
     purities = settle(leaves.groupBy(*_PARENT).agg(purity.alias("purity")))
     return lookup_join(leaves.select("shape", *_PARENT), purities, _PARENT)
 
 
-def _grown(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
-    """Extend each template by its segment at `level`, or by `*` if that is variable or merged with a sibling."""
-    shapes = shapes.withColumn("segment", F.get("segments", level))
+def _grown_out(shapes: Stored, settings: TreeSettings) -> DataFrame:
+    """Keep growing each template that has labels and whose shapes go on in different ways. `shapes` is released.
+
+    Segments that all its shapes share take no step of their own, so a step is only spent where they fork.
+    """
+    goes_on, leaves = F.size("segments") > 0, []
+    extremes = F.min("segments").alias("low"), F.max("segments").alias("high")
+    shared = F.array_position(F.zip_with("low", "high", lambda low, high: low.eqNullSafe(high)), False).cast("int") - 1
+    closed = F.concat("template", F.when(goes_on, "/**").otherwise(""))
+    at_fork = {
+        "template": F.concat_ws("/", "template", F.slice("segments", 1, F.col("shared"))),
+        "segments": _after(F.col("segments"), F.col("shared")),
+    }
+    while True:
+        tails = shapes.rows.where(goes_on).groupBy(*_PARENT).agg(*extremes, F.sum("labelled").alias("labelled"))
+        forks = settle(tails.where("labelled > 0 AND low != high").select(*_PARENT, shared.alias("shared")))
+        marked, is_open = lookup_join(shapes.rows, forks, _PARENT, "left"), goes_on & F.col("shared").isNotNull()
+        leaves.append(settle(marked.where(~is_open).withColumn("template", closed).drop("segments", "shared")).rows)
+        if forks.rows.isEmpty():
+            release(shapes, forks)
+            return reduce(DataFrame.union, leaves)
+        spent, shapes = shapes, settle(_grown(marked.where(is_open).withColumns(at_fork).drop("shared"), settings))
+        release(spent, forks)
+
+
+def _grown(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each template by its next segment, or by `*` if that is variable or merged with a sibling."""
+    shapes = shapes.withColumns({"segment": F.get("segments", 0), "segments": _after(F.col("segments"), 1)})
     sums = [F.sum(name).alias(name) for name in ("pages", "labelled", "bad")]
     branches = settle(shapes.where("segment IS NOT NULL").groupBy(*_PARENT, "segment").agg(*sums)).rows
     rare = F.col("pages") < settings.rare_pages
@@ -120,6 +146,10 @@ def _grown(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     return grown.withColumn("template", extended).drop("segment", "wildcard")
 
 
+def _after(segments: Column, count: Column | int) -> Column:
+    return F.slice(segments, count + 1, F.size(segments))
+
+
 def _z_against_lead() -> Column:
     """How far a branch's share of bad labels is from its lead sibling's; null if it has no labels."""
     own, lead = F.nullif("labelled", F.lit(0)), F.nullif("lead.labelled", F.lit(0))
