@@ -56,20 +56,31 @@ def test_no_match_within_the_budget_is_missed_and_none_beyond_it_found(spark):
     assert len(items) < len(wanted) < len(rows)
 
 
+def test_short_items_match_unchanged_and_as_whole_words(spark):
+    items = items_of(spark, [(1, "Who is Frob?"), (2, "弗罗国的首都在哪里？"), (3, "?!")])
+    leaks = ["who is frob", "Say: WHO is\nFrob, then?", "请问弗罗国的首都在哪里呢", "who is frobnia and who is frob"]
+    clean = ["who is frobnia", "sowho is frob", "who is frab", "弗罗国的首府在哪里", "?!"]
+    docs = documents(spark, enumerate([*leaks, *clean]))
+    assert tuples(decontamination.benchmark_matches(docs, items)) == [(0, 1, 0), (1, 1, 0), (2, 2, 0), (3, 1, 0)]
+    kept = decontamination.drop_contaminated(docs, items)
+    assert tuples(kept, "doc_id", "text") == list(enumerate(clean, len(leaks)))
+
+
 def test_odd_rows_on_both_sides(spark):
     question = "What is the Capital of Frobnia, and why?"
     items = items_of(spark, [(2, question), (1, question), (3, None), (4, ""), (5, "the"), (None, prose(1, 9))])
     leak = prose(2, 60_000) + " WHAT is the capital\nof frobnia -- and why"
     rows = [(1, leak), (1, leak), (1, "the end"), (2, None), (3, ""), (None, question), (4, prose(1, 9))]
+    rows += [(1, "another end")]
     docs = documents(spark, rows)
-    clean, hit = (False, 0, None, None), (True, 1, 1, 0)
-    outcomes = [hit, hit, clean, clean, clean, hit, (True, 1, None, 0)]
+    clean, hit = (False, 0, None, None), (True, 2, 1, 0)
+    outcomes = [hit, hit, (True, 1, 5, 0), clean, clean, hit, (True, 1, None, 0), clean]
     wanted = in_any_order((doc_id, *outcome) for (doc_id, _), outcome in zip(rows, outcomes))
     assert tuples(decontamination.contamination(docs, items)) == wanted
 
     kept = decontamination.drop_contaminated(docs, items)
     assert kept.dtypes == docs.dtypes
-    assert tuples(kept, "doc_id", "text") == [(1, "the end"), (2, None), (3, "")]
+    assert tuples(kept, "doc_id", "text") == [(1, "another end"), (2, None), (3, "")]
 
 
 def test_either_table_may_be_empty(spark):

@@ -10,6 +10,7 @@ almost everywhere, so lower the rate for a large benchmark.
 """
 
 import math
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -27,6 +28,9 @@ from tickwright.plans.joins import lookup_join
 # The benchmark is broadcast in blocks of about this many bytes, and the corpus is scanned once for each.
 BLOCK_BYTES = 2**22
 
+# Scripts that put no blanks between words, as the Unicode names of their letters have them.
+_UNSPACED = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
+
 
 def benchmark_matches(
     docs: DataFrame, items: DataFrame, error_rate: float = 0.1, min_chars: int = 20, block_bytes: int = BLOCK_BYTES
@@ -34,9 +38,10 @@ def benchmark_matches(
     """`doc_id`, `item_id` and `distance` wherever a part of a text is within an item's error budget.
 
     `docs` has `doc_id` and `text`, and `items` has `item_id` and `text`. The budget is `error_rate` times the
-    item's folded length, rounded down, and `distance` is the least number of character edits. Null texts match
-    nothing. Nor do items under `min_chars` folded characters, which would be found by chance. Items with the
-    same text count as one, under the smallest id. Repeated documents repeat their matches.
+    item's folded length, rounded down, and `distance` is the least number of character edits. Items under `min_chars`
+    folded characters would be found by chance that way, so they match only without edits and as whole words. In
+    scripts without blanks, a word may end at any letter. Null texts and those without a letter or digit match
+    nothing. Items with the same text count as one, under the smallest id. Repeated documents repeat their matches.
     """
     return _matches(docs.select("doc_id", "text"), items, error_rate, min_chars, block_bytes)
 
@@ -87,7 +92,7 @@ def _matchers(items: DataFrame, error_rate: float, min_chars: int, block_bytes:
         block = distinct.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block_no)
         block = block.select("item_id", F.col("text").cast("binary")).toArrow().to_pydict()
         shared = items.sparkSession.sparkContext.broadcast(list(zip(block["item_id"], block["text"])))
-        yield _Matcher(shared, error_rate, max(min_chars, 1))
+        yield _Matcher(shared, error_rate, min_chars)
 
 
 class _Item:
@@ -97,6 +102,11 @@ class _Item:
         self.item_id, self.text, self.budget = item_id, text, int(len(text) * error_rate)
         self._crumbs = _split(text, 2 * self.budget + 1)
 
+    def closest(self, text: str, starts: set[int]) -> int | None:
+        """The least distance around the places where the item may start, or None if it is at none of them."""
+        windows = {text[max(0, at - self.budget) : at + len(self.text) + self.budget] for at in starts}
+        return min((distance for distance in map(self.distance, windows) if distance is not None), default=None)
+
     def distance(self, window: str) -> int | None:
         """The edit distance to the closest part of the window, or None if that is beyond the budget."""
         if self.text in window:
@@ -108,6 +118,16 @@ class _Item:
         return distance if distance <= self.budget else None
 
 
+class _ShortItem(_Item):
+    """An item that matches only unchanged, and not inside longer words."""
+
+    def __init__(self, item_id: object, text: str):
+        super().__init__(item_id, text, error_rate=0)
+
+    def closest(self, text: str, starts: set[int]) -> int | None:
+        return 0 if any(_is_boundary(text, at) and _is_boundary(text, at + len(self.text)) for at in starts) else None
+
+
 class _Matcher:
     """Searches texts for one block of items. It builds its automaton in the task that first uses it."""
 
@@ -132,16 +152,15 @@ class _Matcher:
             for item, piece_end in owners:
                 starts[item].add(last + 1 - piece_end)
         for item, places in starts.items():
-            windows = {text[max(0, at - item.budget) : at + len(item.text) + item.budget] for at in places}
-            distances = [distance for distance in map(item.distance, windows) if distance is not None]
-            if distances:
-                yield item.item_id, min(distances)
+            if (distance := item.closest(text, places)) is not None:
+                yield item.item_id, distance
 
     def _automaton(self) -> ahocorasick.Automaton:
         owners = defaultdict(list)
         for item_id, raw in self._items.value:
-            if len(text := self._folding.string(raw)) >= self._min_chars:
-                item, end = _Item(item_id, text, self._error_rate), 0
+            if text := self._folding.string(raw):
+                is_short, end = len(text) < self._min_chars, 0
+                item = _ShortItem(item_id, text) if is_short else _Item(item_id, text, self._error_rate)
                 for piece in _split(text, item.budget + 1):
                     owners[piece].append((item, end := end + len(piece)))
         automaton = ahocorasick.Automaton()
@@ -151,6 +170,13 @@ class _Matcher:
         return automaton
 
 
+def _is_boundary(text: str, at: int) -> bool:
+    """Whether a word of the folded text may begin or end at this place."""
+    if at in (0, len(text)):
+        return True
+    return any(side == " " or unicodedata.name(side, "").startswith(_UNSPACED) for side in text[at - 1 : at + 1])
+
+
 def _split(text: str, parts: int) -> list[str]:
     return [text[start:end] for start, end in pairwise(len(text) * part // parts for part in range(parts + 1))]
 
