@@ -165,6 +165,20 @@ def test_robust_lines_on_hard_series(spark):
     assert_near_least_error(by_stock(robust_lines(ticks_of(spark, prices))), prices)
 
 
+def test_lines_that_no_grid_proves_still_reach_the_gap(spark, monkeypatch):
+    for name, coarse in {"GRID_FINENESS": (1,), "LINE_RUNS": 2, "BANDS_PER_DOUBLING": 0}.items():
+        monkeypatch.setattr(f"tickwright.operators.robust.{name}", coarse)
+    x = np.arange(60)
+    prices = {
+        "heavy tails": np.random.default_rng(4).standard_cauchy(61),
+        "ties and a spike": np.where(x == 50, 1e7, np.where(x % 5, 1.0, 9.0)),
+        "bad print on a line": np.where(x == 59, 1e7, 50 + 0.01 * x),
+    }
+    lines = by_stock(robust_lines(ticks_of(spark, prices), gap=1e-6))
+    assert_near_least_error(lines, prices)
+    assert all(lines[stock].mae <= least_mae(y) * (1 + 1e-6) + 1e-6 for stock, y in prices.items())
+
+
 def test_a_tighter_gap_is_reached_on_finer_grids(spark):
     y = np.random.default_rng(8).standard_cauchy(1_500)
     assert robust_lines(ticks_of(spark, {"A": y}), gap=1e-6).first().mae <= least_mae(y) * (1 + 1e-6) + 1e-6

@@ -4,7 +4,7 @@ Neither has a closed form. In both, Spark condenses each stock into a bounded nu
 step iterates on those, and only stocks whose answer is not yet proven are read again.
 """
 
-import logging
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -15,12 +15,11 @@ from tickwright.functions.signals import BAND_DEVIATIONS
 from tickwright.operators import kernels
 from tickwright.operators.bands import BAND_TOLERANCE
 from tickwright.operators.ticks import MIN_FORECAST_TICKS, with_tick_index
-from tickwright.plans import sizing
+from tickwright.plans import measures, sizing
 from tickwright.plans.joins import lookup_join
 from tickwright.plans.ranking import top_k
 from tickwright.plans.scratch import materialize
-
-logger = logging.getLogger(__name__)
+from tickwright.plans.series import Series
 
 CLIP_DEVIATIONS = 3.0
 
@@ -90,8 +89,8 @@ def robust_lines(ticks: DataFrame, gap: float = 0.008, min_ticks: int = MIN_FORE
     Ticks are pooled into cells by position and by residual from the current line, and the line is
     refitted on the cells' centres. Pooling can only hide error, so the best fit on the cells is a lower
     bound for any line on the ticks (Park and Klabjan 2016). A stock is done once its error over all
-    ticks is within `gap` of that bound; the others repeat on a finer grid. Should the last grid still not
-    prove a line, that is logged, and the line is returned with its true error.
+    ticks is within `gap` of that bound; the others repeat on a finer grid. Stocks that the last grid leaves
+    unproven are finished by a search over all their ticks, without pooling.
     """
 
     def fit(cells: pa.Table) -> pa.Table:
@@ -103,6 +102,7 @@ def robust_lines(ticks: DataFrame, gap: float = 0.008, min_ticks: int = MIN_FORE
         F.regr_intercept("y", "x").alias("intercept"), F.regr_slope("y", "x").alias("slope")
     )
     residual = F.expr("y - intercept - slope * x")
+    is_close = f"mae <= least_mae * {1 + gap}D + {5 * ERROR_SLACK}D"
     outcomes = []
     for fineness in GRID_FINENESS:
         runs = LINE_RUNS * fineness
@@ -113,7 +113,7 @@ def robust_lines(ticks: DataFrame, gap: float = 0.008, min_ticks: int = MIN_FORE
             .agg(F.count("*").alias("n"), F.avg("x").alias("x"), F.avg("y").alias("y"))
         )
         fitted = _per_stock(cells.select("stock", "n", "x", "y")).applyInArrow(fit, _FITTED)
-        is_proven = f"mae <= least_mae * {1 + gap}D + {5 * ERROR_SLACK}D OR data_points <= {runs}"
+        is_proven = f"{is_close} OR data_points <= {runs}"
         scored = materialize(
             lookup_join(points, fitted, ["stock"])
             .groupBy("stock", "data_points", "intercept", "slope", "least_mae")
@@ -126,12 +126,64 @@ def robust_lines(ticks: DataFrame, gap: float = 0.008, min_ticks: int = MIN_FORE
         lines = unproven.select("stock", "intercept", "slope")
         points = materialize(lookup_join(points, lines.select("stock"), ["stock"], "left_semi"))
     else:
-        logger.warning("%d lines could not be proven to be within %g of the best", unproven.count(), gap)
-        outcomes.append(unproven)
+        outcomes += (lines.select(scored.columns) for lines in _searched_lines(points, is_close))
     done = reduce(DataFrame.union, outcomes).drop("least_mae")
     return done.withColumn("predicted_next", F.expr("intercept + slope * data_points"))
 
 
+def _searched_lines(points: DataFrame, is_close: str) -> Iterator[DataFrame]:
+    """The search of `kernels.least_absolute_line` in Spark aggregates. Each step yields the stocks that it finished.
+
+    The best slope lies between a falling and a rising tangent, and every step narrows that range. A stock is
+    finished when its error `is_close` to the bound, or when the tangents meet at an end of the range, which makes
+    that end the best slope.
+    """
+    falling, rising = (
+        _tangents(points.withColumns({"slope": F.lit(side * float("inf")), "residual": -side * F.col("x")}))
+        for side in (-1, 1)
+    )
+    ranges = falling.selectExpr("stock", "tangent AS falling")
+    ranges = ranges.join(rising.selectExpr("stock", "tangent AS rising"), "stock")
+    meeting = F.expr("(falling.level - rising.level) / (rising.rate - falling.rate)")
+    is_done = F.expr(f"{is_close} OR slope <= falling.slope OR slope >= rising.slope")
+    while True:
+        trials = materialize(ranges.withColumn("slope", meeting))
+        sloped = lookup_join(points.drop("slope", "residual"), trials.select("stock", "slope"), ["stock"])
+        points = materialize(sloped.withColumn("residual", F.expr("y - slope * x")))
+        touching = materialize(_tangents(points))
+        errors = (
+            lookup_join(points, touching.select("stock", "intercept"), ["stock"])
+            .groupBy("stock", "data_points")
+            .agg(F.expr("avg(abs(residual - intercept)) AS mae"))
+        )
+        bounded = trials.withColumn("least_mae", F.expr("greatest(falling.level + falling.rate * slope, 0D)"))
+        scored = materialize(bounded.join(touching, "stock").join(errors, "stock"))
+        yield scored.where(is_done)
+        ranges = scored.where(~is_done).selectExpr(
+            "stock",
+            "if(tangent.rate < 0, tangent, falling) AS falling",
+            "if(tangent.rate < 0, rising, tangent) AS rising",
+        )
+        if ranges.isEmpty():
+            return
+
+
+def _tangents(points: DataFrame) -> DataFrame:
+    """Each stock's median `residual` as its `intercept`, and the `tangent` to its least error at its `slope`.
+
+    No line of any slope s has an error below `level + rate * s`.
+    """
+    means = F.count("*").alias("n"), F.avg("x").alias("x"), F.avg("y").alias("y")
+    levels = materialize(points.groupBy("stock", "data_points", "slope", "residual").agg(*means))
+    ranked = Series.of(levels, order=("residual",)).scan(running={"reached": measures.total("n")}).rows
+    # Points above the median count +1 and those below -1. Those at the median even the two sides out.
+    pulled = ranked.withColumn("pull", F.expr("least(greatest(2 * reached - data_points - n, -n), n) / data_points"))
+    return pulled.groupBy("stock").agg(
+        F.expr("min(residual) FILTER (WHERE 2 * reached >= data_points) AS intercept"),
+        F.expr("struct(min(slope) AS slope, sum(pull * y) AS level, -sum(pull * x) AS rate) AS tangent"),
+    )
+
+
 def _price_cells(levels: DataFrame, end_levels: int) -> DataFrame:
     """A cell for each of a stock's lowest and highest `end_levels` prices, and one for all between them.
 
