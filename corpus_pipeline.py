@@ -14,7 +14,8 @@ from tickwright.llm.queries import read_corpus_table, standard_mix, toxicity_mod
 from tickwright.llm.steps import release, settle
 from tickwright.session import build_session
 
-# Passages of more than 50 words should go, and prose takes at least five bytes a word with its blank.
+# A repeated passage goes if it has more than 50 words, however short, or as many bytes as 50 words of prose.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 250
 
 
@@ -30,7 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice, drop documents that leaves empty, and count `n_chars` anew."""
-    return repeats.remove_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    left = repeats.remove_repeats(docs, PASSAGE_BYTES, words=PASSAGE_WORDS)
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """The pipeline on a corpus with one planted case per stage. The insult and the question are made up for the test."""
 
+import string
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import documents, prose
-from tests.support import table, to_pandas
+from tests.support import table, to_pandas, tuples
 
 QUESTION = "Which river flows through the old town of Frobnia in spring?"
 PASSAGE = prose(900, 55)
@@ -71,5 +73,21 @@ def test_each_stage_takes_out_its_own_case_and_nothing_else(spark, folder, input
     assert (mix.groupby("doc_id").n_words.sum() <= 2 * words.dropna().sort_index()).all()
 
 
+def test_a_repeat_of_over_fifty_words_is_cut_however_short_they_are(spark, folder, at_any_size):
+    shortest, fifty = " ".join(string.ascii_letters[:51]), " ".join(string.ascii_letters[:1:-1])
+    nested = f"{prose(1, 40)} {shortest} {prose(2, 40)}"
+    cases = [
+        (f"one {shortest} two", "one  two"),
+        (f"drei\n{shortest}\tfünf", "drei\n\tfünf"),
+        (f"<{nested}>", "<>"),
+        (f"[{nested}] {shortest}", "[] "),
+        (f"six {'Of ' * 52}seven", "six  seven"),
+        *((text, text) for text in (f"one {fifty} two", f"six {fifty} ten", "My " * 51, None, "")),
+    ]
+    docs = documents(spark, enumerate([*(text for text, _ in cases), shortest]))
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
+    assert tuples(left, "doc_id", "text") == list(enumerate(text for _, text in cases))
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, folder):
     assert corpus_pipeline.run(spark, corpus(spark, folder, [])).isEmpty()

@@ -12,6 +12,9 @@ arbitrary shards miss the repeats between them. So shards are made by content:
 
 An anchor in too many different stretches would outgrow a shard. Those stretches start over at step 1 with
 larger anchors, in the end as large as the window itself, so no repeat is ever given up.
+
+A limit in words can be given beside the one in bytes. The few runs of so many words that don't fill a window are
+compared by their digests.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -46,6 +49,7 @@ CROWD = 512
 
 _MULTIPLIERS = scrambled(np.arange(1, 34, dtype=np.uint64)) | np.uint64(1)
 _POSITION = np.uint64(2**32 - 1)
+_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 _SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -65,9 +69,11 @@ def repeated_spans(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> Da
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = CROWD, words: int | None = None) -> DataFrame:
     """`docs`, with all its columns, after cutting the `repeated_spans` out of each `text`.
 
+    With `words`, every run of so many whole words that occurs twice is cut as well, however few bytes it has.
+
     A character that a span covers in part goes whole, so texts stay valid. A document of which nothing is left
     goes too. Documents without a span stay as they are, null and empty texts included.
     """
@@ -78,16 +84,19 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> Da
     is_all = (first.start == 0) & (first.stop == F.octet_length(text))
     left = F.when(F.size(spans) == 0, text.cast("string")).otherwise(_without(text, widened))
     columns = [(left if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns]
-    return _with_spans(docs, length, crowd).where(~is_all.eqNullSafe(True)).select(*columns)
+    return _with_spans(docs, length, crowd, words).where(~is_all.eqNullSafe(True)).select(*columns)
 
 
-def _with_spans(docs: DataFrame, length: int, crowd: int) -> DataFrame:
+def _with_spans(docs: DataFrame, length: int, crowd: int, words: int | None = None) -> DataFrame:
     """Each row as its binary `text`, its `spans`, and a struct of its `others`."""
-    if length < 1:
+    if length < 1 or (words is not None and words < 1):
         raise ValueError("The length of a window must be positive.")
     text = F.col("text").cast("binary").alias("text")
     anchor_sizes = sorted({max(1, length // 3), length - length // 25, length})
-    spans = _spans(docs.select(row_key().alias("key"), text), length, anchor_sizes, crowd)
+    texts = docs.select(row_key().alias("key"), text)
+    spans = _spans(texts, length, anchor_sizes, crowd)
+    if words is not None:
+        spans = _with_short_runs(spans, texts, length, words)
     rows = docs.select(row_key().alias("key"), text, other_columns(docs))
     return rows.join(spans.rows, "key", "left").withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
@@ -115,6 +124,37 @@ def _spans(texts: DataFrame, length: int, anchor_sizes: Sequence[int], crowd: in
     return spans
 
 
+def _with_short_runs(spans: Stored, texts: DataFrame, length: int, words: int) -> Stored:
+    """`spans`, which are released, together with the repeated runs of `words` words under `length` bytes."""
+    cut = partial(_cut_short_runs, length=length, words=words)
+    runs = settle(map_texts(texts, cut, "digest binary, start int, stop int"))
+    digests = settle(runs.rows.groupBy("digest").count().where("count > 1"))
+    repeated = lookup_join(runs.rows, digests, ["digest"], "left_semi", counts=digests.rows)
+    both = repeated.select("key", "start", "stop").union(spans.rows.select("key", F.inline("spans")))
+    listed = both.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    # Starts and stops that are sorted apart cover the same bytes, and leave no span inside another.
+    ordered = F.arrays_zip(F.sort_array("spans.start"), F.sort_array("spans.stop")).cast(_SPANS)
+    merged = settle(listed.withColumn("spans", ordered).select("key", _merged(F.col("spans")).alias("spans")))
+    release(spans, runs, digests)
+    return merged
+
+
+def _cut_short_runs(texts: list[bytes], length: int, words: int) -> Columns:
+    columns = {name: [] for name in (TEXT_INDEX, "digest", "start", "stop")}
+    for index, text in enumerate(texts):
+        in_word = np.frombuffer((b" " + text + b" ").translate(_IN_WORD), bool)
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        stops = edges[2 * words - 1 :: 2]
+        starts = edges[: 2 * len(stops) : 2]
+        is_short = stops - starts < length
+        starts, stops = starts[is_short].tolist(), stops[is_short].tolist()
+        columns[TEXT_INDEX] += [index] * len(starts)
+        columns["digest"] += (xxhash.xxh3_128_digest(text[start:stop]) for start, stop in zip(starts, stops))
+        columns["start"] += starts
+        columns["stop"] += stops
+    return columns
+
+
 def _stretches_with_shared_anchors(texts: DataFrame, length: int, anchor_size: int) -> Stored:
     cut = partial(_cut_stretches, length=length, anchor_size=anchor_size)
     stretches = settle(map_texts(texts, cut, "anchor long, digest binary, at int, size int"))
