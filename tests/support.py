@@ -1,6 +1,7 @@
 """Builders for small inputs, and comparisons of results."""
 
 import json
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -125,6 +126,12 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_keys(frame: DataFrame) -> list[list[str]]:
+    """For each hash shuffle of the plan, the names of its keys and then its number of partitions."""
+    plan = re.sub(r"#\d+L?", "", physical_plan(frame))
+    return [keys.split(", ") for keys in re.findall(r"Exchange hashpartitioning\((.*?, \d+)\), [A-Z]", plan)]
+
+
 @contextmanager
 def run_together(request: pytest.FixtureRequest, run: Callable[..., object]) -> Iterator[Callable[..., object]]:
     """Start `run` on the parameters of every selected test that uses this fixture, several at a time.

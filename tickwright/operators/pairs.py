@@ -8,12 +8,19 @@ from tickwright.functions.times import HOUR, MINUTE, trade_date
 from tickwright.operators.buckets import period_changes, period_prices
 from tickwright.operators.correlation import MIN_BUCKETS, paired, pearson
 from tickwright.operators.ticks import LEADERS, busiest_stocks, for_symbols, watchlist_entries
-from tickwright.plans.joins import fan_out_join, lookup_join
+from tickwright.plans import sizing
+from tickwright.plans.joins import TARGETS_PER_TILE, fan_out_join, lookup_join
 from tickwright.plans.ranking import top_k
-from tickwright.plans.scratch import materialize
+from tickwright.plans.scratch import materialize, store
 
 PAIR = ("stock_a", "stock_b")
 
+# A series travels in pages, each one row for this many consecutive buckets.
+PAGE_BUCKETS = 512
+
+# A task looks up about this many values in the other stock of their pair.
+VALUES_PER_TASK = 2**21
+
 
 def watched_pairs(watchlists: DataFrame) -> DataFrame:
     """Each two stocks that share a watchlist, once, with `stock_a` before `stock_b`."""
@@ -24,11 +31,12 @@ def watched_pairs(watchlists: DataFrame) -> DataFrame:
 def aligned(pairs: DataFrame, series: DataFrame, value: str, max_lag: int = 0) -> DataFrame:
     """Match the `value` of `stock_a` in a `time_bucket` (`x`) with that of `stock_b` `lag` later (`y`).
 
-    Each pair is expanded along its sparser stock and then looks up the other by stock and bucket. The
-    work follows the shorter series, and the busy stocks that are in most pairs are never a hot key.
+    The pages of each pair's sparser stock are sent to those of the other, and unpacked only where they meet. No
+    single match is shuffled, and an aggregate by pair reduces them on the spot. The work follows the shorter
+    series, and the pairs of a busy stock are dealt into tiles.
     """
-    series = materialize(series.selectExpr("stock", "time_bucket", f"{value} AS value"))
-    sizes = materialize(series.groupBy("stock").count())
+    pages = materialize(_pages(series, value, max_lag))
+    sizes = materialize(pages.groupBy("stock").agg(F.sum(F.size("slots"))))
     routes = materialize(
         pairs.join(sizes.toDF("stock_a", "size_a"), "stock_a")
         .join(sizes.toDF("stock_b", "size_b"), "stock_b")
@@ -36,14 +44,27 @@ def aligned(pairs: DataFrame, series: DataFrame, value: str, max_lag: int = 0) -
             "size_a <= size_b AS from_a",
             "if(size_a <= size_b, stock_a, stock_b) AS stock",
             "if(size_a <= size_b, stock_b, stock_a) AS other",
+            "least(size_a, size_b) AS size",
         )
     )
-    shifted = series.withColumn("shift", F.expr(f"explode(sequence({-max_lag}, {max_lag}))")).selectExpr(
-        "stock AS other", "time_bucket - shift AS time_bucket", "shift", "value AS other_value"
-    )
+    tiles = store(routes.groupBy("other").agg(F.ceil(F.count("*") / TARGETS_PER_TILE).alias("tiles")))
+    tiled = lookup_join(routes, tiles, ["other"]).withColumn("tile", F.expr("pmod(xxhash64(stock), tiles)"))
+    sent = fan_out_join(pages, tiled.drop("size", "tiles"), ["stock"])
+    others = lookup_join(pages.toDF("other", "page", "other_slots", "other_values"), tiles, ["other"])
+    others = others.withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))")).drop("tiles")
+
+    keys, lookups = ["other", "tile", "page"], routes.agg(F.sum("size")).first()[0]
+    tasks = sizing.partitions_for(series.sparkSession, lookups, VALUES_PER_TASK)
     return (
-        fan_out_join(series, routes, ["stock"])
-        .join(shifted, ["other", "time_bucket"])
+        sent.repartition(tasks, *keys)
+        .join(others.repartition(tasks, *keys).hint("merge"), keys)
+        .select("*", F.posexplode("slots").alias("place", "slot"))
+        .where(f"slot >= 0 AND slot < {PAGE_BUCKETS}")
+        .withColumns({"time_bucket": F.expr(f"page * {PAGE_BUCKETS} + slot"), "value": F.get("values", "place")})
+        .withColumn("shift", F.expr(f"explode(sequence({-max_lag}, {max_lag}))"))
+        .withColumn("other_place", F.expr("int(array_position(other_slots, slot + shift)) - 1"))
+        .where("other_place >= 0")
+        .withColumn("other_value", F.get("other_values", "other_place"))
         .selectExpr(
             "if(from_a, stock, other) AS stock_a",
             "if(from_a, other, stock) AS stock_b",
@@ -90,3 +111,18 @@ def closest_leader(ticks: DataFrame, leaders: int = LEADERS, seconds: int = HOUR
     )
     candidates = correlations(matches.where("stock != leader"), ["stock", "leader"]).where("r IS NOT NULL")
     return top_k(candidates, ["stock"], [F.abs("correlation").desc(), "leader"], 1).drop("r", "rank")
+
+
+def _pages(series: DataFrame, value: str, margin: int) -> DataFrame:
+    """Per `stock` and `page`, its buckets as `slots` from the page's start, and their `values`.
+
+    A page also holds the `margin` buckets on either side of it.
+    """
+    first, last = (f"floor((time_bucket + {shift}) / {PAGE_BUCKETS})" for shift in (-margin, margin))
+    point = F.expr(f"struct(int(time_bucket - page * {PAGE_BUCKETS}) AS slot, {value} AS value)")
+    return (
+        series.withColumn("page", F.expr(f"explode(sequence({first}, {last}))"))
+        .groupBy("stock", "page")
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .selectExpr("stock", "page", "points.slot AS slots", "points.value AS values")
+    )
