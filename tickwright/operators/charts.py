@@ -12,7 +12,7 @@ from tickwright.functions.numeric import MILLIONTHS, millionths
 from tickwright.functions.times import MICROS, MINUTE, period
 from tickwright.operators.ticks import with_tick_index
 from tickwright.plans import measures
-from tickwright.plans.joins import lookup_join
+from tickwright.plans.scratch import materialize
 from tickwright.plans.series import Series
 
 CHART_SLICES = 100
@@ -66,28 +66,28 @@ def stats_leading_up_to(
     """For each distinct request, a summary of its stock's ticks in the `seconds` up to and including it.
 
     Time is cut into blocks as long as the span. A span is then the head of the request's block plus the
-    tail of the block before, and both are running aggregates: one forward and one backward in time.
+    tail of the block before, and both are running aggregates: one forward and one backward in time. They run
+    over summaries of the ticks between the spans' ends, so the ticks themselves are shuffled only once.
     """
     requests = requests.distinct()
-    asked = _both_ways(requests.dropna().withColumnsRenamed({"requested_at": "ts", "request_id": "seq"}), seconds)
-    asked = asked.withColumn("block", F.expr("if(direction > 0, block, block - 1)"))
-    part = ["stock", "block", "direction"]
-    needed = lookup_join(_both_ways(ticks, seconds), asked.select(part).distinct(), part, "left_semi")
+    asked = requests.dropna().selectExpr("stock", "requested_at AS ts", "request_id AS seq")
+    stretches = materialize(_stretches(asked, ticks, seconds))
+    asked = _both_ways(asked, seconds).withColumn("block", F.expr("if(direction > 0, block, block - 1)"))
+    needed = _both_ways(stretches, seconds).where("if(direction > 0, in_head, in_tail)").drop("in_head", "in_tail")
 
     # At equal times a request follows the ticks going forward and precedes them going backward,
     # so a span includes its end and not its start.
     events = needed.withColumn("tie", F.lit(0)).unionByName(
         asked.withColumn("tie", F.col("direction")), allowMissingColumns=True
     )
-    tick = F.expr("if(tie = 0, struct(ts, seq, price), NULL)")
-    halves = Series.of(events, keys=part, order=("progress", "tie", "seq")).scan(
+    halves = Series.of(events, keys=["stock", "block", "direction"], order=("progress", "tie", "seq")).scan(
         running={
-            "ticks": measures.count(F.expr("tie = 0")),
-            "total": measures.total(millionths("price")),
-            "low": measures.minimum("price"),
-            "high": measures.maximum("price"),
-            "earliest": measures.minimum(tick),
-            "latest": measures.maximum(tick),
+            "ticks": measures.total("count"),
+            "total": measures.total("sum"),
+            "low": measures.minimum("min"),
+            "high": measures.maximum("max"),
+            "earliest": measures.minimum(F.expr("if(tie = 0, struct(ts, first AS price), NULL)")),
+            "latest": measures.maximum(F.expr("if(tie = 0, struct(ts, last AS price), NULL)")),
         }
     )
     nothing_yet = requests.selectExpr("request_id AS seq", "stock", "0L AS ticks")
@@ -106,6 +106,36 @@ def stats_leading_up_to(
     )
 
 
+def _stretches(asked: DataFrame, ticks: DataFrame, seconds: int) -> DataFrame:
+    """A summary of each run of ticks that no block and no span cuts, under the `ts` of its first tick.
+
+    A span holds all of a run or none. `in_head` and `in_tail` tell which halves of spans hold it, and the runs
+    that none holds are left out. So there are at most four for each request, however many ticks there are.
+    """
+    ends = asked.withColumn("is_start", F.expr("explode(array(true, false))"))
+    ends = ends.withColumn("ts", F.expr(f"timestamp_micros(unix_micros(ts) - if(is_start, {seconds * MICROS}, 0))"))
+    events = ticks.select("stock", "ts", "seq", "price").unionByName(ends, allowMissingColumns=True)
+    # Ticks have no `is_start`, so they sort before a span's start or end at the same time.
+    series = Series.of(events.withColumn("block", period("ts", seconds)), ["stock", "block"], ("ts", "is_start", "seq"))
+    started, ended = measures.count(F.col("is_start")), measures.count(~F.col("is_start"))
+    return (
+        series.scan(running={"started": started, "ended": ended}, overall={"ending": ended})
+        .rows.withColumns({"in_head": F.expr("ended < ending"), "in_tail": F.expr("started > 0")})
+        .where("is_start IS NULL AND (in_head OR in_tail)")
+        .groupBy("stock", "block", "started", "ended", "in_head", "in_tail")
+        .agg(
+            F.min("ts").alias("ts"),
+            F.count("*").alias("count"),
+            F.sum(millionths("price")).alias("sum"),
+            F.min("price").alias("min"),
+            F.max("price").alias("max"),
+            F.expr("min(struct(ts, seq, price)).price AS first"),
+            F.expr("max(struct(ts, seq, price)).price AS last"),
+        )
+        .drop("block", "started", "ended")
+    )
+
+
 def _both_ways(rows: DataFrame, seconds: int) -> DataFrame:
     """Each row once per `direction`, with its `block` and its `progress` through it in that direction."""
     return rows.withColumn("direction", F.expr("explode(array(1, -1))")).withColumns(
