@@ -1,11 +1,12 @@
 """Correlation within lists, and the graph algorithms on its links."""
 
 import random
+import statistics
 from itertools import combinations, pairwise
 
 import pytest
 
-from tests.support import run_sql, table, ticks_of, tuples
+from tests.support import run_sql, shuffle_keys, table, ticks_at, ticks_of, tuples
 from tickwright import schemas
 from tickwright.operators.correlation import correlate, correlate_all
 from tickwright.operators.network import backbone, correlation_groups
@@ -69,6 +70,22 @@ def test_a_list_longer_than_a_tile_has_each_pair_once(spark):
     assert tuples(watched_pairs(entries)) == list(combinations(stocks, 2))
 
 
+def test_lists_that_share_stocks_pair_their_own_buckets_a_word_at_a_time(spark):
+    dice, lists = random.Random(3), {1: "AB", 2: "ABC"}
+    prices = {stock: {no: dice.randrange(1, 99) for no in dice.sample(range(200), 150)} for stock in "ABC"}
+    ticks = ticks_at(spark, [(stock, price, 5 * no) for stock, own in prices.items() for no, price in own.items()])
+    entries = table(spark, schemas.WATCHLISTS, [(no, stock) for no, stocks in lists.items() for stock in stocks])
+    wanted = []
+    for no, stocks in lists.items():
+        shared = [bucket for bucket in range(200) if all(bucket in prices[stock] for stock in stocks)]
+        for pair in combinations(stocks, 2):
+            r = statistics.correlation(*([prices[stock][bucket] for bucket in shared] for stock in pair))
+            wanted.append((no, *pair, len(shared), round(r, 4)))
+    pairs = correlate(ticks, entries).pairs
+    assert not any("time_bucket" in keys for keys in shuffle_keys(pairs))
+    assert tuples(pairs, "watchlist_id", "stock_a", "stock_b", "rows_used", "correlation") == wanted
+
+
 def test_groups_follow_long_chains_and_hubs(spark):
     chain = random.Random(5).sample([f"C{number:03d}" for number in range(150)], 150)
     ordered = [f"O{number:03d}" for number in range(100)]

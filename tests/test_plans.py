@@ -124,6 +124,14 @@ def test_a_fan_out_is_spread_although_its_input_is_tiny(spark, skewed):
     assert largest_task_share(joined) < 0.4
 
 
+def test_a_fan_out_with_too_many_keys_to_broadcast_reads_its_rows_once(spark):
+    rows, scans = counting_scans(spark.range(3_000).toDF("key"))
+    targets = spark.range(2_200).selectExpr("if(id < 2000, id, 0) AS key", "id AS target")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8000"}):
+        assert_same_rows(fan_out_join(rows, targets, ["key"]), targets)
+    assert scans() == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_joins_equal_plain_joins(spark, skewed, at_any_size, how):
     lookup = table(spark, "stock string, note string", [("HOT", "a"), ("HOT", "b"), ("7", "c"), (None, "d")])

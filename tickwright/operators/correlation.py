@@ -17,7 +17,7 @@ from tickwright.functions.numeric import rounded
 from tickwright.functions.times import DAY, HOUR, MINUTE, time_bucket, trade_date
 from tickwright.operators.buckets import BUCKET_SECONDS, bucket_prices
 from tickwright.operators.ticks import for_symbols, symbols, watched_ticks, watchlist_entries
-from tickwright.plans.joins import fan_out_join, lookup_join
+from tickwright.plans.joins import fan_out_join, lookup_join, narrowed
 from tickwright.plans.scratch import materialize, store
 from tickwright.schemas import REPORT_PAIRS
 from tickwright.sources.tables import empty_table
@@ -76,17 +76,17 @@ def correlate(
     """Correlate the bucket prices of each two members, in lists with at least `min_buckets` complete."""
     sizes, shared = _overlap(ticks, watchlists, seconds)
     shared = materialize(shared)
-    complete = (
-        shared.where("member_count >= 2")
-        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
-        .where("getbit(bits, bit) = 1")
-        .selectExpr("watchlist_id", "word * 64 + bit AS time_bucket")
+    overlap = shared.where("member_count >= 2")
+    enough = _rows_used(overlap).where(f"rows_used >= {min_buckets}")
+    entries = materialize(watchlist_entries(watchlists).join(enough, "watchlist_id", "left_semi"))
+    wanted = materialize(fan_out_join(overlap.drop("member_count"), entries, ["watchlist_id"]))
+    complete = _word_prices(bucket_prices(narrowed(ticks, entries, ["stock"]), seconds), wanted)
+    matches = (
+        paired(materialize(complete), ["watchlist_id", "word"])
+        .select("*", F.posexplode("a.prices").alias("place", "x"))
+        .withColumn("y", F.get("b.prices", "place"))
     )
-    enough = _rows_used(shared).where(f"rows_used >= {min_buckets}")
-    entries = watchlist_entries(watchlists).join(enough, "watchlist_id", "left_semi")
-    wanted = fan_out_join(complete, entries, ["watchlist_id"])
-    prices = wanted.join(bucket_prices(ticks, seconds), ["time_bucket", "stock"])
-    return Correlation(_list_status(watchlists, sizes, shared, min_buckets), _pairs(prices, ["watchlist_id"]))
+    return Correlation(_list_status(watchlists, sizes, shared, min_buckets), _correlated(matches, ["watchlist_id"]))
 
 
 def complete_buckets(prices: DataFrame, stock_count: int) -> DataFrame:
@@ -158,7 +158,7 @@ def narrowest_widths(
     present = watched_ticks(ticks, watchlists).select("stock", time_bucket("ts", finest).alias("fine")).distinct()
     buckets = present.withColumn("width_seconds", F.explode(F.lit(list(widths))))
     buckets = buckets.withColumn("bucket", F.expr(f"fine div (width_seconds div {finest})"))
-    sizes, shared = _shared_buckets(buckets, watchlists, ["width_seconds"])
+    sizes, shared = _shared_buckets(_bitmaps(buckets, "width_seconds"), watchlists, ["width_seconds"])
     enough = _rows_used(shared, "width_seconds").where(f"rows_used >= {min_buckets}")
     narrowest = enough.groupBy("watchlist_id").agg(F.min(F.struct("width_seconds", "rows_used")).alias("best"))
     lists = watchlists.select("watchlist_id").distinct().join(sizes, "watchlist_id", "left").fillna(0)
@@ -180,11 +180,33 @@ def _one_list(prices: DataFrame, stock_count: int, min_buckets: int) -> Correlat
     return Correlation(status, _pairs(lookup_join(prices, complete, ["time_bucket"]), []))
 
 
+def _word_prices(prices: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each `wanted` row (`stock`, `word`, `bits`) with the `prices` of its set buckets, in their order.
+
+    They travel as one row, and come apart only where the sums of a pair are taken.
+    """
+    keys = ["stock", "word"]
+    needed = wanted.groupBy(keys).agg(F.bit_or("bits").alias("bits"))
+    words = (
+        prices.selectExpr("stock", "shiftright(time_bucket, 6) AS word", "int(time_bucket & 63) AS bit", "avg_price")
+        .join(needed.hint("merge"), keys)
+        .where("getbit(bits, bit) = 1")
+        .groupBy(keys)
+        .agg(F.sort_array(F.collect_list(F.struct("bit", "avg_price"))).alias("prices"))
+    )
+    chosen = F.expr("filter(prices, price -> getbit(bits, price.bit) = 1).avg_price")
+    return wanted.join(words.hint("merge"), keys).withColumn("prices", chosen).drop("bits")
+
+
 def _pairs(prices: DataFrame, keys: list[str]) -> DataFrame:
+    matches = paired(materialize(prices.drop("tick_count")), [*keys, "time_bucket"])
+    return _correlated(matches.selectExpr("*", "a.avg_price AS x", "b.avg_price AS y"), keys)
+
+
+def _correlated(matches: DataFrame, keys: list[str]) -> DataFrame:
     return (
-        paired(materialize(prices.drop("tick_count")), [*keys, "time_bucket"])
-        .groupBy(*keys, F.col("a.stock").alias("stock_a"), F.col("b.stock").alias("stock_b"))
-        .agg(pearson("a.avg_price", "b.avg_price").alias("r"), F.count("*").alias("buckets"))
+        matches.groupBy(*keys, F.col("a.stock").alias("stock_a"), F.col("b.stock").alias("stock_b"))
+        .agg(pearson("x", "y").alias("r"), F.count("*").alias("buckets"))
         .withColumns(
             {
                 "pair": F.concat_ws(PAIR_SEPARATOR, "stock_a", "stock_b"),
@@ -198,17 +220,22 @@ def _pairs(prices: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _overlap(ticks: DataFrame, watchlists: DataFrame, seconds: int) -> tuple[DataFrame, DataFrame]:
-    return _shared_buckets(ticks.withColumn("bucket", time_bucket("ts", seconds)), watchlists, [])
+    return _shared_buckets(_watched_bitmaps(ticks, watchlists, seconds), watchlists, [])
+
+
+def _watched_bitmaps(ticks: DataFrame, watchlists: DataFrame, seconds: int) -> DataFrame:
+    return _bitmaps(narrowed(ticks, watchlists, ["stock"]).withColumn("bucket", time_bucket("ts", seconds)))
+
 
+def _bitmaps(buckets: DataFrame, *grid: str) -> DataFrame:
+    """Each stock's `bucket`s as the `bits` of numbered `word`s."""
+    words = buckets.groupBy("stock", *grid, F.shiftright("bucket", 6).alias("word"))
+    return words.agg(F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS bits"))
 
-def _shared_buckets(buckets: DataFrame, watchlists: DataFrame, grid: list[str]) -> tuple[DataFrame, DataFrame]:
+
+def _shared_buckets(bitmaps: DataFrame, watchlists: DataFrame, grid: list[str]) -> tuple[DataFrame, DataFrame]:
     """Each list's size and sparsest member; and the `bits` of the buckets, by `grid` and `word`, that all share."""
-    entries = watchlist_entries(watchlists)
-    bitmaps = materialize(
-        buckets.groupBy("stock", *grid, F.shiftright("bucket", 6).alias("word")).agg(
-            F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS bits")
-        )
-    )
+    entries, bitmaps = watchlist_entries(watchlists), materialize(bitmaps)
     presence = bitmaps.groupBy("stock").agg(F.sum(F.bit_count("bits")).alias("buckets"))
     sizes = (
         lookup_join(entries, presence, ["stock"])

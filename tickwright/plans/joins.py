@@ -34,6 +34,15 @@ def lookup_join(
     return salted_join(rows, stored.rows, on, how, counts)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the `wanted` rows' keys, if those can be broadcast; otherwise all rows.
+
+    This never shuffles the rows. It spares work ahead of a join that leaves the other keys out anyway.
+    """
+    keys = store(wanted.select(*on).distinct())
+    return rows.join(F.broadcast(keys.rows), list(on), "left_semi") if _fits_broadcast(keys) else rows
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:
@@ -61,10 +70,14 @@ def fan_out_join(rows: DataFrame, targets: DataFrame, on: Sequence[str]) -> Data
     targets gets twice the tasks. The number of partitions is fixed, because Spark sizes tasks by their
     input and would run such a join in very few.
     """
-    tiles = store(_parts_per_key(targets.groupBy(*on).count(), on, TARGETS_PER_TILE, _TILES))
+    tiles, how = store(_parts_per_key(targets.groupBy(*on).count(), on, TARGETS_PER_TILE, _TILES)), "inner"
+    if not _fits_broadcast(tiles):
+        # Looking up every key would shuffle both sides again, and nearly all keys have a single tile.
+        tiles, how = store(tiles.rows.where(f"{_TILES} > 1")), "left"
+    rows, targets = (lookup_join(side, tiles, on, how).fillna(1, _TILES) for side in (rows, targets))
     keys, partitions = [*on, _SALT], sizing.shuffle_partitions(rows.sparkSession)
-    copied = _copied(lookup_join(rows, tiles, on), _TILES).repartition(partitions, *keys)
-    dealt = _dealt(lookup_join(targets, tiles, on), _TILES).repartition(partitions, *keys)
+    copied = _copied(rows, _TILES).repartition(partitions, *keys)
+    dealt = _dealt(targets, _TILES).repartition(partitions, *keys)
     return copied.join(dealt.hint("merge"), keys).drop(_SALT)
 
 
