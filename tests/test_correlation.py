@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import run_sql, shuffle_keys, table, ticks_at, ticks_of, tuples
 from tickwright import schemas
-from tickwright.operators.correlation import correlate, correlate_all
+from tickwright.operators.correlation import correlate, correlate_all, narrowest_widths
 from tickwright.operators.network import backbone, correlation_groups
 from tickwright.operators.pairs import watched_pairs
 from tickwright.plans.joins import TARGETS_PER_TILE
@@ -86,6 +86,17 @@ def test_lists_that_share_stocks_pair_their_own_buckets_a_word_at_a_time(spark):
     assert tuples(pairs, "watchlist_id", "stock_a", "stock_b", "rows_used", "correlation") == wanted
 
 
+def test_more_bitmaps_get_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("tickwright.operators.correlation.WORDS_PER_TASK", 20, raising=False)
+    entries, tasks = table(spark, schemas.WATCHLISTS, [(1, "A"), (1, "B")]), []
+    for size in (50, 100):
+        rows = [(stock, 1, 1200 * no + delay) for no in range(size) for stock, delay in (("A", 0), ("B", 5))]
+        widths = narrowest_widths(ticks_at(spark, rows), entries, widths=(5, 10))
+        tasks.append(max(int(keys[-1]) for keys in shuffle_keys(widths) if "word" in keys))
+        assert tuples(widths, "width_seconds", "rows_used") == [(10, size)]
+    assert tasks == [10, 20]
+
+
 def test_groups_follow_long_chains_and_hubs(spark):
     chain = random.Random(5).sample([f"C{number:03d}" for number in range(150)], 150)
     ordered = [f"O{number:03d}" for number in range(100)]

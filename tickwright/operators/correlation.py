@@ -16,7 +16,8 @@ from tickwright.functions import signals
 from tickwright.functions.numeric import rounded
 from tickwright.functions.times import DAY, HOUR, MINUTE, time_bucket, trade_date
 from tickwright.operators.buckets import BUCKET_SECONDS, bucket_prices
-from tickwright.operators.ticks import for_symbols, symbols, watched_ticks, watchlist_entries
+from tickwright.operators.ticks import for_symbols, symbols, watchlist_entries
+from tickwright.plans import sizing
 from tickwright.plans.joins import fan_out_join, lookup_join, narrowed
 from tickwright.plans.scratch import materialize, store
 from tickwright.schemas import REPORT_PAIRS
@@ -30,6 +31,9 @@ PAIR_SEPARATOR = "↔"
 # A series that varies by less than this is constant, and has no correlation with anything.
 MIN_RANGE = 1e-9
 
+# A task holds about this many words of bitmaps at most.
+WORDS_PER_TASK = 2**21
+
 
 def pearson(x: str, y: str) -> Column:
     """Aggregate: Pearson's r, or null where a constant side would make the built-in `corr` fail."""
@@ -152,10 +156,13 @@ def narrowest_widths(
 ) -> DataFrame:
     """For every watchlist, the least of the bucket `widths` at which it can be correlated, if there is one.
 
-    The ticks are read once, into the buckets of the widths' common divisor, from which all widths follow.
+    The ticks are read once, into bitmaps at the widths' common divisor. The calendar bounds a stock's bitmaps, so
+    one task derives all its widths from them, and the number of tasks follows the number of bitmaps.
     """
     finest = gcd(*widths)
-    present = watched_ticks(ticks, watchlists).select("stock", time_bucket("ts", finest).alias("fine")).distinct()
+    fine = materialize(_watched_bitmaps(ticks, watchlists, finest))
+    tasks = sizing.partitions_for(ticks.sparkSession, fine.count() * len(widths), WORDS_PER_TASK)
+    present = _unpacked(fine.repartition(tasks, "stock"), "fine")
     buckets = present.withColumn("width_seconds", F.explode(F.lit(list(widths))))
     buckets = buckets.withColumn("bucket", F.expr(f"fine div (width_seconds div {finest})"))
     sizes, shared = _shared_buckets(_bitmaps(buckets, "width_seconds"), watchlists, ["width_seconds"])
@@ -233,23 +240,37 @@ def _bitmaps(buckets: DataFrame, *grid: str) -> DataFrame:
     return words.agg(F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS bits"))
 
 
+def _unpacked(bitmaps: DataFrame, name: str) -> DataFrame:
+    """A row for each bucket that is set, with its number in the named column."""
+    bits = bitmaps.withColumn("bit", F.expr("explode(sequence(0, 63))")).where("getbit(bits, bit) = 1")
+    return bits.withColumn(name, F.expr("word * 64 + bit")).drop("word", "bits", "bit")
+
+
 def _shared_buckets(bitmaps: DataFrame, watchlists: DataFrame, grid: list[str]) -> tuple[DataFrame, DataFrame]:
     """Each list's size and sparsest member; and the `bits` of the buckets, by `grid` and `word`, that all share."""
     entries, bitmaps = watchlist_entries(watchlists), materialize(bitmaps)
-    presence = bitmaps.groupBy("stock").agg(F.sum(F.bit_count("bits")).alias("buckets"))
-    sizes = (
+    presence = bitmaps.groupBy("stock").agg(F.sum(F.bit_count("bits")).alias("buckets"), F.count("*").alias("words"))
+    sizes = materialize(
         lookup_join(entries, presence, ["stock"])
         .groupBy("watchlist_id")
-        .agg(F.count("*").alias("member_count"), F.expr("min(struct(buckets, stock)).stock AS sparsest_stock"))
+        .agg(
+            F.count("*").alias("member_count"),
+            F.expr("min(struct(buckets, stock)).stock AS sparsest_stock"),
+            F.sum("words").alias("words"),
+        )
     )
+    keys, words = ["watchlist_id", *grid, "word"], sizes.agg(F.sum("words")).first()[0]
+    tasks = sizing.partitions_for(bitmaps.sparkSession, words, WORDS_PER_TASK)
+    # A list's members lie in different tasks, so combining ahead of the shuffle would only fill their memory.
     shared = (
-        fan_out_join(bitmaps, entries, ["stock"])
-        .groupBy("watchlist_id", *grid, "word")
+        fan_out_join(bitmaps, entries, ["stock"], tasks)
+        .repartition(tasks, *keys)
+        .groupBy(keys)
         .agg(F.bit_and("bits").alias("bits"), F.count("*").alias("member_count"))
         .where("bits != 0")
         .join(sizes, ["watchlist_id", "member_count"], "left_semi")
     )
-    return sizes, shared
+    return sizes.drop("words"), shared
 
 
 def _rows_used(shared: DataFrame, *grid: str) -> DataFrame:

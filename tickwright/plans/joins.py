@@ -63,19 +63,19 @@ def salted_join(
     return _dealt(rows, _SALTS).join(_copied(lookup, _SALTS), [*on, _SALT], how).drop(_SALT)
 
 
-def fan_out_join(rows: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
+def fan_out_join(rows: DataFrame, targets: DataFrame, on: Sequence[str], partitions: int | None = None) -> DataFrame:
     """An inner join with many rows per key on both sides, whose output dwarfs its input.
 
     A key's distinct targets are dealt into tiles and its rows copied to each, so a key with twice the
     targets gets twice the tasks. The number of partitions is fixed, because Spark sizes tasks by their
-    input and would run such a join in very few.
+    input and would run such a join in very few. It is the session's, unless `partitions` is given.
     """
     tiles, how = store(_parts_per_key(targets.groupBy(*on).count(), on, TARGETS_PER_TILE, _TILES)), "inner"
     if not _fits_broadcast(tiles):
         # Looking up every key would shuffle both sides again, and nearly all keys have a single tile.
         tiles, how = store(tiles.rows.where(f"{_TILES} > 1")), "left"
     rows, targets = (lookup_join(side, tiles, on, how).fillna(1, _TILES) for side in (rows, targets))
-    keys, partitions = [*on, _SALT], sizing.shuffle_partitions(rows.sparkSession)
+    keys, partitions = [*on, _SALT], partitions or sizing.shuffle_partitions(rows.sparkSession)
     copied = _copied(rows, _TILES).repartition(partitions, *keys)
     dealt = _dealt(targets, _TILES).repartition(partitions, *keys)
     return copied.join(dealt.hint("merge"), keys).drop(_SALT)
