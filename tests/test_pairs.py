@@ -3,8 +3,9 @@
 import random
 from itertools import combinations
 
-from tests.support import shuffle_keys, table, tuples
-from tickwright.operators.pairs import aligned
+from tests.support import shuffle_keys, table, ticks_at, tuples
+from tickwright.functions.times import DAY
+from tickwright.operators.pairs import aligned, daily_correlation
 
 PAIRS = "stock_a string, stock_b string"
 
@@ -24,3 +25,17 @@ def test_lags_reach_across_pages_and_no_single_match_is_shuffled(spark, as_if_la
         for lag in range(-2, 3)
         if t + lag in values[b]
     )
+
+
+def test_daily_correlations_shuffle_sums_instead_of_matches(spark, as_if_large):
+    slopes = {"A": [1, 1, 1], "B": [2, -1, 0]}
+    rows = [
+        (stock, 500 + slope * step, day * DAY - step * 300)
+        for stock, own in slopes.items()
+        for day, slope in enumerate(own)
+        for step in range(250)
+    ]
+    daily = daily_correlation(ticks_at(spark, rows), table(spark, PAIRS, [("A", "B")]))
+    assert not any("time_bucket" in keys for keys in shuffle_keys(daily))
+    found = tuples(daily, "trade_date", "rows_used", "correlation", "previous_correlation")
+    assert [row[1:] for row in found] == [(250, 1, None), (250, -1, 1), (250, None, -1)]
