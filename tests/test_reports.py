@@ -27,7 +27,7 @@ from tickwright.jobs import refresh
 from tickwright.jobs.dashboard import PAYLOADS_KEPT, Dashboard
 from tickwright.jobs.documents import publish_documents, watchlist_documents
 from tickwright.jobs.market import Market, repeat
-from tickwright.jobs.report import ReportJob, batch_report
+from tickwright.jobs.report import ReportJob, analyse, batch_report
 from tickwright.operators.live import live_stats
 from tickwright.queries.reports import snapshot_push_series
 from tickwright.sources.history import append_history
@@ -251,3 +251,17 @@ def test_a_repeated_job_outlives_its_failures():
 
     repeat(flaky, 0, stop)
     assert runs == [0, 1, 2]
+
+
+def test_watchlist_documents_analyse_no_stock_that_nobody_watches(spark, monkeypatch):
+    analysed = []
+
+    def recording(ticks):
+        analysed.extend(tuples(ticks.select("stock").distinct()))
+        return analyse(ticks)
+
+    monkeypatch.setattr("tickwright.jobs.documents.analyse", recording)
+    ticks = ticks_of(spark, {"A": [1, 2, 3], "B": [3, 2, 1], "UNWATCHED": [5] * 9})
+    documents = watchlist_documents(ticks, table(spark, schemas.WATCHLISTS, [(1, "A"), (1, "B"), (1, "A"), (1, None)]))
+    assert analysed == [("A",), ("B",)]
+    assert tuples(documents, "stocks", "total_rows") == [(["A", "B"], 6)]

@@ -15,6 +15,7 @@ from tickwright.operators.correlation import correlate
 from tickwright.operators.pairs import PAIR
 from tickwright.operators.ticks import per_watchlist
 from tickwright.plans import measures
+from tickwright.plans.joins import narrowed
 from tickwright.plans.scratch import materialize
 from tickwright.plans.series import Series
 from tickwright.sources.folders import Writer
@@ -29,7 +30,8 @@ def watchlist_documents(
 ) -> DataFrame:
     """One report document for each watchlist whose members have at least `min_rows` ticks together.
 
-    A stock is analysed once, however many lists it is on. A document grows with its list, not with the ticks.
+    Only watched stocks are analysed, each once however many lists it is on.
+    A document grows with its list, not with the ticks.
     """
 
     def in_order(rows: DataFrame) -> Column:
@@ -39,7 +41,7 @@ def watchlist_documents(
         fields = ", ".join(f"member.{name}.{field}" for field in members.schema[name].dataType.names)
         return F.expr(f"transform(members, member -> struct(member.stock, {fields})) AS {name}")
 
-    members = per_watchlist(analyse(ticks), watchlists)
+    members = per_watchlist(analyse(narrowed(ticks, watchlists, ["stock"])), watchlists)
     lists = members.groupBy("watchlist_id").agg(
         F.sum("descriptive.count").alias("total_rows"), in_order(members).alias("members")
     )
