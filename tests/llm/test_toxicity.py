@@ -42,6 +42,20 @@ def test_a_word_that_is_harmless_in_passing_counts_when_it_recurs_in_any_inflect
     assert tuples(toxicity.drop_toxic(probes, model), "doc_id") == [(1,)]
 
 
+def test_training_fetches_only_the_features_that_it_keeps(spark, monkeypatch):
+    docs = documents(spark, [(no, prose(no, 500) + (" grobnak" if no % 4 == 0 else "")) for no in range(200)])
+    fetched, to_arrow = [], type(docs).toArrow
+
+    def recording(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", recording)
+    model = toxicity.train_toxicity(docs, ids(spark, range(0, 200, 4)), prior=0.25)
+    assert sum(rows.nbytes for rows in fetched) < 50_000
+    assert tuples(toxicity.drop_toxic(docs, model), "doc_id") == [(no,) for no in range(200) if no % 4]
+
+
 def test_dropping_keeps_all_columns_of_the_other_rows(spark, model):
     docs = documents(spark, [(1, "you quibberwump"), (2, "abc"), (None, None)])
     kept = toxicity.drop_toxic(docs, model)

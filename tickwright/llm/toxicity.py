@@ -11,12 +11,14 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.texts import map_each_text, run_starts, scrambled, where_text
-from tickwright.plans.scratch import materialize
+from tickwright.llm.steps import release, settle
+from tickwright.llm.texts import find_sorted, map_each_text, run_starts, scrambled, where_text
+from tickwright.plans.scratch import Stored
 
 FEATURE_BITS = 22
 
@@ -55,15 +57,20 @@ def train_toxicity(
 
     Each of the two sides is a repeatable random sample of at most `max_examples` whole texts and `max_bytes`
     bytes, in which copies of a text count once. Without an example, or with a prior of 0 or 1, the model gives
-    every text the prior.
+    every text the prior. Features are counted and chosen on the cluster, and only the chosen ones are fetched.
     """
     texts = docs.select("doc_id", "text")
-    positive = _sample_features(texts, confirmed.join(texts, "doc_id", "left_semi"), max_examples, max_bytes)
-    unlabelled = _sample_features(texts, texts, max_examples, max_bytes)
-    if not (positive.size and unlabelled.size and 0 < prior < 1):
-        return ToxicityModel(np.empty(0, np.int32), np.empty(0), _logit(min(max(prior, 1e-9), 1 - 1e-9)))
-    features = _enriched_features(positive, unlabelled, prior, max_features)
-    return ToxicityModel(features, *_minimise_risk(positive.only(features), unlabelled.only(features), prior))
+    pools = confirmed.join(texts, "doc_id", "left_semi"), texts
+    samples = [_sample_features(texts, pool, max_examples, max_bytes) for pool in pools]
+    positive, unlabelled = (sample.rows for sample in samples)
+    try:
+        if not 0 < prior < 1 or positive.isEmpty() or unlabelled.isEmpty():
+            return ToxicityModel(np.empty(0, np.int32), np.empty(0), _logit(min(max(prior, 1e-9), 1 - 1e-9)))
+        features = _enriched_features(positive, unlabelled, prior, max_features)
+        examples = _fetched(positive, features), _fetched(unlabelled, features)
+    finally:
+        release(*samples)
+    return ToxicityModel(features, *_minimise_risk(*examples, prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -125,15 +132,6 @@ class _Examples:
     rows: np.ndarray
     columns: np.ndarray
 
-    def counts(self) -> np.ndarray:
-        return np.bincount(self.columns, minlength=self.width)
-
-    def only(self, features: np.ndarray) -> "_Examples":
-        places = np.full(self.width, -1, np.int32)
-        places[features] = np.arange(len(features))
-        columns = places[self.columns]
-        return _Examples(self.size, len(features), self.rows[columns >= 0], columns[columns >= 0])
-
     def strongest(self, parameters: np.ndarray) -> "_Examples":
         """Each example with only the features that count for its score."""
         order = np.lexsort((-parameters[self.columns], self.rows))
@@ -149,31 +147,49 @@ class _Examples:
         return np.append(np.bincount(self.columns, slopes[self.rows], self.width), slopes.sum()) / self.size
 
 
-def _sample_features(texts: DataFrame, pool: DataFrame, max_examples: int, max_bytes: int) -> _Examples:
+def _sample_features(texts: DataFrame, pool: DataFrame, max_examples: int, max_bytes: int) -> Stored:
     ids = pool.select("doc_id", F.xxhash64("doc_id").alias("draw")).dropna().distinct()
     drawn = F.broadcast(ids.orderBy("draw").limit(max_examples))
     sample = texts.join(drawn, "doc_id").select("draw", F.zeroifnull(F.octet_length("text")).alias("bytes"), "text")
     # One giant text would otherwise crowd out all the examples drawn after it.
     sample = sample.where(F.col("bytes") <= max_bytes // 16)
-    sample = materialize(map_each_text(sample, lambda text: (_features(text),), "features array<int>"))
-    sizes = sample.groupBy("draw").agg(F.sum("bytes").alias("bytes")).toArrow().sort_by("draw")
+    hashed = settle(map_each_text(sample, lambda text: (_features(text),), "features array<int>"))
+    sizes = hashed.rows.groupBy("draw").agg(F.sum("bytes").alias("bytes")).toArrow().sort_by("draw")
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) <= max_bytes]
-    sample = sample.where(F.col("draw") <= int(fitting[-1])) if len(fitting) else sample.limit(0)
-    distinct = sample.groupBy("features").agg(F.min("draw").alias("draw")).toArrow().sort_by("draw")
-    features = distinct["features"].combine_chunks()
-    rows = features.value_parent_indices().to_numpy().astype(np.int32)
-    return _Examples(len(features), 2**FEATURE_BITS, rows, features.flatten().to_numpy())
+    sample = hashed.rows.where(F.col("draw") <= int(fitting[-1])) if len(fitting) else hashed.rows.limit(0)
+    distinct = settle(sample.groupBy("features").agg(F.min("draw").alias("draw")))
+    release(hashed)
+    return distinct
 
 
-def _enriched_features(positive: _Examples, unlabelled: _Examples, prior: float, most: int) -> np.ndarray:
+def _enriched_features(positive: DataFrame, unlabelled: DataFrame, prior: float, most: int) -> np.ndarray:
     """The features that are clearly more common in toxic texts. With all of them, a model learns texts by heart."""
-    in_positive, in_unlabelled = positive.counts(), unlabelled.counts()
-    seen = np.flatnonzero(in_positive >= MIN_CARRIERS)
-    toxic, other = in_positive[seen], in_unlabelled[seen]
-    share = positive.size / (positive.size + unlabelled.size)
-    surprise = (toxic - (toxic + other) * share) / np.sqrt((toxic + other) * share * (1 - share))
-    telling = prior * toxic / positive.size > MIN_PRECISION * other / unlabelled.size
-    return np.sort(seen[telling][np.argsort(-surprise[telling], kind="stable")[:most]])
+    carriers = positive.selectExpr("explode(features) AS feature", "true AS confirmed").union(
+        unlabelled.selectExpr("explode(features)", "false")
+    )
+    counts = carriers.groupBy("feature").agg(F.count_if("confirmed").alias("toxic"), F.count("*").alias("total"))
+    toxic, total, n_positive, n_unlabelled = F.col("toxic"), F.col("total"), positive.count(), unlabelled.count()
+    share = n_positive / (n_positive + n_unlabelled)
+    surprise = (toxic - total * share) / F.sqrt(total * share * (1 - share))
+    telling = (toxic >= MIN_CARRIERS) & (prior * toxic / n_positive > MIN_PRECISION * (total - toxic) / n_unlabelled)
+    chosen = settle(counts.where(telling).orderBy(surprise.desc(), "feature").limit(most).select("feature"))
+    features = np.sort(chosen.rows.toArrow()["feature"].to_numpy())
+    release(chosen)
+    return features
+
+
+def _fetched(sample: DataFrame, features: np.ndarray) -> _Examples:
+    """The sample in order of drawing, with only these features, numbered by their place among them."""
+
+    @F.arrow_udf("array<int>")
+    def places(examples: pa.Array) -> pa.Array:
+        found = (find_sorted(features, example.values.to_numpy())[1] for example in examples)
+        return pa.array([own.astype(np.int32) for own in found], pa.list_(pa.int32()))
+
+    chosen = sample.select("draw", places("features").alias("places")).toArrow().sort_by("draw")
+    columns = chosen["places"].combine_chunks()
+    rows = columns.value_parent_indices().to_numpy().astype(np.int32)
+    return _Examples(len(columns), len(features), rows, columns.flatten().to_numpy())
 
 
 def _minimise_risk(
