@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-from tests.support import shuffle_keys, table, ticks_at, tuples
+from tests.support import physical_plan, shuffle_keys, table, ticks_at, tuples
 from tickwright.functions.times import DAY
 from tickwright.operators.pairs import aligned, daily_correlation
 
@@ -39,3 +39,11 @@ def test_daily_correlations_shuffle_sums_instead_of_matches(spark, as_if_large):
     assert not any("time_bucket" in keys for keys in shuffle_keys(daily))
     found = tuples(daily, "trade_date", "rows_used", "correlation", "previous_correlation")
     assert [row[1:] for row in found] == [(250, 1, None), (250, -1, 1), (250, None, -1)]
+
+
+def test_a_date_is_correlated_where_its_pages_meet(spark, as_if_large):
+    rows = [(stock, 500 + slope * step, step * 300) for stock, slope in (("A", 1), ("B", -2)) for step in range(30)]
+    daily = daily_correlation(ticks_at(spark, rows[:-4]), table(spark, PAIRS, [("A", "B")]))
+    above_the_sums = physical_plan(daily).partition("partial_covar_pop")[0]
+    assert above_the_sums.count("Exchange") == 1
+    assert tuples(daily, "stock_a", "stock_b", "rows_used", "correlation") == [("A", "B", 22, -1)]

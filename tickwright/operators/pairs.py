@@ -1,10 +1,12 @@
 """Correlation of chosen pairs of stocks, each over the buckets that just those two share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.numeric import rounded
-from tickwright.functions.times import HOUR, MINUTE, trade_date
+from tickwright.functions.times import DAY, HOUR, MINUTE, trade_date
 from tickwright.operators.buckets import period_changes, period_prices
 from tickwright.operators.correlation import MIN_BUCKETS, paired, pearson
 from tickwright.operators.ticks import LEADERS, busiest_stocks, for_symbols, watchlist_entries
@@ -21,6 +23,11 @@ PAGE_BUCKETS = 512
 # A task looks up about this many values in the other stock of their pair.
 VALUES_PER_TASK = 2**21
 
+# A task sorts into pages the values that come from about this many stored bytes of ticks.
+SOURCE_BYTES_PER_TASK = 2**24
+
+_MEETING = ("other", "tile", "page")
+
 
 def watched_pairs(watchlists: DataFrame) -> DataFrame:
     """Each two stocks that share a watchlist, once, with `stock_a` before `stock_b`."""
@@ -35,29 +42,8 @@ def aligned(pairs: DataFrame, series: DataFrame, value: str, max_lag: int = 0) -
     single match is shuffled, and an aggregate by pair reduces them on the spot. The work follows the shorter
     series, and the pairs of a busy stock are dealt into tiles.
     """
-    pages = materialize(_pages(series, value, max_lag))
-    sizes = materialize(pages.groupBy("stock").agg(F.sum(F.size("slots"))))
-    routes = materialize(
-        pairs.join(sizes.toDF("stock_a", "size_a"), "stock_a")
-        .join(sizes.toDF("stock_b", "size_b"), "stock_b")
-        .selectExpr(
-            "size_a <= size_b AS from_a",
-            "if(size_a <= size_b, stock_a, stock_b) AS stock",
-            "if(size_a <= size_b, stock_b, stock_a) AS other",
-            "least(size_a, size_b) AS size",
-        )
-    )
-    tiles = store(routes.groupBy("other").agg(F.ceil(F.count("*") / TARGETS_PER_TILE).alias("tiles")))
-    tiled = lookup_join(routes, tiles, ["other"]).withColumn("tile", F.expr("pmod(xxhash64(stock), tiles)"))
-    sent = fan_out_join(pages, tiled.drop("size", "tiles"), ["stock"])
-    others = lookup_join(pages.toDF("other", "page", "other_slots", "other_values"), tiles, ["other"])
-    others = others.withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))")).drop("tiles")
-
-    keys, lookups = ["other", "tile", "page"], routes.agg(F.sum("size")).first()[0]
-    tasks = sizing.partitions_for(series.sparkSession, lookups, VALUES_PER_TASK)
     return (
-        sent.repartition(tasks, *keys)
-        .join(others.repartition(tasks, *keys).hint("merge"), keys)
+        _meetings(pairs, _pages(_with_margins(series, max_lag), value, PAGE_BUCKETS + max_lag))
         .select("*", F.posexplode("slots").alias("place", "slot"))
         .where(f"slot >= 0 AND slot < {PAGE_BUCKETS}")
         .withColumns({"time_bucket": F.expr(f"page * {PAGE_BUCKETS} + slot"), "value": F.get("values", "place")})
@@ -66,12 +52,10 @@ def aligned(pairs: DataFrame, series: DataFrame, value: str, max_lag: int = 0) -
         .where("other_place >= 0")
         .withColumn("other_value", F.get("other_values", "other_place"))
         .selectExpr(
-            "if(from_a, stock, other) AS stock_a",
-            "if(from_a, other, stock) AS stock_b",
+            *_oriented(("stock", "other"), PAIR),
             "if(from_a, time_bucket, time_bucket + shift) AS time_bucket",
             "if(from_a, shift, -shift) AS lag",
-            "if(from_a, value, other_value) AS x",
-            "if(from_a, other_value, value) AS y",
+            *_oriented(("value", "other_value"), "xy"),
         )
     )
 
@@ -87,11 +71,26 @@ def correlations(matches: DataFrame, keys: list[str], min_buckets: int = MIN_BUC
 
 
 def daily_correlation(ticks: DataFrame, pairs: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
-    """The correlation of each pair's prices on each UTC date, beside that of its previous such date."""
-    matches = aligned(pairs, period_prices(ticks, seconds), "avg_price")
-    dated = matches.withColumn("trade_date", trade_date(F.timestamp_seconds(F.col("time_bucket") * seconds)))
+    """The correlation of each pair's prices on each UTC date, beside that of its previous such date.
+
+    A page is one date, so its correlation is finished where two pages meet and no partial sums are shuffled.
+    """
+    slots, bucket = -(-DAY // seconds), F.col("time_bucket")
+    places = {"page": trade_date(F.timestamp_seconds(bucket * seconds)), "slot": F.pmod(bucket, slots)}
+    days = _pages(period_prices(ticks, seconds).withColumns(places), "avg_price", slots)
+    matches = (
+        _meetings(pairs, days.where(F.size("slots") >= MIN_BUCKETS))
+        .select("*", F.posexplode("slots").alias("place", "slot"))
+        .withColumn("other_place", F.expr("int(array_position(other_slots, slot)) - 1"))
+        .where("other_place >= 0")
+        .withColumns({"value": F.get("values", "place"), "other_value": F.get("other_values", "other_place")})
+        .selectExpr(*_MEETING, "stock", "from_a", *_oriented(("value", "other_value"), "xy"))
+    )
+    daily = correlations(matches, [*_MEETING, "stock", "from_a"]).selectExpr(
+        *_oriented(("stock", "other"), PAIR), "page AS trade_date", "rows_used", "correlation"
+    )
     previous = F.lag("correlation").over(Window.partitionBy(*PAIR).orderBy("trade_date"))
-    return correlations(dated, [*PAIR, "trade_date"]).drop("r").withColumn("previous_correlation", previous)
+    return daily.withColumn("previous_correlation", previous)
 
 
 def lead_lag(ticks: DataFrame, pairs: DataFrame, seconds: int = 30 * MINUTE, max_lag: int = 2) -> DataFrame:
@@ -113,16 +112,55 @@ def closest_leader(ticks: DataFrame, leaders: int = LEADERS, seconds: int = HOUR
     return top_k(candidates, ["stock"], [F.abs("correlation").desc(), "leader"], 1).drop("r", "rank")
 
 
-def _pages(series: DataFrame, value: str, margin: int) -> DataFrame:
-    """Per `stock` and `page`, its buckets as `slots` from the page's start, and their `values`.
+def _meetings(pairs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each page of a pair's sparser `stock` beside the same page of the `other`, partitioned by `_MEETING`.
 
-    A page also holds the `margin` buckets on either side of it.
+    `from_a` says whether the sparser one is `stock_a`.
     """
+    pages = materialize(pages)
+    sizes = materialize(pages.groupBy("stock").agg(F.sum(F.size("slots"))))
+    routes = materialize(
+        pairs.join(sizes.toDF("stock_a", "size_a"), "stock_a")
+        .join(sizes.toDF("stock_b", "size_b"), "stock_b")
+        .selectExpr(
+            "size_a <= size_b AS from_a",
+            "if(size_a <= size_b, stock_a, stock_b) AS stock",
+            "if(size_a <= size_b, stock_b, stock_a) AS other",
+            "least(size_a, size_b) AS size",
+        )
+    )
+    tasks = sizing.partitions_for(pages.sparkSession, routes.agg(F.sum("size")).first()[0], VALUES_PER_TASK)
+    tiles = store(routes.groupBy("other").agg(F.ceil(F.count("*") / TARGETS_PER_TILE).alias("tiles")))
+    tiled = lookup_join(routes, tiles, ["other"]).withColumn("tile", F.expr("pmod(xxhash64(stock), tiles)"))
+    sent = fan_out_join(pages, tiled.drop("size", "tiles"), ["stock"], tasks)
+    others = lookup_join(pages.toDF("other", "page", "other_slots", "other_values"), tiles, ["other"])
+    others = others.withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))")).drop("tiles")
+    return sent.repartition(tasks, *_MEETING).join(others.repartition(tasks, *_MEETING).hint("merge"), list(_MEETING))
+
+
+def _oriented(sides: Sequence[str], names: Sequence[str]) -> list[str]:
+    """Columns of the sparser stock and of the other, as those of `stock_a` and `stock_b` under the `names`."""
+    return [f"if(from_a, {own}, {other}) AS {name}" for own, other, name in zip(sides, reversed(sides), names)]
+
+
+def _with_margins(series: DataFrame, margin: int) -> DataFrame:
+    """Each bucket with its `page` and its `slot` there. A page also holds the `margin` buckets on either side."""
     first, last = (f"floor((time_bucket + {shift}) / {PAGE_BUCKETS})" for shift in (-margin, margin))
-    point = F.expr(f"struct(int(time_bucket - page * {PAGE_BUCKETS}) AS slot, {value} AS value)")
+    paged = series.withColumn("page", F.expr(f"explode(sequence({first}, {last}))"))
+    return paged.withColumn("slot", F.expr(f"time_bucket - page * {PAGE_BUCKETS}"))
+
+
+def _pages(points: DataFrame, value: str, slots: int) -> DataFrame:
+    """Per `stock` and `page`, the sorted `slots` of its points, all below that number, and their `values`.
+
+    Spark would size the tasks by the shuffled bytes, which are a fraction of what sorting the points takes.
+    """
+    tasks = sizing.partitions_for(points.sparkSession, sizing.source_bytes(points), SOURCE_BYTES_PER_TASK)
+    slot = F.col("slot").cast("short" if slots < 2**15 else "int")
     return (
-        series.withColumn("page", F.expr(f"explode(sequence({first}, {last}))"))
+        points.select("stock", "page", slot, F.col(value).alias("value"))
+        .repartition(tasks, "stock", "page")
         .groupBy("stock", "page")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("points"))
         .selectExpr("stock", "page", "points.slot AS slots", "points.value AS values")
     )
