@@ -10,6 +10,7 @@ from tickwright.functions.times import trade_date
 from tickwright.jobs.report import ReportJob
 from tickwright.operators.live import with_signals
 from tickwright.operators.summaries import published
+from tickwright.plans.background import background
 from tickwright.plans.joins import interval_join
 from tickwright.plans.scratch import materialize
 from tickwright.sources.messages import accepted_ticks, parse_messages, rejected_messages, with_partition
@@ -43,12 +44,14 @@ class SessionMarket(StreamJob):
 
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
         parsed = materialize(batch)
-        self.quarantine.append(rejected_messages(parsed), tag)
-        seen = interval_join(accepted_ticks(parsed), "broker_ts", self._sessions, "started_at", "stopped_at")
-        seen = materialize(seen.withColumn("day", trade_date("broker_ts")))
+        with background(self.spark) as start:
+            start(self.quarantine.append, rejected_messages(parsed), tag)
+            seen = interval_join(accepted_ticks(parsed), "broker_ts", self._sessions, "started_at", "stopped_at")
+            seen = materialize(seen.withColumn("day", trade_date("broker_ts")))
+        running = seen.select("day", "session", "started_at", "session_id").distinct()
         newest = F.max_by("session", F.struct("started_at", "session_id"))
         # A date's alerts need the report on the dates before it. A live batch has one date, or two at midnight.
-        for day, session in sorted(seen.groupBy("day").agg(newest).collect()):
+        for day, session in sorted(running.groupBy("day").agg(newest).collect()):
             ticks = seen.where(F.col("day") == day).select("session", "broker_ts", *self.history.columns)
             self._write_date(ticks, day, session, f"{tag}-{day}")
         return True
@@ -61,10 +64,14 @@ class SessionMarket(StreamJob):
         # The history is written last: once it holds the tag, all else is there too.
         if self.history.has(tag):
             return
-        if not self.history.is_new():
-            midnight, order = datetime.combine(day, time(), UTC), ("ts", "seq", "msg_partition")
-            self.report.run_on(self.history.read().where(F.col("day") < day), midnight, order, tag=f"before-{day}")
-        self._feed.add(ticks, tag)
-        state = self._feed.state.read().where(F.col("session") == newest_session).drop("session")
-        write_snapshot(with_signals(published(state)), self._snapshots, tag)
-        self.history.append(ticks.select(self.history.columns).distinct(), tag)
+        with background(self.spark) as start:
+            report = None if self.history.is_new() else start(self._report_before, day)
+            distinct = start(materialize, ticks.select(self.history.columns).distinct())
+            self._feed.add(ticks, tag, report)
+            state = self._feed.state.read().where(F.col("session") == newest_session).drop("session")
+            write_snapshot(with_signals(published(state)), self._snapshots, tag)
+        self.history.append(distinct.result(), tag)
+
+    def _report_before(self, day: date) -> None:
+        midnight, order = datetime.combine(day, time(), UTC), ("ts", "seq", "msg_partition")
+        self.report.run_on(self.history.read().where(F.col("day") < day), midnight, order, tag=f"before-{day}")

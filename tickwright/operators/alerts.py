@@ -72,10 +72,13 @@ def arrival_alerts(
         }
     )
     raised = _listed(_with_z_score(rows), ticks.columns, _record_alert(), _anomaly_alert(threshold))
-    if bands is None:
-        return raised
+    return raised if bands is None else raised.unionByName(breakout_alerts(ticks, bands))
+
+
+def breakout_alerts(ticks: DataFrame, bands: DataFrame) -> DataFrame:
+    """The ticks outside the bands of their stock, with the side as `alert`."""
     outside = price_with_bands(ticks, bands).where(F.col("signal").isin(signals.BREAKOUT_UP, signals.BREAKOUT_DOWN))
-    return raised.unionByName(outside.select(*ticks.columns, F.col("signal").alias("alert")))
+    return outside.select(*ticks.columns, F.col("signal").alias("alert"))
 
 
 def follow_through(ticks: DataFrame, horizon: int = HORIZON, threshold: float = ANOMALY_Z) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that pass on single ticks of a stream, each exactly once."""
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from tickwright.functions.order import arrival_order
 from tickwright.functions.signals import WITHIN_BANDS
 from tickwright.functions.times import HOUR, period
 from tickwright.operators import summaries
-from tickwright.operators.alerts import arrival_alerts
+from tickwright.operators.alerts import arrival_alerts, breakout_alerts
 from tickwright.operators.bands import price_with_bands
+from tickwright.plans.background import background
 from tickwright.plans.scratch import materialize
 from tickwright.sources.messages import encode_ticks, with_partition
 from tickwright.sources.results import ReportReader
@@ -33,18 +36,28 @@ class AlertFeed:
         self.state = KeyedTable(spark, f"{folder}/alert_state", f"session string, {summaries.SCHEMA}", self._KEYS)
         self._reports = ReportReader(spark, f"{folder}/report")
 
-    def add(self, ticks: DataFrame, tag: str) -> bool:
-        """Raise the alerts of ticks that arrived after all earlier ones. Returns False if this tag was just added."""
+    def add(self, ticks: DataFrame, tag: str, new_report: Future | None = None) -> bool:
+        """Raise the alerts of ticks that arrived after all earlier ones. Returns False if this tag was just added.
+
+        The ticks are read several times, so materialize them first if they are costly. If a `new_report` is being
+        published, only the breakouts wait for it.
+        """
         # The state is written last: until it holds the tag, a second attempt starts from the same place.
         if self.state.has(tag):
             return False
-        ticks = materialize(ticks)
-        earlier, report = materialize(self.state.rows_for(ticks)), self._reports.read()
-        bands = report.section("bollinger") if self._reports.version else None
-        raised = with_partition(arrival_alerts(ticks, earlier, bands, self._KEYS))
-        self.alerts.append(raised.withColumnRenamed("seq", "msg_offset"), tag)
+        earlier = materialize(self.state.rows_for(ticks))
         arrived = summaries.summarize(ticks, self._KEYS, arrival_order(ticks))
-        return self.state.add(summaries.continued(earlier, arrived, self._KEYS), tag)
+        with background(ticks.sparkSession) as start:
+            state = start(materialize, summaries.continued(earlier, arrived, self._KEYS))
+            raised = arrival_alerts(ticks, earlier, keys=self._KEYS)
+            if new_report:
+                raised = materialize(raised)
+                new_report.result()
+            report = self._reports.read()
+            if self._reports.version:
+                raised = raised.unionByName(breakout_alerts(ticks, report.section("bollinger")))
+            self.alerts.append(with_partition(raised).withColumnRenamed("seq", "msg_offset"), tag)
+        return self.state.add(state.result(), tag)
 
 
 class Alerts(StreamJob):
@@ -55,7 +68,9 @@ class Alerts(StreamJob):
         self._feed, self._session = AlertFeed(spark, folder), session
 
     def write_batch(self, batch: DataFrame, tag: str) -> bool:
-        return self._feed.add(batch.withColumn("session", F.lit(self._session)), tag)
+        if self._feed.state.has(tag):
+            return False
+        return self._feed.add(materialize(batch.withColumn("session", F.lit(self._session))), tag)
 
     def read(self) -> DataFrame:
         return self._feed.alerts.read()
