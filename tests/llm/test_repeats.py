@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 from itertools import groupby, pairwise
 
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, in_any_order, prose, read_frame
 from tests.support import tuples
-from tickwright.llm import queries
+from tickwright.llm import queries, repeats
 from tickwright.llm.induced_sorting import permuted_lcp, suffix_array
 from tickwright.llm.repeats import remove_repeats, repeated_spans
 from tickwright.llm.texts import CHUNK_BYTES
@@ -31,6 +32,16 @@ def brute_force(texts, length):
         yield [(run[0], run[-1] + 1) for run in runs], bytes(b for b, gone in zip(data, covered) if not gone)
 
 
+def passage_bytes(texts, words):
+    """How many bytes of each text lie in a run of so many words that occurs twice."""
+    runs = []
+    for data in ((text or "").encode() for text in texts):
+        found = list(re.finditer(rb"\S+", data))
+        runs.append([(a.start(), data[a.start() : b.end()]) for a, b in zip(found, found[words - 1 :])])
+    seen = Counter(run for own in runs for _, run in own)
+    return [len({at + no for at, run in own if seen[run] > 1 for no in range(len(run))}) for own in runs]
+
+
 def assert_sorts(data):
     wanted = sorted(range(len(data)), key=lambda start: data[start:])
     suffixes = suffix_array(data)
@@ -94,7 +105,8 @@ def test_the_query_equals_brute_force(spark, small_tables):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, text, (spans, kept) in zip(docs.doc_id, docs.text, brute_force(docs.text, 400))
     ]
-    assert tuples(queries.repeated_substrings(spark, small_tables)) == wanted
+    with_passages = [(*row, size, size > 0) for row, size in zip(wanted, passage_bytes(docs.text, 51))]
+    assert tuples(queries.repeated_substrings(spark, small_tables)) == with_passages
     assert any(removed for _, _, removed, _, _ in wanted)
 
 
@@ -104,3 +116,34 @@ def test_a_passage_of_most_documents_is_cut_when_its_joins_are_salted(spark, as_
     left = remove_repeats(documents(spark, rows), length=60)
     wanted = [(no, text + chr(48 + no) if no % 3 else text) for no, text in own.items()]
     assert tuples(left, "doc_id", "text") == wanted
+
+
+def test_the_query_reports_a_repeat_of_over_fifty_words_that_is_too_short_to_remove(spark, folder):
+    passage, fifty = prose(1, 51), prose(2, 50)
+    texts = [f"{prose(10 + no, 60)} {shared} {prose(20 + no, 60)}" for no, shared in enumerate([passage, fifty] * 2)]
+    documents(spark, enumerate([*texts, None])).write.parquet(f"{folder}/documents.parquet")
+    found = queries.repeated_substrings(spark, folder).drop("n_bytes", "n_spans", "kept_sha256")
+    assert tuples(found) == [(no, 0, len(passage) * (no in (0, 2)), no in (0, 2)) for no in range(5)]
+
+
+def test_a_text_that_repeats_a_few_words_makes_no_more_stretches_than_prose(spark, monkeypatch):
+    rows, settle = [], repeats.settle
+
+    def counted(frame):
+        stored = settle(frame)
+        rows.append(stored.rows.count())
+        return stored
+
+    monkeypatch.setattr(repeats, "settle", counted)
+    assert tuples(repeated_spans(documents(spark, [(1, "la di " * 5000)])), "spans") == [([(0, 30_000)],)]
+    assert max(rows) < 30_000 / 150
+
+
+def test_periodic_texts_and_crowded_passages_equal_brute_force(spark):
+    dice, shared = random.Random(0), prose(1, 9)
+    texts = [f"{prose(no, 3)} {(prose(-no, 1 + no % 3) + ' ') * (no // 3)}{prose(no + 100, 3)}" for no in range(3, 90)]
+    texts += [" ".join(dice.choices(["é", "b", "c\n", shared], [9, 9, 1, 1], k=30)) for _ in range(40)]
+    docs = documents(spark, enumerate(texts))
+    found = tuples(repeated_spans(docs, 30, crowd=2, words=7), "doc_id", "spans", "passages")
+    assert [spans for _, spans, _ in found] == [spans for spans, _ in brute_force(texts, 30)]
+    assert [sum(stop - start for start, stop in own) for _, _, own in found] == passage_bytes(texts, 7)

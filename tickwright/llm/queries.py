@@ -81,13 +81,20 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeated strings of 400 bytes takes from every document, and a digest of what is left."""
-    return repeats.repeated_spans(read_corpus_table(spark, data_dir, "documents"), length=400).selectExpr(
+    """What removing all repeated strings of 400 bytes takes from every document, and a digest of what is left.
+
+    A passage of over 50 words is often shorter than that. The last two columns report those that repeat.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    covered = "aggregate({}, 0L, (sum, span) -> sum + span.stop - span.start)"
+    return repeats.repeated_spans(docs, length=400, words=51).selectExpr(
         "doc_id",
         "n_bytes",
-        "aggregate(spans, 0L, (sum, span) -> sum + span.stop - span.start) AS n_removed",
+        f"{covered.format('spans')} AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        f"{covered.format('passages')} AS n_passage_bytes",
+        "size(passages) > 0 AS has_repeated_passage",
     )
 
 

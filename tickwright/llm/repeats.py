@@ -6,19 +6,23 @@ arbitrary shards miss the repeats between them. So shards are made by content:
 
 1. A window's anchor is its part of a fixed size with the least hash. Equal windows have equal anchors.
 2. Consecutive windows with one anchor form a stretch of text. If its anchor occurs nowhere else, it is dropped.
-3. The other stretches are shuffled by anchor and joined into shards. Two copies of a stretch prove as much as a
-   million, so further copies stay behind and share their result.
+   A text that keeps repeating a few words meets the same anchor at every turn, and those turns share stretches.
+3. The other stretches are shuffled by anchor and joined into shards. Of equal stretches one is sent, with a mark
+   that it has copies, and the others share its result.
 4. Each shard gets a suffix array by induced sorting, whose common prefixes show the repeated windows.
 
 An anchor in too many different stretches would outgrow a shard. Those stretches start over at step 1 with
 larger anchors, in the end as large as the window itself, so no repeat is ever given up.
 
-A limit in words can be given beside the one in bytes. The few runs of so many words that don't fill a window are
-compared by their digests.
+A window can also be a run of whole words. Such runs take the same steps with anchors of words, and the few that
+start in a shard are compared there by their digests.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +41,11 @@ from tickwright.llm.texts import (
     row_key,
     run_starts,
     scrambled,
+    word_edges,
 )
 from tickwright.plans import sizing
 from tickwright.plans.joins import lookup_join
+from tickwright.plans.projections import with_fields_once
 from tickwright.plans.scratch import Stored
 
 SHARD_BYTES = 2**20
@@ -49,23 +55,41 @@ CROWD = 512
 
 _MULTIPLIERS = scrambled(np.arange(1, 34, dtype=np.uint64)) | np.uint64(1)
 _POSITION = np.uint64(2**32 - 1)
-_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 _SPANS = "array<struct<start: int, stop: int>>"
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> DataFrame:
+@dataclass(frozen=True)
+class _Windows:
+    """Windows of `length` units, which are bytes or words.
+
+    Attributes:
+        units: a text's units as numbers, equal for equal ones, and the bytes at which they start and stop.
+        search: given a shard's stretches, which of them have copies, and `length`: the stretch, start and stop of
+            each run of repeated windows.
+    """
+
+    length: int
+    units: Callable[[bytes], tuple[np.ndarray, Sequence[int], Sequence[int]]]
+    search: Callable[[list[bytes], np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def repeated_spans(docs: DataFrame, length: int = 400, crowd: int = CROWD, words: int | None = None) -> DataFrame:
     """`doc_id`, `n_bytes`, `spans` and `kept` for every row of `docs` (`doc_id`, `text`).
 
     `spans` are the maximal runs of UTF-8 bytes, from `start` up to `stop`, that repeated windows cover, and
     `kept` holds the other bytes. Every occurrence goes, the first too. Occurrences may overlap or lie in one
     text, but never cross texts. A null text is empty, a shorter text than `length` stays whole, and repeated
     rows repeat each other.
+
+    With `words`, the column `passages` follows: the spans that repeated runs of so many whole words cover,
+    however few bytes they have. They are reported, and change neither `spans` nor `kept`.
     """
-    return _with_spans(docs.select("doc_id", "text"), length, crowd).select(
+    return _with_spans(docs.select("doc_id", "text"), length, crowd, words).select(
         "others.doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "spans",
         _without(F.col("text"), F.col("spans")).cast("binary").alias("kept"),
+        *(["passages"] if words else []),
     )
 
 
@@ -77,41 +101,49 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = CROWD, words
     A character that a span covers in part goes whole, so texts stay valid. A document of which nothing is left
     goes too. Documents without a span stay as they are, null and empty texts included.
     """
-    text, spans = F.col("text"), F.col("spans")
+    rows, text, spans = _with_spans(docs, length, crowd, words), F.col("text"), F.col("spans")
+    if words:
+        # Starts and stops that are sorted apart cover the same bytes, and leave no span inside another.
+        edges = (F.sort_array(F.concat(spans[edge], F.col("passages")[edge])) for edge in ("start", "stop"))
+        rows = with_fields_once(rows, F.struct(F.arrays_zip(*edges).cast(_SPANS).alias("both")))
+        rows = with_fields_once(rows.drop("spans"), F.struct(_merged(F.col("both")).alias("spans")))
     widened = F.transform(spans, lambda span: F.struct(_edge(text, span.start, -1), _edge(text, span.stop, 1)))
     widened = widened.cast(_SPANS)
     first = F.get(widened, 0)
     is_all = (first.start == 0) & (first.stop == F.octet_length(text))
     left = F.when(F.size(spans) == 0, text.cast("string")).otherwise(_without(text, widened))
     columns = [(left if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns]
-    return _with_spans(docs, length, crowd, words).where(~is_all.eqNullSafe(True)).select(*columns)
+    return rows.where(~is_all.eqNullSafe(True)).select(*columns)
 
 
 def _with_spans(docs: DataFrame, length: int, crowd: int, words: int | None = None) -> DataFrame:
-    """Each row as its binary `text`, its `spans`, and a struct of its `others`."""
+    """Each row as its binary `text`, its `spans`, with `words` its `passages`, and a struct of its `others`."""
     if length < 1 or (words is not None and words < 1):
         raise ValueError("The length of a window must be positive.")
     text = F.col("text").cast("binary").alias("text")
-    anchor_sizes = sorted({max(1, length // 3), length - length // 25, length})
     texts = docs.select(row_key().alias("key"), text)
-    spans = _spans(texts, length, anchor_sizes, crowd)
-    if words is not None:
-        spans = _with_short_runs(spans, texts, length, words)
+    kinds = {"spans": _Windows(length, _bytes, _search_bytes)}
+    if words:
+        kinds["passages"] = _Windows(words, _words, _search_words)
     rows = docs.select(row_key().alias("key"), text, other_columns(docs))
-    return rows.join(spans.rows, "key", "left").withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    for name, windows in kinds.items():
+        size = windows.length
+        found = _spans(texts, windows, sorted({max(1, size // 3), size - size // 25, size}), crowd)
+        rows = rows.join(found.rows.withColumnRenamed("spans", name), "key", "left")
+    return rows.withColumns({name: F.coalesce(name, F.array().cast(_SPANS)) for name in kinds})
 
 
-def _spans(texts: DataFrame, length: int, anchor_sizes: Sequence[int], crowd: int) -> Stored:
+def _spans(texts: DataFrame, windows: _Windows, anchor_sizes: Sequence[int], crowd: int) -> Stored:
     """`key` and `spans` for each of `texts` (`key`, binary `text`) that has a repeated window."""
-    stretches = _stretches_with_shared_anchors(texts, length, anchor_sizes[0])
+    stretches = _stretches_with_shared_anchors(texts, windows, anchor_sizes[0])
     contents = _contents(stretches.rows, texts, crowd)
-    copies = contents.rows.withColumn("text", F.explode(F.array_repeat("text", "copies")))
     crowded = F.col("crowded") & F.lit(len(anchor_sizes) > 1)
-    shards = copies.where(~crowded).select("anchor", "digest", "text")
+    shards = contents.rows.where(~crowded).select("anchor", "digest", "text", "copies")
     shards = shards.repartition(sizing.shuffle_partitions(texts.sparkSession), "anchor").sortWithinPartitions("anchor")
-    found = shards.mapInArrow(partial(_search_shards, length=length), "digest binary, start int, stop int")
-    if not copies.where(crowded).isEmpty():
-        finer = _spans(copies.where(crowded).selectExpr("digest AS key", "text"), length, anchor_sizes[1:], crowd)
+    found = shards.mapInArrow(partial(_search_shards, windows=windows), "digest binary, start int, stop int")
+    if not contents.rows.where(crowded).isEmpty():
+        copies = contents.rows.where(crowded).selectExpr("digest AS key", "explode(array_repeat(text, copies)) AS text")
+        finer = _spans(copies, windows, anchor_sizes[1:], crowd)
         found = found.union(finer.rows.select("key", F.inline("spans")))
     found = settle(found)
     release(contents)
@@ -124,39 +156,8 @@ def _spans(texts: DataFrame, length: int, anchor_sizes: Sequence[int], crowd: in
     return spans
 
 
-def _with_short_runs(spans: Stored, texts: DataFrame, length: int, words: int) -> Stored:
-    """`spans`, which are released, together with the repeated runs of `words` words under `length` bytes."""
-    cut = partial(_cut_short_runs, length=length, words=words)
-    runs = settle(map_texts(texts, cut, "digest binary, start int, stop int"))
-    digests = settle(runs.rows.groupBy("digest").count().where("count > 1"))
-    repeated = lookup_join(runs.rows, digests, ["digest"], "left_semi", counts=digests.rows)
-    both = repeated.select("key", "start", "stop").union(spans.rows.select("key", F.inline("spans")))
-    listed = both.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    # Starts and stops that are sorted apart cover the same bytes, and leave no span inside another.
-    ordered = F.arrays_zip(F.sort_array("spans.start"), F.sort_array("spans.stop")).cast(_SPANS)
-    merged = settle(listed.withColumn("spans", ordered).select("key", _merged(F.col("spans")).alias("spans")))
-    release(spans, runs, digests)
-    return merged
-
-
-def _cut_short_runs(texts: list[bytes], length: int, words: int) -> Columns:
-    columns = {name: [] for name in (TEXT_INDEX, "digest", "start", "stop")}
-    for index, text in enumerate(texts):
-        in_word = np.frombuffer((b" " + text + b" ").translate(_IN_WORD), bool)
-        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-        stops = edges[2 * words - 1 :: 2]
-        starts = edges[: 2 * len(stops) : 2]
-        is_short = stops - starts < length
-        starts, stops = starts[is_short].tolist(), stops[is_short].tolist()
-        columns[TEXT_INDEX] += [index] * len(starts)
-        columns["digest"] += (xxhash.xxh3_128_digest(text[start:stop]) for start, stop in zip(starts, stops))
-        columns["start"] += starts
-        columns["stop"] += stops
-    return columns
-
-
-def _stretches_with_shared_anchors(texts: DataFrame, length: int, anchor_size: int) -> Stored:
-    cut = partial(_cut_stretches, length=length, anchor_size=anchor_size)
+def _stretches_with_shared_anchors(texts: DataFrame, windows: _Windows, anchor_size: int) -> Stored:
+    cut = partial(_cut_stretches, windows=windows, anchor_size=anchor_size)
     stretches = settle(map_texts(texts, cut, "anchor long, digest binary, at int, size int"))
     anchors = settle(stretches.rows.groupBy("anchor").count().where("count > 1"))
     shared = settle(lookup_join(stretches.rows, anchors, ["anchor"], "left_semi", counts=anchors.rows))
@@ -165,7 +166,7 @@ def _stretches_with_shared_anchors(texts: DataFrame, length: int, anchor_size: i
 
 
 def _contents(stretches: DataFrame, texts: DataFrame, crowd: int) -> Stored:
-    """Each different stretch with its `text`, how many `copies` of it to sort, and whether it is `crowded`."""
+    """Each different stretch with its `text`, its `copies` counted up to two, and whether it is `crowded`."""
     different = settle(
         stretches.groupBy("anchor", "digest").agg(
             F.least(F.count("*"), F.lit(2)).cast("int").alias("copies"),
@@ -184,30 +185,50 @@ def _contents(stretches: DataFrame, texts: DataFrame, crowd: int) -> Stored:
     return contents
 
 
-def _cut_stretches(texts: list[bytes], length: int, anchor_size: int) -> Columns:
-    columns = {name: [] for name in (TEXT_INDEX, "anchor", "digest", "at", "size")}
+def _cut_stretches(texts: list[bytes], windows: _Windows, anchor_size: int) -> Columns:
+    columns, length = {name: [] for name in (TEXT_INDEX, "anchor", "digest", "at", "size")}, windows.length
     for index, text in enumerate(texts):
-        for offset in range(0, len(text) - length + 1, CHUNK_BYTES):
-            part = text[offset : offset + CHUNK_BYTES + length - 1]
-            hashes = _rolling_hashes(part, anchor_size)
-            # With the position in the low bits, ties go to the leftmost and each place is its own anchor.
-            ranked = hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64)
-            for step in _doubling_steps(length - anchor_size + 1):
-                ranked = np.minimum(ranked[:-step], ranked[step:])
-            starts = run_starts(ranked)
-            bounds = starts.tolist()
-            stretches = [part[start : stop + length - 1] for start, stop in zip(bounds, [*bounds[1:], len(ranked)])]
-            columns[TEXT_INDEX] += [index] * len(bounds)
-            columns["anchor"] += hashes.view(np.int64)[ranked[starts] & _POSITION].tolist()
+        units, starts, stops = windows.units(text)
+        for offset in range(0, len(units) - length + 1, CHUNK_BYTES):
+            anchors, bounds = _anchored(units[offset : offset + CHUNK_BYTES + length - 1], length, anchor_size)
+            places = [starts[offset + first] for first in bounds[:-1]]
+            stretches = [text[at : stops[offset + end + length - 2]] for at, end in zip(places, bounds[1:])]
+            columns[TEXT_INDEX] += [index] * len(places)
+            columns["anchor"] += anchors
             columns["digest"] += map(xxhash.xxh3_128_digest, stretches)
-            columns["at"] += (starts + offset).tolist()
+            columns["at"] += places
             columns["size"] += map(len, stretches)
     return columns
 
 
-def _rolling_hashes(text: bytes, size: int) -> np.ndarray:
-    """A hash of every string of `size` bytes in the text."""
-    hashes = np.frombuffer(text, np.uint8) * _MULTIPLIERS[0]
+def _anchored(units: np.ndarray, length: int, anchor_size: int) -> tuple[list[int], list[int]]:
+    """The anchor of each stretch; and the first window of each, followed by the number of all windows."""
+    hashes = _rolling_hashes(units, anchor_size)
+    # With the position in the low bits, ties go to the leftmost and each place is its own anchor.
+    ranked = hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64)
+    for step in _doubling_steps(length - anchor_size + 1):
+        ranked = np.minimum(ranked[:-step], ranked[step:])
+    firsts, anchors, bounds = run_starts(ranked), [], []
+    for anchor, first in zip(hashes.view(np.int64)[ranked[firsts] & _POSITION].tolist(), firsts.tolist()):
+        # Two stretches show that an anchor recurs. Further turns lengthen the last one, to a bounded size.
+        if anchors[-2:] != [anchor, anchor] or first - bounds[-1] >= length:
+            anchors.append(anchor)
+            bounds.append(first)
+    return anchors, [*bounds, len(ranked)]
+
+
+def _bytes(text: bytes) -> tuple[np.ndarray, Sequence[int], Sequence[int]]:
+    return np.frombuffer(text, np.uint8), range(len(text)), range(1, len(text) + 1)
+
+
+def _words(text: bytes) -> tuple[np.ndarray, Sequence[int], Sequence[int]]:
+    starts, stops = map(memoryview, word_edges(text))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64, len(starts)), starts, stops
+
+
+def _rolling_hashes(units: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of `size` units."""
+    hashes = units * _MULTIPLIERS[0]
     for step, multiplier in zip(_doubling_steps(size), _MULTIPLIERS[1:]):
         hashes = hashes[:-step] * multiplier + hashes[step:]
     return hashes
@@ -221,23 +242,29 @@ def _doubling_steps(width: int) -> Iterator[int]:
         covered += step
 
 
-def _search_shards(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _search_shards(batches: Iterable[pa.RecordBatch], windows: _Windows) -> Iterator[pa.RecordBatch]:
     """Join stretches, which come in order of anchor, into shards that end where an anchor does."""
-    digests, texts, size, last_anchor = [], [], 0, None
+    shard, size, last_anchor = [], 0, None
     for batch in batches:
-        for anchor, digest, text in zip(*batch.to_pydict().values()):
+        for anchor, digest, text, copies in zip(*batch.to_pydict().values()):
             if size >= SHARD_BYTES and anchor != last_anchor:
-                yield _search_shard(digests, texts, length)
-                digests, texts, size = [], [], 0
-            digests.append(digest)
-            texts.append(text)
+                yield _search_shard(shard, windows)
+                shard, size = [], 0
+            shard.append((digest, text, copies > 1))
             size, last_anchor = size + len(text), anchor
-    if texts:
-        yield _search_shard(digests, texts, length)
+    if shard:
+        yield _search_shard(shard, windows)
 
 
-def _search_shard(digests: list[bytes], texts: list[bytes], length: int) -> pa.RecordBatch:
+def _search_shard(shard: list[tuple[bytes, bytes, bool]], windows: _Windows) -> pa.RecordBatch:
     """The span of each run of repeated windows, within its stretch."""
+    digests, texts, copied = map(list, zip(*shard))
+    owners, starts, stops = windows.search(texts, np.array(copied), windows.length)
+    found = pa.array(digests, pa.binary()).take(owners)
+    return pa.record_batch({"digest": found, "start": starts.astype(np.int32), "stop": stops.astype(np.int32)})
+
+
+def _search_bytes(texts: list[bytes], copied: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, sizes = b"".join(texts), np.fromiter(map(len, texts), np.int64)
     suffixes = suffix_array(data)
     # Suffixes that begin with the same `length` bytes are adjacent, and get the same number here.
@@ -245,14 +272,27 @@ def _search_shard(digests: list[bytes], texts: list[bytes], length: int) -> pa.R
     parts = np.column_stack([sizes - length + 1, np.full(len(sizes), length - 1)]).ravel()
     is_window = np.repeat(np.tile([True, False], len(sizes)), parts).take(suffixes)
     windows, equal = suffixes[is_window], np.diff(prefix_no[is_window]) == 0
-    repeated = np.sort(windows[np.append(equal, False) | np.append(False, equal)])
+    has_copy = np.repeat(copied, sizes).take(windows)
+    repeated = np.sort(windows[np.append(equal, False) | np.append(False, equal) | has_copy])
     ends = np.cumsum(sizes)
     owners = np.searchsorted(ends, repeated, "right")
     firsts = run_starts(repeated + owners - np.arange(len(repeated)))
     starts = repeated[firsts] - (ends - sizes)[owners[firsts]]
-    stops = starts + np.diff(firsts, append=len(repeated)) + length - 1
-    found = pa.array(digests, pa.binary()).take(owners[firsts])
-    return pa.record_batch({"digest": found, "start": starts.astype(np.int32), "stop": stops.astype(np.int32)})
+    return owners[firsts], starts, starts + np.diff(firsts, append=len(repeated)) + length - 1
+
+
+def _search_words(texts: list[bytes], copied: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data, offsets = b" ".join(texts), np.cumsum([0, *(len(text) + 1 for text in texts)])
+    starts, stops = word_edges(data)
+    owners, stops = np.searchsorted(offsets, starts, "right") - 1, stops[length - 1 :]
+    windows = np.flatnonzero(owners[: len(stops)] == owners[length - 1 :])
+    edges = zip(starts[windows].tolist(), stops[windows].tolist())
+    digests = [xxhash.xxh3_128_digest(data[start:stop]) for start, stop in edges]
+    seen = Counter([*digests, *compress(digests, copied[owners[windows]].tolist())])
+    repeated = windows[np.fromiter(map(seen.get, digests), np.int64) > 1]
+    firsts = run_starts(repeated + owners[repeated] - np.arange(len(repeated)))
+    first, last = repeated[firsts], repeated[firsts] + np.diff(firsts, append=len(repeated)) - 1
+    return owners[first], starts[first] - offsets[owners[first]], stops[last] - offsets[owners[first]]
 
 
 def _merged(spans: Column) -> Column:

@@ -19,6 +19,8 @@ CHUNK_BYTES = 2**18
 # A kernel that doesn't return one row per text names, under this key, the text that each row belongs to.
 TEXT_INDEX = "text_index"
 
+_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
+
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 Kernel = Callable[[list[bytes]], Columns]
 
@@ -80,6 +82,14 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield rows, [text or b"" for text in rows["text"].to_pylist()]
 
 
+def word_edges(text: bytes, marks: Sequence[int] | np.ndarray = ()) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which the words start and stop. The bytes at `marks` count as letters, whatever they are."""
+    in_word = np.frombuffer(bytearray(b" " + text + b" ").translate(_IN_WORD), bool)
+    in_word[1:][np.asarray(marks, np.intp)] = True
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    return edges[::2], edges[1::2]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The index at which each run of equal values begins."""
     changes = np.ones(len(values), bool)
