@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import documents, read_frame
 from tests.support import to_pandas, tuples
-from tickwright.llm import kneser_ney, perplexity, queries
+from tickwright.llm import kneser_ney, perplexity, queries, steps
 
 START, END = "<s> ", "</s> "
 
@@ -97,3 +97,21 @@ def test_documents_outside_the_training_text_are_told_apart(spark, medium_tables
     judged = to_pandas(perplexity.judge_perplexity(docs, model, passes=1)).merge(read_frame(medium_tables, "labels"))
     assert judged.kept[(judged.quality == 1) & (judged.doc_id % 2 == 1)].mean() > 0.97
     assert judged.kept[judged.quality == 0].mean() < 0.4
+
+
+def test_the_whole_model_counts_but_is_never_stored_at_once(spark, monkeypatch):
+    texts = [babble(seed, 600).replace("w1", "a_word_of_several_blocks_") for seed in range(10)]
+    tables, held, store = [], [], steps.store
+
+    def counted(rows):
+        stored = store(rows)
+        tables.append((stored.folder, stored.rows.count()))
+        held.append(sum(size for folder, size in tables if folder.exists()))
+        return stored
+
+    monkeypatch.setattr(steps, "store", counted)
+    docs, textbook = documents(spark, enumerate(texts)), Textbook(texts)
+    scored = perplexity.perplexities(docs, kneser_ney.train_kneser_ney(docs, passes=1), passes=3)
+    wanted = [(no, pytest.approx(textbook.perplexity(text))) for no, text in enumerate(texts)]
+    assert tuples(scored, "doc_id", "perplexity") == wanted
+    assert max(held) < len(textbook.seen)

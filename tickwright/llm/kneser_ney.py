@@ -4,29 +4,32 @@ The model is a table with one weight per n-gram: how much the n-gram raises its
 backing off, plus the log of the mass that it leaves for backing off as a context. A text's log probability is
 then a constant per word plus the weights of all its n-grams, so each n-gram can be looked up on its own.
 
-Every n-gram of the training text has its weight, however rare it is. Trigrams are sharded by their last two words,
-so a shard can also count the different words that come before a bigram.
+Every n-gram of the training text has its weight, however rare it is. Together they take several times the space of
+that text, so they are never stored at once. Training keeps only what depends on all of them: the counts of words,
+the discounts, and the totals of the most frequent n-grams. Given those, all weights around a word follow from the
+trigrams that have it in their middle, and the table can be made and used for a share of the words at a time:
+
+1. Trigrams are sharded by their last word, where a shard counts the different words that come before a bigram.
+2. They go on to the shard of their middle word, which sums up the contexts and weighs all n-grams.
+
+In both steps, a frequent word's trigrams are sharded by two words instead, and a frequent bigram's by all three.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm import parcels
 from tickwright.llm.steps import release, settle
 from tickwright.llm.texts import Columns, chunks, map_texts, run_starts
-from tickwright.plans.scratch import Stored
-
-# The marks around a text. No word has a blank in it.
-_BEGIN, _END = b" begin", b" end"
+from tickwright.llm.trigrams import BEGIN, END, extended, trigrams
 
 # For counts of one, two, and three or more, where too little text gives no usable estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -34,66 +37,156 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are integers in this unit, so that their sums don't depend on the order of adding.
 WEIGHT_UNIT = 1e-9
 
-# The trigrams that end in one of the most frequent bigrams are spread over all shards.
-HOT_BIGRAMS = 1024
+# So many words and bigrams count as frequent, and their totals are sent to every task.
+HOT_GRAMS = 4096
 _HOT_IN_CHUNK = 16
 
-_TRIGRAM = np.dtype([("first", "<u8"), ("middle", "<u8"), ("last", "<u8"), ("n", "<u4")])
-
 # `n` is what Kneser-Ney counts: occurrences for a trigram, and below that the different words that come before.
-# `seen` is occurrences.
-_COUNTS = ("length", "gram", "context", "suffix", "n", "seen")
-_WEIGHTS = ("gram", "weight", "seen")
+# `seen` is occurrences. Those of a bigram travel with one of the trigrams that end in it.
+_WORDS = [("first", "<u8"), ("middle", "<u8"), ("last", "<u8")]
+_TRIGRAM = np.dtype([*_WORDS, ("n", "<i8")])
+_BACKED = np.dtype([*_WORDS, ("n_last", "<i8"), ("n", "<i8"), ("n_suffix", "<i8"), ("seen_suffix", "<i8")])
+_WORD = np.dtype([("gram", "<u8"), ("n", "<i8")])
+
+# A tally sums up the n-grams under one `gram`: their `n`, their number, and how many have each of the lowest counts.
+_SUMS = ("n", "size", "n1", "n2", "n3", "n4")
+_TALLY_KEYS = ("kind", "gram", "middle")
+_SPREAD_BIGRAM, _BEFORE_WORD, _AFTER_WORD, _AFTER_BIGRAM = range(4)
+
+_WEIGHTS = "gram long, weight long, seen long, is_context boolean"
 
 
 @dataclass(frozen=True)
-class KneserNeyModel:
-    """`weights` has `gram` (a hash), `weight` and `seen`. `unknown` is the log probability of an unseen word."""
+class _Totals:
+    """What no shard can know by itself.
+
+    Attributes:
+        hot: the frequent words and bigrams.
+        tallies: their tallies by kind, as columns.
+        cuts: the discounts by kind of tally.
+        size: the number of different bigrams.
+        floor: the probability of an unseen word.
+    """
 
-    weights: DataFrame
-    unknown: float
+    hot: np.ndarray
+    tallies: dict[int, Columns]
+    cuts: dict[int, np.ndarray]
+    size: int
+    floor: float
 
+    def completed(self, kind: int, grams: np.ndarray, local: Columns) -> Columns:
+        """A shard's sums under the `grams`, with the whole sums in the place of partial ones."""
+        whole = self.tallies[kind]
+        places = _places(grams, whole["gram"])
+        return {name: np.where(places < 0, sums, np.append(whole[name], 0)[places]) for name, sums in local.items()}
 
-def train_kneser_ney(texts: DataFrame, passes: int = 4) -> KneserNeyModel:
-    """Estimate the model from every whole `text`, whose words keep their case and punctuation.
+    def discounted(self, kind: int, n: np.ndarray) -> np.ndarray:
+        return n - self.cuts[kind].take(n, mode="clip")
 
-    Wordless texts teach nothing, and repeated ones count each time. With nothing to learn from, every text has
-    probability 1. N-grams take several times the space of their text, so they are counted and weighted in `passes`,
-    each over its share of them. That changes the disk that is needed and not the result.
-    """
-    bigrams, trigrams = _count(texts.select(F.col("text").cast("binary")), passes)
-    by_word = _union(bigrams).groupBy(F.col("suffix").alias("gram"))
-    words = settle(by_word.agg(F.count("*").alias("n"), F.sum("seen").alias("seen")))
-    discounted, taken = _discounting(words.rows)
-    size, total, spare = words.rows.agg(F.count("*"), F.sum("n"), taken / F.sum("n")).first()
-    floor = (spare or 1) / (size + 1)
-    p = discounted / (total or 1) + floor
-    first = settle(words.rows.withColumns({"p": p, "weight": _in_units(F.log(p / floor))}))
+    def spare(self, kind: int, sums: Columns) -> np.ndarray:
+        """The mass that each context leaves for backing off; all of it if nothing follows the context."""
+        _, once, twice, more = self.cuts[kind]
+        taken = once * sums["n1"] + twice * sums["n2"] + more * (sums["size"] - sums["n1"] - sums["n2"])
+        return np.divide(taken, sums["n"], out=np.ones(len(taken)), where=sums["n"] > 0)
 
-    after_word, second = _interpolate(bigrams, [first.rows] * passes, [*_WEIGHTS, "p"])
-    after_bigram, third = _interpolate(trigrams, _shares(_union(second), "gram", passes), _WEIGHTS)
+    def word_probability(self, n: np.ndarray) -> np.ndarray:
+        return self.discounted(_BEFORE_WORD, n) / (self.size or 1) + self.floor
 
-    # A word or a bigram has a second weight as a context, which a trigram never is.
-    shorter = [first, *after_word, *second, *after_bigram]
-    sums = F.sum("weight").alias("weight"), F.max("seen").alias("seen")
-    summed = [settle(part.groupBy("gram").agg(*sums)) for part in _shares(_union(shorter, _WEIGHTS), "gram", passes)]
-    release(words, *shorter)
-    return KneserNeyModel(_union([*summed, *third]), math.log(floor))
 
+@dataclass(frozen=True)
+class KneserNeyModel:
+    """The training `texts`, which must not change while the model is in use, and what was learned from them all."""
+
+    texts: DataFrame
+    n_trigrams: int
+    words: DataFrame
+    totals: _Totals
+
+    @property
+    def unknown(self) -> float:
+        """The log probability of an unseen word."""
+        return math.log(self.totals.floor)
+
+    @property
+    def weights(self) -> DataFrame:
+        """The whole model as `gram` (a hash) and `weight`."""
+        gram = F.expr("if(is_context, ~gram, gram) AS gram")
+        parts = self.weights_around().union(self.texts.sparkSession.createDataFrame(self.frequent_weights()))
+        return parts.groupBy(gram).agg(F.sum("weight").alias("weight"))
+
+    def weights_around(self, share: int = 0, passes: int = 1) -> DataFrame:
+        """`gram`, `weight` and `seen` for all known `lookups` of a share, except the `frequent_weights`."""
+        totals, shards = self.totals, parcels.shard_count(self.texts.sparkSession, self.n_trigrams / passes)
+        words = self.words.mapInArrow(partial(_emit_words, shards=shards), parcels.PARCELS)
+
+        def beside_words(sent: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+            both = sent.withColumn("is_word", F.lit(False)).union(words.withColumn("is_word", F.lit(True)))
+            return parcels.deliver(both).groupBy("shard").applyInArrow(lambda shard: step(*_opened(shard)), schema)
+
+        sent = _sent_trigrams(self.texts, share, passes, totals.hot, shards)
+        backed = beside_words(sent, partial(_back_shard, totals=totals, shards=shards), parcels.PARCELS)
+        return beside_words(backed, partial(_weigh_shard, totals=totals), _WEIGHTS)
+
+    def frequent_weights(self) -> pa.Table:
+        """The weights of the n-grams that are spread over the shards, which are at most twice `HOT_GRAMS`."""
+        totals = self.totals
+        bigrams, words, followed, contexts = (totals.tallies[kind] for kind in sorted(totals.tallies))
+
+        def sums(kind: int, grams: np.ndarray) -> Columns:
+            return totals.completed(kind, grams, dict.fromkeys(_SUMS, 0))
+
+        def probability(grams: np.ndarray) -> np.ndarray:
+            return totals.word_probability(sums(_BEFORE_WORD, grams)["n"])
+
+        words, after = np.union1d(words["gram"], followed["gram"]), sums(_AFTER_WORD, bigrams["middle"])
+        spare = totals.spare(_AFTER_WORD, sums(_AFTER_WORD, words))
+        own = totals.discounted(_AFTER_WORD, bigrams["n"]) / after["n"]
+        lent = totals.spare(_AFTER_WORD, after) * probability(_last_words(bigrams))
+        parts = [
+            _weight_rows(words, _in_units(np.log(probability(words) / totals.floor)) + _in_units(np.log(spare))),
+            _weight_rows(bigrams["gram"], _in_units(np.log1p(own / lent))),
+            _weight_rows(~contexts["gram"], _in_units(np.log(totals.spare(_AFTER_BIGRAM, contexts))), is_context=True),
+        ]
+        # Spark stops reading a table at its first empty chunk.
+        return pa.concat_tables(parts).combine_chunks()
 
-def tokenize(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's two start marks, words and end mark, and their number: 0 without words."""
-    tokens, ends = [], []
-    for text in texts:
-        if words := text.split():
-            tokens += (_BEGIN, _BEGIN, *words, _END)
-        ends.append(len(tokens))
-    return _hashes(tokens), np.diff(ends, prepend=0)
 
+def train_kneser_ney(texts: DataFrame, passes: int = 4) -> KneserNeyModel:
+    """Estimate the model from every whole `text`, whose words keep their case and punctuation.
 
-def extended(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The hashes of n-grams that are one word longer."""
-    return (grams << 1 | grams >> 63) ^ words
+    Wordless texts teach nothing, and repeated ones count each time. With nothing to learn from, every text has
+    probability 1. N-grams take several times the space of their text, so they are counted in `passes`, each over
+    its share of them. That changes the disk that is needed and not the result.
+    """
+    spark, texts = texts.sparkSession, texts.select(F.col("text").cast("binary"))
+    found = map_texts(texts, _frequent_grams, "gram long, length int, n long").groupBy("gram", "length").sum("n")
+    frequent = {gram: n for gram, _, n in found.orderBy(F.desc("sum(n)"), "length", "gram").take(HOT_GRAMS + 1)}
+    n_trigrams = frequent.pop(None, 0)
+    hot = np.union1d(np.array(list(frequent), np.int64).view(np.uint64), [BEGIN, END, extended(BEGIN, BEGIN)])
+
+    shards, shares = parcels.shard_count(spark, n_trigrams / passes), []
+    schema, sums = " long, ".join([*_TALLY_KEYS, *_SUMS]) + " long", [F.sum(name).alias(name) for name in _SUMS]
+    for share in range(passes):
+        by_shard = parcels.deliver(_sent_trigrams(texts, share, passes, hot, shards)).groupBy("shard")
+        shares.append(settle(by_shard.applyInArrow(lambda shard: _tally_shard(shard, hot), schema)))
+    parts, kind = reduce(DataFrame.union, (share.rows for share in shares)), F.col("kind")
+    spread = _columns(parts.where(kind == _SPREAD_BIGRAM).groupBy(*_TALLY_KEYS).agg(*sums).toArrow())
+    parts = parts.union(spark.createDataFrame(_tally_bigrams(spread["middle"], _last_words(spread), spread["n"], hot)))
+    words = settle(parts.where(kind == _BEFORE_WORD).groupBy("gram").agg(F.sum("n").alias("n"))).rows
+    wanted = F.broadcast(spark.createDataFrame(pa.table({"gram": np.append(hot.view(np.int64), 0)})))
+    tallies = parts.join(wanted, "gram", "left_semi").groupBy(*_TALLY_KEYS).agg(*sums).toArrow()
+    release(*shares)
+    return KneserNeyModel(texts, n_trigrams, words, _totals(hot, tallies, words))
+
+
+def lookups(texts: list[bytes], share: int, passes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams whose weights count in a share; the index of each one's text, in order; and each text's trigrams."""
+    owners, first, middle, last = trigrams(texts, share, passes)
+    context, begins = extended(first, middle), np.flatnonzero(middle == BEGIN)
+    grams = np.column_stack([middle, extended(middle, last), ~context, extended(context, last)]).ravel()
+    # The end mark is in no trigram's middle, so it counts with the start mark.
+    grams, all_owners = np.insert(grams, 4 * begins, END), np.insert(owners.repeat(4), 4 * begins, owners[begins])
+    return grams, all_owners, np.bincount(owners, minlength=len(texts))
 
 
 def discounts(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
@@ -106,137 +199,179 @@ def discounts(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _count(texts: DataFrame, passes: int) -> tuple[list[Stored], list[Stored]]:
-    """The counts of all bigrams and trigrams, in a table per pass. A trigram is in the pass of its last two words."""
-    tally = map_texts(texts, _frequent_bigrams, "gram long, n long").groupBy("gram").sum("n")
-    frequent = dict(tally.orderBy(F.desc("sum(n)"), "gram").take(HOT_BIGRAMS + 1))
-    shards = parcels.shard_count(texts.sparkSession, frequent.pop(None, 0) / passes)
-    hot = np.array(list(frequent), np.int64).view(np.uint64)
+def _totals(hot: np.ndarray, tallies: pa.Table, words: DataFrame) -> _Totals:
+    rare = (F.count_if(F.col("n") == count) for count in range(1, 5))
+    of_words = words.agg(F.zeroifnull(F.sum("n")), F.count("*"), *rare).toDF(*_SUMS).toArrow()
+    kinds = {kind: tallies.filter(pc.field("kind") == kind) for kind in range(4)}
+    cuts = {}
+    for kind, table in (kinds | {_BEFORE_WORD: of_words}).items():
+        sums = _columns(table)
+        cuts[kind] = np.array([0, *discounts({count: int(sums[f"n{count}"].sum()) for count in range(1, 5)})])
+    frequent = {kind: _columns(table.filter(pc.field("gram") != 0)) for kind, table in kinds.items()}
+    vocabulary = _columns(of_words)
+    totals = _Totals(hot, frequent, cuts, vocabulary["n"].item(), floor=1)
+    return replace(totals, floor=totals.spare(_BEFORE_WORD, vocabulary).item() / (vocabulary["size"].item() + 1))
 
-    is_partial, sums = F.col("gram").isin(list(frequent)), [F.sum(name).alias(name) for name in _COUNTS[4:]]
-    bigrams, trigrams = [], []
-    for share in range(passes):
-        emit = partial(_emit_trigrams, share=share, passes=passes, hot=hot, shards=shards)
-        by_shard = parcels.deliver(texts.mapInArrow(emit, parcels.PARCELS)).groupBy("shard")
-        counted = by_shard.applyInArrow(lambda shard: _count_shard(shard, hot), " long, ".join(_COUNTS) + " long")
-        counts = settle(counted)
-        pairs, triples = (counts.rows.where(f"length = {length}").drop("length") for length in (2, 3))
-        completed = pairs.where(is_partial).groupBy(*_COUNTS[1:4]).agg(*sums)
-        bigrams.append(settle(pairs.where(~is_partial).union(completed)))
-        trigrams.append(settle(triples))
-        release(counts)
-    return bigrams, trigrams
-
-
-def _frequent_bigrams(texts: list[bytes]) -> Columns:
-    """The bigrams that are frequent in these texts, and under null the number of all."""
-    tokens, _ = tokenize(texts)
-    grams, counts = np.unique(extended(tokens[:-1], tokens[1:]).view(np.int64), return_counts=True)
-    frequent = counts >= _HOT_IN_CHUNK
-    return {"gram": [None, *grams[frequent]], "n": [len(tokens), *counts[frequent]]}
-
-
-def _emit_trigrams(
-    batches: Iterable[pa.RecordBatch], share: int, passes: int, hot: np.ndarray, shards: int
-) -> Iterator[pa.RecordBatch]:
-    def occurrences(texts: list[bytes]) -> np.ndarray:
-        tokens, _ = tokenize(texts)
-        is_own = extended(tokens[1:-1], tokens[2:]).view(np.int64) % passes == share
-        starts = np.flatnonzero(is_own & (tokens[2:] != _hashes([_BEGIN])))
-        return np.rec.fromarrays([*(tokens[starts + place] for place in range(3)), np.ones(len(starts))], _TRIGRAM)
-
-    for trigrams in map(_summed, parcels.gathered(occurrences(texts) for _, texts in chunks(batches))):
-        gram, _, suffix = _keys(trigrams)
-        yield parcels.pack(trigrams, np.where(_is_among(suffix, hot), gram, suffix), shards)
-
-
-def _count_shard(shard: pa.Table, hot: np.ndarray) -> pa.Table:
-    """The counts of the shard's trigrams and of the bigrams that they end in. Those of hot bigrams are partial."""
-    trigrams = parcels.unpack(shard["parcel"].to_pylist(), _TRIGRAM)
-    places, _, n = _groups(_keys(trigrams)[0], trigrams["n"])
-    trigrams = trigrams.take(places)
-    gram, context, suffix = _keys(trigrams)
-    places, predecessors, seen = _groups(suffix, n)
-    bigram, middle, last = suffix[places], trigrams["middle"][places], trigrams["last"][places]
+
+def _frequent_grams(texts: list[bytes]) -> Columns:
+    """The words and bigrams that are frequent in these texts, and under null the number of all trigrams."""
+    _, _, middle, last = trigrams(texts)
+    found = [(None, 0, len(last))]
+    for length, all_grams in enumerate([last, extended(middle, last)], 1):
+        grams, counts = np.unique(all_grams.view(np.int64), return_counts=True)
+        frequent = counts >= _HOT_IN_CHUNK
+        found += ((gram, length, n) for gram, n in zip(grams[frequent].tolist(), counts[frequent].tolist()))
+    return dict(zip(("gram", "length", "n"), zip(*found)))
+
+
+def _sent_trigrams(texts: DataFrame, share: int, passes: int, hot: np.ndarray, shards: int) -> DataFrame:
+    def occurrences(chunk: list[bytes]) -> np.ndarray:
+        owners, *words = trigrams(chunk, share, passes)
+        return _records(_TRIGRAM, *words, np.ones_like(owners))
+
+    def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counted in map(_summed, parcels.gathered(occurrences(chunk) for _, chunk in chunks(batches))):
+            gram, _, suffix = _keys(counted)
+            yield parcels.pack(counted, _shard_keys(counted["last"], suffix, gram, hot), shards)
+
+    return texts.mapInArrow(emit, parcels.PARCELS)
+
+
+def _emit_words(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for words in parcels.gathered(_records(_WORD, *batch.columns) for batch in batches):
+        yield parcels.pack(words, words["gram"], shards)
+
+
+def _shard_keys(word: np.ndarray, bigram: np.ndarray, trigram: np.ndarray, hot: np.ndarray) -> np.ndarray:
+    """The shortest of the three that is not frequent. The words of a frequent bigram are frequent too."""
+    keys, frequent = word.copy(), np.flatnonzero(_is_among(word, hot))
+    keys[frequent] = np.where(_is_among(bigram[frequent], hot), trigram[frequent], bigram[frequent])
+    return keys
+
+
+def _tally_shard(shard: pa.Table, hot: np.ndarray) -> pa.Table:
+    """The tallies of a shard by last word. Contexts that are not frequent are summed together, under zero."""
+    counted = _summed(parcels.unpack(shard["parcel"].to_pylist(), _TRIGRAM))
+    _, context, suffix = _keys(counted)
+    places, groups = _groups(suffix)
+    bigram, middle, last, n = suffix[places], counted["middle"][places], counted["last"][places], np.bincount(groups)
+    spread = _is_among(bigram, hot)
     parts = [
-        _rows(3, gram=gram, context=context, suffix=suffix, n=n, seen=n),
-        _rows(2, gram=bigram, context=middle, suffix=last, n=predecessors, seen=seen),
+        _tally(_AFTER_BIGRAM, context * _is_among(context, hot), counted["n"]),
+        _tally(_SPREAD_BIGRAM, bigram[spread], n[spread], middle[spread]),
+        _tally_bigrams(middle[~spread], last[~spread], n[~spread], hot),
     ]
     return pa.concat_tables(parts)
 
 
-def _interpolate(
-    grams: list[Stored], lower: Iterable[DataFrame], columns: Sequence[str]
-) -> tuple[list[Stored], list[Stored]]:
-    """The `weight` of each context, and the n-grams with the `columns` asked for. The counts are released.
+def _tally_bigrams(middle: np.ndarray, last: np.ndarray, n: np.ndarray, hot: np.ndarray) -> pa.Table:
+    after = _tally(_AFTER_WORD, middle * _is_among(middle, hot), n)
+    return pa.concat_tables([after, _tally(_BEFORE_WORD, last, np.ones_like(n))])
+
+
+def _tally(kind: int, grams: np.ndarray, n: np.ndarray, middle: np.ndarray | None = None) -> pa.Table:
+    places, groups = _groups(grams)
+    middle = np.zeros_like(places) if middle is None else middle[places].view(np.int64)
+    keys = np.full(len(places), kind), grams[places].view(np.int64), middle
+    return pa.table(dict(zip(_TALLY_KEYS, keys)) | _sums(groups, n))
+
+
+def _back_shard(sent: bytes, words: np.ndarray, totals: _Totals, shards: int) -> pa.Table:
+    """Send each trigram on to its middle word, with the counts of its last word and of its last two."""
+    counted = _summed(np.frombuffer(sent, _TRIGRAM))
+    gram, context, suffix = _keys(counted)
+    places, groups = _groups(suffix)
+    n_suffix = totals.completed(_SPREAD_BIGRAM, suffix[places], {"n": np.bincount(groups)})["n"]
+    n_last, seen = _word_counts(counted["last"][places], words, totals), np.zeros(len(counted), np.int64)
+    seen[places] = _added(groups, counted["n"])
+    counts = n_last[groups], counted["n"], n_suffix[groups], seen
+    backed = _records(_BACKED, *(counted[name] for name, _ in _WORDS), *counts)
+    return pa.table(parcels.pack(backed, _shard_keys(counted["middle"], context, gram, totals.hot), shards))
+
+
+def _weigh_shard(sent: bytes, words: np.ndarray, totals: _Totals) -> pa.Table:
+    """The weights of a shard by middle word, without those of frequent n-grams."""
+    backed = np.frombuffer(sent, _BACKED)
+    (gram, context, suffix), n, stands_for_suffix = _keys(backed), backed["n"].copy(), backed["seen_suffix"] > 0
+
+    places, groups = _groups(backed["middle"])
+    word, seen = backed["middle"][places], _added(groups, n)
+    sums = totals.completed(_AFTER_WORD, word, _sums(groups, backed["n_suffix"] * stands_for_suffix))
+    spare, gain = totals.spare(_AFTER_WORD, sums), totals.word_probability(_word_counts(word, words, totals))
+    own = totals.discounted(_AFTER_WORD, backed["n_suffix"]) / sums["n"][groups]
+    lent = spare[groups] * totals.word_probability(backed["n_last"])
+    of_words = _weight_rows(word, _in_units(np.log(gain / totals.floor)) + _in_units(np.log(spare)), seen)
+    of_bigrams = _weight_rows(suffix, _in_units(np.log1p(own / lent)), backed["seen_suffix"])
+
+    places, groups = _groups(context)
+    sums = totals.completed(_AFTER_BIGRAM, context[places], _sums(groups, n))
+    spare = totals.spare(_AFTER_BIGRAM, sums)
+    own, lent = totals.discounted(_AFTER_BIGRAM, n) / sums["n"][groups], spare[groups] * (own + lent)
+    of_contexts = _weight_rows(~context[places], _in_units(np.log(spare)), sums["n"], is_context=True)
+    parts = [
+        of_words.filter(~_is_among(word, totals.hot)),
+        of_bigrams.filter(stands_for_suffix & ~_is_among(suffix, totals.hot)),
+        of_contexts.filter(~_is_among(context[places], totals.hot)),
+        _weight_rows(gram, _in_units(np.log1p(own / lent)), n),
+    ]
+    return pa.concat_tables(parts)
 
-    For each table of `grams`, `lower` has one with the probability `p` of the n-grams that are a word shorter.
-    """
-    backed = []
-    for counts, shorter in zip(grams, lower):
-        suffixes = shorter.selectExpr("gram AS suffix", "p AS lower")
-        backed.append(settle(counts.rows.join(suffixes, "suffix").drop("suffix")))
-        release(counts)
-    discounted, taken = _discounting(_union(backed))
-    sums = F.sum("n").alias("total"), (taken / F.sum("n")).alias("spare"), F.sum("seen").alias("seen")
-    own, lent = discounted / F.col("total"), F.col("spare") * F.col("lower")
-    estimates = {"p": own + lent, "weight": _in_units(F.log1p(own / lent))}
 
-    contexts, mixed = [], []
-    for part in _shares(_union(backed), "context", len(grams)):
-        totals = part.groupBy(F.col("context").alias("gram")).agg(*sums)
-        contexts.append(settle(totals.withColumn("weight", _in_units(F.log("spare")))))
-        joined = part.join(contexts[-1].rows.selectExpr("gram AS context", "total", "spare"), "context")
-        mixed.append(settle(joined.withColumns(estimates).select(*columns)))
-    release(*backed)
-    return contexts, mixed
+def _opened(shard: pa.Table) -> tuple[bytes, np.ndarray]:
+    """The packed trigrams of a shard, and its words."""
+    sent, words = (shard.filter(pc.field("is_word") == flag)["parcel"].to_pylist() for flag in (False, True))
+    return b"".join(sent), parcels.unpack(words, _WORD)
 
 
-def _discounting(grams: DataFrame) -> tuple[Column, Column]:
-    """An n-gram's discounted count, and the aggregate that sums exactly what the discounts take."""
-    cuts = discounts(dict(grams.where("n <= 4").groupBy("n").count().collect()))
-    kind = F.least("n", F.lit(3)).cast("int")
-    taken = sum(cut * F.count_if(kind == count) for count, cut in enumerate(cuts, 1))
-    return F.col("n") - F.element_at(F.lit(list(cuts)), kind), taken
+def _word_counts(wanted: np.ndarray, words: np.ndarray, totals: _Totals) -> np.ndarray:
+    local = np.append(words["n"], 0)[_places(wanted, words["gram"])]
+    return totals.completed(_BEFORE_WORD, wanted, {"n": local})["n"]
 
 
-def _in_units(weight: Column) -> Column:
-    return F.rint(weight / WEIGHT_UNIT).cast("long")
+def _weight_rows(
+    grams: np.ndarray, weights: np.ndarray, seen: np.ndarray | int = 0, is_context: bool = False
+) -> pa.Table:
+    """Rows of `_WEIGHTS`. As a context, a bigram belongs to another share, so it has a row under its inverted hash."""
+    columns = grams.view(np.int64), weights, np.full(len(grams), seen), np.full(len(grams), is_context)
+    return pa.table(list(columns), ["gram", "weight", "seen", "is_context"])
 
 
-def _union(tables: Iterable[Stored], columns: Sequence[str] = ("*",)) -> DataFrame:
-    return reduce(DataFrame.union, (table.rows.select(*columns) for table in tables))
+def _in_units(weights: np.ndarray) -> np.ndarray:
+    return np.rint(weights / WEIGHT_UNIT).astype(np.int64)
 
 
-def _shares(rows: DataFrame, key: str, passes: int) -> Iterator[DataFrame]:
-    return (rows.where(F.pmod(key, passes) == share) for share in range(passes))
+def _keys(counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the trigrams, of their first two words and of their last two."""
+    context = extended(counted["first"], counted["middle"])
+    return extended(context, counted["last"]), context, extended(counted["middle"], counted["last"])
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def _last_words(bigrams: Columns) -> np.ndarray:
+    """Extending a hash by the same word undoes itself."""
+    return extended(bigrams["middle"], bigrams["gram"])
 
 
-def _signed(hashes: np.ndarray) -> int:
-    return hashes.view(np.int64).item()
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one entry for each distinct key, and the number of each entry's key among those."""
+    order, groups = np.argsort(keys), np.empty(len(keys), np.intp)
+    starts = run_starts(keys[order])
+    groups[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+    return order[starts], groups
 
 
-def _keys(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the trigrams, of their first two words and of their last two."""
-    context = extended(trigrams["first"], trigrams["middle"])
-    return extended(context, trigrams["last"]), context, extended(trigrams["middle"], trigrams["last"])
+def _added(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.bincount(groups, counts).astype(np.int64)
 
 
-def _groups(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each distinct key: the place of one of its entries, their number, and the sum of their counts."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return order[starts], np.diff(starts, append=len(keys)), np.add.reduceat(counts[order].astype(np.int64), starts)
+def _sums(groups: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
+    """The `_SUMS` of each group. An entry whose `n` is zero doesn't count."""
+    return {name: _added(groups, part) for name, part in zip(_SUMS, (n, n > 0, n == 1, n == 2, n == 3, n == 4))}
 
 
-def _summed(trigrams: np.ndarray) -> np.ndarray:
-    places, _, counts = _groups(_keys(trigrams)[0], trigrams["n"])
-    distinct = trigrams.take(places)
-    distinct["n"] = counts
+def _summed(counted: np.ndarray) -> np.ndarray:
+    places, groups = _groups(_keys(counted)[0])
+    distinct = counted.take(places)
+    distinct["n"] = _added(groups, counted["n"])
     return distinct
 
 
@@ -244,7 +379,15 @@ def _is_among(values: np.ndarray, few: np.ndarray) -> np.ndarray:
     return pc.is_in(values, pa.array(few)).to_numpy(zero_copy_only=False)
 
 
-def _rows(length: int, **given: np.ndarray) -> pa.Table:
-    """Rows with the columns of `_COUNTS`."""
-    columns = given | {"length": np.full(len(given["gram"]), length, np.int64)}
-    return pa.table({name: columns[name].view(np.int64) for name in _COUNTS})
+def _places(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place of each value among the known ones, or -1."""
+    return pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy()
+
+
+def _records(dtype: np.dtype, *columns: np.ndarray | pa.Array) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays(columns, dtype))
+
+
+def _columns(tallies: pa.Table) -> Columns:
+    unsigned = ("gram", "middle")
+    return {name: tallies[name].to_numpy().view("u8" if name in unsigned else "i8") for name in tallies.column_names}

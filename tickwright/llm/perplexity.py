@@ -1,8 +1,8 @@
 """Quality by perplexity under a model of trusted text, with a threshold for each language.
 
-The model grows with the trusted text, so it is sharded by n-gram and the texts' n-grams are sent to it. Two
-tables of a fixed size spare most of them the journey, without changing any result: the weights of the most
-frequent n-grams, which would be hot in the join, and a Bloom filter of all that the model has.
+The model grows with the trusted text, so it is made a share at a time and sharded by n-gram, and the texts' n-grams
+are sent to it. Two tables of a fixed size spare most of them the journey, without changing any result: the weights of
+the most frequent n-grams, which would be hot in the join, and a Bloom filter of all that the share has.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,18 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm import parcels
-from tickwright.llm.kneser_ney import WEIGHT_UNIT, KneserNeyModel, extended, tokenize
+from tickwright.llm.kneser_ney import WEIGHT_UNIT, KneserNeyModel, lookups
 from tickwright.llm.quantiles import binned_quantiles
 from tickwright.llm.steps import release, settle
 from tickwright.llm.texts import chunks, find_sorted, run_starts
 from tickwright.plans.joins import lookup_join
+from tickwright.plans.scratch import Stored
 
 MAX_BROADCAST_IDS = 2**21
 MAX_RESIDENT = 2**19
 
+# Together, the model and the lookups take roughly ten times the space of the stored corpus.
+PASSES = 10
+
 # The Bloom filter has 2 ** 20 words (8 MB), and an n-gram sets three bits in one of them.
 _FILTER_BITS = 20
 _FILTER_SHIFTS = (0, 6, 12)
+_FILTER_PARTS = 16
 
 # The kinds of parcel, in the order in which a shard reads them, and their records.
 _WEIGHTS, _LOOKUPS, _TOTALS = range(3)
@@ -44,7 +49,9 @@ def trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
-def judge_perplexity(docs: DataFrame, model: KneserNeyModel, keep_quantile: float = 0.9, passes: int = 5) -> DataFrame:
+def judge_perplexity(
+    docs: DataFrame, model: KneserNeyModel, keep_quantile: float = 0.9, passes: int = PASSES
+) -> DataFrame:
     """The columns of `perplexities`, the `threshold` of the row's language, and `kept`: not above it.
 
     The threshold is a quantile over all documents of the language, null being one, and at most 0.1% above the
@@ -57,53 +64,80 @@ def judge_perplexity(docs: DataFrame, model: KneserNeyModel, keep_quantile: floa
     return judged.drop("language").withColumn("kept", F.expr("coalesce(perplexity <= threshold, false)"))
 
 
-def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = 5) -> DataFrame:
+def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = PASSES) -> DataFrame:
     """`doc_id`, `lang` and `perplexity` for every row of `docs` (`doc_id`, `lang`, `text`).
 
     Perplexity is per word of the whole text, its end counting as one more. It is null for a null or wordless
     text. Repeated rows each get their row. The documents are joined with the model in `passes`, each over its
-    share of them. That changes the disk that is needed and not the result.
+    share of the n-grams. That changes the disk that is needed and not the result.
     """
-    spark, weights = docs.sparkSession, model.weights
-    shards = parcels.shard_count(spark, weights.count())
-    shared = spark.sparkContext.broadcast((*_resident(weights), _bloom_filter(weights)))
-    schema, key = f"{parcels.PARCELS}, kind int", F.xxhash64("doc_id", "text").alias("key")
-    sharded = weights.select("gram", "weight").mapInArrow(partial(_emit_weights, shards=shards), schema)
-
-    shares = []
+    key = F.xxhash64("doc_id", "text").alias("key")
+    texts, totals = docs.select(key, F.col("text").cast("binary")), None
     for share in range(passes):
-        texts = docs.where(F.pmod(F.xxhash64("doc_id"), passes) == share).select(key, F.col("text").cast("binary"))
-        lookups = texts.mapInArrow(partial(_emit_lookups, shared=shared, shards=shards), schema)
-        delivered = parcels.deliver(sharded.union(lookups)).sortWithinPartitions("shard", "kind")
-        sums = parcels.deliver(delivered.mapInArrow(partial(_emit_sums, shards=shards), parcels.PARCELS))
-        totals = sums.mapInArrow(_add_sums, "key long, weight long, events long").groupBy("key")
-        shares.append(settle(totals.agg((F.sum("weight") / F.sum("events")).alias("mean"))))
-    means = reduce(DataFrame.union, (share.rows for share in shares))
-    perplexity = F.exp(-model.unknown - F.col("mean") * WEIGHT_UNIT).alias("perplexity")
-    scored = settle(docs.select("doc_id", "lang", key).join(means, "key", "left").select("doc_id", "lang", perplexity))
-    release(*shares)
-    shared.destroy()
+        totals = _with_share(totals, texts, model, share, passes)
+    perplexity = F.exp(-model.unknown - F.col("weight") / F.col("events") * WEIGHT_UNIT).alias("perplexity")
+    joined = docs.select("doc_id", "lang", key).join(totals.rows, "key", "left")
+    scored = settle(joined.select("doc_id", "lang", perplexity))
+    release(totals)
     return scored.rows
 
 
-def _resident(weights: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes and the weights of at most `MAX_RESIDENT` n-grams, all seen four times or more."""
-    classed = weights.where("seen >= 4").withColumn("class", F.floor(4 * F.log2("seen")))
+def _with_share(totals: Stored | None, texts: DataFrame, model: KneserNeyModel, share: int, passes: int) -> Stored:
+    """Each `key`'s `weight` and number of `events`: those in `totals`, which are released, and those of a share."""
+    spark, weights = texts.sparkSession, settle(model.weights_around(share, passes).drop("is_context"))
+    frequent = model.frequent_weights().select(["gram", "weight"])
+    size, resident = _resident(weights.rows)
+    resident, shards = pa.concat_tables([frequent, resident]), parcels.shard_count(spark, size)
+    known = _by_gram(resident["gram"].to_numpy().view(np.uint64), resident["weight"].to_numpy())
+    shared = spark.sparkContext.broadcast((*known, _bloom_filter(weights.rows) | _filter_of(frequent.to_batches())))
+
+    schema = f"{parcels.PARCELS}, kind int"
+    sharded = weights.rows.select("gram", "weight").mapInArrow(partial(_emit_weights, shards=shards), schema)
+    wanted = texts.mapInArrow(partial(_emit_lookups, share=share, passes=passes, shared=shared, shards=shards), schema)
+    delivered = parcels.deliver(sharded.union(wanted)).sortWithinPartitions("shard", "kind")
+    sums = parcels.deliver(delivered.mapInArrow(partial(_emit_sums, shards=shards), parcels.PARCELS))
+    sums, earlier = sums.mapInArrow(_add_sums, "key long, weight long, events long"), [totals] if totals else []
+    by_text = reduce(DataFrame.union, (table.rows for table in earlier), sums).groupBy("key")
+    totals = settle(by_text.agg(F.sum("weight").alias("weight"), F.sum("events").alias("events")))
+    release(weights, *earlier)
+    shared.destroy()
+    return totals
+
+
+def _resident(weights: DataFrame) -> tuple[int, pa.Table]:
+    """The number of all n-grams; and `gram` and `weight` of at most `MAX_RESIDENT`, all seen four times or more."""
+    classed = weights.withColumn("class", F.when(F.col("seen") >= 4, F.floor(4 * F.log2("seen"))).otherwise(0))
     sizes = sorted(classed.groupBy("class").count().collect(), reverse=True)
     excess = [name for (name, _), size in zip(sizes, accumulate(n for _, n in sizes)) if size > MAX_RESIDENT]
-    table = classed.where(F.col("class") > max(excess, default=0)).select("gram", "weight").toArrow()
-    return _by_gram(table["gram"].to_numpy().view(np.uint64), table["weight"].to_numpy())
+    chosen = classed.where(F.col("class") > max(excess, default=0)).select("gram", "weight")
+    return sum(n for _, n in sizes), chosen.toArrow()
 
 
 def _bloom_filter(weights: DataFrame) -> np.ndarray:
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(gram, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    place = F.shiftrightunsigned("gram", 64 - _FILTER_BITS).cast("int").alias("place")
-    stored = settle(weights.groupBy(place).agg(F.bit_or(F.expr(bits)).alias("bits")))
-    filled = stored.rows.toArrow()
+    """Every core fills a filter, and those are combined part by part."""
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [part.tobytes() for part in np.split(_filter_of(batches), _FILTER_PARTS)]
+        yield pa.record_batch({"shard": np.arange(_FILTER_PARTS, dtype=np.int32), "parcel": parts})
+
+    def combine(parts: pa.Table) -> pa.Table:
+        bits = reduce(np.bitwise_or, (np.frombuffer(part.as_buffer(), np.uint64) for part in parts["parcel"]))
+        return pa.table({"shard": parts["shard"][:1], "parcel": [bits.tobytes()]})
+
+    grams = weights.select("gram").coalesce(weights.sparkSession.sparkContext.defaultParallelism)
+    stored = settle(grams.mapInArrow(fill, parcels.PARCELS).groupBy("shard").applyInArrow(combine, parcels.PARCELS))
+    filled = stored.rows.toArrow().sort_by("shard")
     release(stored)
-    bloom = np.zeros(2**_FILTER_BITS, np.int64)
-    bloom[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return bloom.view(np.uint64)
+    return parcels.unpack(filled["parcel"].to_pylist(), np.uint64)
+
+
+def _filter_of(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    bloom = np.zeros(2**_FILTER_BITS, np.uint64)
+    for batch in batches:
+        grams = batch["gram"].to_numpy().view(np.uint64)
+        bits = reduce(np.bitwise_or, (np.uint64(1) << (grams >> shift & 63) for shift in _FILTER_SHIFTS))
+        np.bitwise_or.at(bloom, (grams >> (64 - _FILTER_BITS)).view(np.int64), bits)
+    return bloom
 
 
 def _emit_weights(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -111,35 +145,29 @@ def _emit_weights(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa
         yield _packed(_WEIGHTS, weights, weights["gram"], shards)
 
 
-def _emit_lookups(batches: Iterable[pa.RecordBatch], shared: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
+def _emit_lookups(
+    batches: Iterable[pa.RecordBatch], share: int, passes: int, shared: Broadcast, shards: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = [_look_up(rows["key"].to_numpy(), texts, *shared.value) for rows, texts in chunks([batch])]
-        totals, lookups = np.concatenate([total for total, _ in parts]), (remote for _, remote in parts)
+        wanted = ((rows["key"].to_numpy(), lookups(texts, share, passes)) for rows, texts in chunks([batch]))
+        parts = [_look_up(keys, *grams, shared.value) for keys, grams in wanted]
+        totals, remote = np.concatenate([total for total, _ in parts]), (remote for _, remote in parts)
         yield _packed(_TOTALS, totals, totals["key"].view(np.uint64), shards)
-        yield from (_packed(_LOOKUPS, records, records["gram"], shards) for records in parcels.gathered(lookups))
+        yield from (_packed(_LOOKUPS, records, records["gram"], shards) for records in parcels.gathered(remote))
 
 
 def _look_up(
-    keys: np.ndarray, texts: list[bytes], resident: np.ndarray, weights: np.ndarray, bloom: np.ndarray
+    keys: np.ndarray, grams: np.ndarray, owners: np.ndarray, events: np.ndarray, tables: tuple[np.ndarray, ...]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's total of the resident weights, and its other n-grams that the model may have."""
-    tokens, lengths = tokenize(texts)
-    bigrams = extended(np.roll(tokens, 1), tokens)
-    grams = np.column_stack([tokens, bigrams, extended(np.roll(bigrams, 1), tokens)])
-    # The model has no n-gram that spans two texts. Of a text's two start marks, only the second is a context.
-    keys, lengths = keys[lengths > 0], lengths[lengths > 0]
-    starts = np.cumsum(lengths) - lengths
-    grams[starts] = 0
-
-    grams = grams.ravel()
+    resident, weights, bloom = tables
     filtered = bloom.take((grams >> (64 - _FILTER_BITS)).view(np.int64))
     bits = reduce(np.bitwise_and, (filtered >> (grams >> shift & 63) for shift in _FILTER_SHIFTS))
     possible = np.flatnonzero(bits & 1 == 1)
-    local = np.zeros(len(grams), np.int64)
-    found, local[possible] = _weights_of(grams[possible], resident, weights)
-    remote = possible[~found]
-    totals = _records(_TOTALS, keys, np.add.reduceat(local, 3 * starts), lengths - 2)
-    return totals, _records(_LOOKUPS, grams[remote], np.repeat(keys, lengths)[remote // 3])
+    grams, owners, local = grams[possible], owners[possible], np.zeros(len(keys), np.int64)
+    found, values = _weights_of(grams, resident, weights)
+    np.add.at(local, owners, values)
+    return _records(_TOTALS, keys, local, events)[events > 0], _records(_LOOKUPS, grams[~found], keys[owners[~found]])
 
 
 def _emit_sums(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
