@@ -4,11 +4,15 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, read_frame
-from tests.support import to_pandas, tuples
-from tickwright.llm import kneser_ney, perplexity, queries, steps
+from tests.support import settings, to_pandas, tuples
+from tickwright.llm import kneser_ney, parcels, perplexity, queries, steps
+from tickwright.llm.hashed import KeyIndex, grouped
+from tickwright.llm.trigrams import trigrams as hashed_trigrams
 
 START, END = "<s> ", "</s> "
 
@@ -115,3 +119,73 @@ def test_the_whole_model_counts_but_is_never_stored_at_once(spark, monkeypatch):
     wanted = [(no, pytest.approx(textbook.perplexity(text))) for no, text in enumerate(texts)]
     assert tuples(scored, "doc_id", "perplexity") == wanted
     assert max(held) < len(textbook.seen)
+
+
+def test_more_partitions_make_no_more_parcels_of_the_same_texts(spark, monkeypatch, folder):
+    texts = [babble(seed, 600) for seed in (*range(20), *[0] * 20)]
+    documents(spark, enumerate(texts)).write.parquet(f"{folder}/docs")
+    docs, textbook, counts, deliver = spark.read.parquet(f"{folder}/docs"), Textbook(texts), [], parcels.deliver
+    wanted = [(no, pytest.approx(textbook.perplexity(text))) for no, text in enumerate(texts)]
+
+    def counted(sent, *shards):
+        counts[-1] += sent.count()
+        return deliver(sent, *shards)
+
+    monkeypatch.setattr(parcels, "deliver", counted)
+    for per_core in (1, 4):
+        counts.append(0)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(per_core * spark.sparkContext.defaultParallelism)}):
+            scored = perplexity.perplexities(docs, kneser_ney.train_kneser_ney(docs, passes=1), passes=1)
+            assert tuples(scored, "doc_id", "perplexity") == wanted
+    assert counts[0] == counts[1]
+
+
+def test_weights_are_stored_in_parcels_and_a_share_at_a_time(spark, monkeypatch):
+    texts = [babble(seed, 3000) for seed in range(10)]
+    tables, rows_stored, held, store = [], [], [], steps.store
+
+    def counted(rows):
+        stored = store(rows)
+        rows_stored.append(stored.rows.count())
+        if "frequent" in rows.columns:
+            tables.append((stored.folder, stored.rows.selectExpr("sum(length(parcel)) / 16").first()[0]))
+            held.append(sum(size for folder, size in tables if folder.exists()))
+        return stored
+
+    docs, textbook = documents(spark, enumerate(texts)), Textbook(texts)
+    model = kneser_ney.train_kneser_ney(docs, passes=1)
+    monkeypatch.setattr(steps, "store", counted)
+    monkeypatch.setattr(perplexity, "MAX_RESIDENT", 100)
+    scored = perplexity.perplexities(docs, model, passes=3)
+    assert tuples(scored, "doc_id", "perplexity") == [
+        (no, pytest.approx(textbook.perplexity(text))) for no, text in enumerate(texts)
+    ]
+    assert sum(rows_stored) < len(textbook.seen) / 10
+    assert max(held) < len(textbook.seen) < sum(size for _, size in tables)
+
+
+@pytest.mark.parametrize("passes", [1, 3, 10])
+def test_the_shares_have_every_trigram_once(passes):
+    # The control characters are made up for the test.
+    odd = [" \t\n", "\ta\x0bb\r\nc \x08 \x0e\x00 d\n", "é\u00a0語 " + "long" * 9]
+    texts = [None, "a", "", *odd, babble(0, 50), None]
+    array, found = pa.array(["left out", *texts])[1:], Counter()
+    for share in range(passes):
+        found.update(zip(*hashed_trigrams(array, share, passes)))
+    wanted = Counter()
+    for no, text in enumerate(texts):
+        hashes = [hashed_trigrams(pa.array([word]))[3][0] for word in (text or "").encode().split()]
+        marked = [kneser_ney.BEGIN, kneser_ney.BEGIN, *hashes, kneser_ney.END] if hashes else []
+        wanted.update((no, *gram) for gram in zip(marked, marked[1:], marked[2:]))
+    assert found == wanted
+
+
+@pytest.mark.parametrize("size", [0, 1, 50_000])
+def test_hashes_are_grouped_and_found_exactly(size):
+    dice = np.random.default_rng(size)
+    pool = np.append(np.array([0, 2**64 - 1], np.uint64), dice.integers(0, 2**64, 2 * size, np.uint64))
+    keys = dice.choice(pool, 3 * size)
+    places, groups = grouped(keys)
+    assert sorted(keys[places]) == sorted(set(keys)) and np.array_equal(keys[places][groups], keys)
+    known = {key: place for place, key in enumerate(pool[:size])}
+    assert KeyIndex(pool[:size]).places(pool).tolist() == [known.get(key, -1) for key in pool]

@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm import parcels
-from tickwright.llm.steps import release, settle
-from tickwright.llm.texts import Columns, chunks, map_texts, run_starts
-from tickwright.llm.trigrams import BEGIN, END, extended, trigrams
+from tickwright.llm.hashed import KeyIndex, grouped
+from tickwright.llm.steps import release, settle, small_batches
+from tickwright.llm.texts import Columns, map_texts
+from tickwright.llm.trigrams import BEGIN, END, extended, portions, text_column, trigrams
 
 # For counts of one, two, and three or more, where too little text gives no usable estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -41,6 +42,10 @@ WEIGHT_UNIT = 1e-9
 HOT_GRAMS = 4096
 _HOT_IN_CHUNK = 16
 
+# Fewer trigrams are not worth a shard of their own.
+_TRIGRAMS_PER_SHARD = 2**18
+_SHARDS_PER_WORD_TASK = 10
+
 # `n` is what Kneser-Ney counts: occurrences for a trigram, and below that the different words that come before.
 # `seen` is occurrences. Those of a bigram travel with one of the trigrams that end in it.
 _WORDS = [("first", "<u8"), ("middle", "<u8"), ("last", "<u8")]
@@ -68,7 +73,7 @@ class _Totals:
         floor: the probability of an unseen word.
     """
 
-    hot: np.ndarray
+    hot: KeyIndex
     tallies: dict[int, Columns]
     cuts: dict[int, np.ndarray]
     size: int
@@ -77,8 +82,11 @@ class _Totals:
     def completed(self, kind: int, grams: np.ndarray, local: Columns) -> Columns:
         """A shard's sums under the `grams`, with the whole sums in the place of partial ones."""
         whole = self.tallies[kind]
-        places = _places(grams, whole["gram"])
-        return {name: np.where(places < 0, sums, np.append(whole[name], 0)[places]) for name, sums in local.items()}
+        places = KeyIndex(whole["gram"]).places(grams)
+        spread, completed = np.flatnonzero(places >= 0), {name: np.full(len(grams), local[name]) for name in local}
+        for name, sums in completed.items():
+            sums[spread] = whole[name][places[spread]]
+        return completed
 
     def discounted(self, kind: int, n: np.ndarray) -> np.ndarray:
         return n - self.cuts[kind].take(n, mode="clip")
@@ -116,16 +124,23 @@ class KneserNeyModel:
 
     def weights_around(self, share: int = 0, passes: int = 1) -> DataFrame:
         """`gram`, `weight` and `seen` for all known `lookups` of a share, except the `frequent_weights`."""
-        totals, shards = self.totals, parcels.shard_count(self.texts.sparkSession, self.n_trigrams / passes)
-        words = self.words.mapInArrow(partial(_emit_words, shards=shards), parcels.PARCELS)
+        return self.map_weights(lambda weights: weights, _WEIGHTS, share, passes)
+
+    def map_weights(self, convert: Callable[[pa.Table], pa.Table], schema: str, share: int, passes: int) -> DataFrame:
+        """What `convert` makes of each shard's `weights_around`, which then never become Spark rows."""
+        spark, totals = self.texts.sparkSession, self.totals
+        shards = parcels.filled_shard_count(spark, self.n_trigrams / passes, _TRIGRAMS_PER_SHARD)
+        words = self.words.where("n > 1").coalesce(math.ceil(shards / _SHARDS_PER_WORD_TASK))
+        words = words.mapInArrow(partial(_emit_words, shards=shards), parcels.PARCELS)
 
         def beside_words(sent: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
             both = sent.withColumn("is_word", F.lit(False)).union(words.withColumn("is_word", F.lit(True)))
-            return parcels.deliver(both).groupBy("shard").applyInArrow(lambda shard: step(*_opened(shard)), schema)
+            by_shard = parcels.deliver(both, shards).groupBy("shard")
+            return by_shard.applyInArrow(lambda shard: step(*_opened(shard)), schema)
 
         sent = _sent_trigrams(self.texts, share, passes, totals.hot, shards)
         backed = beside_words(sent, partial(_back_shard, totals=totals, shards=shards), parcels.PARCELS)
-        return beside_words(backed, partial(_weigh_shard, totals=totals), _WEIGHTS)
+        return beside_words(backed, lambda *shard: convert(_weigh_shard(*shard, totals)), schema)
 
     def frequent_weights(self) -> pa.Table:
         """The weights of the n-grams that are spread over the shards, which are at most twice `HOT_GRAMS`."""
@@ -158,35 +173,54 @@ def train_kneser_ney(texts: DataFrame, passes: int = 4) -> KneserNeyModel:
     probability 1. N-grams take several times the space of their text, so they are counted in `passes`, each over
     its share of them. That changes the disk that is needed and not the result.
     """
-    spark, texts = texts.sparkSession, texts.select(F.col("text").cast("binary"))
+    spark, texts = texts.sparkSession, parcels.senders(texts.select(text_column(texts)))
     found = map_texts(texts, _frequent_grams, "gram long, length int, n long").groupBy("gram", "length").sum("n")
-    frequent = {gram: n for gram, _, n in found.orderBy(F.desc("sum(n)"), "length", "gram").take(HOT_GRAMS + 1)}
+    with small_batches(spark):
+        frequent = {gram: n for gram, _, n in found.orderBy(F.desc("sum(n)"), "length", "gram").take(HOT_GRAMS + 1)}
     n_trigrams = frequent.pop(None, 0)
-    hot = np.union1d(np.array(list(frequent), np.int64).view(np.uint64), [BEGIN, END, extended(BEGIN, BEGIN)])
+    hot_grams = np.union1d(np.array(list(frequent), np.int64).view(np.uint64), [BEGIN, END, extended(BEGIN, BEGIN)])
+    hot = KeyIndex(hot_grams)
 
-    shards, shares = parcels.shard_count(spark, n_trigrams / passes), []
+    shards, shares = parcels.filled_shard_count(spark, n_trigrams / passes, _TRIGRAMS_PER_SHARD), []
     schema, sums = " long, ".join([*_TALLY_KEYS, *_SUMS]) + " long", [F.sum(name).alias(name) for name in _SUMS]
     for share in range(passes):
-        by_shard = parcels.deliver(_sent_trigrams(texts, share, passes, hot, shards)).groupBy("shard")
-        shares.append(settle(by_shard.applyInArrow(lambda shard: _tally_shard(shard, hot), schema)))
+        by_shard = parcels.deliver(_sent_trigrams(texts, share, passes, hot, shards), shards).groupBy("shard")
+        with small_batches(spark):
+            shares.append(settle(by_shard.applyInArrow(lambda shard: _tally_shard(shard, hot), schema)))
     parts, kind = reduce(DataFrame.union, (share.rows for share in shares)), F.col("kind")
     spread = _columns(parts.where(kind == _SPREAD_BIGRAM).groupBy(*_TALLY_KEYS).agg(*sums).toArrow())
     parts = parts.union(spark.createDataFrame(_tally_bigrams(spread["middle"], _last_words(spread), spread["n"], hot)))
     words = settle(parts.where(kind == _BEFORE_WORD).groupBy("gram").agg(F.sum("n").alias("n"))).rows
-    wanted = F.broadcast(spark.createDataFrame(pa.table({"gram": np.append(hot.view(np.int64), 0)})))
+    wanted = F.broadcast(spark.createDataFrame(pa.table({"gram": np.append(hot_grams.view(np.int64), 0)})))
     tallies = parts.join(wanted, "gram", "left_semi").groupBy(*_TALLY_KEYS).agg(*sums).toArrow()
     release(*shares)
     return KneserNeyModel(texts, n_trigrams, words, _totals(hot, tallies, words))
 
 
-def lookups(texts: list[bytes], share: int, passes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-grams whose weights count in a share; the index of each one's text, in order; and each text's trigrams."""
+def lookups(
+    texts: pa.Array, share: int, passes: int, may_have: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams whose weights may count in a share; the index of each one's text; and each text's trigrams.
+
+    `may_have` must be true for all n-grams of the share. That has no trigram without both of its bigrams.
+    """
     owners, first, middle, last = trigrams(texts, share, passes)
-    context, begins = extended(first, middle), np.flatnonzero(middle == BEGIN)
-    grams = np.column_stack([middle, extended(middle, last), ~context, extended(context, last)]).ravel()
-    # The end mark is in no trigram's middle, so it counts with the start mark.
-    grams, all_owners = np.insert(grams, 4 * begins, END), np.insert(owners.repeat(4), 4 * begins, owners[begins])
-    return grams, all_owners, np.bincount(owners, minlength=len(texts))
+    context, suffix = extended(first, middle), extended(middle, last)
+    with_context, with_suffix = may_have(~context), may_have(suffix)
+    both = np.flatnonzero(with_context & with_suffix)
+    whole = extended(context.take(both), last.take(both))
+    parts = [
+        (middle, owners, may_have(middle)),
+        (suffix, owners, with_suffix),
+        (~context, owners, with_context),
+        (whole, owners.take(both), may_have(whole)),
+        # The end mark is in no trigram's middle, so it counts with the start mark.
+        (np.full(len(owners), END), owners, middle == BEGIN),
+    ]
+    chosen = [(grams, indexes, np.flatnonzero(possible)) for grams, indexes, possible in parts]
+    all_grams = np.concatenate([grams.take(places) for grams, _, places in chosen])
+    all_owners = np.concatenate([indexes.take(places) for _, indexes, places in chosen])
+    return all_grams, all_owners, np.bincount(owners, minlength=len(texts))
 
 
 def discounts(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
@@ -199,7 +233,7 @@ def discounts(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _totals(hot: np.ndarray, tallies: pa.Table, words: DataFrame) -> _Totals:
+def _totals(hot: KeyIndex, tallies: pa.Table, words: DataFrame) -> _Totals:
     rare = (F.count_if(F.col("n") == count) for count in range(1, 5))
     of_words = words.agg(F.zeroifnull(F.sum("n")), F.count("*"), *rare).toDF(*_SUMS).toArrow()
     kinds = {kind: tallies.filter(pc.field("kind") == kind) for kind in range(4)}
@@ -215,7 +249,7 @@ def _totals(hot: np.ndarray, tallies: pa.Table, words: DataFrame) -> _Totals:
 
 def _frequent_grams(texts: list[bytes]) -> Columns:
     """The words and bigrams that are frequent in these texts, and under null the number of all trigrams."""
-    _, _, middle, last = trigrams(texts)
+    _, _, middle, last = trigrams(pa.array(texts, pa.large_binary()))
     found = [(None, 0, len(last))]
     for length, all_grams in enumerate([last, extended(middle, last)], 1):
         grams, counts = np.unique(all_grams.view(np.int64), return_counts=True)
@@ -224,13 +258,13 @@ def _frequent_grams(texts: list[bytes]) -> Columns:
     return dict(zip(("gram", "length", "n"), zip(*found)))
 
 
-def _sent_trigrams(texts: DataFrame, share: int, passes: int, hot: np.ndarray, shards: int) -> DataFrame:
-    def occurrences(chunk: list[bytes]) -> np.ndarray:
-        owners, *words = trigrams(chunk, share, passes)
+def _sent_trigrams(texts: DataFrame, share: int, passes: int, hot: KeyIndex, shards: int) -> DataFrame:
+    def occurrences(rows: pa.RecordBatch) -> np.ndarray:
+        owners, *words = trigrams(rows["text"], share, passes)
         return _records(_TRIGRAM, *words, np.ones_like(owners))
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counted in map(_summed, parcels.gathered(occurrences(chunk) for _, chunk in chunks(batches))):
+        for counted in map(_summed, parcels.gathered(map(occurrences, portions(batches, passes)))):
             gram, _, suffix = _keys(counted)
             yield parcels.pack(counted, _shard_keys(counted["last"], suffix, gram, hot), shards)
 
@@ -242,35 +276,35 @@ def _emit_words(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.R
         yield parcels.pack(words, words["gram"], shards)
 
 
-def _shard_keys(word: np.ndarray, bigram: np.ndarray, trigram: np.ndarray, hot: np.ndarray) -> np.ndarray:
+def _shard_keys(word: np.ndarray, bigram: np.ndarray, trigram: np.ndarray, hot: KeyIndex) -> np.ndarray:
     """The shortest of the three that is not frequent. The words of a frequent bigram are frequent too."""
-    keys, frequent = word.copy(), np.flatnonzero(_is_among(word, hot))
-    keys[frequent] = np.where(_is_among(bigram[frequent], hot), trigram[frequent], bigram[frequent])
+    keys, frequent = word.copy(), np.flatnonzero(hot.has(word))
+    keys[frequent] = np.where(hot.has(bigram[frequent]), trigram[frequent], bigram[frequent])
     return keys
 
 
-def _tally_shard(shard: pa.Table, hot: np.ndarray) -> pa.Table:
+def _tally_shard(shard: pa.Table, hot: KeyIndex) -> pa.Table:
     """The tallies of a shard by last word. Contexts that are not frequent are summed together, under zero."""
     counted = _summed(parcels.unpack(shard["parcel"].to_pylist(), _TRIGRAM))
     _, context, suffix = _keys(counted)
-    places, groups = _groups(suffix)
+    places, groups = grouped(suffix)
     bigram, middle, last, n = suffix[places], counted["middle"][places], counted["last"][places], np.bincount(groups)
-    spread = _is_among(bigram, hot)
+    spread = hot.has(bigram)
     parts = [
-        _tally(_AFTER_BIGRAM, context * _is_among(context, hot), counted["n"]),
+        _tally(_AFTER_BIGRAM, context * hot.has(context), counted["n"]),
         _tally(_SPREAD_BIGRAM, bigram[spread], n[spread], middle[spread]),
         _tally_bigrams(middle[~spread], last[~spread], n[~spread], hot),
     ]
     return pa.concat_tables(parts)
 
 
-def _tally_bigrams(middle: np.ndarray, last: np.ndarray, n: np.ndarray, hot: np.ndarray) -> pa.Table:
-    after = _tally(_AFTER_WORD, middle * _is_among(middle, hot), n)
+def _tally_bigrams(middle: np.ndarray, last: np.ndarray, n: np.ndarray, hot: KeyIndex) -> pa.Table:
+    after = _tally(_AFTER_WORD, middle * hot.has(middle), n)
     return pa.concat_tables([after, _tally(_BEFORE_WORD, last, np.ones_like(n))])
 
 
 def _tally(kind: int, grams: np.ndarray, n: np.ndarray, middle: np.ndarray | None = None) -> pa.Table:
-    places, groups = _groups(grams)
+    places, groups = grouped(grams)
     middle = np.zeros_like(places) if middle is None else middle[places].view(np.int64)
     keys = np.full(len(places), kind), grams[places].view(np.int64), middle
     return pa.table(dict(zip(_TALLY_KEYS, keys)) | _sums(groups, n))
@@ -280,7 +314,7 @@ def _back_shard(sent: bytes, words: np.ndarray, totals: _Totals, shards: int) ->
     """Send each trigram on to its middle word, with the counts of its last word and of its last two."""
     counted = _summed(np.frombuffer(sent, _TRIGRAM))
     gram, context, suffix = _keys(counted)
-    places, groups = _groups(suffix)
+    places, groups = grouped(suffix)
     n_suffix = totals.completed(_SPREAD_BIGRAM, suffix[places], {"n": np.bincount(groups)})["n"]
     n_last, seen = _word_counts(counted["last"][places], words, totals), np.zeros(len(counted), np.int64)
     seen[places] = _added(groups, counted["n"])
@@ -294,7 +328,7 @@ def _weigh_shard(sent: bytes, words: np.ndarray, totals: _Totals) -> pa.Table:
     backed = np.frombuffer(sent, _BACKED)
     (gram, context, suffix), n, stands_for_suffix = _keys(backed), backed["n"].copy(), backed["seen_suffix"] > 0
 
-    places, groups = _groups(backed["middle"])
+    places, groups = grouped(backed["middle"])
     word, seen = backed["middle"][places], _added(groups, n)
     sums = totals.completed(_AFTER_WORD, word, _sums(groups, backed["n_suffix"] * stands_for_suffix))
     spare, gain = totals.spare(_AFTER_WORD, sums), totals.word_probability(_word_counts(word, words, totals))
@@ -303,15 +337,15 @@ def _weigh_shard(sent: bytes, words: np.ndarray, totals: _Totals) -> pa.Table:
     of_words = _weight_rows(word, _in_units(np.log(gain / totals.floor)) + _in_units(np.log(spare)), seen)
     of_bigrams = _weight_rows(suffix, _in_units(np.log1p(own / lent)), backed["seen_suffix"])
 
-    places, groups = _groups(context)
+    places, groups = grouped(context)
     sums = totals.completed(_AFTER_BIGRAM, context[places], _sums(groups, n))
     spare = totals.spare(_AFTER_BIGRAM, sums)
     own, lent = totals.discounted(_AFTER_BIGRAM, n) / sums["n"][groups], spare[groups] * (own + lent)
     of_contexts = _weight_rows(~context[places], _in_units(np.log(spare)), sums["n"], is_context=True)
     parts = [
-        of_words.filter(~_is_among(word, totals.hot)),
-        of_bigrams.filter(stands_for_suffix & ~_is_among(suffix, totals.hot)),
-        of_contexts.filter(~_is_among(context[places], totals.hot)),
+        of_words.filter(~totals.hot.has(word)),
+        of_bigrams.filter(stands_for_suffix & ~totals.hot.has(suffix)),
+        of_contexts.filter(~totals.hot.has(context[places])),
         _weight_rows(gram, _in_units(np.log1p(own / lent)), n),
     ]
     return pa.concat_tables(parts)
@@ -324,7 +358,8 @@ def _opened(shard: pa.Table) -> tuple[bytes, np.ndarray]:
 
 
 def _word_counts(wanted: np.ndarray, words: np.ndarray, totals: _Totals) -> np.ndarray:
-    local = np.append(words["n"], 0)[_places(wanted, words["gram"])]
+    """Most words come after just one other, so those are not among the `words`. The start mark comes after none."""
+    local = np.append(words["n"], 1)[KeyIndex(words["gram"]).places(wanted)] * (wanted != BEGIN)
     return totals.completed(_BEFORE_WORD, wanted, {"n": local})["n"]
 
 
@@ -351,14 +386,6 @@ def _last_words(bigrams: Columns) -> np.ndarray:
     return extended(bigrams["middle"], bigrams["gram"])
 
 
-def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of one entry for each distinct key, and the number of each entry's key among those."""
-    order, groups = np.argsort(keys), np.empty(len(keys), np.intp)
-    starts = run_starts(keys[order])
-    groups[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
-    return order[starts], groups
-
-
 def _added(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.bincount(groups, counts).astype(np.int64)
 
@@ -369,21 +396,12 @@ def _sums(groups: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _summed(counted: np.ndarray) -> np.ndarray:
-    places, groups = _groups(_keys(counted)[0])
+    places, groups = grouped(_keys(counted)[0])
     distinct = counted.take(places)
     distinct["n"] = _added(groups, counted["n"])
     return distinct
 
 
-def _is_among(values: np.ndarray, few: np.ndarray) -> np.ndarray:
-    return pc.is_in(values, pa.array(few)).to_numpy(zero_copy_only=False)
-
-
-def _places(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The place of each value among the known ones, or -1."""
-    return pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy()
-
-
 def _records(dtype: np.dtype, *columns: np.ndarray | pa.Array) -> np.ndarray:
     return np.asarray(np.rec.fromarrays(columns, dtype))
 

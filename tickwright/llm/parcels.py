@@ -1,7 +1,7 @@
 """Shuffling very many short records. They travel in parcels, as Spark rows would cost several times their size."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ PARCELS = "shard int, parcel binary"
 # About this many records are in a task's memory at once, on either side of the shuffle.
 RECORDS_AT_ONCE = 2**20
 
+_STORED_BYTES_PER_SENDER = 2**26
+
 
 def shard_count(spark: SparkSession, records: float) -> int:
     """Enough shards for so many records, and the same number for every partition."""
@@ -22,6 +24,20 @@ def shard_count(spark: SparkSession, records: float) -> int:
     return partitions * max(1, math.ceil(records / RECORDS_AT_ONCE / partitions))
 
 
+def filled_shard_count(spark: SparkSession, records: float, per_shard: int) -> int:
+    """`shard_count`, or fewer if those would get under `per_shard` records, though enough for every core.
+
+    Shards that send records on make a parcel for every pair of them, however few records that leaves in each.
+    """
+    return min(shard_count(spark, records), _for_all_cores(spark, records / per_shard))
+
+
+def senders(rows: DataFrame) -> DataFrame:
+    """The rows with small partitions merged, as each task that reads them makes its own parcel for every shard."""
+    size = sizing.source_bytes(rows)
+    return rows if size is None else rows.coalesce(_for_all_cores(rows.sparkSession, size / _STORED_BYTES_PER_SENDER))
+
+
 def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """The parts, joined into arrays that are worth packing."""
     held, size = [], 0
@@ -29,10 +45,15 @@ def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         held.append(part)
         size += len(part)
         if size >= RECORDS_AT_ONCE:
-            yield np.concatenate(held)
+            yield joined(held)
             held, size = [], 0
     if size:
-        yield np.concatenate(held)
+        yield joined(held)
+
+
+def joined(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """The records of all parts, read-only. They are copied as bytes, since numpy would go field by field."""
+    return unpack(map(np.ascontiguousarray, parts), parts[0].dtype)
 
 
 def pack(records: np.ndarray, keys: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -45,11 +66,20 @@ def pack(records: np.ndarray, keys: np.ndarray, shards: int) -> pa.RecordBatch:
     return pa.record_batch({"shard": pa.array(shard[starts], pa.int32()), "parcel": pa.array(parcels, pa.binary())})
 
 
-def deliver(parcels: DataFrame) -> DataFrame:
-    """Bring each shard's parcels together. Shards are dealt out in turn, which is more even than hashing them."""
-    return parcels.repartitionById(sizing.shuffle_partitions(parcels.sparkSession), "shard")
+def deliver(parcels: DataFrame, shards: float = math.inf) -> DataFrame:
+    """Bring each shard's parcels together. Shards are dealt out in turn, which is more even than hashing them.
+
+    Given the number of `shards`, no task is started that would get none.
+    """
+    return parcels.repartitionById(min(sizing.shuffle_partitions(parcels.sparkSession), shards), "shard")
 
 
 def unpack(parcels: Iterable[bytes], dtype: np.dtype) -> np.ndarray:
     """The records of some parcels."""
     return np.frombuffer(b"".join(parcels), dtype)
+
+
+def _for_all_cores(spark: SparkSession, tasks: float) -> int:
+    """So many tasks or more, and the same number for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(tasks / cores))

@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm import parcels
+from tickwright.llm.hashed import KeyIndex, grouped
 from tickwright.llm.kneser_ney import WEIGHT_UNIT, KneserNeyModel, lookups
 from tickwright.llm.quantiles import binned_quantiles
-from tickwright.llm.steps import release, settle
-from tickwright.llm.texts import chunks, find_sorted, run_starts
+from tickwright.llm.steps import release, settle, small_batches
+from tickwright.llm.texts import run_starts, scrambled
+from tickwright.llm.trigrams import portions, text_column
+from tickwright.plans import sizing
 from tickwright.plans.joins import lookup_join
 from tickwright.plans.scratch import Stored
 
@@ -29,9 +32,9 @@ MAX_RESIDENT = 2**19
 # Together, the model and the lookups take roughly ten times the space of the stored corpus.
 PASSES = 10
 
-# The Bloom filter has 2 ** 20 words (8 MB), and an n-gram sets three bits in one of them.
+# The Bloom filter has 2 ** 20 words (8 MB), and an n-gram sets one of these patterns of three bits in one of them.
 _FILTER_BITS = 20
-_FILTER_SHIFTS = (0, 6, 12)
+_FILTER_PATTERNS = np.bitwise_or.reduce(1 << (scrambled(np.arange(3 * 2**12, dtype=np.uint64)) & 63).reshape(3, -1))
 _FILTER_PARTS = 16
 
 # The kinds of parcel, in the order in which a shard reads them, and their records.
@@ -42,6 +45,13 @@ _RECORDS = {
     _TOTALS: np.dtype([("key", "<i8"), ("weight", "<i8"), ("events", "<i8")]),
 }
 
+# A stored share has rows of two sorts: parcels of all weights, and copies of the `frequent` ones by `class` of count.
+_SHARE = f"{parcels.PARCELS}, class int, frequent binary"
+
+# Estimates that only size the join's shards.
+_GRAMS_PER_TRIGRAM = 2
+_STORED_BYTES_PER_LOOKUP = 5
+
 
 def trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """All `docs` whose `doc_id` is in `trusted`. Up to `MAX_BROADCAST_IDS` ids, no text is shuffled for that."""
@@ -72,9 +82,10 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = PASSES) -
     share of the n-grams. That changes the disk that is needed and not the result.
     """
     key = F.xxhash64("doc_id", "text").alias("key")
-    texts, totals = docs.select(key, F.col("text").cast("binary")), None
-    for share in range(passes):
-        totals = _with_share(totals, texts, model, share, passes)
+    texts, totals = parcels.senders(docs.select(key, text_column(docs))), None
+    with small_batches(docs.sparkSession):
+        for share in range(passes):
+            totals = _with_share(totals, texts, model, share, passes)
     perplexity = F.exp(-model.unknown - F.col("weight") / F.col("events") * WEIGHT_UNIT).alias("perplexity")
     joined = docs.select("doc_id", "lang", key).join(totals.rows, "key", "left")
     scored = settle(joined.select("doc_id", "lang", perplexity))
@@ -84,18 +95,18 @@ def perplexities(docs: DataFrame, model: KneserNeyModel, passes: int = PASSES) -
 
 def _with_share(totals: Stored | None, texts: DataFrame, model: KneserNeyModel, share: int, passes: int) -> Stored:
     """Each `key`'s `weight` and number of `events`: those in `totals`, which are released, and those of a share."""
-    spark, weights = texts.sparkSession, settle(model.weights_around(share, passes).drop("is_context"))
-    frequent = model.frequent_weights().select(["gram", "weight"])
-    size, resident = _resident(weights.rows)
-    resident, shards = pa.concat_tables([frequent, resident]), parcels.shard_count(spark, size)
-    known = _by_gram(resident["gram"].to_numpy().view(np.uint64), resident["weight"].to_numpy())
-    shared = spark.sparkContext.broadcast((*known, _bloom_filter(weights.rows) | _filter_of(frequent.to_batches())))
-
-    schema = f"{parcels.PARCELS}, kind int"
-    sharded = weights.rows.select("gram", "weight").mapInArrow(partial(_emit_weights, shards=shards), schema)
-    wanted = texts.mapInArrow(partial(_emit_lookups, share=share, passes=passes, shared=shared, shards=shards), schema)
-    delivered = parcels.deliver(sharded.union(wanted)).sortWithinPartitions("shard", "kind")
-    sums = parcels.deliver(delivered.mapInArrow(partial(_emit_sums, shards=shards), parcels.PARCELS))
+    spark, shards = texts.sparkSession, _shard_count(texts, model, passes)
+    weights = settle(model.map_weights(partial(_pack_weights, shards=shards), _SHARE, share, passes))
+    frequent = _records(_WEIGHTS, *model.frequent_weights().select(["gram", "weight"]).columns)
+    resident = np.concatenate([frequent, _resident(weights.rows)])
+    sharded = weights.rows.where("class IS NULL").select("shard", "parcel", F.lit(_WEIGHTS).alias("kind"))
+    bloom = _bloom_filter(sharded) | _filter_of([frequent])
+    shared = spark.sparkContext.broadcast((*_by_gram(resident), bloom))
+
+    emit = partial(_emit_lookups, share=share, passes=passes, shared=shared, shards=shards)
+    wanted = texts.mapInArrow(emit, f"{parcels.PARCELS}, kind int")
+    delivered = parcels.deliver(sharded.union(wanted), shards).sortWithinPartitions("shard", "kind")
+    sums = parcels.deliver(delivered.mapInArrow(partial(_emit_sums, shards=shards), parcels.PARCELS), shards)
     sums, earlier = sums.mapInArrow(_add_sums, "key long, weight long, events long"), [totals] if totals else []
     by_text = reduce(DataFrame.union, (table.rows for table in earlier), sums).groupBy("key")
     totals = settle(by_text.agg(F.sum("weight").alias("weight"), F.sum("events").alias("events")))
@@ -104,70 +115,102 @@ def _with_share(totals: Stored | None, texts: DataFrame, model: KneserNeyModel,
     return totals
 
 
-def _resident(weights: DataFrame) -> tuple[int, pa.Table]:
-    """The number of all n-grams; and `gram` and `weight` of at most `MAX_RESIDENT`, all seen four times or more."""
-    classed = weights.withColumn("class", F.when(F.col("seen") >= 4, F.floor(4 * F.log2("seen"))).otherwise(0))
-    sizes = sorted(classed.groupBy("class").count().collect(), reverse=True)
+def _shard_count(texts: DataFrame, model: KneserNeyModel, passes: int) -> int:
+    """Shards for a share's weights and lookups. Texts of unknown size get one for each partition at least."""
+    spark, grams, size = texts.sparkSession, _GRAMS_PER_TRIGRAM * model.n_trigrams, sizing.source_bytes(texts)
+    if size is None:
+        return parcels.shard_count(spark, grams / passes)
+    records = max(grams, size / _STORED_BYTES_PER_LOOKUP)
+    return parcels.filled_shard_count(spark, records / passes, parcels.RECORDS_AT_ONCE)
+
+
+def _pack_weights(weights: pa.Table, shards: int) -> pa.Table:
+    """Rows of `_SHARE`. An n-gram is frequent if it was seen four times or more."""
+    records, seen = _records(_WEIGHTS, weights["gram"], weights["weight"]), weights["seen"].to_numpy()
+    often = np.flatnonzero(seen >= 4)
+    frequent, classes = records.take(often), (4 * np.log2(seen.take(often))).astype(np.int32)
+    names = np.unique(classes)
+    copies = pa.array([frequent[classes == name].tobytes() for name in names], pa.binary())
+    sorts = pa.table(parcels.pack(records, records["gram"], shards)), pa.table({"class": names, "frequent": copies})
+    return pa.concat_tables(sorts, promote_options="default").combine_chunks()
+
+
+def _resident(weights: DataFrame) -> np.ndarray:
+    """The weights of the most frequent n-grams, which are at most `MAX_RESIDENT`."""
+    count = F.sum(F.length("frequent")) / _RECORDS[_WEIGHTS].itemsize
+    sizes = sorted(weights.where("class IS NOT NULL").groupBy("class").agg(count).collect(), reverse=True)
     excess = [name for (name, _), size in zip(sizes, accumulate(n for _, n in sizes)) if size > MAX_RESIDENT]
-    chosen = classed.where(F.col("class") > max(excess, default=0)).select("gram", "weight")
-    return sum(n for _, n in sizes), chosen.toArrow()
+    chosen = weights.where(F.col("class") > max(excess, default=0)).select("frequent").toArrow()
+    return parcels.unpack(chosen["frequent"].to_pylist(), _RECORDS[_WEIGHTS])
 
 
 def _bloom_filter(weights: DataFrame) -> np.ndarray:
     """Every core fills a filter, and those are combined part by part."""
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [part.tobytes() for part in np.split(_filter_of(batches), _FILTER_PARTS)]
+        bloom = _filter_of(_opened(parcel, _WEIGHTS) for batch in batches for parcel in batch["parcel"])
+        parts = [part.tobytes() for part in np.split(bloom, _FILTER_PARTS)]
         yield pa.record_batch({"shard": np.arange(_FILTER_PARTS, dtype=np.int32), "parcel": parts})
 
     def combine(parts: pa.Table) -> pa.Table:
         bits = reduce(np.bitwise_or, (np.frombuffer(part.as_buffer(), np.uint64) for part in parts["parcel"]))
         return pa.table({"shard": parts["shard"][:1], "parcel": [bits.tobytes()]})
 
-    grams = weights.select("gram").coalesce(weights.sparkSession.sparkContext.defaultParallelism)
+    grams = weights.select("parcel").coalesce(weights.sparkSession.sparkContext.defaultParallelism)
     stored = settle(grams.mapInArrow(fill, parcels.PARCELS).groupBy("shard").applyInArrow(combine, parcels.PARCELS))
     filled = stored.rows.toArrow().sort_by("shard")
     release(stored)
     return parcels.unpack(filled["parcel"].to_pylist(), np.uint64)
 
 
-def _filter_of(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+def _filter_of(parts: Iterable[np.ndarray]) -> np.ndarray:
     bloom = np.zeros(2**_FILTER_BITS, np.uint64)
-    for batch in batches:
-        grams = batch["gram"].to_numpy().view(np.uint64)
-        bits = reduce(np.bitwise_or, (np.uint64(1) << (grams >> shift & 63) for shift in _FILTER_SHIFTS))
-        np.bitwise_or.at(bloom, (grams >> (64 - _FILTER_BITS)).view(np.int64), bits)
+    for weights in parts:
+        np.bitwise_or.at(bloom, *_filter_bits(weights["gram"].copy()))
     return bloom
 
 
-def _emit_weights(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for weights in parcels.gathered(_records(_WEIGHTS, *batch.columns) for batch in batches):
-        yield _packed(_WEIGHTS, weights, weights["gram"], shards)
+def _filter_bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram's word of the filter, and its bits in that word."""
+    bits = _FILTER_PATTERNS[grams.view(np.int64) & (len(_FILTER_PATTERNS) - 1)]
+    return (grams >> (64 - _FILTER_BITS)).view(np.int64), bits
+
+
+def _passes_filter(bloom: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    words, bits = _filter_bits(grams)
+    return bloom.take(words) & bits == bits
 
 
 def _emit_lookups(
     batches: Iterable[pa.RecordBatch], share: int, passes: int, shared: Broadcast, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        wanted = ((rows["key"].to_numpy(), lookups(texts, share, passes)) for rows, texts in chunks([batch]))
-        parts = [_look_up(keys, *grams, shared.value) for keys, grams in wanted]
-        totals, remote = np.concatenate([total for total, _ in parts]), (remote for _, remote in parts)
-        yield _packed(_TOTALS, totals, totals["key"].view(np.uint64), shards)
-        yield from (_packed(_LOOKUPS, records, records["gram"], shards) for records in parcels.gathered(remote))
+    *resident, bloom = shared.value
+    may_have, held, size = partial(_passes_filter, bloom), [], 0
+    for rows in portions(batches, passes):
+        held.append(_look_up(rows["key"].to_numpy(), *lookups(rows["text"], share, passes, may_have), *resident))
+        size += sum(map(len, held[-1]))
+        if size >= parcels.RECORDS_AT_ONCE:
+            yield from _pack_lookups(held, shards)
+            held, size = [], 0
+    if size:
+        yield from _pack_lookups(held, shards)
+
+
+def _pack_lookups(parts: list[tuple[np.ndarray, np.ndarray]], shards: int) -> Iterator[pa.RecordBatch]:
+    totals, remote = map(parcels.joined, zip(*parts))
+    yield _packed(_TOTALS, totals, totals["key"].view(np.uint64), shards)
+    yield _packed(_LOOKUPS, remote, remote["gram"], shards)
 
 
 def _look_up(
-    keys: np.ndarray, grams: np.ndarray, owners: np.ndarray, events: np.ndarray, tables: tuple[np.ndarray, ...]
+    keys: np.ndarray, grams: np.ndarray, owners: np.ndarray, events: np.ndarray, resident: KeyIndex, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's total of the resident weights, and its other n-grams that the model may have."""
-    resident, weights, bloom = tables
-    filtered = bloom.take((grams >> (64 - _FILTER_BITS)).view(np.int64))
-    bits = reduce(np.bitwise_and, (filtered >> (grams >> shift & 63) for shift in _FILTER_SHIFTS))
-    possible = np.flatnonzero(bits & 1 == 1)
-    grams, owners, local = grams[possible], owners[possible], np.zeros(len(keys), np.int64)
-    found, values = _weights_of(grams, resident, weights)
-    np.add.at(local, owners, values)
-    return _records(_TOTALS, keys, local, events)[events > 0], _records(_LOOKUPS, grams[~found], keys[owners[~found]])
+    """Each text's total of the resident weights, and its other n-grams, text by text."""
+    places, local = resident.places(grams), np.zeros(len(keys), np.int64)
+    np.add.at(local, owners, weights.take(places))
+    others = np.flatnonzero(places < 0)
+    others = others.take(np.argsort(owners.take(others), kind="stable"))
+    return _records(_TOTALS, keys, local, events)[events > 0], _records(_LOOKUPS, grams[others], keys[owners[others]])
 
 
 def _emit_sums(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -178,44 +221,38 @@ def _emit_sums(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.Re
 
 def _add_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for sums in parcels.gathered(parcels.unpack(batch["parcel"].to_pylist(), _RECORDS[_TOTALS]) for batch in batches):
-        sums = sums.take(np.argsort(sums["key"]))
-        starts = run_starts(sums["key"])
-        added = {name: np.add.reduceat(sums[name], starts) for name in ("weight", "events")}
-        yield pa.record_batch({"key": sums["key"][starts], **added})
+        places, groups = grouped(sums["key"].view(np.uint64))
+        added = {name: np.zeros(len(places), np.int64) for name in ("weight", "events")}
+        for name, total in added.items():
+            np.add.at(total, groups, sums[name].copy())
+        yield pa.record_batch({"key": sums["key"][places], **added})
 
 
 def _join_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Sum the weights of each text's n-grams. Only one shard of the model is held, while lookups stream past."""
     rows = (row for batch in batches for row in zip(*batch.columns))
     for _, shard in groupby(rows, key=lambda row: row[0].as_py()):
-        known = np.empty(0, np.uint64), np.empty(0, np.int64)
+        known, weights = _by_gram(np.empty(0, _RECORDS[_WEIGHTS]))
         for kind, same in groupby(shard, key=lambda row: row[2].as_py()):
-            arrays = (np.frombuffer(parcel.as_buffer(), _RECORDS[kind]) for _, parcel, _ in same)
+            arrays = (_opened(parcel, kind) for _, parcel, _ in same)
             if kind == _WEIGHTS:
-                weights = np.concatenate(list(arrays))
-                known = _by_gram(weights["gram"], weights["weight"])
+                known, weights = _by_gram(parcels.joined(list(arrays)))
                 continue
             for records in parcels.gathered(arrays):
                 if kind == _LOOKUPS:
                     starts = run_starts(records["key"])
-                    sums = np.add.reduceat(_weights_of(records["gram"], *known)[1], starts)
+                    sums = np.add.reduceat(weights.take(known.places(records["gram"])), starts)
                     records = _records(_TOTALS, records["key"][starts], sums, np.zeros_like(sums))
                 yield records
 
 
-def _by_gram(grams: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(grams)
-    return grams[order], weights[order]
+def _by_gram(weights: np.ndarray) -> tuple[KeyIndex, np.ndarray]:
+    """The n-grams and their weights. A last weight of 0 stands at the place of unknown ones."""
+    return KeyIndex(weights["gram"]), np.append(weights["weight"], 0)
 
 
-def _weights_of(wanted: np.ndarray, grams: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each wanted n-gram is among the sorted `grams`, and its weight or else 0."""
-    # Searching in order stays in the processor's cache, which more than pays for the sort.
-    order = np.argsort(wanted)
-    hits, places = find_sorted(grams, wanted[order])
-    found, values = np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
-    found[order[hits]], values[order[hits]] = True, weights[places]
-    return found, values
+def _opened(parcel: pa.BinaryScalar, kind: int) -> np.ndarray:
+    return np.frombuffer(parcel.as_buffer(), _RECORDS[kind])
 
 
 def _records(kind: int, *columns: np.ndarray | pa.Array) -> np.ndarray:

@@ -74,12 +74,17 @@ def where_text(rows: DataFrame, accept: Callable[[bytes], bool]) -> DataFrame:
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """A few rows at a time, and their binary `text` as a list in which a null is empty."""
+    for rows in slices(batches, CHUNK_BYTES):
+        yield rows, [text or b"" for text in rows["text"].to_pylist()]
+
+
+def slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Whole rows, with about so many bytes of `text` at a time."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + 64
-        starts = run_starts((np.cumsum(sizes) - sizes) // CHUNK_BYTES)
+        starts = run_starts((np.cumsum(sizes) - sizes) // text_bytes)
         for start, end in zip(starts, [*starts[1:], len(sizes)]):
-            rows = batch.slice(start, end - start)
-            yield rows, [text or b"" for text in rows["text"].to_pylist()]
+            yield batch.slice(start, end - start)
 
 
 def word_edges(text: bytes, marks: Sequence[int] | np.ndarray = ()) -> tuple[np.ndarray, np.ndarray]:

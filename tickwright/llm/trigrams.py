@@ -1,8 +1,15 @@
 """The hashed word trigrams of some texts, a share at a time."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tickwright.llm.texts import scrambled, word_edges
+from tickwright.llm.texts import CHUNK_BYTES, scrambled, slices
 
 # The marks around a text are made of white space, which no word has.
 _BEGIN, _END = b"\t", b"\n"
@@ -11,26 +18,36 @@ _BLOCK_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def trigrams(texts: list[bytes], share: int = 0, passes: int = 1) -> tuple[np.ndarray, ...]:
+def text_column(rows: DataFrame) -> Column:
+    """The `text` as `trigrams` takes it. Strings stay as they are, since a cast would copy each of them."""
+    return F.col("text") if rows.select("text").schema[0].dataType == StringType() else F.col("text").cast("binary")
+
+
+def portions(batches: Iterable[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time; more of them if a share has only some of their words."""
+    return slices(batches, CHUNK_BYTES * min(passes, 4))
+
+
+def trigrams(texts: pa.Array, share: int = 0, passes: int = 1) -> tuple[np.ndarray, ...]:
     """The index of each trigram's text, in order, and the hashes of its first, middle and last word.
 
     A text with words has two start marks and an end mark. The middle word decides which share has a trigram, and
     only the words of this `share`'s trigrams are hashed.
     """
-    worded = np.flatnonzero([bool(text) and not text.isspace() for text in texts])
-    marked = [b" ".join((_BEGIN, _BEGIN, texts[index], _END, b"")) for index in worded]
-    bounds, data = np.cumsum([0, *map(len, marked)]), b"".join([*marked, b" " * 8])
-    begins, ends = bounds[:-1], bounds[1:] - 2
-    starts, stops = word_edges(data, np.concatenate([begins, begins + 2, ends]))
-    letters, sizes = np.frombuffer(data, np.uint8), stops - starts
-    outline = letters.take(starts) * 37 + letters.take(stops - 1) * 101 + sizes.astype(np.uint8) * 73
+    letters, starts, stops, firsts = _marked_words(texts)
+    sizes = (stops - starts).astype(np.uint8)
+    outline = letters[1:][starts] * 37 + letters[stops] * 101 + sizes * 73
     is_own = outline.astype(np.uint32) * passes >> 8 == share
-    firsts = np.searchsorted(starts, begins)
-    is_own[firsts] = is_own[firsts - 1] = False
-    middles = np.flatnonzero(is_own)
-    owners = np.repeat(worded, np.diff(np.searchsorted(middles, firsts), append=len(middles)))
-    places = np.concatenate([middles - 1, middles, middles + 1])
-    return owners, *np.split(_hashes(data, starts[places], sizes[places]), 3)
+    wordless = firsts[:-1][np.diff(firsts) == 3]
+    is_own[firsts[:-1]] = is_own[firsts[1:] - 1] = is_own[wordless + 1] = False
+    is_needed = is_own.copy()
+    is_needed[1:] |= is_own[:-1]
+    is_needed[:-1] |= is_own[1:]
+    needed = np.flatnonzero(is_needed)
+    starts, middles = starts[needed], np.flatnonzero(is_own[needed])
+    hashes = _hashes(letters[1:], starts, stops[needed] - starts)
+    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(needed[middles], firsts)))
+    return owners, hashes[middles - 1], hashes[middles], hashes[middles + 1]
 
 
 def extended(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -38,7 +55,24 @@ def extended(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (grams << 1 | grams >> 63) ^ words
 
 
-def _hashes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _marked_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """A blank and the marked texts; where their words start and stop after that blank; the words before each text.
+
+    The last of these also has the number of all words.
+    """
+    binary = pa.large_binary()
+    begin, end, blank = (pa.scalar(part, binary) for part in (_BEGIN + b" " + _BEGIN, _END + b" ", b" "))
+    marked = pc.binary_join_element_wise(begin, texts.cast(binary), end, blank, null_handling="replace")
+    _, offsets, data = marked.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(marked) + 1)
+    letters = np.frombuffer(b"".join([b" ", data[: bounds[-1]], b" " * 8]), np.uint8)
+    in_word = (letters != 0x20) & (letters - 0x09 > 0x0D - 0x09)
+    in_word[1:][np.concatenate([bounds[:-1], bounds[:-1] + 2, bounds[1:] - 2])] = True
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    return letters, edges[::2], edges[1::2], np.searchsorted(edges, bounds) // 2
+
+
+def _hashes(data: bytes | np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A hash of each whole word, from its blocks of eight bytes. So many must follow the last word."""
     blocks = np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
